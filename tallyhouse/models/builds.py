@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import marts, star
 from tallyhouse.models.staging import PERSONAL_COLUMNS, STAGES, staged_user_columns, user_load_times
-from tallyhouse.schemas import SOURCE_TABLES
-from tallyhouse.session import in_parallel
-from tallyhouse.sources.raw import read_for_staging, read_raw_tables
+from tallyhouse.models.users import current_subscriptions
+from tallyhouse.sources.raw import (
+    read_for_staging,
+    read_raw,
+    read_raw_tables,
+    read_tables_for_staging,
+)
 from tallyhouse.sources.warehouse import FINANCE, INTERMEDIATE, STAGING, Warehouse
 
 
@@ -115,8 +119,8 @@ def int_transactions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the fact table: purchases with their dimension keys and net revenue."""
-    raw = in_parallel(spark, lambda table: read_for_staging(spark, data_dir, table), SOURCE_TABLES)
-    return _store(star.facts_from_raw(raw), "int_transactions", INTERMEDIATE, warehouse)
+    facts = star.facts_from_raw(read_tables_for_staging(spark, data_dir))
+    return _store(facts, "int_transactions", INTERMEDIATE, warehouse)
 
 
 def top_subscription_plan(
@@ -135,9 +139,17 @@ def avg_discount_amount_by_plan(
     return _store(marts.discount_mart(totals), "avg_discount_amount_by_plan", FINANCE, warehouse)
 
 
+def current_subscription(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, layer: str | None = None
+) -> DataFrame:
+    """Store each user's current plan and status in a layer of choice, or in the default one."""
+    rows = current_subscriptions(read_raw(spark, data_dir, "subscription"))
+    return _store(rows, "current_subscription", layer, warehouse)
+
+
 def _staged(spark: SparkSession, folder: str, table: str, strict: bool) -> DataFrame:
     return STAGES[table](read_for_staging(spark, folder, table), strict)
 
 
-def _store(rows: DataFrame, name: str, layer: str, warehouse: Warehouse | None) -> DataFrame:
+def _store(rows: DataFrame, name: str, layer: str | None, warehouse: Warehouse | None) -> DataFrame:
     return (warehouse or Warehouse.scratch(rows.sparkSession)).save(rows, name, layer)

@@ -23,7 +23,7 @@ def current_subscriptions(subscriptions: DataFrame, *extra: str) -> DataFrame:
 
     That is the row with the greatest stamp text, then id, plan and status, nulls lowest.
     """
-    order = [STAMP, "id", "plan", "status", *extra]
+    order = list(dict.fromkeys([STAMP, "id", "plan", "status", *extra]))
     current = greatest_per_key(identified(subscriptions), ["user_id"], order)
     return current.select("user_id", "plan", "status", *extra)
 

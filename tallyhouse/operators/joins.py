@@ -55,6 +55,8 @@ def left_join_all(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> Da
 
 
 def _join_combined(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> DataFrame:
+    if len(lookups) == 1:
+        return skew_join(rows, lookups[0], key, "left")
     combined = distinct_keys(lookups, key)
     for lookup in lookups:
         combined = combined.join(lookup, key, "left")

@@ -31,6 +31,13 @@ def rows_per_key(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return keys.where(F.col(key).isNotNull()).groupBy(key).agg(*counts)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, empty ones included: ``table_name`` and ``row_count``."""
+    counts = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
+    totals = stack({name: rows.select() for name, rows in tables.items()}, "_table").agg(*counts)
+    return totals.unpivot([], list(tables), "table_name", "row_count")
+
+
 def occurrences(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Each different row on ``expected``'s columns, with ``in_actual`` and ``in_expected`` counts.
 

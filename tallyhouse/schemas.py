@@ -131,3 +131,11 @@ ACCEPTED_VALUES = {
 }
 
 SUBSCRIPTION_ATTRIBUTES = ("plan", "status", "payment_method", "subscription_term", "payment_term")
+
+# The lowest and highest value that the application gives each measure of a purchase.
+PURCHASE_RANGES = {
+    "revenue": (10, 1000),
+    "quantity": (1, 10),
+    "discount_amount": (0, 100),
+    "rating": (1, 5),
+}

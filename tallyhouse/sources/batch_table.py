@@ -46,7 +46,7 @@ class BatchTable:
         latest = self._manifests.read(names[-1]) if names else {}
         self._version: int = latest.get("version", 0)
         self._batches: list[str] = latest.get("batches", [])
-        self._parts = [Part(**part) for part in latest.get("parts", [])]
+        self.parts = [Part(**part) for part in latest.get("parts", [])]
 
     def has(self, batch: str) -> bool:
         """Whether the batch is already in the table."""
@@ -54,11 +54,11 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        if not self.keys or len(self._parts) < 2:
-            return self._scan(self._parts)
+        if not self.keys or len(self.parts) < 2:
+            return self._scan(self.parts)
         numbered = [
             self._scan([part]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(self._parts)
+            for number, part in enumerate(self.parts)
         ]
         changed = concatenate(numbered[1:]).groupBy(*self.keys).agg(F.max("_part").alias("_last"))
         rows = skew_join(concatenate(numbered), changed, self.keys, "left", nulls_match=True)
@@ -67,14 +67,15 @@ class BatchTable:
 
     def read_parts(self, wanted: Callable[[Part], bool]) -> DataFrame:
         """The rows of some parts of an append-only table; the other folders are not even listed."""
-        return self._scan([part for part in self._parts if wanted(part)])
+        return self._scan([part for part in self.parts if wanted(part)])
 
-    def add(self, rows: DataFrame, batch: str, labels: Collection[str] = ()) -> None:
-        """Append or upsert a batch, unless the table already has it."""
+    def add(self, rows: DataFrame, batch: str, *others: str, labels: Collection[str] = ()) -> None:
+        """Append or upsert a batch, unless the table has it. The rows may cover ``others`` too."""
         if self.has(batch):
             return
-        self._commit([*self._parts, self._write(rows, batch, labels)], [*self._batches, batch])
-        if self.keys and len(self._parts) >= COMPACT_AT:
+        part = self._write(rows, batch, labels)
+        self._commit([*self.parts, part], [*self._batches, batch, *others])
+        if self.keys and len(self.parts) >= COMPACT_AT:
             self._commit([self._write(self.read(), batch)], self._batches)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
@@ -82,9 +83,14 @@ class BatchTable:
         if not self.has(batch):
             self._commit([self._write(rows, batch)], [*self._batches, batch])
 
+    def accumulate(self, rows: DataFrame, groups: Sequence[str], batch: str) -> None:
+        """Add a batch to a small table of totals: all columns but ``groups`` are summed."""
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in groups]
+        self.replace(self.read().unionByName(rows).groupBy(*groups).agg(*sums), batch)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished batches, which may be expired while no job runs."""
-        used = {part.folder for part in self._parts}
+        used = {part.folder for part in self.parts}
         stored = Folder(self.spark, f"{self.path}/parts").names()
         return [f"{self.path}/parts/{folder}" for folder in stored if folder not in used]
 
@@ -104,4 +110,4 @@ class BatchTable:
         version = self._version + 1
         manifest = {"version": version, "batches": batches, "parts": [*map(asdict, parts)]}
         self._manifests.add(f"{version:08d}.json", manifest)
-        self._version, self._batches, self._parts = version, batches, parts
+        self._version, self._batches, self.parts = version, batches, parts

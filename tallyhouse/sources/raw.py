@@ -52,6 +52,11 @@ def read_for_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(**columns)).parquet(path)
 
 
+def read_tables_for_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All six source tables by name, each as :func:`read_for_staging` reads it."""
+    return in_parallel(spark, lambda table: read_for_staging(spark, folder, table), SOURCE_TABLES)
+
+
 def write_raw_tables(tables: Mapping[str, DataFrame], folder: str, mode: str) -> None:
     """Write source tables to a raw layer, with ``mode`` overwrite or append.
 

@@ -15,7 +15,7 @@ from tallyhouse.functions.json_text import json_integer, json_number, json_objec
 from tallyhouse.schemas import FLOAT, INTEGER, LANDING_SCHEMA, RAW_SCHEMAS, TEXT
 from tallyhouse.session import in_parallel, scratch_folder
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.raw import read_landing_lines
+from tallyhouse.sources.raw import raw_path, read_landing_lines
 from tallyhouse.streaming.feeds import Ledger, drain, file_stream
 
 OUTCOMES = ("appended", "unknown_table", "bad_json", "bad_type")
@@ -49,9 +49,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def target_tables(spark: SparkSession, target: str) -> dict[str, BatchTable]:
-    """The six source tables and the quarantine in a target folder, by name."""
-    schemas = {**RAW_SCHEMAS, QUARANTINE: _QUARANTINE_SCHEMA}
-    return {name: BatchTable(spark, f"{target}/{name}", schema) for name, schema in schemas.items()}
+    """The six source tables and the quarantine, by name. Other jobs can read it as a raw layer."""
+    tables = {t: BatchTable(spark, raw_path(target, t), RAW_SCHEMAS[t]) for t in RAW_SCHEMAS}
+    return tables | {QUARANTINE: BatchTable(spark, f"{target}/{QUARANTINE}", _QUARANTINE_SCHEMA)}
 
 
 def load_landed(spark: SparkSession, landing: str, target: str) -> DataFrame:

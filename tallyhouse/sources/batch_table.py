@@ -20,6 +20,8 @@ from tallyhouse.sources.files import Folder
 # A keyed table is rewritten as one folder when it has this many, which keeps its reads cheap.
 COMPACT_AT = 16
 
+_MANIFESTS = "_manifests"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -41,13 +43,18 @@ class BatchTable:
     ):
         self.spark, self.path, self.keys = spark, path, list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._manifests = Folder(spark, f"{path}/manifests")
+        self._manifests = Folder(spark, f"{path}/{_MANIFESTS}")
         names = self._manifests.names()
         latest = self._manifests.read(names[-1]) if names else {}
         self._version: int = latest.get("version", 0)
         self._batches: list[str] = latest.get("batches", [])
         self.parts = [Part(**part) for part in latest.get("parts", [])]
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` holds such a table, as opposed to plain Parquet or nothing."""
+        return Folder(spark, path).holds(_MANIFESTS)
+
     def has(self, batch: str) -> bool:
         """Whether the batch is already in the table."""
         return batch in self._batches

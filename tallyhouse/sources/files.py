@@ -14,6 +14,10 @@ class Folder:
         self._root = self._path_of(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._root)

@@ -1,6 +1,7 @@
 """The raw layer: a folder of ``raw_<table>.parquet`` and ``feed_<table>.parquet``.
 
-Each may be one file or a folder of files.
+Each may be one file or a folder of files. A source table may also be a batch table, so the target
+of the batch loader can be read as a raw layer.
 """
 
 from collections.abc import Iterable, Mapping
@@ -20,6 +21,7 @@ from tallyhouse.schemas import (
     schema_of,
 )
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.batch_table import BatchTable
 
 
 def raw_path(folder: str, table: str) -> str:
@@ -34,7 +36,10 @@ def feed_path(folder: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A source table under its declared schema: extra columns are ignored, absent ones null."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(folder, table))
+    path, schema = raw_path(folder, table), RAW_SCHEMAS[table]
+    if BatchTable.exists(spark, path):
+        return BatchTable(spark, path, schema).read()
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_raw_tables(
@@ -47,9 +52,11 @@ def read_raw_tables(
 def read_for_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Like :func:`read_raw`, but numbers that were stored as text are left for staging to parse."""
     path = raw_path(folder, table)
+    if BatchTable.exists(spark, path):
+        return read_raw(spark, folder, table)
     as_text = {name for name, kind in spark.read.parquet(path).dtypes if kind == "string"}
     columns = {f.name: TEXT if f.name in as_text else f.dataType for f in RAW_SCHEMAS[table]}
-    return spark.read.schema(schema_of(**columns)).parquet(path)
+    return spark.read.schema(schema_of(**columns)).parquet(path).select(*columns)
 
 
 def read_tables_for_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -36,6 +36,8 @@ class Warehouse:
         if self.env not in ENVIRONMENTS:
             raise ValueError(f"Unknown environment {self.env!r}; use one of {ENVIRONMENTS}")
         _identifier(self.prefix + self.env)
+        # The catalog would resolve a relative path against a folder of its own.
+        object.__setattr__(self, "root", Folder(self.spark, self.root).full_path())
 
     @classmethod
     def scratch(cls, spark: SparkSession, env: str = "dev") -> "Warehouse":

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.staging import stage_subscription, user_load_times
-from tallyhouse.models.star import date_dimension, facts_from_raw, without_owner
+from tallyhouse.models.star import date_dimension, fact_inputs, transaction_facts, without_owner
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.selection import latest_rows, sort_newest_first, with_first_match
 from tallyhouse.operators.sets import distinct_keys, stack
@@ -22,7 +22,7 @@ def facts_with_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join of the fact table with the subscription dimension, which the marts add up."""
     raw = read_raw_tables(spark, data_dir)
     dimension = without_owner(stage_subscription(raw["subscription"]))
-    return skew_join(facts_from_raw(raw), dimension, "subscription_id")
+    return skew_join(transaction_facts(*fact_inputs(raw)), dimension, "subscription_id")
 
 
 def holdings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ from tallyhouse.functions.numbers import parse_integer
 from tallyhouse.functions.text import folded, full_name
 from tallyhouse.functions.times import parse_date
 from tallyhouse.models.users import identified
-from tallyhouse.operators.graph import connected_components, spanning_edges
+from tallyhouse.operators.graph import connected_components, spanning_edges, undirected
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.operators.similarity import MAX_EDITS, close_texts
+from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.session import in_parallel, materialize
 from tallyhouse.sources.raw import loaded_at, read_raw_tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -46,6 +47,8 @@ PRIOR_AGREEMENT = {
     "street": (0.40, 0.60, 0.01),
     "payment": (0.30, 0.40, 0.30),
 }
+_SHARED_KINDS = ("insurance", "contact", "zip", "street", "payment")
+
 # The starting values weigh as much as this many pairs per class.
 _PRIOR_PAIRS = 20
 _ITERATIONS = 100
@@ -64,7 +67,8 @@ def resolve_user_identities(
     inputs = {"accounts": _accounts(raw["user"]), "evidence": _evidence(raw)}
     accounts, evidence = in_parallel(spark, lambda name: materialize(inputs[name]), inputs).values()
 
-    pairs = materialize(_compare(materialize(_candidates(accounts, evidence)), accounts, evidence))
+    users = materialize(_summaries(accounts, evidence))
+    pairs = materialize(_compare(_candidates(users, evidence), users, evidence))
     matches = pairs.withColumn("probability", same_person_probability(pairs))
     matches = matches.where(F.col("probability") >= threshold)
     groups = connected_components(matches).withColumnRenamed("node", "user_id")
@@ -136,7 +140,7 @@ def _accounts(profiles: DataFrame) -> DataFrame:
 
 
 def _evidence(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Every normalised (``kind``, ``value``) that a user has had in any row."""
+    """Everything that a user has had in any row, as its ``kind`` and a hash, the ``item``."""
     zip_code = parse_integer(F.col("zip_code")).cast("string")
     birth_date = parse_date(F.col("date_of_birth")).cast("string")
     found = {
@@ -156,68 +160,76 @@ def _evidence(raw: Mapping[str, DataFrame]) -> DataFrame:
         items = [F.struct(F.lit(kind).alias("kind"), v.alias("value")) for kind, v in found[table]]
         return identified(raw[table]).select("user_id", F.inline(F.array(*items)))
 
-    return concatenate(map(evidence_in, found)).where(F.col("value") != "").distinct()
+    values = concatenate(map(evidence_in, found)).where(F.col("value") != "")
+    return values.select("user_id", "kind", F.xxhash64("kind", "value").alias("item")).distinct()
+
+
+def _summaries(accounts: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each user's ``name`` and birth date, and how much evidence of which kinds they have."""
+    name = full_name(F.col("first_name.value"), F.col("last_name.value")).alias("name")
+    held = [F.bool_or(F.col("kind") == kind).alias(kind) for kind in _SHARED_KINDS]
+    amounts = evidence.groupBy("user_id").agg(F.count("*").alias("items"), *held)
+    people = accounts.select("user_id", name, F.col("date_of_birth.value").alias("born"))
+    return people.join(amounts, "user_id")
 
 
-def _candidates(accounts: DataFrame, evidence: DataFrame) -> DataFrame:
+def _candidates(users: DataFrame, evidence: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) that share evidence, and a birth date or a name within two edits.
 
     Users who agree in both things are paired with the first of them instead of with each other.
     """
-    block = ["kind", "value"]
-    telling = evidence.where(F.col("kind") != "zip")
-    shared = telling.groupBy(*block).count().where(F.col("count") > 1)
-    holders = skew_join(telling, shared, block, "left_semi")
-    holders = materialize(skew_join(holders, _names_and_births(accounts), "user_id"))
-
-    def alike_in(column: str) -> DataFrame:
-        hub = F.concat_ws(" ", F.lit(column), *block, column).alias("hub")
-        return holders.dropna(subset=[column]).select(F.col("user_id").alias("node"), hub)
+    telling = evidence.where(F.col("kind") != "zip").drop("kind")
+    shared = telling.groupBy("item").count().where(F.col("count") > 1)
+    common = find_hot_keys(telling, ["item"])
+    holders = skew_join(telling, shared, "item", "left_semi", hot=common)
+    holders = materialize(skew_join(holders, users["user_id", "name", "born"], "user_id"))
+
+    hubs = [
+        F.when(F.concat(*alike).isNotNull(), F.xxhash64("item", *alike))
+        for alike in (["name"], ["born"], ["name", "born"])
+    ]
+    links = holders.select(F.col("user_id").alias("node"), F.explode(F.array(*hubs)).alias("hub"))
 
-    bearers = (
+    bearers = materialize(
         holders.dropna(subset=["name"])
-        .groupBy(*block, F.col("name").alias("text"))
+        .groupBy("item", F.col("name").alias("text"))
         .agg(F.min("user_id").alias("first"))
     )
-    misspelt = close_texts(bearers.drop("first"), block)
+    misspelt = close_texts(bearers.drop("first"), ["item"], common)
     for side in ("a", "b"):
         named = bearers.withColumnsRenamed({"text": f"text_{side}", "first": side})
-        misspelt = skew_join(misspelt, named, [*block, f"text_{side}"])
-    pairs = spanning_edges(concatenate(map(alike_in, ("name", "born")))).union(misspelt.select("a", "b"))
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+        misspelt = skew_join(misspelt, named, ["item", f"text_{side}"])
+    return undirected(spanning_edges(links.dropna()).unionByName(misspelt["a", "b"]))
 
 
-def _compare(pairs: DataFrame, accounts: DataFrame, evidence: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> DataFrame:
     """The pairs with one column per comparison."""
-    sides = pairs.withColumn("user_id", F.explode(F.array("a", "b")))
-    items = (
-        skew_join(sides, evidence, "user_id")
-        .groupBy("a", "b", "kind", "value")
-        .agg(*[F.bool_or(F.col("user_id") == F.col(side)).alias(f"of_{side}") for side in "ab"])
-    )
-
-    def agreement(kind: str) -> Column:
-        of_a, of_b = [F.col(f"of_{side}") & (F.col("kind") == kind) for side in "ab"]
-        return F.when(F.bool_or(of_a) & F.bool_or(of_b), F.bool_or(of_a & of_b)).alias(kind)
-
-    kinds = [kind for kind in PRIOR_AGREEMENT if kind not in ("name", "birth_date")]
-    compared = items.groupBy("a", "b").agg(*map(agreement, kinds))
     for side in ("a", "b"):
-        person = _names_and_births(accounts).toDF(side, f"name_{side}", f"born_{side}")
-        compared = skew_join(compared, person, side)
-    return compared.select(
-        "a",
-        "b",
-        (F.levenshtein("name_a", "name_b", MAX_EDITS) >= 0).alias("name"),
-        (F.col("born_a") == F.col("born_b")).alias("birth_date"),
-        *kinds,
+        described = users.select(F.col("user_id").alias(side), F.struct("*").alias(f"of_{side}"))
+        pairs = skew_join(pairs, described, side)
+    a, b = F.col("of_a"), F.col("of_b")
+    pairs = materialize(
+        pairs.select(
+            "a",
+            "b",
+            (F.levenshtein(a["name"], b["name"], MAX_EDITS) >= 0).alias("name"),
+            (a["born"] == b["born"]).alias("birth_date"),
+            *[F.when(a[kind] & b[kind], False).alias(kind) for kind in _SHARED_KINDS],
+            F.when(a["items"] <= b["items"], F.col("a")).otherwise(F.col("b")).alias("user_id"),
+        )
     )
-
-
-def _names_and_births(accounts: DataFrame) -> DataFrame:
-    name = full_name(F.col("first_name.value"), F.col("last_name.value"))
-    return accounts.select("user_id", name.alias("name"), F.col("date_of_birth.value").alias("born"))
+    # The evidence of the user who has less is looked up in that of the other, so one account with
+    # millions of cards does not multiply every pair that it is in.
+    other = F.when(F.col("user_id") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    probes = skew_join(pairs["a", "b", "user_id"], evidence, "user_id").withColumn("user_id", other)
+    found = skew_join(probes, evidence, ["user_id", "item"], "left_semi")
+    agreed = found.groupBy("a", "b").agg(F.collect_set("kind").alias("kinds"))
+    verdicts = {
+        kind: F.when(F.array_contains("kinds", kind), True).otherwise(F.col(kind))
+        for kind in _SHARED_KINDS
+    }
+    compared = pairs.join(agreed, ["a", "b"], "left").withColumns(verdicts)
+    return compared.select("a", "b", *PRIOR_AGREEMENT)
 
 
 def _filled(text: Column) -> Column:

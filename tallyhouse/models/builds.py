@@ -119,7 +119,7 @@ def int_transactions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the fact table: purchases with their dimension keys and net revenue."""
-    facts = star.facts_from_raw(read_tables_for_staging(spark, data_dir))
+    facts = star.transaction_facts(*star.fact_inputs(read_tables_for_staging(spark, data_dir)))
     return _store(facts, "int_transactions", INTERMEDIATE, warehouse)
 
 

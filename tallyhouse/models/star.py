@@ -18,6 +18,10 @@ from tallyhouse.operators.joins import left_join_all
 # The source tables behind the arguments of ``transaction_facts``, in order.
 FACT_SOURCES = ("subscription_details", "user", "subscription", "credit_card", "stripe", "bank")
 
+FACT_SCHEMA = """transaction_id bigint, user_id string, subscription_id bigint,
+    credit_card_id bigint, stripe_id bigint, date_id string, quantity bigint, revenue double,
+    discount_amount double, net_revenue double, rating bigint"""
+
 
 def without_owner(staged: DataFrame) -> DataFrame:
     """The bank, card, provider or subscription dimension: every staged row, less its user."""
@@ -90,7 +94,11 @@ def transaction_facts(
     )
 
 
-def facts_from_raw(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`transaction_facts` straight from the six source tables."""
-    stages = {**STAGES, "user": user_load_times}
-    return transaction_facts(*[stages[table](raw[table]) for table in FACT_SOURCES])
+def fact_inputs(raw: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The arguments of :func:`transaction_facts`, staged only as far as it needs them."""
+    purchases, profiles, *owned = FACT_SOURCES
+    return [
+        STAGES[purchases](raw[purchases]),
+        user_load_times(raw[profiles]),
+        *[STAGES[table](raw[table]).select("user_id", f"{table}_id") for table in owned],
+    ]

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import net_cents
-from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.selection import greatest_per_key
 from tallyhouse.schemas import STAMP
 from tallyhouse.sources.raw import loaded_at
@@ -28,10 +27,9 @@ def current_subscriptions(subscriptions: DataFrame, *extra: str) -> DataFrame:
     return current.select("user_id", "plan", "status", *extra)
 
 
-def with_current_plan(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Add the current ``plan`` of each row's user; null without a subscription."""
-    plans = current_subscriptions(subscriptions).select("user_id", "plan")
-    return skew_join(rows, plans, "user_id", "left")
+def current_plans(subscriptions: DataFrame) -> DataFrame:
+    """Each subscriber's current ``plan``."""
+    return current_subscriptions(subscriptions).select("user_id", "plan")
 
 
 def subscription_timeline(subscriptions: DataFrame) -> DataFrame:

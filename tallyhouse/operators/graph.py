@@ -1,6 +1,6 @@
 """Components, distances and score diffusion on graphs held as tables.
 
-Nodes that share something are described by ``links``, the distinct rows (``node``, ``hub``), and
+Nodes that share something are described by ``links``, rows of (``node``, ``hub``), and
 never by pairs, so a hub with a billion nodes costs a billion rows. Every step is an aggregate or a
 splittable join, and its result is written to the shared folder so that it survives a lost executor.
 """
@@ -10,41 +10,51 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.sets import concatenate
+from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.session import materialize
 
-_DIFFUSION_STEPS_PER_WRITE = 2
+_DIFFUSION_STEPS_PER_WRITE = 5
 
 
-def shared_hubs(links: DataFrame) -> DataFrame:
-    """The hubs with more than one node, each with its ``smallest`` node."""
-    hubs = links.groupBy("hub").agg(F.min("node").alias("smallest"), F.count("*").alias("nodes"))
-    return hubs.where(F.col("nodes") > 1).drop("nodes")
+def shared_links(links: DataFrame) -> DataFrame:
+    """The links to hubs that have more than one node, each with the hub's ``smallest`` node.
+
+    The links may repeat, and should be cheap to read again.
+    """
+    ends = links.groupBy("hub").agg(F.min("node").alias("smallest"), F.max("node").alias("largest"))
+    shared = ends.where(F.col("smallest") < F.col("largest")).drop("largest")
+    return salted_join(links, shared, "hub")
 
 
 def spanning_edges(links: DataFrame) -> DataFrame:
     """Edges (``a``, ``b``) that connect the same nodes as the links: a star for each hub."""
-    stars = skew_join(links, shared_hubs(links), "hub")
-    return stars.select(F.col("node").alias("a"), F.col("smallest").alias("b"))
+    return shared_links(links).select(F.col("node").alias("a"), F.col("smallest").alias("b"))
+
+
+def undirected(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once, with ``a`` the smaller."""
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge between two nodes, with its ``component`` and that one's ``size``.
 
     A component is named after its smallest node. In each step every node merges into the neighbour
-    with the lowest hash, itself included. That shrinks any graph by a constant factor on average, so
-    a chain of n nodes takes about log n steps (Boegeholz, Brand and Todor, ICDE 2020).
+    with the lowest hash, itself included. That shrinks any graph by a constant factor on average,
+    so a chain of n nodes takes about log n steps (Boegeholz, Brand and Todor, ICDE 2020).
     """
     merges = []
-    remaining = materialize(_simplified(edges))
+    remaining = materialize(undirected(edges))
     while not merges or not remaining.isEmpty():
-        merged_into = materialize(_lowest_neighbours(remaining, salt=len(merges)))
+        merged_into = materialize(_lowest_neighbours(remaining, seed=len(merges)))
         merges.append(merged_into)
         for end in ("a", "b"):
             renamed = skew_join(remaining, merged_into.withColumnRenamed("node", end), end)
             remaining = renamed.withColumn(end, F.col("label")).drop("label")
-        remaining = materialize(_simplified(remaining))
+        remaining = materialize(undirected(remaining))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -52,8 +62,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = skew_join(earlier, later, "label", "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     labels = materialize(labels)
-    groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return skew_join(labels, groups, "label").drop("label")
+    summary = [F.min("node").alias("component"), F.count("*").alias("size")]
+    return salted_join(labels, labels.groupBy("label").agg(*summary), "label").drop("label")
 
 
 def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
@@ -62,15 +72,16 @@ def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     The search is breadth first and runs until nothing new is reached. The neighbours of one level
     lie in the levels next to it, so a step never has to look at all that was visited.
     """
-    links = materialize(skew_join(links, shared_hubs(links).select("hub"), "hub", "left_semi"))
+    links = materialize(shared_links(links).select("node", "hub").distinct())
+    hot_hubs = find_hot_keys(links, ["hub"])
     start = sources.select("node").distinct()
     levels = [materialize(start.selectExpr("node", "0L AS hops", "node AS nearest"))]
     for hops in count(1):
         touched = skew_join(links, levels[-1], "node")
         hubs = touched.groupBy("hub").agg(F.min("nearest").alias("nearest"))
-        offers = skew_join(links, hubs, "hub").select("node", F.lit(hops).alias("hops"), "nearest")
+        offers = skew_join(links, hubs, "hub", hot=hot_hubs).withColumn("hops", F.lit(hops))
         best = F.min(F.struct("hops", "nearest")).alias("best")
-        known = concatenate([offers, *levels[-2:]]).groupBy("node").agg(best)
+        known = concatenate([offers.drop("hub"), *levels[-2:]]).groupBy("node").agg(best)
         level = materialize(known.select("node", "best.*").where(F.col("hops") == hops))
         if level.isEmpty():
             break
@@ -83,39 +94,36 @@ def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> D
 
     In each step a hub takes the mean score of its nodes. A node then takes ``damping`` times the
     mean of its hubs, plus the rest from its own seed. A node that shares no hub keeps its seed, so
-    only the others take part, with all their unshared hubs folded into one.
+    only the others take part, each with all its unshared hubs folded into one.
     """
-    shared = shared_hubs(links).select("hub", F.lit(True).alias("is_shared"))
-    hub = F.when(F.col("is_shared"), F.concat(F.lit("shared "), "hub"))
-    folded = materialize(
-        skew_join(links, shared, "hub", "left")
-        .groupBy("node", hub.otherwise(F.concat(F.lit("own "), "node")).alias("hub"), "is_shared")
-        .agg(F.count("*").alias("hubs"))
+    shared = materialize(shared_links(links).select("node", "hub").distinct())
+    degrees = links.groupBy("node").agg(F.count_distinct("hub").alias("degree"))
+    nodes = materialize(
+        shared.groupBy("node").count().join(degrees, "node").join(seeds["node", "seed"], "node")
     )
-    taking_part = seeds.join(folded.where("is_shared").select("node").distinct(), "node")
-    weighted = materialize(skew_join(folded, taking_part.select("node", "seed"), "node"))
+    common = skew_join(shared, nodes, "node").selectExpr(
+        "node", "seed", "concat('shared ', hub) AS hub", "1L AS weight"
+    )
+    own = nodes.selectExpr("node", "seed", "concat('own ', node) AS hub", "degree - count AS weight")
+    weighted = materialize(common.unionByName(own.where(F.col("weight") > 0)))
+    hot_hubs = find_hot_keys(weighted, ["hub"])
 
-    scores = weighted.select("node", F.col("seed").alias("score")).distinct()
+    around = F.sum(F.col("score") * F.col("weight")) / F.sum("weight")
+    next_score = ((1 - damping) * F.max("seed") + damping * around).alias("score")
+    scores = nodes.select("node", F.col("seed").alias("score"))
     for step in range(1, steps + 1):
         held = skew_join(weighted.select("node", "hub"), scores, "node")
         hub_scores = held.groupBy("hub").agg(F.avg("score").alias("score"))
-        around = F.sum(F.col("score") * F.col("hubs")) / F.sum("hubs")
-        score = ((1 - damping) * F.max("seed") + damping * around).alias("score")
-        scores = skew_join(weighted, hub_scores, "hub").groupBy("node").agg(score)
+        scores = skew_join(weighted, hub_scores, "hub", hot=hot_hubs).groupBy("node").agg(next_score)
         if step % _DIFFUSION_STEPS_PER_WRITE == 0:
             scores = materialize(scores)
     return seeds.join(scores, "node", "left").withColumn("score", F.coalesce("score", "seed"))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    between_two = edges.where(F.col("a") != F.col("b"))
-    return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [
-        F.struct(F.xxhash64(end, F.lit(salt)).alias("rank"), F.col(end).alias("label"))
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("label"))
         for end in ("a", "b")
     ]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
-    return ends.groupBy("node").agg(F.min("lowest")["label"].alias("label"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))
+    return ends.groupBy("node").agg(F.min("low")["label"].alias("label"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import concatenate, distinct_keys
 from tallyhouse.operators.skew import HotKeys, find_hot_keys
+from tallyhouse.session import in_parallel, materialize
 
 
 def skew_join(
@@ -15,17 +16,27 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that adaptive execution is always able to split.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just
     aggregated by the join key does not, so the usual "aggregate, then join back" sends a hot key to
-    one task. Joining on the key's hash as well gives such a side a shuffle of its own.
+    one task. Joining on the key's hash as well gives such a side a shuffle of its own. An inner join
+    can then be split on either side and the others on the left. Spark still broadcasts a side that
+    it measures to be small.
 
-    An inner join is split on either side, the others on the left. Spark still broadcasts a side
-    that it measures to be small.
+    Keys that are known to be ``hot`` on the left are also salted, whatever Spark's thresholds.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
+    if hot:
+        # A row's content and input partition are the same when a task is repeated, and together
+        # they spread even exact copies.
+        salt = F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), hot.parts())
+        left = left.withColumn("_salt", F.when(hot.is_hot(), salt).otherwise(0).cast("int"))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts() - 1)))
+        keys = [*keys, "_salt"]
+
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
@@ -33,7 +44,18 @@ def skew_join(
     ]
     same_hash = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
     joined = left.join(right.withColumnsRenamed(renamed), [same_hash, *equal], how)
-    return joined.drop(*renamed.values())
+    return joined.drop("_salt", *renamed.values())
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A :func:`skew_join` that first looks for hot keys. Meant for a ``left`` that is stored."""
+    return skew_join(left, right, on, how, nulls_match, find_hot_keys(left, _as_list(on)))
 
 
 def left_join_all(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> DataFrame:
@@ -44,27 +66,34 @@ def left_join_all(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> Da
     of their own, made of inner joins.
     """
     lookups = [lookup.where(F.col(key).isNotNull()) for lookup in lookups]
-    hot = find_hot_keys(concatenate(lookup.select(key) for lookup in lookups), [key])
-    if hot is None:
-        return _join_combined(rows, lookups, key)
-    ordinary = _join_combined(hot.outside(rows), [hot.outside(each) for each in lookups], key)
-    crowded = hot.among(rows)
+    sides = [rows, concatenate(lookup.select(key) for lookup in lookups)]
+    found = in_parallel(rows.sparkSession, lambda side: find_hot_keys(side, [key]), sides)
+    hot_in_rows, hot_in_lookups = found.values()
+    if hot_in_lookups is None:
+        return skew_join(rows, _combined(lookups, key), key, "left", hot=hot_in_rows)
+
+    crowded = hot_in_lookups.is_hot()
+    ordinary = _combined([lookup.where(~crowded) for lookup in lookups], key)
+    multiplied = rows.where(crowded)
+    crowded_keys = materialize(multiplied.select(key).distinct())
     for lookup in lookups:
-        crowded = skew_join(crowded, _with_every_key(lookup, hot, key), key)
-    return ordinary.unionByName(crowded)
+        matches = lookup.where(crowded)
+        unmatched = crowded_keys.join(matches.select(key).distinct(), key, "left_anti")
+        complete = matches.unionByName(unmatched, allowMissingColumns=True)
+        multiplied = skew_join(complete, multiplied, key, hot=hot_in_lookups)
+    others = skew_join(rows.where(~crowded), ordinary, key, "left", hot=hot_in_rows)
+    return others.unionByName(multiplied)
 
 
-def _join_combined(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> DataFrame:
+def _combined(lookups: Sequence[DataFrame], key: str) -> DataFrame:
+    """The full outer join of the lookups, as left joins that share one partitioning."""
     if len(lookups) == 1:
-        return skew_join(rows, lookups[0], key, "left")
+        return lookups[0]
     combined = distinct_keys(lookups, key)
     for lookup in lookups:
         combined = combined.join(lookup, key, "left")
-    return skew_join(rows, combined, key, "left")
+    return combined
 
 
-def _with_every_key(lookup: DataFrame, hot: HotKeys, key: str) -> DataFrame:
-    """The lookup's rows for the hot keys, plus one row of nulls for each that it lacks."""
-    present = hot.among(lookup)
-    absent = hot.keys.join(present.select(key).distinct(), key, "left_anti")
-    return present.unionByName(absent, allowMissingColumns=True)
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

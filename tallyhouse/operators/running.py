@@ -64,8 +64,8 @@ def with_running(
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return _within(rows, keys, order, measures)
-    ordinary = _within(hot.outside(rows), keys, order, measures)
-    return ordinary.unionByName(_across_ranges(hot.among(rows), keys, order, measures))
+    ordinary = _within(rows.where(~hot.is_hot()), keys, order, measures)
+    return ordinary.unionByName(_across_ranges(rows.where(hot.is_hot()), keys, order, measures))
 
 
 def _within(

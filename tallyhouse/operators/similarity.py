@@ -1,63 +1,93 @@
 """Finding texts at most two edits apart without comparing every pair.
 
 Cut a text into pieces. Two edits touch at most two of them, so all the other pieces reappear in the
-edited text, shifted by at most one character. Each choice of two pieces to leave out therefore gives
-a signature, and close texts share at least one. The filter loses no match, and the number of
+edited text, shifted by at most one character. Each choice of two pieces to leave out therefore
+gives a signature, and close texts share at least one. The filter loses no match, and the number of
 signatures does not depend on the length of a text.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import clamp
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.session import materialize
+from tallyhouse.operators.skew import HotKeys
+from tallyhouse.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
 
 # (growth, shift): by how much the edited text may be longer, and by how much of that the first of
 # the two edits moves the pieces between them. Shorter texts are found from the other side.
 _EDIT_SHAPES = [(0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
-_FEWEST_PIECES, _MOST_PIECES = 3, 10
+_UNEDITED = [(0, 0)]
 
+# A finer cut makes more signatures, but each keeps more of the text and so is shared by fewer. A
+# block is cut finer for as long as its average signature is shared by more than ``_CROWD`` texts.
+_PIECES = (3, 5, 8, 13, 21, 34)
+_CROWD = 32
 
-def close_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+
+def close_texts(texts: DataFrame, block: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """The pairs (``text_a``, ``text_b``) within a block that are one or two ``edits`` apart.
 
-    ``texts`` holds the ``block`` columns and ``text``, in distinct rows. Each pair appears once. The
-    texts of a larger block are cut finer, so that a signature keeps more and matches fewer.
+    ``texts`` holds the ``block`` columns and ``text``, in distinct rows. Each pair appears once.
+    ``hot`` may name blocks that are known to be very large.
     """
-    sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
-    pieces = clamp(F.ceil(2 * F.log10("count")), _FEWEST_PIECES, _MOST_PIECES).cast("int")
-    cut = materialize(skew_join(texts, sizes.select(*block, pieces.alias("pieces")), block))
-
-    originals = _signatures(cut, block, [(0, 0)]).withColumnRenamed("text", "text_a")
+    # Signatures outnumber the texts many times over, which the size of the input does not show. So
+    # the texts are spread over all tasks beforehand, and neither side may be broadcast.
+    cut = _with_pieces(texts, block, hot)
+    cut = cut.repartition(shuffle_partitions(texts.sparkSession), *block, "text")
+    originals = _signatures(cut, block, _UNEDITED).withColumnRenamed("text", "text_a")
     edited = _signatures(cut, block, _EDIT_SHAPES).withColumnRenamed("text", "text_b")
     a, b = F.col("text_a"), F.col("text_b")
     candidates = (
-        skew_join(originals, edited, [*block, "signature"])
+        skew_join(edited, originals.hint("merge"), [*block, "signature"])
         .where((F.length(a) < F.length(b)) | (a < b))
         .select(*block, "text_a", "text_b", F.levenshtein(a, b, MAX_EDITS).alias("edits"))
     )
     return candidates.where(F.col("edits") > 0).distinct()
 
 
+def _with_pieces(texts: DataFrame, block: Sequence[str], hot: HotKeys | None) -> DataFrame:
+    """The texts that are not alone in their block, with the number of ``pieces`` for that block."""
+    sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
+    cut = materialize(skew_join(texts, sizes, block, hot=hot).withColumn("pieces", F.lit(_PIECES[0])))
+    for pieces, finer in pairwise(_PIECES):
+        undecided = cut.where((F.col("count") > _CROWD) & (F.col("pieces") == pieces))
+        crowded = (
+            _signatures(undecided, block, _UNEDITED)
+            .groupBy(*block, "signature")
+            .count()
+            .groupBy(*block)
+            .agg((F.sum(F.pow("count", 2)) / F.sum("count")).alias("sharing"))
+            .where(F.col("sharing") > _CROWD)
+            .select(*block, F.lit(finer).alias("finer"))
+        )
+        if undecided.isEmpty() or (crowded := materialize(crowded)).isEmpty():
+            break
+        revised = skew_join(cut, crowded, block, "left", hot=hot)
+        cut = materialize(revised.withColumn("pieces", F.coalesce("finer", "pieces")).drop("finer"))
+    return cut
+
+
 def _signatures(texts: DataFrame, block: Sequence[str], shapes: list[tuple[int, int]]) -> DataFrame:
-    """The signatures of the texts from which each text could have come by an edit of some shape."""
+    """The signatures of the texts from which each text could have come by edits of some shape."""
     first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
     shape_rows = [F.struct(F.lit(g).alias("growth"), F.lit(s).alias("shift")) for g, s in shapes]
-    length = F.length("text") - growth
+    length = F.col("length") - growth
 
     def start_of(piece: Column) -> Column:
-        return F.floor(length.cast("bigint") * piece / F.col("pieces")).cast("int")
+        return F.floor(length * piece / F.col("pieces")).cast("int")
 
+    after_first = start_of(first + 1)
     head = F.substr("text", F.lit(1), start_of(first))
-    middle = F.substr("text", start_of(first + 1) + shift + 1, start_of(second) - start_of(first + 1))
+    middle = F.substr("text", after_first + shift + 1, start_of(second) - after_first)
     tail = F.substr("text", start_of(second + 1) + growth + 1)
     return (
-        texts.withColumn("second", F.explode(F.sequence(F.lit(1), F.col("pieces") - 1)))
+        texts.withColumn("length", F.length("text").cast("bigint"))
+        .withColumn("second", F.explode(F.sequence(F.lit(1), F.col("pieces") - 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
         .select("*", F.inline(F.array(*shape_rows)))
         # Neighbouring pieces have nothing between them to shift, so one shape per growth is enough.

@@ -1,46 +1,63 @@
 """Finding the keys that are too large for one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 25_000
+
+# Sizes are estimated from a sample that holds about this many rows of a key at the threshold. The
+# estimate decides only how the work is spread, never what comes out.
+_SAMPLED_ROWS = 250
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A list of keys no longer than the number of shuffle partitions, so safe to broadcast."""
+    """The hashes of the hot values of some columns, each with the number of parts it deserves."""
 
-    keys: DataFrame
+    columns: Sequence[str]
+    parts_by_hash: Mapping[int, int]
 
-    def among(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
-        return self._filter(rows, "left_semi")
+    def is_hot(self) -> Column:
+        """Whether a row has one of the keys; never null."""
+        return self._hashed_to(self.parts_by_hash)
 
-    def outside(self, rows: DataFrame) -> DataFrame:
-        """All other rows."""
-        return self._filter(rows, "left_anti")
+    def parts(self) -> Column:
+        """Into how many parts a row's key should be split: 1 unless it is hot."""
+        result = F.lit(1)
+        for parts in set(self.parts_by_hash.values()):
+            hashes = [value for value, wanted in self.parts_by_hash.items() if wanted == parts]
+            result = F.when(self._hashed_to(hashes), parts).otherwise(result)
+        return result
 
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        names = self.keys.columns
-        listed = self.keys.toDF(*[f"_hot_{name}" for name in names])
-        same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in names]
-        return rows.join(F.broadcast(listed), same_key, how)
+    def _hashed_to(self, hashes: Iterable[int]) -> Column:
+        return F.xxhash64(*self.columns).isin(*hashes)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys with more rows than ``spark.tallyhouse.hotKeyRows``, or None. Runs one counting job.
+    """The keys with more rows than ``spark.tallyhouse.hotKeyRows``, or None.
 
-    With P shuffle partitions the P largest are listed. Any key beyond them holds less than a P-th
-    of the rows, which is no more than every task receives anyway.
+    This runs one job, which reads only the key columns. With P shuffle partitions the P largest keys
+    are listed; any beyond them holds less than the P-th of the rows that every task gets anyway.
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > threshold)
-    largest = sizes.orderBy(F.desc("_rows")).limit(partitions).select(*keys)
-    found = largest.collect()
-    return HotKeys(spark.createDataFrame(found, largest.schema)) if found else None
+    fraction, partitions = min(1.0, _SAMPLED_ROWS / threshold), shuffle_partitions(spark)
+    largest = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("hash"))
+        .agg((F.count("*") / fraction / threshold).alias("excess"))
+        .where(F.col("excess") > 1)
+        .orderBy(F.desc("excess"))
+        .take(partitions)
+    )
+    # Powers of two keep the number of different part counts, and so the expression, small.
+    parts = {key.hash: min(2 ** math.ceil(math.log2(key.excess)), 4 * partitions) for key in largest}
+    return HotKeys(keys, parts) if parts else None

@@ -20,9 +20,10 @@ def as_of(
     """Give each event the struct ``version``: the ``values`` in force for its key at its time.
 
     That is the version with the greatest (``time``, ``row_id``) at or before the event, or null if
-    there is none. Both tables have the three named columns; null keys and times match nothing.
+    there is none. Both tables have the three named columns. Null keys match nothing, and a null
+    time comes before all others, so an undated version is in force from the start.
     """
-    usable = versions.dropna(subset=[key, time])
+    usable = versions.dropna(subset=[key])
     changes = usable.select(key, time, row_id, F.struct(time, row_id, *values).alias("_change"))
     timeline = events.unionByName(changes, allowMissingColumns=True)
     timeline = timeline.withColumn("_is_event", F.col("_change").isNull())

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.staging import latest_profiles, profile_versions, stage_user
-from tallyhouse.models.star import facts_from_raw
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.models.star import FACT_SCHEMA, fact_inputs, transaction_facts
+from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.schemas import FEEDS
 from tallyhouse.session import in_parallel, materialize, scratch_folder
@@ -72,9 +72,9 @@ def incremental_fact_refresh(
     """
     folder = folder or scratch_folder(spark, "facts")
     raw = read_raw_tables(spark, data_dir)
-    start = facts_from_raw(raw)
-    facts = BatchTable(spark, f"{folder}/facts", start.schema, keys=["user_id"])
-    facts.replace(start, START)
+    facts = BatchTable(spark, f"{folder}/facts", FACT_SCHEMA, keys=["user_id"])
+    if not facts.has(START):
+        facts.replace(transaction_facts(*fact_inputs(raw)), START)
 
     ledgers = in_parallel(spark, lambda feed: ingest_feed(spark, data_dir, feed, folder), FEEDS)
     pending = {
@@ -88,9 +88,10 @@ def incremental_fact_refresh(
         users = materialize(named.distinct())
         for feed, ledger in ledgers.items():
             raw[feed] = with_records(raw[feed], ledger.records())
-        theirs = {
-            table: skew_join(rows, users, "user_id", "left_semi", nulls_match=True)
-            for table, rows in raw.items()
-        }
-        facts.add(facts_from_raw(theirs), *pending)
+
+        def theirs(rows: DataFrame) -> DataFrame:
+            return materialize(salted_join(rows, users, "user_id", "left_semi", nulls_match=True))
+
+        inputs = in_parallel(spark, theirs, fact_inputs(raw))
+        facts.add(transaction_facts(*inputs.values()), *pending)
     return facts.read()

@@ -12,7 +12,7 @@ from tallyhouse.functions.text import email_domain
 from tallyhouse.functions.times import parse_date
 from tallyhouse.models.staging import PERSONAL_COLUMNS, staged_user_columns
 from tallyhouse.models.users import current_subscriptions, identified
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import row_counts, rows_per_key
 from tallyhouse.schemas import SOURCE_TABLES, STAMP
 from tallyhouse.session import scratch_folder
@@ -108,7 +108,7 @@ def purge_cancelled_users(
     def set_aside_other_rows() -> None:
         due = spark.read.parquet(due_path).select("user_id")
         tables = read_raw_tables(spark, folder)
-        kept = {name: skew_join(rows, due, "user_id", "left_anti") for name, rows in tables.items()}
+        kept = {name: salted_join(rows, due, "user_id", "left_anti") for name, rows in tables.items()}
         write_raw_tables(kept, kept_folder, "overwrite")
 
     def replace_tables() -> None:

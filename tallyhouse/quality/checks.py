@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import concatenate
 
 Tables = Mapping[str, DataFrame]
@@ -106,7 +106,7 @@ class Relationship(Check):
     def violations(self, tables: Tables) -> DataFrame:
         children = tables[self.table].where(self.concerns(F.col(self.column)))
         parents = tables[self.parent_table].select(F.col(self.parent_column).alias(self.column))
-        return skew_join(children, parents.distinct(), self.column, "left_anti")
+        return salted_join(children, parents.distinct(), self.column, "left_anti")
 
     def failures(self, rows: Column, home_rows: Column) -> Column:
         return F.when(home_rows.isNull(), rows)

@@ -10,7 +10,7 @@ from tallyhouse.models.marts import MART_SOURCES, fan_out, plan_totals
 from tallyhouse.models.staging import stage_user
 from tallyhouse.models.star import address_dimension
 from tallyhouse.models.users import current_subscriptions, spending
-from tallyhouse.operators.joins import left_join_all, skew_join
+from tallyhouse.operators.joins import left_join_all, salted_join
 from tallyhouse.operators.sets import differences, rows_per_key
 from tallyhouse.sources.raw import read_deliveries, read_raw, read_raw_tables, with_records
 
@@ -99,7 +99,7 @@ def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = read_deliveries(spark, data_dir, "user")
     synced_users = feed.select("user_id").distinct()
-    stored = skew_join(
+    stored = salted_join(
         read_raw(spark, data_dir, "user"), synced_users, "user_id", "left_semi", nulls_match=True
     )
     before = address_dimension(stage_user(stored))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import cents, whole_cents
-from tallyhouse.models.users import with_current_plan
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.models.users import current_plans
+from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.quantiles import cumulative, median_of
+from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.schemas import PURCHASE_RANGES
 from tallyhouse.session import materialize
 from tallyhouse.sources.raw import read_raw
@@ -17,8 +18,8 @@ def screen_purchases(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``accepted`` and ``reasons``, the rules that a purchase breaks, joined by commas."""
     id_counts = purchases.groupBy("id").agg(F.count("*").alias("_id_rows"))
     users = profiles.select("user_id", F.lit(True).alias("_known")).distinct()
-    marked = skew_join(purchases, id_counts.where(F.col("_id_rows") > 1), "id", "left")
-    marked = skew_join(marked, users, "user_id", "left")
+    marked = salted_join(purchases, id_counts.where(F.col("_id_rows") > 1), "id", "left")
+    marked = skew_join(marked, users, "user_id", "left", hot=find_hot_keys(purchases, ["user_id"]))
 
     broken = {
         "null_id": F.col("id").isNull(),
@@ -74,7 +75,8 @@ def revenue_outliers(spark: SparkSession, data_dir: str, deviations: float = 8)
         .dropna(subset=["revenue", "quantity"])
         .select("id", "user_id", "quantity", whole_cents(cents(F.col("revenue"))).alias("cents"))
     )
-    rows = materialize(with_current_plan(purchases, read_raw(spark, data_dir, "subscription")))
+    plans = current_plans(read_raw(spark, data_dir, "subscription"))
+    rows = materialize(salted_join(purchases, plans, "user_id", "left"))
     distance = F.abs(F.col("cents") - F.col("median"))
 
     amounts = materialize(rows.groupBy(*group, "cents").count())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models import star
 from tallyhouse.models.marts import INSTRUMENTS, fan_out
 from tallyhouse.models.staging import STAGES, user_load_times
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import concatenate, rows_per_key
 from tallyhouse.quality.checks import (
     ROW_COPIES,
@@ -20,6 +20,7 @@ from tallyhouse.quality.checks import (
     count_failures,
 )
 from tallyhouse.quality.declared import MODEL_CHECKS, SOURCE_CHECKS, STAR_KEYS
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.raw import read_raw_tables
 from tallyhouse.sources.warehouse import INTERMEDIATE, QUALITY, Warehouse
 
@@ -61,7 +62,7 @@ def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
     multipliers = {table: raw[table] for table in ("subscription", *INSTRUMENTS)}
     purchases = raw["subscription_details"].select(F.col("id").alias("transaction_id"), "user_id")
-    counted = skew_join(purchases, rows_per_key(multipliers, "user_id"), "user_id", "left")
+    counted = salted_join(purchases, rows_per_key(multipliers, "user_id"), "user_id", "left")
     load_times = user_load_times(raw["user"])
     tables = {
         **{f"int_{table}": STAGES[table](rows) for table, rows in multipliers.items()},
@@ -99,15 +100,13 @@ def _violations(
     columns: Callable[[Check], Sequence[Column | str]],
 ) -> DataFrame:
     tables = _by_full_name(read_raw_tables(spark, folder))
-    return concatenate(
-        check.violations(tables).select(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            *columns(check),
-        )
-        for check in SOURCE_CHECKS
-        if isinstance(check, kind)
-    )
+
+    def labelled(check: Check) -> DataFrame:
+        labels = [F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name")]
+        return check.violations(tables).select(*labels, *columns(check))
+
+    checks = [check for check in SOURCE_CHECKS if isinstance(check, kind)]
+    return concatenate(in_parallel(spark, labelled, checks).values())
 
 
 def _as_value(column: str) -> Column:

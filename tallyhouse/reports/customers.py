@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import parse_date
 from tallyhouse.models.staging import staged_user_columns
 from tallyhouse.models.users import current_subscriptions, signups, spending
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.running import following, preceding, with_running
 from tallyhouse.operators.selection import smallest_per_key, sort_newest_first, with_first_match
 from tallyhouse.operators.sets import distinct_keys, rows_per_key
@@ -38,7 +38,7 @@ def newest_users_first(spark: SparkSession, data_dir: str) -> DataFrame:
     seconds = users.groupBy("dt_timestamp").count().withColumn("undated", F.isnull("dt_timestamp"))
     placed = with_running(seconds, [], ["undated", "dt_timestamp"], ahead=following(F.sum, "count"))
     positions = placed.select("dt_timestamp", (or_zero("ahead") + 1).alias("position"))
-    ranked = skew_join(users, positions, "dt_timestamp", nulls_match=True)
+    ranked = salted_join(users, positions, "dt_timestamp", nulls_match=True)
     return sort_newest_first(ranked.select("position", *columns), "dt_timestamp", "user_id")
 
 

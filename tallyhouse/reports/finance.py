@@ -15,7 +15,7 @@ from tallyhouse.models.marts import (
     total_net_revenue,
 )
 from tallyhouse.models.staging import user_load_times
-from tallyhouse.operators.joins import left_join_all, skew_join
+from tallyhouse.operators.joins import left_join_all, salted_join, skew_join
 from tallyhouse.operators.sets import concatenate, rows_per_key
 from tallyhouse.schemas import SUBSCRIPTION_ATTRIBUTES
 from tallyhouse.session import scratch_folder
@@ -138,7 +138,7 @@ def transaction_wide_export(
     )
     lookups = [_fact_months(raw["user"]), *[raw[table].select("user_id") for table in INSTRUMENTS]]
     per_purchase = left_join_all(paired, lookups, "user_id")
-    wide = skew_join(raw["subscription_details"], per_purchase, "user_id").select(
+    wide = salted_join(raw["subscription_details"], per_purchase, "user_id").select(
         F.col("id").alias("transaction_id"),
         "user_id",
         "subscription_id",

@@ -7,12 +7,12 @@ from tallyhouse.functions.money import to_money, whole_cents
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.models.marts import fan_out
 from tallyhouse.models.staging import staged_user_columns
-from tallyhouse.models.users import current_subscriptions, identified, spending, with_current_plan
-from tallyhouse.operators.joins import left_join_all, skew_join
+from tallyhouse.models.users import current_plans, identified, spending
+from tallyhouse.operators.joins import left_join_all, salted_join
 from tallyhouse.operators.running import following, preceding, with_running
 from tallyhouse.operators.sets import rows_per_key
 from tallyhouse.schemas import PURCHASE_RANGES
-from tallyhouse.session import materialize
+from tallyhouse.session import in_parallel, materialize
 from tallyhouse.sources.raw import read_raw
 
 
@@ -40,15 +40,15 @@ def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each user's net revenue equally over the combinations of their banks and card types."""
-    held = {
+    listed = {
         "banks": read_raw(spark, data_dir, "bank").select("user_id", "bank_name"),
         "types": read_raw(spark, data_dir, "credit_card").select("user_id", "credit_card_type"),
     }
-    held = {name: rows.distinct() for name, rows in held.items()}
+    held = in_parallel(spark, lambda name: materialize(listed[name].distinct()), listed)
     payers = _payers(spark, data_dir).join(rows_per_key(held, "user_id"), "user_id", "left")
     parts = payers.select("user_id", (F.col("net_cents") / fan_out(list(held))).alias("part"))
     return (
-        left_join_all(parts, list(held.values()), "user_id")
+        left_join_all(materialize(parts), list(held.values()), "user_id")
         .groupBy("bank_name", "credit_card_type")
         .agg(F.count("*").alias("users"), (F.sum("part") / 100).alias("allocated_net"))
     )
@@ -56,7 +56,7 @@ def revenue_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users_per_plan(spark: SparkSession, data_dir: str, positions: int = 10) -> DataFrame:
     """Rank the users with the highest net revenue within their current plan; ties all stay."""
-    plans = current_subscriptions(read_raw(spark, data_dir, "subscription"))
+    plans = current_plans(read_raw(spark, data_dir, "subscription"))
     payers = _payers(spark, data_dir).join(plans, "user_id")
     net_revenue = to_money(F.col("net_cents"))
     # Spark applies a limit on a rank in every task, so only the local leaders are shuffled.
@@ -102,7 +102,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         (users_so_far / (users_so_far + or_zero("users_below"))).alias("user_share"),
         (sum_so_far / (sum_so_far + or_zero("sum_below"))).alias("revenue_share"),
     )
-    return skew_join(payers, standings, "cents").drop("cents")
+    return salted_join(payers, standings, "cents").drop("cents")
 
 
 def discount_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def discount_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        with_current_plan(per_user, read_raw(spark, data_dir, "subscription"))
+        per_user.join(current_plans(read_raw(spark, data_dir, "subscription")), "user_id", "left")
         .groupBy("plan", "band")
         .agg(
             F.sum("purchases").alias("purchases"),

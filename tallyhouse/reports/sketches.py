@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import net_revenue
-from tallyhouse.models.users import identified, with_current_plan
+from tallyhouse.models.users import current_plans, identified
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.sources.raw import read_deliveries, read_raw
 
@@ -35,7 +36,7 @@ def approx_paying_users(spark: SparkSession, data_dir: str) -> DataFrame:
     # Ids are hashed first because the sketch would ignore one that is empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), HLL_REGISTER_BITS)
     days = (
-        with_current_plan(buyers, read_raw(spark, data_dir, "subscription"))
+        buyers.join(current_plans(read_raw(spark, data_dir, "subscription")), "user_id", "left")
         .groupBy("plan", "day")
         .agg(F.sum("purchases").alias("purchases"), F.count("*").alias("users"), sketch.alias("hll"))
     )
@@ -58,8 +59,9 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = purchases.select("user_id", net_revenue().alias("net")).dropna(subset=["net"])
     fractions = [percentile / 100 for percentile in PERCENTILES]
     estimates = F.percentile_approx("net", fractions, PERCENTILE_ACCURACY)
+    plans = current_plans(read_raw(spark, data_dir, "subscription"))
     return (
-        with_current_plan(priced, read_raw(spark, data_dir, "subscription"))
+        salted_join(priced, plans, "user_id", "left")
         .groupBy("plan")
         .agg(F.count("*").alias("n"), estimates.alias("net_revenue"))
         .withColumn("percentile", F.lit(list(PERCENTILES)).cast("array<bigint>"))

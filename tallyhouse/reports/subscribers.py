@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import net_revenue
 from tallyhouse.functions.times import DAY, seconds_between
 from tallyhouse.models.users import TIMELINE_ORDER, current_subscriptions, subscription_timeline
-from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.running import preceding, with_running
 from tallyhouse.operators.selection import greatest_per_key
 from tallyhouse.operators.temporal import as_of
-from tallyhouse.sources.raw import read_raw, read_records
+from tallyhouse.sources.raw import read_deliveries, read_raw, read_records
 
 
 def plan_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,20 +24,15 @@ def plan_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = read_records(spark, data_dir, "subscription_details").select(
         "record_id", "user_id", "written_at", net_revenue().alias("net_revenue")
     )
-    changes = read_records(spark, data_dir, "subscription")
-    matched = as_of(purchases, changes, "user_id", "written_at", "record_id", ["plan", "status"])
-    stored = current_subscriptions(read_raw(spark, data_dir, "subscription")).select(
-        "user_id", F.struct("plan", "status").alias("stored")
-    )
-    in_feed = F.col("version").isNotNull()
-    origin = F.when(in_feed, "feed").when(F.col("stored").isNotNull(), "raw").otherwise("none")
-    return skew_join(matched, stored, "user_id", "left").select(
+    changes = read_deliveries(spark, data_dir, "subscription").withColumn("origin", F.lit("feed"))
+    stored = current_subscriptions(read_raw(spark, data_dir, "subscription"))
+    versions = changes.unionByName(stored.withColumn("origin", F.lit("raw")), True)
+    values = ["plan", "status", "origin"]
+    return as_of(purchases, versions, "user_id", "written_at", "record_id", values).select(
         *purchases.columns,
-        *[
-            F.when(in_feed, F.col("version")[name]).otherwise(F.col("stored")[name]).alias(name)
-            for name in ("plan", "status")
-        ],
-        origin.alias("origin"),
+        "version.plan",
+        "version.status",
+        F.coalesce("version.origin", F.lit("none")).alias("origin"),
     )
 
 

@@ -7,6 +7,7 @@ from tallyhouse.functions.text import full_name
 from tallyhouse.models.staging import staged_user_columns
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.similarity import close_texts
+from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.session import materialize
 from tallyhouse.sources.raw import read_raw
 
@@ -24,11 +25,12 @@ def duplicate_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     name = full_name(F.col("first_name"), F.col("last_name")).alias("text")
     users = materialize(profiles.dropna().select("user_id", *block, name))
 
+    crowded = find_hot_keys(users, block)
     names = users.groupBy(*block, "text").count()
     repeated = names.where(F.col("count") > 1).selectExpr(
         *block, "text AS text_a", "text AS text_b", "0 AS edits"
     )
-    pairs = close_texts(names.drop("count"), block).unionByName(repeated)
+    pairs = close_texts(names.drop("count"), block, crowded).unionByName(repeated)
     for side in ("a", "b"):
         bearers = users.withColumnsRenamed({"user_id": side, "text": f"text_{side}"})
         pairs = skew_join(pairs, bearers, [*block, f"text_{side}"])

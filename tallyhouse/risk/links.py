@@ -23,7 +23,7 @@ def identifier_links(spark: SparkSession, folder: str) -> DataFrame:
         hub = F.concat(F.lit(f"{table} "), column)
         return rows.select(F.col("user_id").alias("node"), hub.alias("hub"))
 
-    return concatenate(links_in(*identifier) for identifier in IDENTIFIERS.items()).distinct()
+    return concatenate(links_in(*identifier) for identifier in IDENTIFIERS.items())
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:

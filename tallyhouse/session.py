@@ -29,6 +29,11 @@ def start_session(name: str = "tallyhouse", settings: dict[str, str] | None = No
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -53,11 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as a table without lineage.
 
     The copy outlives any executor, its columns can be read separately, and its true size is known
-    when later joins are planned.
+    when later joins are planned. It is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    # The write fails if the folder exists, so only a folder made right here is ever removed.
+    rows.write.mode("errorifexists").parquet(folder)
+    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

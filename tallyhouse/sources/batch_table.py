@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.sources.files import Folder
 
@@ -68,9 +68,9 @@ class BatchTable:
             for number, part in enumerate(self.parts)
         ]
         changed = concatenate(numbered[1:]).groupBy(*self.keys).agg(F.max("_part").alias("_last"))
-        rows = skew_join(concatenate(numbered), changed, self.keys, "left", nulls_match=True)
+        older = salted_join(concatenate(numbered[:-1]), changed, self.keys, "left", nulls_match=True)
         current = F.col("_last").isNull() | (F.col("_part") == F.col("_last"))
-        return rows.where(current).select(*self.schema.names)
+        return older.where(current).drop("_last").unionByName(numbered[-1]).drop("_part")
 
     def read_parts(self, wanted: Callable[[Part], bool]) -> DataFrame:
         """The rows of some parts of an append-only table; the other folders are not even listed."""

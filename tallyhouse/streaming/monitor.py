@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import concatenate, distinct_keys
 from tallyhouse.quality.checks import Check, Relationship
 from tallyhouse.quality.declared import SOURCE_CHECKS
@@ -37,7 +37,7 @@ def stream_quality_monitor(
 
     def apply(deliveries: DataFrame, batch: str) -> None:
         records = ledger.admit(deliveries, batch)
-        suspected = _count_suspects(skew_join(records, users, "user_id", "left"))
+        suspected = _count_suspects(salted_join(records, users, "user_id", "left"))
         cleared = _first_uses(records, ledger.records_before(batch), stored_ids)
         report.accumulate(concatenate([suspected, cleared]), _REPORT_KEY, batch)
 

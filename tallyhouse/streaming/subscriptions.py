@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import DAY
 from tallyhouse.models.users import identified
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import stack
 from tallyhouse.operators.temporal import events_within
 from tallyhouse.session import scratch_folder
@@ -79,7 +79,7 @@ def stream_subscription_first_purchase(
         def nearby(kind: str, offsets: list[int]) -> DataFrame:
             records = ledger.records_on(_shifted(ledger.days_of(batch), offsets))
             of_kind = records.where(F.col("kind") == kind).drop("kind")
-            return skew_join(of_kind, users, "user_id", "left_semi", nulls_match=True)
+            return salted_join(of_kind, users, "user_id", "left_semi", nulls_match=True)
 
         anchors, events = nearby("activation", [-1, 0]), nearby("purchase", [-1, 0, 1])
         counted = events_within(anchors, events, "user_id", "written_at", "record_id", DAY)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import graph
-from tallyhouse.operators.joins import left_join_all, skew_join
+from tallyhouse.operators.joins import left_join_all, salted_join, skew_join
 from tallyhouse.operators.quantiles import cumulative, median_of, percentile_of
 from tallyhouse.operators.running import following, preceding, with_running
 from tallyhouse.operators.sets import differences
@@ -40,11 +40,24 @@ def test_a_hot_key_is_split_even_when_joined_with_an_aggregate(spark, how):
         assert_same_rows(split.collect(), plain.select(split.columns).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_and_its_copies(spark, how):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, 0).otherwise(F.col("id") % 999)
+    rows = spark.range(600_000, numPartitions=16).select(key.alias("key"))
+    lookup = spark.range(900).select((F.col("id") % 500).alias("key"), F.col("id").alias("value"))
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, unaided):
+        salted = salted_join(rows, lookup, "key", how)
+        assert differences(salted, rows.join(lookup, "key", how)).isEmpty()
+        sizes = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.33 * sum(sizes)
+
+
 def test_hot_keys_are_the_largest_and_no_more_than_the_partitions(spark, small_hot_keys):
     rows = spark.createDataFrame([(n or None,) for n in range(20) for _ in range(20 - n)], "k int")
     hot = find_hot_keys(rows, ["k"])
-    assert {row.k for row in hot.among(rows).collect()} == {None, 1, 2, 3, 4, 5, 6, 7}
-    assert hot.among(rows).count() + hot.outside(rows).count() == rows.count()
+    assert {row.k for row in rows.where(hot.is_hot()).collect()} == {None, 1, 2, 3, 4, 5, 6, 7}
+    assert rows.where(hot.is_hot()).count() + rows.where(~hot.is_hot()).count() == rows.count()
     assert find_hot_keys(rows.distinct(), ["k"]) is None
 
 
@@ -101,7 +114,8 @@ def test_as_of_takes_the_last_version_up_to_the_event(spark, small_hot_keys):
     result = as_of(*[spark.createDataFrame(r, schema) for r in (events, versions)], "k", "t", "n", [])
 
     def in_force(key, time):
-        known = [(t, n) for k, t, n in versions if key and k == key and t and time and t <= time]
+        dated = [(t or datetime.min, n) for k, t, n in versions if key and k == key]
+        known = [version for version in dated if version[0] <= (time or datetime.min)]
         return max(known)[1] if known else None
 
     expected = [(n, in_force(key, time)) for key, time, n in events]

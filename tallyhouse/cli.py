@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import catalog
 from tallyhouse.operators.sets import row_counts
-from tallyhouse.plans import landing, operational
+from tallyhouse.plans.landing import load_landed
+from tallyhouse.plans.operational import replicate
 from tallyhouse.plans.publish import PUBLICATIONS, publish
 from tallyhouse.quality.validation import run_checks, verdicts
 from tallyhouse.session import start_session
@@ -34,7 +35,7 @@ def load_database(spark: SparkSession, data_dir: str, mode: str = "append") -> D
 
 def replicate_database(spark: SparkSession, raw_dir: str, url: str | None = None) -> DataFrame:
     """Copy the operational database to a raw layer; fails if a copy differs from its source."""
-    return operational.replicate(Database.from_environment(spark, url), raw_dir)
+    return replicate(Database.from_environment(spark, url), raw_dir)
 
 
 def check_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
@@ -59,7 +60,7 @@ _PRODUCTION_COMMANDS = ("daily_warehouse_run",)
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Everything that the command line can run, by name."""
-    own = (landing.load_landed, load_database, replicate_database, check_warehouse, publish_environment)
+    own = (load_landed, load_database, replicate_database, check_warehouse, publish_environment)
     return {function.__name__: function for function in own} | catalog()
 
 
@@ -70,7 +71,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, output = options.pop("command"), options.pop("output")
     function = commands()[name]
     if "secret" in inspect.signature(function).parameters:
-        options["secret"] = os.environ.get(SECRET_VARIABLE) or parser.error(f"set {SECRET_VARIABLE}")
+        # An option would show the secret in process lists and in the shell's history.
+        options["secret"] = os.environ.get(SECRET_VARIABLE)
+        if not options["secret"]:
+            parser.error(f"set {SECRET_VARIABLE}")
 
     spark = start_session(f"tallyhouse {name}")
     if "warehouse" in options:
@@ -92,7 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in commands().items():
         description = inspect.getdoc(function)
-        command = subparsers.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = subparsers.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter, "prod" if name in _PRODUCTION_COMMANDS else "dev")
         command.add_argument("--output", help="new folder for the whole result, as Parquet")

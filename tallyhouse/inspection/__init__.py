@@ -1 +1 @@
-"""Single steps of the warehouse build, each run on its own, for tracing where a value comes from."""
+"""Single steps of the warehouse build, run on their own to trace where a value comes from."""

@@ -1,7 +1,6 @@
 """How unusual an account is, judged by all its traits together."""
 
-from collections.abc import Mapping
-from itertools import combinations_with_replacement
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ _VARIANCE_FLOOR = 0.01
 
 
 def account_traits(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per user of any table, with traits on a logarithmic scale; 0 where there is nothing."""
+    """One row per user of any table, with each trait on a logarithmic scale that starts at 0."""
     values = {
         trait: raw[table].select("user_id", F.concat_ws("|", *columns).alias("value"))
         for trait, (table, *columns) in _VARIETIES.items()
@@ -73,26 +72,23 @@ def account_traits(raw: Mapping[str, DataFrame]) -> DataFrame:
 def with_anomaly_score(rows: DataFrame, key: str) -> DataFrame:
     """Each ``key`` with the Mahalanobis distance of its other columns from their means.
 
-    The distance allows for traits that usually go together: many cards are unremarkable with as many
-    registrations, and striking without. ``main_reason`` names the column that adds most to it.
+    The distance allows for traits that usually go together: many cards are unremarkable with as
+    many registrations, and striking without. ``main_reason`` names the column that adds most to it.
     """
     names = [name for name in rows.columns if name != key]
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    products = [F.expr(f"avg(`{names[i]}` * `{names[j]}`)") for i, j in pairs]
-    moments = np.nan_to_num(np.array(rows.agg(*map(F.avg, names), *products).first(), dtype=float))
-    means, covariance = moments[: len(names)], np.zeros((len(names), len(names)))
-    for (i, j), product in zip(pairs, moments[len(names) :], strict=True):
-        covariance[i, j] = covariance[j, i] = product - means[i] * means[j]
+    means, covariance = _moments(rows, names)
     precision = np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(names)))
-
-    centred = rows.withColumns({n: F.col(n) - float(m) for n, m in zip(names, means, strict=True)})
-    parts = [F.col(n) * linear(names, weights) for n, weights in zip(names, precision, strict=True)]
-    shares = centred.select(key, *[part.alias(name) for name, part in zip(names, parts, strict=True)])
-    largest = F.array_max(F.array(*[F.struct(F.col(n).alias("part"), F.lit(n).alias("trait")) for n in names]))
-    return shares.select(
-        key,
-        F.sqrt(F.greatest(sum(map(F.col, names)), F.lit(0.0))).alias("anomaly_score"),
-        largest["trait"].alias("main_reason"),
+    centred = {name: F.col(name) - float(mean) for name, mean in zip(names, means)}
+    parts = {name: F.col(name) * linear(names, weights) for name, weights in zip(names, precision)}
+    labelled = [F.struct(F.col(name).alias("part"), F.lit(name).alias("trait")) for name in names]
+    return (
+        rows.withColumns(centred)
+        .withColumns(parts)
+        .select(
+            key,
+            F.sqrt(F.greatest(sum(map(F.col, names)), F.lit(0.0))).alias("anomaly_score"),
+            F.array_max(F.array(*labelled))["trait"].alias("main_reason"),
+        )
     )
 
 
@@ -100,3 +96,14 @@ def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every user for fraud review by how unusual their purchases, cards and changes are."""
     traits = materialize(account_traits(read_raw_tables(spark, data_dir)))
     return with_anomaly_score(traits, "user_id")
+
+
+def _moments(rows: DataFrame, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the covariance matrix of some columns, from one aggregate; 0 without rows."""
+    upper = np.triu_indices(len(names))
+    products = [F.expr(f"avg(`{names[i]}` * `{names[j]}`)") for i, j in zip(*upper)]
+    averages = np.array(rows.agg(*map(F.avg, names), *products).first(), dtype=float)
+    means, mean_products = np.split(np.nan_to_num(averages), [len(names)])
+    second = np.zeros((len(names), len(names)))
+    second[upper] = second.T[upper] = mean_products
+    return means, second - np.outer(means, means)

@@ -12,6 +12,7 @@ from tallyhouse.session import in_parallel, materialize
 from tallyhouse.sources.raw import read_raw
 
 _CHOICES = ("plan", "payment_method", "subscription_term", "payment_term")
+_AMOUNTS = ("revenue", "quantity", "discount_amount")
 _NEUTRAL_RATING = 3
 
 
@@ -35,12 +36,12 @@ def churn_features(subscriptions: DataFrame, purchases: DataFrame) -> DataFrame:
         F.count("*").alias("purchases"),
         F.count(plausible("rating")).alias("ratings"),
         F.sum(plausible("rating") - _NEUTRAL_RATING).alias("approval"),
-        *[F.avg(plausible(name)).alias(name) for name in ("revenue", "quantity", "discount_amount")],
+        *[F.avg(plausible(name)).alias(name) for name in _AMOUNTS],
     )
     # One imagined neutral rating keeps a single real one from counting as a firm opinion.
     doubt = 1 / (or_zero("ratings") + 1)
     features = {"mood": or_zero("approval") * doubt, "doubt": doubt}
-    for name in ("purchases", "revenue", "quantity", "discount_amount"):
+    for name in ("purchases", *_AMOUNTS):
         features[f"log_{name}"] = F.log1p(or_zero(name))
     for choice in _CHOICES:
         features.update(indicators(choice))
@@ -51,7 +52,8 @@ def churn_features(subscriptions: DataFrame, purchases: DataFrame) -> DataFrame:
 def cross_fitted_scores(examples: DataFrame, key: str, label: str, folds: int) -> DataFrame:
     """Give each row a ``score`` from a logistic regression that was trained without its fold.
 
-    All columns but ``key`` and the boolean ``label`` are features. A hash of the key picks the fold.
+    All columns but ``key`` and the boolean ``label`` are features. A hash of the key picks the
+    fold.
     """
     names = [name for name in examples.columns if name not in (key, label)]
     examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64(key), F.lit(folds))))

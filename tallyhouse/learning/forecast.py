@@ -32,8 +32,8 @@ def signup_forecast(
 def forecast_counts(daily: DataFrame, horizon: int) -> DataFrame:
     """The days with ``offset`` 1 to ``horizon``, forecast from those up to offset 0.
 
-    ``daily`` holds an ``actual`` count per offset; absent days count 0. The model is a straight line
-    times a factor for each weekday, both fitted with more weight on recent days.
+    ``daily`` holds an ``actual`` count per offset; absent days count 0. The model is a straight
+    line times a factor for each weekday, both fitted with more weight on recent days.
     """
     spark, offset = daily.sparkSession, F.col("offset")
 
@@ -44,8 +44,9 @@ def forecast_counts(daily: DataFrame, horizon: int) -> DataFrame:
     start = min(daily.agg(F.min(offset)).first()[0] or 0, 0)
     weight, weekday = F.pow(2.0, offset / HALF_LIFE_DAYS), F.pmod(offset, F.lit(7)).cast("int")
     terms = [F.lit(1), offset, offset * offset, F.col("actual"), F.col("actual") * offset]
+    by_weekday = days(start, 0).groupBy(weekday).agg(*[F.sum(weight * term) for term in terms])
     moments = np.zeros((7, len(terms)))
-    for day, *sums in days(start, 0).groupBy(weekday).agg(*[F.sum(weight * t) for t in terms]).collect():
+    for day, *sums in by_weekday.collect():
         moments[day] = sums
 
     level, slope, factors = _fit(moments, with_trend=1 - start >= MIN_TREND_DAYS)
@@ -54,7 +55,7 @@ def forecast_counts(daily: DataFrame, horizon: int) -> DataFrame:
 
 
 def _fit(moments: np.ndarray, with_trend: bool) -> tuple[float, float, list[float]]:
-    """Level, slope and weekday factors from each weekday's weighted sums of 1, t, t*t, y and y*t."""
+    """Level, slope and weekday factors from each weekday's sums of 1, t, t*t, y and y*t."""
     weight, t, tt, y, yt = moments.sum(axis=0)
     if not with_trend:
         return float(y / weight), 0.0, [1.0] * 7

@@ -1,9 +1,9 @@
 """Which user ids are one person, learned without labels.
 
 Accounts are paired where they share evidence, and each pair is described by what agrees. A mixture
-model in the manner of Fellegi and Sunter then learns how often each thing agrees for one person, for
-relatives and for strangers. Telling relatives apart matters: a household shares an address and often
-a card, and is still several people.
+model in the manner of Fellegi and Sunter then learns how often each thing agrees for one person,
+for relatives and for strangers. Telling relatives apart matters: a household shares an address and
+often a card, and is still several people.
 """
 
 from collections.abc import Mapping

@@ -52,7 +52,7 @@ class RatingModel:
         return cls(baseline, with_plan.select("user_id", leniency.alias("leniency")))
 
     def predict(self, purchases: DataFrame) -> DataFrame:
-        """Add ``predicted_rating``, from 1 to 5 and never null. A purchase's own rating is unused."""
+        """Add ``predicted_rating``, from 1 to 5 and never null. The given rating is unused."""
         known = skew_join(purchases, self.users, "user_id", "left").withColumns(_features())
         predicted = clamp(self.baseline + or_zero("leniency"), *PURCHASE_RANGES["rating"])
         return known.select(*purchases.columns, predicted.alias("predicted_rating"))

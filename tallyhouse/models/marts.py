@@ -77,9 +77,9 @@ def plan_totals(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def plan_totals_from_facts(facts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Totals of all pairs per plan, from the fact table and the subscription dimension."""
-    same_id = subscriptions.groupBy("subscription_id", "plan").agg(F.count("*").alias("paired_rows"))
+    same_id = subscriptions.groupBy("subscription_id", "plan").count()
     totals = skew_join(same_id, purchase_totals(facts, "subscription_id"), "subscription_id")
-    return _scaled(totals, ["paired_rows"]).groupBy("plan").agg(*summed_measures())
+    return _scaled(totals, ["count"]).groupBy("plan").agg(*summed_measures())
 
 
 def total_net_revenue() -> Column:

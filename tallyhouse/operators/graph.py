@@ -104,7 +104,9 @@ def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> D
     common = skew_join(shared, nodes, "node").selectExpr(
         "node", "seed", "concat('shared ', hub) AS hub", "1L AS weight"
     )
-    own = nodes.selectExpr("node", "seed", "concat('own ', node) AS hub", "degree - count AS weight")
+    own = nodes.selectExpr(
+        "node", "seed", "concat('own ', node) AS hub", "degree - count AS weight"
+    )
     weighted = materialize(common.unionByName(own.where(F.col("weight") > 0)))
     hot_hubs = find_hot_keys(weighted, ["hub"])
 
@@ -114,7 +116,8 @@ def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> D
     for step in range(1, steps + 1):
         held = skew_join(weighted.select("node", "hub"), scores, "node")
         hub_scores = held.groupBy("hub").agg(F.avg("score").alias("score"))
-        scores = skew_join(weighted, hub_scores, "hub", hot=hot_hubs).groupBy("node").agg(next_score)
+        offered = skew_join(weighted, hub_scores, "hub", hot=hot_hubs)
+        scores = offered.groupBy("node").agg(next_score)
         if step % _DIFFUSION_STEPS_PER_WRITE == 0:
             scores = materialize(scores)
     return seeds.join(scores, "node", "left").withColumn("score", F.coalesce("score", "seed"))

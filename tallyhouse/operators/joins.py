@@ -22,9 +22,9 @@ def skew_join(
 
     Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just
     aggregated by the join key does not, so the usual "aggregate, then join back" sends a hot key to
-    one task. Joining on the key's hash as well gives such a side a shuffle of its own. An inner join
-    can then be split on either side and the others on the left. Spark still broadcasts a side that
-    it measures to be small.
+    one task. Joining on the key's hash as well gives such a side a shuffle of its own. An inner
+    join can then be split on either side and the others on the left. Spark still broadcasts a side
+    that it measures to be small.
 
     Keys that are known to be ``hot`` on the left are also salted, whatever Spark's thresholds.
     """
@@ -72,17 +72,27 @@ def left_join_all(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> Da
     if hot_in_lookups is None:
         return skew_join(rows, _combined(lookups, key), key, "left", hot=hot_in_rows)
 
-    crowded = hot_in_lookups.is_hot()
-    ordinary = _combined([lookup.where(~crowded) for lookup in lookups], key)
-    multiplied = rows.where(crowded)
-    crowded_keys = materialize(multiplied.select(key).distinct())
+    ordinary = ~hot_in_lookups.is_hot()
+    combined = _combined([lookup.where(ordinary) for lookup in lookups], key)
+    joined = skew_join(rows.where(ordinary), combined, key, "left", hot=hot_in_rows)
+    return joined.unionByName(_join_crowded(rows, lookups, key, hot_in_lookups))
+
+
+def _join_crowded(
+    rows: DataFrame, lookups: Sequence[DataFrame], key: str, crowded: HotKeys
+) -> DataFrame:
+    """Left joins for some keys, as inner joins with a row of nulls where a lookup has none."""
+    joined = rows.where(crowded.is_hot())
+    keys = materialize(joined.select(key).distinct())
     for lookup in lookups:
-        matches = lookup.where(crowded)
-        unmatched = crowded_keys.join(matches.select(key).distinct(), key, "left_anti")
-        complete = matches.unionByName(unmatched, allowMissingColumns=True)
-        multiplied = skew_join(complete, multiplied, key, hot=hot_in_lookups)
-    others = skew_join(rows.where(~crowded), ordinary, key, "left", hot=hot_in_rows)
-    return others.unionByName(multiplied)
+        matches = lookup.where(crowded.is_hot())
+        unmatched = keys.join(matches.select(key).distinct(), key, "left_anti")
+        padded = matches.unionByName(unmatched, allowMissingColumns=True)
+        if hot_here := find_hot_keys(matches, [key]):
+            joined = skew_join(padded, joined, key, hot=hot_here)
+        else:
+            joined = skew_join(joined, padded, key, hot=crowded)
+    return joined
 
 
 def _combined(lookups: Sequence[DataFrame], key: str) -> DataFrame:

@@ -53,7 +53,8 @@ def close_texts(texts: DataFrame, block: Sequence[str], hot: HotKeys | None = No
 def _with_pieces(texts: DataFrame, block: Sequence[str], hot: HotKeys | None) -> DataFrame:
     """The texts that are not alone in their block, with the number of ``pieces`` for that block."""
     sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
-    cut = materialize(skew_join(texts, sizes, block, hot=hot).withColumn("pieces", F.lit(_PIECES[0])))
+    coarsest = sizes.withColumn("pieces", F.lit(_PIECES[0]))
+    cut = materialize(skew_join(texts, coarsest, block, hot=hot))
     for pieces, finer in pairwise(_PIECES):
         undecided = cut.where((F.col("count") > _CROWD) & (F.col("pieces") == pieces))
         crowded = (

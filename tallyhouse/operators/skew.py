@@ -43,8 +43,9 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with more rows than ``spark.tallyhouse.hotKeyRows``, or None.
 
-    This runs one job, which reads only the key columns. With P shuffle partitions the P largest keys
-    are listed; any beyond them holds less than the P-th of the rows that every task gets anyway.
+    This runs one job, which reads only the key columns. With P shuffle partitions the P largest
+    keys are listed; any beyond them holds less than the P-th of the rows that every task gets
+    anyway.
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -53,11 +54,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("hash"))
-        .agg((F.count("*") / fraction / threshold).alias("excess"))
-        .where(F.col("excess") > 1)
-        .orderBy(F.desc("excess"))
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > threshold)
+        .orderBy(F.desc("rows"))
         .take(partitions)
     )
-    # Powers of two keep the number of different part counts, and so the expression, small.
-    parts = {key.hash: min(2 ** math.ceil(math.log2(key.excess)), 4 * partitions) for key in largest}
-    return HotKeys(keys, parts) if parts else None
+    if not largest:
+        return None
+    # All keys together get at most 10 P parts. Powers of two keep the expression for them small.
+    part_rows = max(threshold, sum(key.rows for key in largest) / (4 * partitions))
+    doublings = {key.hash: max(0, math.ceil(math.log2(key.rows / part_rows))) for key in largest}
+    return HotKeys(keys, {hashed: 2**power for hashed, power in doublings.items()})

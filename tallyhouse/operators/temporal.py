@@ -1,4 +1,4 @@
-"""As-of lookups, counts within a time span, and sessions.
+"""As-of lookups, counts within a time span, periods of validity and sessions.
 
 None of them pairs up the rows of a key. Both sides are laid on one timeline and read in one pass,
 so the work grows with the number of rows, even for a key that is hot on both sides.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import plus_seconds
 from tallyhouse.operators.running import following, preceding, with_running
+from tallyhouse.session import materialize
 
 
 def as_of(
@@ -69,6 +70,33 @@ def events_within(
     return counted.withColumn("first_event_at", first_in_span)
 
 
+def validity_periods(states: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
+    """One row per run of equal ``values`` in a key's states, which have one row per non-null time.
+
+    Runs are numbered by ``version`` and last from ``valid_from`` up to the next one's start,
+    ``valid_to``, which is null for the run that ``is_current``.
+    """
+    rows = states.select(key, F.col(time).alias("valid_from"), F.struct(*values).alias("state"))
+    last = preceding(F.max, F.struct("valid_from", "state"))
+    compared = with_running(rows, [key], ["valid_from"], last=last)
+    changes = compared.where(~F.col("state").eqNullSafe(F.col("last.state"))).drop("last")
+    periods = with_running(
+        materialize(changes),
+        [key],
+        ["valid_from"],
+        earlier=preceding(F.sum, F.lit(1)),
+        valid_to=following(F.min, "valid_from"),
+    )
+    return periods.select(
+        key,
+        (or_zero("earlier") + 1).alias("version"),
+        "state.*",
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
 def number_sessions(spans: DataFrame, key: str, start: str, end: str, gap: int) -> DataFrame:
     """Add ``session``, equal for spans of a key that overlap or lie at most ``gap`` seconds apart.
 

@@ -1,23 +1,16 @@
-"""Masked, reduced and purged copies of the tables."""
-
-from collections.abc import Mapping
-from datetime import datetime
+"""Copies of the tables for people who should not see all of them: analysts and developers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import pseudonym
-from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import email_domain
 from tallyhouse.functions.times import parse_date
 from tallyhouse.models.staging import PERSONAL_COLUMNS, staged_user_columns
-from tallyhouse.models.users import current_subscriptions, identified
-from tallyhouse.operators.joins import salted_join
-from tallyhouse.operators.sets import row_counts, rows_per_key
-from tallyhouse.schemas import SOURCE_TABLES, STAMP
+from tallyhouse.models.users import identified
+from tallyhouse.operators.sets import rows_per_key
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.raw import loaded_at, read_raw, read_raw_tables, write_raw_tables
+from tallyhouse.sources.raw import read_raw, read_raw_tables, write_raw_tables
 from tallyhouse.sources.warehouse import Warehouse
 
 ANALYSTS = "analysts"
@@ -71,74 +64,3 @@ def dev_subset(
     write_raw_tables(subsets, folder, "overwrite")
     copied = read_raw_tables(spark, folder)
     return rows_per_key({name: copied[table] for name, table in _SUBSET_COUNTS.items()}, "user_id")
-
-
-def long_cancelled_users(subscriptions: DataFrame, cutoff: datetime) -> DataFrame:
-    """The users whose current subscription row is a cancellation from before ``cutoff``, in UTC."""
-    early = loaded_at("subscription") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    current = current_subscriptions(subscriptions, STAMP)
-    return current.where((F.col("status") == "Cancelled") & early).select("user_id")
-
-
-def purge_cancelled_users(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    cutoff: datetime = datetime(2024, 10, 1),
-) -> DataFrame:
-    """Erase long-cancelled users from the working copy of the six tables in ``folder``.
-
-    The copy is made from ``data_dir`` on first use. Every step leaves a marker, and the due users
-    are stored before any row is touched, so a rerun with the same cutoff finishes the same purge.
-    The rows that stay are set aside first and then written over the tables, which leaves the erased
-    rows in no file. Returns what each table held and lost.
-    """
-    folder = folder or scratch_folder(spark, "working-copy")
-    work = f"{folder}/_purge"
-    due_path, kept_folder = f"{work}/due-{cutoff:%Y%m%dT%H%M%S}", f"{work}/kept"
-
-    def copy_tables() -> None:
-        write_raw_tables(read_raw_tables(spark, data_dir), folder, "overwrite")
-
-    def fix_due_users() -> None:
-        tables = read_raw_tables(spark, folder)
-        due = long_cancelled_users(tables["subscription"], cutoff)
-        due.join(rows_per_key(tables, "user_id"), "user_id").write.mode("overwrite").parquet(due_path)
-
-    def set_aside_other_rows() -> None:
-        due = spark.read.parquet(due_path).select("user_id")
-        tables = read_raw_tables(spark, folder)
-        kept = {name: salted_join(rows, due, "user_id", "left_anti") for name, rows in tables.items()}
-        write_raw_tables(kept, kept_folder, "overwrite")
-
-    def replace_tables() -> None:
-        write_raw_tables(read_raw_tables(spark, kept_folder), folder, "overwrite")
-
-    markers = Folder(spark, work)
-    steps = {"copied": copy_tables}
-    for step in (fix_due_users, set_aside_other_rows, replace_tables):
-        steps[f"{cutoff:%Y%m%dT%H%M%S}-{step.__name__}"] = step
-    for marker, step in steps.items():
-        if not markers.holds(marker):
-            step()
-            markers.add(marker, {})
-    return _purge_report(spark.read.parquet(due_path), read_raw_tables(spark, folder))
-
-
-def _purge_report(due: DataFrame, remaining: Mapping[str, DataFrame]) -> DataFrame:
-    deleted = (
-        due.unpivot("user_id", list(SOURCE_TABLES), "table_name", "rows")
-        .groupBy("table_name")
-        .agg(F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 0).alias("users"))
-    )
-    return (
-        row_counts(remaining)
-        .join(deleted, "table_name", "left")
-        .select(
-            F.concat(F.lit("raw_"), "table_name").alias("table_name"),
-            (F.col("row_count") + or_zero("rows")).alias("rows_before"),
-            or_zero("rows").alias("rows_deleted"),
-            or_zero("users").alias("users_deleted"),
-            F.col("row_count").alias("rows_after"),
-        )
-    )

@@ -181,4 +181,5 @@ def _checked_values(
 
 def _value_counts(check: Check, tables: Tables) -> DataFrame:
     values = tables[check.table].select(F.col(check.column).alias("value"))
-    return values.where(check.concerns(F.col("value"))).groupBy("value").agg(F.count("*").alias("n"))
+    concerned = values.where(check.concerns(F.col("value")))
+    return concerned.groupBy("value").agg(F.count("*").alias("n"))

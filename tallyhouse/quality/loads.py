@@ -28,6 +28,23 @@ def load_stamp_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stamps(spark, data_dir).withColumns(forms)
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each stamped table's latest load, and how many loads it is behind the freshest table.
+
+    A table that has stopped receiving rows shows here, whereas it leaves no gap between loads.
+    """
+    tables = [f"raw_{table}" for table in STAMPED_TABLES]
+    latest = [
+        period_start(F.max(F.when(F.col("table_name") == table, F.col("loaded_at")))).alias(table)
+        for table in tables
+    ]
+    loads = _stamps(spark, data_dir).agg(*latest).withColumn("freshest", F.greatest(*tables))
+    behind = seconds_between(F.col("last_load"), F.col("freshest")) / LOAD_INTERVAL
+    return loads.unpivot("freshest", tables, "table_name", "last_load").select(
+        "table_name", "last_load", behind.cast("bigint").alias("loads_behind")
+    )
+
+
 def missed_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches in which a table received none of its two-hourly loads."""
     slot = period_start(F.col("loaded_at")).alias("gap_end")

@@ -61,7 +61,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def subscription_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mix of plans, statuses and terms in new subscriptions with the stored one."""
-    old, new = read_raw(spark, data_dir, "subscription"), read_records(spark, data_dir, "subscription")
+    old = read_raw(spark, data_dir, "subscription")
+    new = read_records(spark, data_dir, "subscription")
     return value_drift(old, new, SUBSCRIPTION_ATTRIBUTES)
 
 

@@ -1,16 +1,18 @@
-"""Screening of single purchases: broken rules and unusual amounts."""
+"""Screening of single purchases: broken rules, repeated charges and unusual amounts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import cents, whole_cents
-from tallyhouse.models.users import current_plans
+from tallyhouse.functions.money import cents, net_cents, to_money, whole_cents
+from tallyhouse.functions.times import DAY, seconds_between
+from tallyhouse.models.users import current_plans, identified
 from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.quantiles import cumulative, median_of
+from tallyhouse.operators.running import preceding, with_running
 from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.schemas import PURCHASE_RANGES
 from tallyhouse.session import materialize
-from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.raw import read_raw, read_records
 from tallyhouse.sources.warehouse import QUALITY, Warehouse
 
 
@@ -63,6 +65,31 @@ def quarantine_bad_details(
     )
 
 
+def repeated_charges(spark: SparkSession, data_dir: str, within_seconds: int = DAY) -> DataFrame:
+    """List the synced purchases that charge a user the same net amount again shortly after.
+
+    They are different source rows, so removing repeated deliveries does not catch them. On a card
+    statement they look like double billing, which makes them the likeliest to be disputed.
+    """
+    order = ["written_at", "record_id"]
+    charges = (
+        identified(read_records(spark, data_dir, "subscription_details"))
+        .select(*order, "user_id", to_money(net_cents()).alias("net_revenue"))
+        .where(F.col("net_revenue") > 0)
+    )
+    previous = preceding(F.max, F.struct(*order))
+    chained = with_running(charges, ["user_id", "net_revenue"], order, previous=previous)
+    pause = seconds_between(F.col("previous.written_at"), F.col("written_at"))
+    return chained.where(pause <= within_seconds).select(
+        "record_id",
+        "user_id",
+        "written_at",
+        "net_revenue",
+        F.col("previous.record_id").alias("repeats_record_id"),
+        pause.cast("double").alias("seconds_later"),
+    )
+
+
 def revenue_outliers(spark: SparkSession, data_dir: str, deviations: float = 8) -> DataFrame:
     """Flag purchases whose revenue is far from the median of their plan and quantity.
 

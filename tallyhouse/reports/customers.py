@@ -11,9 +11,10 @@ from tallyhouse.functions.times import parse_date
 from tallyhouse.models.staging import staged_user_columns
 from tallyhouse.models.users import current_subscriptions, signups, spending
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.operators.running import following, preceding, with_running
+from tallyhouse.operators.running import following, with_running
 from tallyhouse.operators.selection import smallest_per_key, sort_newest_first, with_first_match
 from tallyhouse.operators.sets import distinct_keys, rows_per_key
+from tallyhouse.operators.temporal import validity_periods
 from tallyhouse.schemas import STAMP
 from tallyhouse.session import materialize
 from tallyhouse.sources.raw import loaded_at, read_raw, read_raw_tables
@@ -52,7 +53,7 @@ def user_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "cards": different("credit_card", "credit_card_number"),
         "bank_accounts": different("bank", "iban"),
     }
-    # Every side has one row per user and is already partitioned by user, so the joins add no shuffle.
+    # Every side has one row per user and is partitioned by user, so the joins add no shuffle.
     return (
         signups(read_raw(spark, data_dir, "user"))
         .join(current_subscriptions(read_raw(spark, data_dir, "subscription")), "user_id", "left")
@@ -99,34 +100,7 @@ def expiring_card_exposure(
 
 def user_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each user's profile versions into gapless periods during which one address held."""
-    versions = (
-        read_raw(spark, data_dir, "user")
-        .select(
-            "user_id",
-            loaded_at("user").alias("valid_from"),
-            F.struct(*ADDRESS_COLUMNS).alias("address"),
-        )
-        .dropna(subset=["user_id", "valid_from"])
-    )
-    stamped = smallest_per_key(versions, ["user_id", "valid_from"], ["address"])
-    last = preceding(F.max, F.struct("valid_from", "address"))
-    moves = (
-        with_running(stamped, ["user_id"], ["valid_from"], last=last)
-        .where(~F.col("address").eqNullSafe(F.col("last.address")))
-        .drop("last")
-    )
-    periods = with_running(
-        materialize(moves),
-        ["user_id"],
-        ["valid_from"],
-        earlier=preceding(F.sum, F.lit(1)),
-        valid_to=following(F.min, "valid_from"),
-    )
-    return periods.select(
-        "user_id",
-        (or_zero("earlier") + 1).alias("version"),
-        "address.*",
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+    versions = read_raw(spark, data_dir, "user").withColumn("at", loaded_at("user"))
+    dated = versions.dropna(subset=["user_id", "at"])
+    states = smallest_per_key(dated, ["user_id", "at"], ADDRESS_COLUMNS)
+    return validity_periods(states, "user_id", "at", ADDRESS_COLUMNS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import to_money, whole_cents
+from tallyhouse.functions.money import net_cents, to_money, whole_cents
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.models.marts import fan_out
 from tallyhouse.models.staging import staged_user_columns
@@ -13,7 +13,7 @@ from tallyhouse.operators.running import following, preceding, with_running
 from tallyhouse.operators.sets import rows_per_key
 from tallyhouse.schemas import PURCHASE_RANGES
 from tallyhouse.session import in_parallel, materialize
-from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.raw import read_raw, read_records
 
 
 def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +105,45 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_join(payers, standings, "cents").drop("cents")
 
 
+def weekly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the change in synced net revenue from each week to the next by what buyers did.
+
+    A buyer's ``movement`` in a week, which starts on Monday, is new, returned, expanded, steady,
+    contracted or lapsed. A week's ``change`` values add up to its revenue less that of the last.
+    """
+    records = identified(read_records(spark, data_dir, "subscription_details"))
+    monday = F.date_sub(F.to_date("written_at"), F.weekday("written_at"))
+    priced = records.select("user_id", monday.alias("week"), net_cents().alias("cents")).dropna()
+    weekly = priced.groupBy("user_id", "week").agg(F.sum("cents").alias("cents"))
+
+    # A buyer's window holds one row per week.
+    of_buyer = Window.partitionBy("user_id").orderBy("week")
+    week, cents, before = F.col("week"), F.col("cents"), F.col("before")
+    neighbours = weekly.withColumns(
+        {
+            "pause": F.datediff(week, F.lag(week).over(of_buyer)),
+            "before": F.lag(cents).over(of_buyer),
+            "next_week": F.lead(week).over(of_buyer),
+        }
+    )
+    movement = (
+        F.when(before.isNull(), "new")
+        .when(F.col("pause") > 7, "returned")
+        .when(cents > before, "expanded")
+        .when(cents < before, "contracted")
+        .otherwise("steady")
+    )
+    change = cents - F.when(F.col("pause") == 7, before).otherwise(0)
+    lapse_week = F.nullif(F.date_add(week, 7), F.col("next_week"))
+    moves = F.stack(F.lit(2), week, movement, change, lapse_week, F.lit("lapsed"), -cents)
+    return (
+        neighbours.select(moves.alias("week", "movement", "cents"))
+        .groupBy("week", "movement")
+        .agg(F.count("*").alias("users"), to_money(F.sum(cents)).alias("change"))
+        .where(week <= weekly.agg(F.max("week")).scalar())
+    )
+
+
 def discount_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per plan how ratings, order sizes and losses vary with the discount, in bands of 10."""
     discount, rating = F.col("discount_amount"), F.col("rating")

@@ -34,11 +34,11 @@ def approx_paying_users(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct("record_id").alias("purchases"))
     )
     # Ids are hashed first because the sketch would ignore one that is empty text.
-    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), HLL_REGISTER_BITS)
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), HLL_REGISTER_BITS).alias("hll")
     days = (
         buyers.join(current_plans(read_raw(spark, data_dir, "subscription")), "user_id", "left")
         .groupBy("plan", "day")
-        .agg(F.sum("purchases").alias("purchases"), F.count("*").alias("users"), sketch.alias("hll"))
+        .agg(F.sum("purchases").alias("purchases"), F.count("*").alias("users"), sketch)
     )
     same_day = F.col("age") == 0
     return (

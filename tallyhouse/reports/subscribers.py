@@ -12,7 +12,7 @@ from tallyhouse.functions.times import DAY, seconds_between
 from tallyhouse.models.users import TIMELINE_ORDER, current_subscriptions, subscription_timeline
 from tallyhouse.operators.running import preceding, with_running
 from tallyhouse.operators.selection import greatest_per_key
-from tallyhouse.operators.temporal import as_of
+from tallyhouse.operators.temporal import as_of, validity_periods
 from tallyhouse.sources.raw import read_deliveries, read_raw, read_records
 
 
@@ -36,6 +36,16 @@ def plan_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscription_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each user's subscription rows into gapless periods of one plan and status.
+
+    Unlike the subscription dimension, this table can be joined by user and time without multiplying
+    rows. Of several rows within one second, the last counts.
+    """
+    states = greatest_per_key(_timeline(spark, data_dir), ["user_id", "at"], TIMELINE_ORDER[1:])
+    return validity_periods(states, "user_id", "at", ["plan", "status"])
+
+
 def subscription_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the changes of plan or status between a user's consecutive subscription rows."""
     previous = preceding(F.max, F.struct(*TIMELINE_ORDER))

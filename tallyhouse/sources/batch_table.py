@@ -29,7 +29,7 @@ class Part:
 
     batch: str
     folder: str
-    labels: Sequence[str] = ()
+    labels: Sequence[int] = ()
 
 
 class BatchTable:
@@ -68,15 +68,16 @@ class BatchTable:
             for number, part in enumerate(self.parts)
         ]
         changed = concatenate(numbered[1:]).groupBy(*self.keys).agg(F.max("_part").alias("_last"))
-        older = salted_join(concatenate(numbered[:-1]), changed, self.keys, "left", nulls_match=True)
+        older, newest = concatenate(numbered[:-1]), numbered[-1]
+        dated = salted_join(older, changed, self.keys, "left", nulls_match=True)
         current = F.col("_last").isNull() | (F.col("_part") == F.col("_last"))
-        return older.where(current).drop("_last").unionByName(numbered[-1]).drop("_part")
+        return dated.where(current).drop("_last").unionByName(newest).drop("_part")
 
     def read_parts(self, wanted: Callable[[Part], bool]) -> DataFrame:
         """The rows of some parts of an append-only table; the other folders are not even listed."""
         return self._scan([part for part in self.parts if wanted(part)])
 
-    def add(self, rows: DataFrame, batch: str, *others: str, labels: Collection[str] = ()) -> None:
+    def add(self, rows: DataFrame, batch: str, *others: str, labels: Collection[int] = ()) -> None:
         """Append or upsert a batch, unless the table has it. The rows may cover ``others`` too."""
         if self.has(batch):
             return
@@ -108,7 +109,7 @@ class BatchTable:
         folders = [f"{self.path}/parts/{part.folder}" for part in parts]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, batch: str, labels: Collection[str] = ()) -> Part:
+    def _write(self, rows: DataFrame, batch: str, labels: Collection[int] = ()) -> Part:
         part = Part(batch, f"{self._version + 1:08d}-{uuid.uuid4().hex[:8]}", sorted(labels))
         rows.to(self.schema.toNullable()).write.parquet(f"{self.path}/parts/{part.folder}")
         return part

@@ -6,7 +6,7 @@ ledger of the records seen, and the result so far. Both take each batch atomical
 a job that is stopped anywhere resumes without loss or double counting.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import FEED_SCHEMAS
 from tallyhouse.sources.batch_table import BatchTable
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import feed_path
 
 BATCH_BYTES_SETTING = "spark.tallyhouse.bytesPerBatch"
@@ -24,14 +25,17 @@ ApplyBatch = Callable[[DataFrame, str], None]
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, form: str) -> DataFrame:
     """The files at ``path``, one file or a folder, as a stream of batches of bounded size."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.format(form).schema(schema)
-    reader = reader.options(maxBytesPerTrigger=batch_bytes, mode="FAILFAST")
-    # Spark would otherwise ignore a file that is dated a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    parent, _, name = Folder(spark, path).full_path().rpartition("/")
+    if not Folder(spark, parent).holds(name):
+        raise FileNotFoundError(path)
+    options = {
+        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
+        # By default a file is ignored if it is dated a week before the newest one seen.
+        "maxFileAge": "36500d",
+        "mode": "FAILFAST",
+    }
     # A plain path has to be a folder, whereas a pattern may also match a single file.
-    return reader.load(f"{parent or '.'}/{{{name}}}")
+    return spark.readStream.load(f"{parent}/{{{name}}}", form, schema, **options)
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,13 +73,13 @@ class Ledger:
         time: str = "written_at",
     ):
         self._table = BatchTable(spark, f"{folder}/records", schema)
-        self._identity, self._time = list(identity), time
+        self._identity = list(identity)
+        self._day = F.unix_date(F.to_date(time))
 
     def admit(self, deliveries: DataFrame, batch: str) -> DataFrame:
         """Store the records that no earlier batch brought, and return them."""
         if not self._table.has(batch):
-            day = F.to_date(self._time).cast("string")
-            days = [row[0] for row in deliveries.select(day).distinct().collect()]
+            days = {row[0] for row in deliveries.select(self._day).distinct().collect()}
             seen = self.records_on(days).select(*self._identity)
             new = deliveries.dropDuplicates(self._identity).join(seen, self._identity, "left_anti")
             self._table.add(new, batch, labels=days)
@@ -85,8 +89,8 @@ class Ledger:
         """The names of the batches so far."""
         return [part.batch for part in self._table.parts]
 
-    def days_of(self, batch: str) -> list[str]:
-        """The days on which a batch's deliveries lie, as ``yyyy-MM-dd``."""
+    def days_of(self, batch: str) -> list[int]:
+        """The days, counted from 1970, on which a batch's deliveries lie."""
         return [day for part in self._table.parts if part.batch == batch for day in part.labels]
 
     def records(self) -> DataFrame:
@@ -101,11 +105,10 @@ class Ledger:
         """The records that were there when the latest batch, ``batch``, came."""
         return self._table.read_parts(lambda part: part.batch != batch)
 
-    def records_on(self, days: Collection[str]) -> DataFrame:
+    def records_on(self, days: set[int]) -> DataFrame:
         """The records of some days."""
-        wanted = set(days)
-        rows = self._table.read_parts(lambda part: not wanted.isdisjoint(part.labels))
-        return rows.where(F.to_date(self._time).isin([F.lit(day).cast("date") for day in wanted]))
+        rows = self._table.read_parts(lambda part: not days.isdisjoint(part.labels))
+        return rows.where(self._day.isin(*days))
 
 
 def drain_records(stream: DataFrame, folder: str, apply: ApplyBatch) -> None:

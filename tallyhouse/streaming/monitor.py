@@ -71,8 +71,9 @@ def _first_uses(records: DataFrame, earlier: DataFrame, stored_ids: DataFrame) -
         F.struct(F.least("now", "before").alias("sync_date"), F.lit(-1).alias("change")),
         F.struct(F.col("before").alias("sync_date"), F.lit(1).alias("change")),
     )
-    row = _report_row("id", "unique", F.lit(0), F.col("change")).alias("row")
-    return firsts.select(F.inline(moves)).dropna().select("sync_date", row).select("sync_date", "row.*")
+    correction = _report_row("id", "unique", F.lit(0), F.col("change"))
+    changes = firsts.select(F.inline(moves)).dropna()
+    return changes.withColumn("correction", correction).select("sync_date", "correction.*")
 
 
 def _report_row(column: str, check: str, records: Column, failures: Column) -> Column:

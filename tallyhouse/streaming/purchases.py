@@ -55,7 +55,10 @@ def stream_revenue_windows(
 
 
 def stream_plan_revenue(
-    spark: SparkSession, data_dir: str, folder: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Keep both finance marts in ``warehouse`` current as purchases arrive.
 

@@ -4,9 +4,6 @@ Each job keeps its checkpoint and tables in ``folder``; call it again with the s
 in what has arrived since. It returns the result so far.
 """
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +47,9 @@ def stream_current_subscription(
         )
         current.add(merged.select("*", "latest.*"), batch)
 
-    changes = feed_stream(spark, data_dir, "subscription").withColumnRenamed("id", "subscription_id")
-    drain_records(identified(changes).select("user_id", *version), folder, apply)
+    changes = identified(feed_stream(spark, data_dir, "subscription"))
+    changes = changes.withColumnRenamed("id", "subscription_id").select("user_id", *version)
+    drain_records(changes, folder, apply)
     return current.read()
 
 
@@ -77,8 +75,8 @@ def stream_subscription_first_purchase(
         users = ledger.admit(deliveries, batch).select("user_id").distinct()
 
         def nearby(kind: str, offsets: list[int]) -> DataFrame:
-            records = ledger.records_on(_shifted(ledger.days_of(batch), offsets))
-            of_kind = records.where(F.col("kind") == kind).drop("kind")
+            days = {day + offset for day in ledger.days_of(batch) for offset in offsets}
+            of_kind = ledger.records_on(days).where(F.col("kind") == kind).drop("kind")
             return salted_join(of_kind, users, "user_id", "left_semi", nulls_match=True)
 
         anchors, events = nearby("activation", [-1, 0]), nearby("purchase", [-1, 0, 1])
@@ -88,7 +86,3 @@ def stream_subscription_first_purchase(
 
     drain(stream, folder, apply)
     return results.read()
-
-
-def _shifted(days: Iterable[str], offsets: list[int]) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(offset)) for day in days for offset in offsets}

@@ -33,5 +33,6 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def small_hot_keys(spark: SparkSession) -> Iterator[None]:
     """Makes a key with a few rows take the paths that are meant for keys with millions."""
-    with settings(spark, {HOT_KEY_SETTING: 3, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    changed = {HOT_KEY_SETTING: 3, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, changed):
         yield

@@ -76,7 +76,8 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
 
 
 def _row(rng: random.Random, table: str) -> dict:
-    row = {name: rng.choice(_CHOICES.get(name, ["a", "B", "é"])) for name in RAW_SCHEMAS[table].names}
+    any_text = ["a", "B", "é"]
+    row = {name: rng.choice(_CHOICES.get(name, any_text)) for name in RAW_SCHEMAS[table].names}
     if rng.random() < (0.3 if table in ("subscription_details", "user") else 0.08):
         row["user_id"] = "u0"
     instant = rng.choice(_INSTANTS)

@@ -58,7 +58,8 @@ def test_percentiles_are_within_a_thousandth_of_their_rank(spark, folder):
 
 def test_heavy_keys_are_found_among_more_values_than_the_summary_holds(spark):
     folder = sample_dir("sf0.1")
-    assert_matches_definition(sketches.approx_heavy_keys(spark, folder), folder, "approx_heavy_keys")
+    result = sketches.approx_heavy_keys(spark, folder)
+    assert_matches_definition(result, folder, "approx_heavy_keys")
 
 
 def test_the_development_subset_is_a_tenth_of_the_users_with_all_their_rows(spark, tmp_path):

@@ -22,8 +22,9 @@ def md5(value):
 
 def test_integers_from_text(spark):
     cases = {"9999999999": 9999999999, "0012345678": 12345678, " 12 ": 12, "+7": 7}
-    cases |= {"12.5": 13, "-12.5": -13, "12.49": 12, "0" * 50 + "1": 1, "-9223372036854775808": -(2**63)}
-    cases |= dict.fromkeys(["9223372036854775807.5", "x", "", "1e3", "12.", ".5", "\t1", "1\n", None])
+    cases |= {"12.5": 13, "-12.5": -13, "12.49": 12, "0" * 50 + "1": 1}
+    cases |= {"-9223372036854775808": -(2**63), "9223372036854775807.5": None}
+    cases |= dict.fromkeys(["x", "", "1e3", "12.", ".5", "\t1", "1\n", None])
     assert applied(spark, numbers.parse_integer, cases) == cases
 
 
@@ -35,7 +36,7 @@ def test_floats_from_text(spark):
 
 def test_fractional_numbers_become_the_nearest_integer(spark):
     rows = spark.createDataFrame([(12.5,), (-12.5,), (1e30,)], "n double")
-    assert [row.n for row in rows.select(numbers.as_integer(rows, "n")).collect()] == [13, -13, None]
+    assert rows.select(numbers.as_integer(rows, "n")).collect() == [(13,), (-13,), (None,)]
 
 
 @pytest.mark.parametrize("convert", [numbers.as_integer, numbers.as_float])
@@ -66,7 +67,8 @@ def test_stamps_and_dates_must_be_exact(spark):
     stamps = {"2024-02-29 02:30:00": datetime(2024, 2, 29, 2, 30)}
     stamps |= dict.fromkeys(["2023-02-29 00:00:00", "2024-01-01 23:59:60", "2024-1-1 00:00:00", ""])
     assert applied(spark, times.parse_stamp, stamps) == stamps
-    dates = {"2024-02-29": date(2024, 2, 29), "2024-02": None, "2024-02-29 ": None, "0000-01-01": None}
+    dates = {"2024-02-29": date(2024, 2, 29)}
+    dates |= dict.fromkeys(["2024-02", "2024-02-29 ", "0000-01-01"])
     assert applied(spark, times.parse_date, dates) == dates
 
 
@@ -120,7 +122,8 @@ def test_email_domains(spark):
 
 
 def test_only_one_whole_object_is_json(spark):
-    cases = {' {"a": 1, "b": {"c": [true]}, "d": null} ': {"a": "1", "b": '{"c":[true]}', "d": None}}
+    nested = ' {"a": 1, "b": {"c": [true]}, "d": null} '
+    cases = {nested: {"a": "1", "b": '{"c":[true]}', "d": None}}
     # These lines are corrupted on purpose.
     broken = ['{"a":1}x', '{"a":1}]', '{"a":1},{"end":"1"}]', "{'a':1}", '{"a":NaN}', '{"a":1,}']
     cases |= {"{}": {}} | dict.fromkeys([*broken, '[{"a":1}]', "null", "", None])

@@ -37,8 +37,8 @@ def test_dirty_and_empty_tables_give_one_score_in_range_per_key(spark, dirty_dir
 
 def test_churn_scores_rank_and_are_calibrated(spark):
     scores = churn_scores(spark, sample_dir("sf0.01")).toPandas()
-    cancelled, others = scores.score[scores.cancelled].values, scores.score[~scores.cancelled].values
-    assert (cancelled[:, None] > others).mean() >= 0.68
+    cancelled, others = scores.score[scores.cancelled], scores.score[~scores.cancelled]
+    assert (cancelled.values[:, None] > others.values).mean() >= 0.68
     assert scores.score.mean() == pytest.approx(scores.cancelled.mean(), abs=0.03)
 
 
@@ -99,7 +99,8 @@ def test_the_forecast_beats_the_daily_mean(spark):
     )
     days = signup_forecast(spark, folder).toPandas()
     assert sorted(days.day) == [date(2025, 3, 4) + timedelta(offset) for offset in range(28)]
-    assert (days.forecast - days.actual).abs().mean() <= 0.7 * (daily_mean - days.actual).abs().mean()
+    naive_error = (daily_mean - days.actual).abs().mean()
+    assert (days.forecast - days.actual).abs().mean() <= 0.7 * naive_error
 
 
 def test_the_forecast_continues_a_trend_without_seeing_what_follows(spark, tmp_path):
@@ -120,13 +121,13 @@ def test_planted_anomalies_score_highest(spark, tmp_path):
     cards = {f"usual {number}": rng.randint(1, 6) for number in range(500)} | {"unregistered": 6}
     purchases = {user: rng.randint(3, 12) for user in cards} | {"usual 0": 900}
 
-    def card_rows(column, limit):
-        return [{"user_id": u, column: f"{u}/{n}"} for u in cards for n in range(limit(u))]
+    def card_rows(column, counts):
+        return [{"user_id": u, column: f"{u}/{n}"} for u in counts for n in range(counts[u])]
 
     folder = write_tables(
         tmp_path,
-        raw_credit_card=card_rows("credit_card_number", cards.get),
-        raw_stripe=card_rows("valid_card", lambda user: 1 if user == "unregistered" else cards[user]),
+        raw_credit_card=card_rows("credit_card_number", cards),
+        raw_stripe=card_rows("valid_card", cards | {"unregistered": 1}),
         raw_subscription_details=[{"user_id": u} for u, n in purchases.items() for _ in range(n)],
     )
     top = account_anomaly_scores(spark, folder).orderBy(F.desc("anomaly_score")).take(2)

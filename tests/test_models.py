@@ -137,5 +137,6 @@ def test_strict_staging_fails_on_text_that_is_no_number(spark, dirty_dir, build)
 
 @pytest.mark.parametrize("query", [newest_users_first, dates_newest_first])
 def test_rows_are_delivered_newest_first(spark, query):
-    times = [row.dt_timestamp or datetime.max for row in query(spark, sample_dir("sf0.01")).collect()]
+    rows = query(spark, sample_dir("sf0.01")).collect()
+    times = [row.dt_timestamp or datetime.max for row in rows]
     assert times == sorted(times, reverse=True)

@@ -42,7 +42,7 @@ def test_a_hot_key_is_split_even_when_joined_with_an_aggregate(spark, how):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_spreads_a_hot_key_and_its_copies(spark, how):
-    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, 0).otherwise(F.col("id") % 999)
+    key = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN 0 ELSE id % 999 END")
     rows = spark.range(600_000, numPartitions=16).select(key.alias("key"))
     lookup = spark.range(900).select((F.col("id") % 500).alias("key"), F.col("id").alias("value"))
     unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
@@ -62,7 +62,7 @@ def test_hot_keys_are_the_largest_and_no_more_than_the_partitions(spark, small_h
 
 
 def test_left_joins_keep_a_hot_key_that_one_lookup_lacks(spark, small_hot_keys):
-    rows = spark.createDataFrame([("hot", 1), ("cold", 2), ("new", 3), (None, 4)], "k string, n int")
+    rows = spark.createDataFrame([("hot", 1), ("cold", 2), ("new", 3), (None, 4)], ["k", "n"])
     many = spark.createDataFrame([("hot", x) for x in range(5)] + [(None, 9)], "k string, x int")
     few = spark.createDataFrame([("cold", 7), ("cold", 7)], "k string, y int")
     expected = [("hot", 1, x, None) for x in range(5)] + [("cold", 2, None, 7)] * 2
@@ -86,7 +86,8 @@ def test_running_aggregates_carry_across_ranges(spark, small_hot_keys, keys):
 
     def expected(key, position, value):
         group = [(n, v) for k, n, v in rows if v is not None and (k == key or not keys)]
-        earlier, later = [v for n, v in group if n < position], [v for n, v in group if n > position]
+        earlier = [v for n, v in group if n < position]
+        later = [v for n, v in group if n > position]
         total = sum(earlier) if earlier else None
         return key, position, value, total, max(earlier, default=None), min(later, default=None)
 
@@ -111,7 +112,8 @@ def timed_rows(seed):
 
 def test_as_of_takes_the_last_version_up_to_the_event(spark, small_hot_keys):
     events, versions, schema = timed_rows(1), timed_rows(2)[:15], "k string, t timestamp_ntz, n int"
-    result = as_of(*[spark.createDataFrame(r, schema) for r in (events, versions)], "k", "t", "n", [])
+    tables = [spark.createDataFrame(rows, schema) for rows in (events, versions)]
+    result = as_of(*tables, "k", "t", "n", [])
 
     def in_force(key, time):
         dated = [(t or datetime.min, n) for k, t, n in versions if key and k == key]

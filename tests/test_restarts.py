@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import catalog
 from tallyhouse.models import star
-from tallyhouse.plans import privacy
+from tallyhouse.plans import purge
 from tallyhouse.plans.daily import daily_warehouse_run, run_log
 from tallyhouse.plans.incremental import incremental_fact_refresh
 from tallyhouse.plans.landing import (
@@ -163,7 +163,10 @@ def test_the_daily_run_retries_skips_and_resumes(spark, dirty_dir, warehouse, mo
     assert warehouse.table("check_results", "quality").count() == 45
 
 
-def test_a_stopped_purge_finishes_for_the_same_users(spark, dirty_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("other_cutoffs", [[], [datetime(2000, 1, 1)]])
+def test_a_stopped_purge_finishes_for_the_same_users(
+    spark, dirty_dir, tmp_path, monkeypatch, other_cutoffs
+):
     calls = count(1)
 
     def stop_once_the_cancellations_are_gone(tables, folder, mode):
@@ -173,10 +176,12 @@ def test_a_stopped_purge_finishes_for_the_same_users(spark, dirty_dir, tmp_path,
             raise Stopped
         write_raw_tables(tables, folder, mode)
 
-    monkeypatch.setattr(privacy, "write_raw_tables", stop_once_the_cancellations_are_gone)
+    monkeypatch.setattr(purge, "write_raw_tables", stop_once_the_cancellations_are_gone)
     with pytest.raises(Stopped):
-        privacy.purge_cancelled_users(spark, dirty_dir, str(tmp_path))
-    report = privacy.purge_cancelled_users(spark, dirty_dir, str(tmp_path))
+        purge.purge_cancelled_users(spark, dirty_dir, str(tmp_path))
+    for cutoff in other_cutoffs:
+        purge.purge_cancelled_users(spark, dirty_dir, str(tmp_path), cutoff)
+    report = purge.purge_cancelled_users(spark, dirty_dir, str(tmp_path))
     assert_matches_definition(report, dirty_dir, "purge_cancelled_users")
 
 
@@ -187,7 +192,7 @@ def test_purged_rows_remain_in_no_file(spark, tmp_path):
         raw_subscription=[cancelled | {"user_id": "gone"}],
         raw_bank=[{"user_id": "gone", "iban": "erased"}, {"user_id": "other", "iban": "kept"}],
     )
-    privacy.purge_cancelled_users(spark, data, str(tmp_path / "copy"))
+    purge.purge_cancelled_users(spark, data, str(tmp_path / "copy"))
     files = [str(path) for path in (tmp_path / "copy").rglob("part-*.parquet")]
     ibans = spark.read.schema("iban string").parquet(*files).dropna()
     assert {row.iban for row in ibans.collect()} == {"kept"}

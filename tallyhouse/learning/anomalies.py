@@ -33,7 +33,7 @@ _VARIANCE_FLOOR = 0.01
 
 
 def account_traits(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per user of any table, with each trait on a logarithmic scale that starts at 0."""
+    """One row per user of any table, with log-scaled traits; amounts are null if unknown."""
     values = {
         trait: raw[table].select("user_id", F.concat_ws("|", *columns).alias("value"))
         for trait, (table, *columns) in _VARIETIES.items()
@@ -66,29 +66,27 @@ def account_traits(raw: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     users = variety.join(buying, "user_id", "full")
-    return users.select("user_id", *[F.log1p(or_zero(t)).alias(t) for t in users.columns[1:]])
+    users = users.fillna(0, [name for name, kind in users.dtypes if kind == "bigint"])
+    return users.select("user_id", *[F.log1p(trait).alias(trait) for trait in users.columns[1:]])
 
 
 def with_anomaly_score(rows: DataFrame, key: str) -> DataFrame:
     """Each ``key`` with the Mahalanobis distance of its other columns from their means.
 
-    The distance allows for traits that usually go together: many cards are unremarkable with as
-    many registrations, and striking without. ``main_reason`` names the column that adds most to it.
+    A null counts as the mean. The distance allows for traits that usually go together: many cards
+    are unremarkable with as many registrations, and striking without. ``main_reason`` names the
+    column that adds most to it.
     """
     names = [name for name in rows.columns if name != key]
-    means, covariance = _moments(rows, names)
-    precision = np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(names)))
-    centred = {name: F.col(name) - float(mean) for name, mean in zip(names, means)}
+    means = rows.agg(*map(F.avg, names)).first()
+    centred = rows.withColumns({n: or_zero(F.col(n) - mean) for n, mean in zip(names, means)})
+    precision = np.linalg.inv(_covariance(centred, names) + _VARIANCE_FLOOR * np.eye(len(names)))
     parts = {name: F.col(name) * linear(names, weights) for name, weights in zip(names, precision)}
     labelled = [F.struct(F.col(name).alias("part"), F.lit(name).alias("trait")) for name in names]
-    return (
-        rows.withColumns(centred)
-        .withColumns(parts)
-        .select(
-            key,
-            F.sqrt(F.greatest(sum(map(F.col, names)), F.lit(0.0))).alias("anomaly_score"),
-            F.array_max(F.array(*labelled))["trait"].alias("main_reason"),
-        )
+    return centred.withColumns(parts).select(
+        key,
+        F.sqrt(F.greatest(sum(map(F.col, names)), F.lit(0.0))).alias("anomaly_score"),
+        F.array_max(F.array(*labelled))["trait"].alias("main_reason"),
     )
 
 
@@ -98,12 +96,10 @@ def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_anomaly_score(traits, "user_id")
 
 
-def _moments(rows: DataFrame, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The means and the covariance matrix of some columns, from one aggregate; 0 without rows."""
+def _covariance(centred: DataFrame, names: Sequence[str]) -> np.ndarray:
+    """The covariance matrix of centred columns, from one aggregate; 0 without rows."""
     upper = np.triu_indices(len(names))
-    products = [F.expr(f"avg(`{names[i]}` * `{names[j]}`)") for i, j in zip(*upper)]
-    averages = np.array(rows.agg(*map(F.avg, names), *products).first(), dtype=float)
-    means, mean_products = np.split(np.nan_to_num(averages), [len(names)])
-    second = np.zeros((len(names), len(names)))
-    second[upper] = second.T[upper] = mean_products
-    return means, second - np.outer(means, means)
+    products = [F.expr(f"coalesce(avg(`{names[i]}` * `{names[j]}`), 0)") for i, j in zip(*upper)]
+    covariance = np.zeros((len(names), len(names)))
+    covariance[upper] = covariance.T[upper] = list(centred.agg(*products).first())
+    return covariance

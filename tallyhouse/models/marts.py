@@ -48,25 +48,28 @@ def fan_out(counts: Sequence[str], kind: str = "bigint") -> Column:
 def pairs_per_purchase(raw: Mapping[str, DataFrame], attributes: Sequence[str]) -> DataFrame:
     """How many pairs one purchase by a user makes with subscription rows of these attributes.
 
-    There is a row for each of the user's own subscription rows and each combination of attributes
-    found under its id. It holds the counts that :func:`scale_to_pairs` multiplies.
+    There is one row per user and combination of attributes. The number is the :func:`fan_out` of
+    its ``paired_rows`` and its row counts in the instrument tables.
     """
     subscriptions = raw["subscription"]
-    same_id = subscriptions.groupBy("id", *attributes).agg(F.count("*").alias("paired_rows"))
+    same_id = subscriptions.groupBy("id", *attributes).count()
     instruments = rows_per_key({table: raw[table] for table in INSTRUMENTS}, "user_id")
-    own = skew_join(subscriptions.select("user_id", "id"), instruments, "user_id", "left")
-    return skew_join(own, same_id, "id").drop("id")
+    return (
+        skew_join(subscriptions.select("user_id", "id"), same_id, "id")
+        .groupBy("user_id", *attributes)
+        .agg(F.sum("count").alias("paired_rows"))
+        .join(instruments, "user_id", "left")
+    )
 
 
 def scale_to_pairs(purchases: DataFrame, pairs: DataFrame) -> DataFrame:
     """Totals of the pairs that ``purchases`` make, on the rows of :func:`pairs_per_purchase`."""
-    counts = ["paired_rows", *INSTRUMENTS]
-    totals = skew_join(pairs, purchase_totals(purchases, "user_id"), "user_id")
-    return _scaled(totals, counts)
+    totals = pairs.join(purchase_totals(purchases, "user_id"), "user_id")
+    return _scaled(totals, ["paired_rows", *INSTRUMENTS])
 
 
 def pair_totals(raw: Mapping[str, DataFrame], attributes: Sequence[str] = ("plan",)) -> DataFrame:
-    """Totals of all pairs by ``user_id`` and attributes, possibly in several rows for each."""
+    """Totals of all pairs by ``user_id`` and attributes."""
     return scale_to_pairs(raw["subscription_details"], pairs_per_purchase(raw, attributes))
 
 

@@ -34,19 +34,18 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return latest.select(*rows.columns)
 
 
+def first_by(value: str, order: Sequence[str], among: Column | None = None) -> Column:
+    """An aggregate: the ``value`` of the first row by ``order`` and then ``value``, nulls last."""
+    ranks = [rank for name in (*order, value) for rank in (F.isnull(name), F.col(name))]
+    row = F.struct(*ranks)
+    return F.min(row if among is None else F.when(among, row))[value].alias(value)
+
+
 def with_first_match(
     rows: DataFrame, lookup: DataFrame, key: str, value: str, order: Sequence[str]
 ) -> DataFrame:
-    """Give each row the ``value`` of its first match in ``lookup``, or null without one.
-
-    Matches are taken by ``order``, then by ``value``, with nulls last. Rows never multiply.
-    """
-    ranks = {}
-    for name in (*order, value):
-        ranks[f"_no_{name}"] = F.col(name).isNull()
-        ranks[name] = F.col(name)
-    first = smallest_per_key(lookup.withColumns(ranks), [key], list(ranks))
-    return skew_join(rows, first.select(key, value), key, "left")
+    """Give each row the ``value`` of its first match in ``lookup``, or null without one."""
+    return skew_join(rows, lookup.groupBy(key).agg(first_by(value, order)), key, "left")
 
 
 def sort_newest_first(rows: DataFrame, time: str, *tiebreak: str) -> DataFrame:

@@ -5,11 +5,19 @@ layer. Every call then applies the feed files that have arrived since the last o
 only for the users they name.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models.staging import latest_profiles, profile_versions, stage_user
+from tallyhouse.models.staging import (
+    latest_profiles,
+    profile_versions,
+    stage_subscription_details,
+    stage_user,
+)
 from tallyhouse.models.star import FACT_SCHEMA, fact_inputs, transaction_facts
+from tallyhouse.models.users import identified
 from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.schemas import FEEDS
@@ -41,7 +49,7 @@ def upsert_profiles(users: BatchTable, versions: DataFrame, batch: str) -> None:
     changed = skew_join(winners, actions, "user_id", "left", nulls_match=True).withColumn(
         "action", F.when(was_there, "updated").otherwise("inserted")
     )
-    users.add(changed, batch)
+    users.upsert(changed, batch)
 
 
 def merge_user_updates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -61,36 +69,64 @@ def merge_user_updates(spark: SparkSession, data_dir: str, folder: str | None =
     return users.read()
 
 
+def fact_changes(
+    sources: Mapping[str, DataFrame], new_rows: Mapping[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The facts that replace all stored facts of their users, and the facts to add.
+
+    ``sources`` are the six tables including ``new_rows``, which holds the rows of the three feeds
+    that the facts do not reflect yet. A new profile or subscription changes a user's old facts, so
+    those are rebuilt. Users who only bought just get more facts; the largest buyers do so daily.
+    """
+    spark = sources["user"].sparkSession
+    mentions = [
+        rows.select("user_id", F.lit(feed != "subscription_details").alias("rebuild"))
+        for feed, rows in new_rows.items()
+    ]
+    users = concatenate(mentions).groupBy("user_id").agg(F.bool_or("rebuild").alias("rebuild"))
+    users = materialize(identified(users))
+    rebuilt = users.where("rebuild")
+
+    def of_named_users(rows: DataFrame) -> DataFrame:
+        return materialize(skew_join(rows, users, "user_id", "left_semi"))
+
+    all_purchases, *lookups = fact_inputs(sources)
+    lookups = in_parallel(spark, of_named_users, lookups).values()
+    purchases = {
+        "left_semi": all_purchases,
+        "left_anti": stage_subscription_details(new_rows["subscription_details"]),
+    }
+
+    def facts(how: str) -> DataFrame:
+        chosen = materialize(salted_join(purchases[how], rebuilt, "user_id", how))
+        return transaction_facts(chosen, *lookups)
+
+    replacements, additions = in_parallel(spark, facts, purchases).values()
+    return replacements, additions
+
+
 def incremental_fact_refresh(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Update the stored fact table by rebuilding the facts of the users that new records name.
+    """Bring the stored fact table up to date, touching only the users that new records name.
 
-    Those facts are rebuilt from all of a user's stored and synced rows, so applying a record twice,
-    or in another order, changes nothing. Purchases without a user count as one user here.
+    Records are first ingested exactly once. All ingested batches that the facts lack are then
+    applied in one commit, so a stop at any point leaves a table that the next call completes.
     """
     folder = folder or scratch_folder(spark, "facts")
-    raw = read_raw_tables(spark, data_dir)
+    sources = read_raw_tables(spark, data_dir)
     facts = BatchTable(spark, f"{folder}/facts", FACT_SCHEMA, keys=["user_id"])
     if not facts.has(START):
-        facts.replace(transaction_facts(*fact_inputs(raw)), START)
+        facts.replace(transaction_facts(*fact_inputs(sources)), START)
 
     ledgers = in_parallel(spark, lambda feed: ingest_feed(spark, data_dir, feed, folder), FEEDS)
-    pending = {
-        f"{feed}/{batch}": ledger.records_of(batch)
-        for feed, ledger in ledgers.items()
-        for batch in ledger.batches()
-        if not facts.has(f"{feed}/{batch}")
-    }
+    pending, new_rows = [], {}
+    for feed, ledger in ledgers.items():
+        batches = [batch for batch in ledger.batches() if not facts.has(batch)]
+        pending += batches
+        new_rows[feed] = ledger.records_of(*batches)
+        sources[feed] = with_records(sources[feed], ledger.records())
     if pending:
-        named = concatenate(records.select("user_id") for records in pending.values())
-        users = materialize(named.distinct())
-        for feed, ledger in ledgers.items():
-            raw[feed] = with_records(raw[feed], ledger.records())
-
-        def theirs(rows: DataFrame) -> DataFrame:
-            return materialize(salted_join(rows, users, "user_id", "left_semi", nulls_match=True))
-
-        inputs = in_parallel(spark, theirs, fact_inputs(raw))
-        facts.add(transaction_facts(*inputs.values()), *pending)
+        replacements, additions = fact_changes(sources, new_rows)
+        facts.upsert(replacements, *pending, appended=additions)
     return facts.read()

@@ -67,7 +67,7 @@ def load_landed(spark: SparkSession, landing: str, target: str) -> DataFrame:
 
     def apply(deliveries: DataFrame, batch: str) -> None:
         lines = ledger.admit(classify_lines(deliveries), batch)
-        in_parallel(spark, lambda name: tables[name].add(_rows_for(name, lines), batch), tables)
+        in_parallel(spark, lambda name: tables[name].append(_rows_for(name, lines), batch), tables)
 
     drain(stream, progress, apply)
     users = F.count_distinct(F.when(_is_appended(), F.col("fields")["user_id"])).alias("users")

@@ -9,11 +9,11 @@ from tallyhouse.functions.money import to_money
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import parse_date
 from tallyhouse.models.staging import staged_user_columns
-from tallyhouse.models.users import current_subscriptions, signups, spending
+from tallyhouse.models.users import current_subscriptions, identified, signups, spending
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.running import following, with_running
-from tallyhouse.operators.selection import smallest_per_key, sort_newest_first, with_first_match
-from tallyhouse.operators.sets import distinct_keys, rows_per_key
+from tallyhouse.operators.selection import first_by, smallest_per_key, sort_newest_first
+from tallyhouse.operators.sets import rows_per_key, stack
 from tallyhouse.operators.temporal import validity_periods
 from tallyhouse.schemas import STAMP
 from tallyhouse.session import materialize
@@ -25,11 +25,12 @@ ADDRESS_COLUMNS = ("street_address", "city", "zip_code", "state", "country")
 def link_first_card_and_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user who has a card or a subscription the id of their first of both."""
     owned = read_raw_tables(spark, data_dir, ["credit_card", "subscription"])
-    users = distinct_keys(owned.values(), "user_id")
-    for table, rows in owned.items():
-        named = rows.withColumnRenamed("id", f"{table}_id")
-        users = with_first_match(users, named, "user_id", f"{table}_id", [STAMP])
-    return users
+    rows = stack({table: rows.select("user_id", "id", STAMP) for table, rows in owned.items()})
+    firsts = [
+        first_by("id", [STAMP], F.col("table_name") == table).alias(f"{table}_id")
+        for table in owned
+    ]
+    return identified(rows).groupBy("user_id").agg(*firsts)
 
 
 def newest_users_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def monthly_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the revenue mart down by the month of each fact's date, with running totals."""
     raw = read_raw_tables(spark, data_dir)
     monthly = (
-        skew_join(pair_totals(raw), _fact_months(raw["user"]), "user_id", "left")
+        pair_totals(raw)
+        .join(_fact_months(raw["user"]), "user_id", "left")
         .groupBy("plan", "year", "month")
         .agg(*summed_measures())
     )
@@ -99,9 +100,11 @@ def plan_revenue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("user_id", "plan", F.greatest("since", "paired_since").alias("since"))
         .agg(F.sum("paired_rows").alias("paired_rows"))
     )
+    # Both sides now have one row per user and day, so even the busiest user is a small group.
     copies = fan_out(["paired_rows", *INSTRUMENTS], "double")
     added = (
-        skew_join(skew_join(pairs, instruments, "user_id", "left"), spent, "user_id")
+        pairs.join(instruments, "user_id", "left")
+        .join(spent, "user_id")
         .groupBy("plan", F.greatest("since", "spent_since").alias("since"))
         .agg(F.sum(F.col("net_cents") * copies).alias("net_cents"))
     )

@@ -14,10 +14,14 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Joins are shaped so that adaptive execution can split hot keys; it has to stay switched on.
 SESSION_SETTINGS = {
+    # Joins are shaped so that adaptive execution can split hot keys; it has to stay switched on.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A refresh generates more classes than the default of 100, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.sources.files import Folder
 
-# A keyed table is rewritten as one folder when it has this many, which keeps its reads cheap.
+# Upserts are folded into one folder once the table has this many, which keeps its reads cheap.
 COMPACT_AT = 16
 
 _MANIFESTS = "_manifests"
@@ -25,17 +25,18 @@ _MANIFESTS = "_manifests"
 
 @dataclass(frozen=True)
 class Part:
-    """The folder that one batch wrote, with any labels by which readers may choose it."""
+    """A folder that a batch wrote, with any labels by which readers may choose it."""
 
     batch: str
     folder: str
+    replaces_keys: bool = False
     labels: Sequence[int] = ()
 
 
 class BatchTable:
-    """An append-only table, or, given ``keys``, one in which a batch replaces the keys it names.
+    """A table to which batches are appended, or upserted by ``keys``.
 
-    Replacing writes only the batch's own rows; older rows of its keys are left out when reading.
+    Every method that writes does nothing if the table already has the batch.
     """
 
     def __init__(
@@ -55,44 +56,72 @@ class BatchTable:
         """Whether ``path`` holds such a table, as opposed to plain Parquet or nothing."""
         return Folder(spark, path).holds(_MANIFESTS)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "BatchTable":
+        """An existing table, with the schema and keys that it was written with."""
+        manifests = Folder(spark, f"{path}/{_MANIFESTS}")
+        if not (names := manifests.names()):
+            raise FileNotFoundError(f"{path} holds no batch table")
+        latest = manifests.read(names[-1])
+        return cls(spark, path, StructType.fromJson(latest["schema"]), latest["keys"])
+
     def has(self, batch: str) -> bool:
         """Whether the batch is already in the table."""
         return batch in self._batches
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        if not self.keys or len(self.parts) < 2:
+        if not any(part.replaces_keys for part in self.parts):
             return self._scan(self.parts)
         numbered = [
             self._scan([part]).withColumn("_part", F.lit(number))
             for number, part in enumerate(self.parts)
         ]
-        changed = concatenate(numbered[1:]).groupBy(*self.keys).agg(F.max("_part").alias("_last"))
-        older, newest = concatenate(numbered[:-1]), numbered[-1]
-        dated = salted_join(older, changed, self.keys, "left", nulls_match=True)
-        current = F.col("_last").isNull() | (F.col("_part") == F.col("_last"))
-        return dated.where(current).drop("_last").unionByName(newest).drop("_part")
+        upserts = [number for number, part in enumerate(self.parts) if part.replaces_keys]
+        replaced = (
+            concatenate(numbered[number] for number in upserts)
+            .groupBy(*self.keys)
+            .agg(F.max("_part").alias("_last"))
+        )
+        older, newer = concatenate(numbered[: upserts[-1]]), numbered[upserts[-1] :]
+        dated = salted_join(older, replaced, self.keys, "left", nulls_match=True)
+        standing = dated.where(F.col("_last").isNull() | (F.col("_part") >= F.col("_last")))
+        return concatenate([standing.drop("_last"), *newer]).drop("_part")
 
     def read_parts(self, wanted: Callable[[Part], bool]) -> DataFrame:
-        """The rows of some parts of an append-only table; the other folders are not even listed."""
+        """The rows that some parts were written with; the other folders are not even listed."""
         return self._scan([part for part in self.parts if wanted(part)])
 
-    def add(self, rows: DataFrame, batch: str, *others: str, labels: Collection[int] = ()) -> None:
-        """Append or upsert a batch, unless the table has it. The rows may cover ``others`` too."""
+    def append(self, rows: DataFrame, batch: str, labels: Collection[int] = ()) -> None:
+        """Add the rows."""
+        if not self.has(batch):
+            part = Part(batch, self._write(rows), labels=sorted(labels))
+            self._commit([*self.parts, part], batch)
+
+    def upsert(
+        self, rows: DataFrame, batch: str, *others: str, appended: DataFrame | None = None
+    ) -> None:
+        """Put the rows in place of all stored rows with their keys, and add any ``appended`` ones.
+
+        Only these rows are written; the replaced ones are left out when reading. The change may
+        cover ``others`` as well as ``batch``.
+        """
         if self.has(batch):
             return
-        part = self._write(rows, batch, labels)
-        self._commit([*self.parts, part], [*self._batches, batch, *others])
-        if self.keys and len(self.parts) >= COMPACT_AT:
-            self._commit([self._write(self.read(), batch)], self._batches)
+        parts = [*self.parts, Part(batch, self._write(rows), replaces_keys=bool(self.parts))]
+        if appended is not None:
+            parts.append(Part(batch, self._write(appended)))
+        self._commit(parts, batch, *others)
+        if len(self.parts) >= COMPACT_AT:
+            self._commit([Part(batch, self._write(self.read()))])
 
     def replace(self, rows: DataFrame, batch: str) -> None:
-        """Make a batch the whole table, unless the table already has it."""
+        """Make the rows the whole table."""
         if not self.has(batch):
-            self._commit([self._write(rows, batch)], [*self._batches, batch])
+            self._commit([Part(batch, self._write(rows))], batch)
 
     def accumulate(self, rows: DataFrame, groups: Sequence[str], batch: str) -> None:
-        """Add a batch to a small table of totals: all columns but ``groups`` are summed."""
+        """Add the rows to a small table of totals: all columns but ``groups`` are summed."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in groups]
         self.replace(self.read().unionByName(rows).groupBy(*groups).agg(*sums), batch)
 
@@ -109,13 +138,19 @@ class BatchTable:
         folders = [f"{self.path}/parts/{part.folder}" for part in parts]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, batch: str, labels: Collection[int] = ()) -> Part:
-        part = Part(batch, f"{self._version + 1:08d}-{uuid.uuid4().hex[:8]}", sorted(labels))
-        rows.to(self.schema.toNullable()).write.parquet(f"{self.path}/parts/{part.folder}")
-        return part
-
-    def _commit(self, parts: list[Part], batches: list[str]) -> None:
-        version = self._version + 1
-        manifest = {"version": version, "batches": batches, "parts": [*map(asdict, parts)]}
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"{self._version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows.to(self.schema.toNullable()).write.parquet(f"{self.path}/parts/{folder}")
+        return folder
+
+    def _commit(self, parts: list[Part], *new_batches: str) -> None:
+        version, batches = self._version + 1, [*self._batches, *new_batches]
+        manifest = {
+            "version": version,
+            "schema": self.schema.jsonValue(),
+            "keys": self.keys,
+            "batches": batches,
+            "parts": [asdict(part) for part in parts],
+        }
         self._manifests.add(f"{version:08d}.json", manifest)
         self._version, self._batches, self.parts = version, batches, parts

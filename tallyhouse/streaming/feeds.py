@@ -43,18 +43,21 @@ def feed_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return file_stream(spark, feed_path(folder, table), FEED_SCHEMAS[table], "parquet")
 
 
-def drain(stream: DataFrame, folder: str, apply: ApplyBatch) -> None:
-    """Pass each batch that is not yet done to ``apply``, with its name, and stop at the last.
+def drain(stream: DataFrame, folder: str, apply: ApplyBatch, every: str | None = None) -> None:
+    """Pass each batch that is not yet done to ``apply``, with its name, and stop after the last.
 
-    A batch that was interrupted comes again with the same name and rows.
+    Given an interval such as ``10 minutes`` in ``every``, keep looking for new files instead of
+    stopping. A batch that was interrupted comes again with the same name and rows.
     """
-    query = (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}"))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    checkpoint = Folder(stream.sparkSession, f"{folder}/checkpoint")
+
+    def apply_named(rows: DataFrame, number: int) -> None:
+        # Numbers start again if the checkpoint is lost, and must not pass for batches already done.
+        apply(rows, f"{checkpoint.read('metadata')['id']}-{number}")
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply_named).trigger(**trigger)
+    writer.start(checkpointLocation=checkpoint.full_path()).awaitTermination()
 
 
 class Ledger:
@@ -82,7 +85,7 @@ class Ledger:
             days = {row[0] for row in deliveries.select(self._day).distinct().collect()}
             seen = self.records_on(days).select(*self._identity)
             new = deliveries.dropDuplicates(self._identity).join(seen, self._identity, "left_anti")
-            self._table.add(new, batch, labels=days)
+            self._table.append(new, batch, labels=days)
         return self.records_of(batch)
 
     def batches(self) -> list[str]:
@@ -97,9 +100,9 @@ class Ledger:
         """All records."""
         return self._table.read()
 
-    def records_of(self, batch: str) -> DataFrame:
-        """The records that a batch was the first to bring."""
-        return self._table.read_parts(lambda part: part.batch == batch)
+    def records_of(self, *batches: str) -> DataFrame:
+        """The records that these batches were the first to bring."""
+        return self._table.read_parts(lambda part: part.batch in batches)
 
     def records_before(self, batch: str) -> DataFrame:
         """The records that were there when the latest batch, ``batch``, came."""
@@ -111,7 +114,7 @@ class Ledger:
         return rows.where(self._day.isin(*days))
 
 
-def drain_records(stream: DataFrame, folder: str, apply: ApplyBatch) -> None:
-    """Like :func:`drain`, but ``apply`` gets only the records that it has never been given."""
+def drain_records(stream: DataFrame, folder: str, apply: ApplyBatch, every: str | None) -> None:
+    """Like :func:`drain`, but ``apply`` gets only the records that no earlier batch brought."""
     ledger = Ledger(stream.sparkSession, folder, stream.schema)
-    drain(stream, folder, lambda deliveries, batch: apply(ledger.admit(deliveries, batch), batch))
+    drain(stream, folder, lambda rows, batch: apply(ledger.admit(rows, batch), batch), every)

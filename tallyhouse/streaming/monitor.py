@@ -19,12 +19,13 @@ _REPORT_SCHEMA = """sync_date date, column_name string, check_name string,
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a report in ``folder`` of how many records of each daily sync fail each check.
 
     An id is unique only in the earliest synced record that has it, and only if no stored
-    subscription has it. Call the job again with the same folder to take in new files.
+    subscription has it. Call the job again with the same folder to take in new files, or give an
+    interval in ``every`` to keep it running.
     """
     folder = folder or scratch_folder(spark, "quality-monitor")
     report = BatchTable(spark, f"{folder}/report", _REPORT_SCHEMA)
@@ -41,7 +42,7 @@ def stream_quality_monitor(
         cleared = _first_uses(records, ledger.records_before(batch), stored_ids)
         report.accumulate(concatenate([suspected, cleared]), _REPORT_KEY, batch)
 
-    drain(stream, folder, apply)
+    drain(stream, folder, apply, every)
     return report.read()
 
 

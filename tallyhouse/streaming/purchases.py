@@ -1,7 +1,8 @@
 """Totals and alerts that follow the stream of purchases.
 
 Each job keeps its checkpoint and tables in ``folder``; call it again with the same folder to take
-in what has arrived since. It returns the result so far.
+in what has arrived since. It returns the result so far, or, given an interval in ``every``, keeps
+running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ _BURST_SCHEMA = """user_id string, first_at timestamp_ntz, last_at timestamp_ntz
 
 
 def stream_revenue_windows(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep purchase and revenue totals per two-hourly load, revising them for late records."""
     folder = folder or scratch_folder(spark, "revenue-windows")
@@ -43,7 +44,7 @@ def stream_revenue_windows(
         )
         windows.accumulate(additions, ["window_start"], batch)
 
-    drain_records(_purchase_stream(spark, data_dir, "quantity"), folder, apply)
+    drain_records(_purchase_stream(spark, data_dir, "quantity"), folder, apply, every)
     return windows.read().select(
         "window_start",
         "purchases",
@@ -58,6 +59,7 @@ def stream_plan_revenue(
     spark: SparkSession,
     data_dir: str,
     folder: str | None = None,
+    every: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Keep both finance marts in ``warehouse`` current as purchases arrive.
@@ -86,7 +88,7 @@ def stream_plan_revenue(
         totals.accumulate(contribution(records), ["plan"], batch)
         in_parallel(spark, publish, marts.MARTS)
 
-    drain_records(_purchase_stream(spark, data_dir, "user_id", "rating"), folder, apply)
+    drain_records(_purchase_stream(spark, data_dir, "user_id", "rating"), folder, apply, every)
     measures = [marts.total_net_revenue(), marts.avg_discount_amount()]
     return totals.read().select("plan", "facts", *measures)
 
@@ -95,6 +97,7 @@ def stream_purchase_bursts(
     spark: SparkSession,
     data_dir: str,
     folder: str | None = None,
+    every: str | None = None,
     gap_seconds: int = 3 * HOUR,
     min_purchases: int = 3,
 ) -> DataFrame:
@@ -118,9 +121,9 @@ def stream_purchase_bursts(
         spans = stored.withColumn("is_new", F.lit(False)).unionByName(
             arrived.select(*stored.columns, F.lit(True).alias("is_new"))
         )
-        runs.add(_changed_runs(spans, gap_seconds), batch)
+        runs.upsert(_changed_runs(spans, gap_seconds), batch)
 
-    drain_records(identified(_purchase_stream(spark, data_dir, "user_id")), folder, apply)
+    drain_records(identified(_purchase_stream(spark, data_dir, "user_id")), folder, apply, every)
     bursts = runs.read().where(F.col("purchases") >= min_purchases)
     return bursts.withColumn("net_revenue", to_money(F.col("net_cents"))).drop("net_cents")
 

@@ -1,7 +1,8 @@
 """Tables that follow the stream of subscription changes.
 
 Each job keeps its checkpoint and tables in ``folder``; call it again with the same folder to take
-in what has arrived since. It returns the result so far.
+in what has arrived since. It returns the result so far, or, given an interval in ``every``, keeps
+running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ _ACTIVATION_SCHEMA = """record_id bigint, user_id string, plan string, written_a
 
 
 def stream_current_subscription(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Maintain each user's latest subscription; a late, older record never replaces a newer."""
     folder = folder or scratch_folder(spark, "current-subscription")
@@ -45,16 +46,16 @@ def stream_current_subscription(
                 F.bool_or("ever_cancelled").alias("ever_cancelled"),
             )
         )
-        current.add(merged.select("*", "latest.*"), batch)
+        current.upsert(merged.select("*", "latest.*"), batch)
 
     changes = identified(feed_stream(spark, data_dir, "subscription"))
     changes = changes.withColumnRenamed("id", "subscription_id").select("user_id", *version)
-    drain_records(changes, folder, apply)
+    drain_records(changes, folder, apply, every)
     return current.read()
 
 
 def stream_subscription_first_purchase(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count for each activation the purchases that its user made in the following 24 hours.
 
@@ -82,7 +83,7 @@ def stream_subscription_first_purchase(
         anchors, events = nearby("activation", [-1, 0]), nearby("purchase", [-1, 0, 1])
         counted = events_within(anchors, events, "user_id", "written_at", "record_id", DAY)
         names = {"events": "purchases", "first_event_at": "first_purchase_at"}
-        results.add(counted.withColumnsRenamed(names), batch)
+        results.upsert(counted.withColumnsRenamed(names), batch)
 
-    drain(stream, folder, apply)
+    drain(stream, folder, apply, every)
     return results.read()

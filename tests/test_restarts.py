@@ -1,6 +1,9 @@
 """Jobs that are cut into batches, stopped and run again."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date, datetime
 from itertools import count
 
@@ -20,11 +23,12 @@ from tallyhouse.plans.landing import (
     target_tables,
 )
 from tallyhouse.plans.refresh import RefreshError, refresh_warehouse
+from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import read_landing_lines, read_raw, write_raw_tables
 from tallyhouse.sources.warehouse import FINANCE, Warehouse
-from tallyhouse.streaming.feeds import BATCH_BYTES_SETTING
-from tallyhouse.streaming.purchases import stream_plan_revenue
+from tallyhouse.streaming.feeds import BATCH_BYTES_SETTING, Ledger, drain, feed_stream
+from tallyhouse.streaming.purchases import stream_plan_revenue, stream_revenue_windows
 from tests.dirty_data import dirty_tables
 from tests.support import assert_matches_definition, settings, write_file, write_tables
 
@@ -86,17 +90,58 @@ def test_streamed_purchases_reach_the_stored_marts(spark, dirty_dir, warehouse):
     assert dict(stored.collect()) == dict(result.select(stored.columns).collect())
 
 
-def test_only_the_facts_of_named_users_are_rewritten(spark, tmp_path):
+def test_only_the_facts_that_change_are_written(spark, tmp_path):
     sync = {"record_id": 1, "written_at": datetime(2025, 4, 1), "synced_at": datetime(2025, 4, 2)}
+    users = ["subscribes", "buys", "quiet"]
     data = write_tables(
         tmp_path / "data",
-        raw_subscription_details=[{"id": 1, "user_id": "changed"}, {"id": 2, "user_id": "quiet"}],
-        feed_subscription=[sync | {"id": 7, "user_id": "changed"}],
+        raw_subscription_details=[{"id": n, "user_id": user} for n, user in enumerate(users)],
+        feed_subscription=[sync | {"id": 7, "user_id": "subscribes"}],
+        feed_subscription_details=[sync | {"id": 3, "user_id": "buys"}],
     )
     facts = incremental_fact_refresh(spark, data, str(tmp_path / "state"))
-    assert dict(facts["user_id", "subscription_id"].collect()) == {"changed": 7, "quiet": None}
-    newest = max((tmp_path / "state/facts/parts").iterdir())
-    assert [row.user_id for row in spark.read.parquet(str(newest)).collect()] == ["changed"]
+    assert_matches_definition(facts, data, "incremental_fact_refresh")
+    _, *update = sorted(map(str, (tmp_path / "state/facts/parts").iterdir()))
+    assert sorted(row.transaction_id for row in spark.read.parquet(*update).collect()) == [0, 3]
+
+
+def test_a_lost_checkpoint_neither_skips_nor_repeats_records(spark, tmp_path):
+    records = dirty_tables(seed=1)["feed_user"]
+    data = write_tables(tmp_path / "data", feed_user=records[:20])
+    stream = feed_stream(spark, data, "user")
+    ledger = Ledger(spark, str(tmp_path / "state"), stream.schema)
+    drain(stream, str(tmp_path / "lost"), ledger.admit)
+    write_file(tmp_path / "data/feed_user.parquet/later.parquet", "feed_user", records[20:])
+    drain(stream, str(tmp_path / "new"), ledger.admit)
+    stored = [row.record_id for row in ledger.records().collect()]
+    assert sorted(stored) == sorted({record["record_id"] for record in records})
+
+
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
+    data, state = write_tables(tmp_path / "data"), str(tmp_path / "state")
+    purchase = {"record_id": 1, "written_at": datetime(2025, 4, 1), "quantity": 5}
+
+    def wait_for_units(expected):
+        for _ in range(300):
+            with suppress(FileNotFoundError):
+                windows = BatchTable.open(spark, f"{state}/windows").read()
+                if [row.units for row in windows.collect()] == expected:
+                    return
+            time.sleep(0.2)
+        pytest.fail(f"The stored units never became {expected}")
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_revenue_windows, spark, data, state, "200 milliseconds")
+        try:
+            wait_for_units([])
+            draft = tmp_path / "data/feed_subscription_details.parquet/_draft"
+            write_file(draft, "feed_subscription_details", [purchase])
+            draft.rename(draft.with_name("later.parquet"))
+            wait_for_units([5])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().first().units == 5
 
 
 def test_no_line_is_loaded_twice(spark, dirty_dir, tmp_path, monkeypatch):

@@ -69,7 +69,7 @@ def test_unknown_environments_and_unsafe_names_are_rejected(spark, warehouse):
 def test_a_batch_is_appended_once(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1), ("a", 1)], SCHEMA)
     for batch in ("first", "first", "second"):
-        BatchTable(spark, str(tmp_path), SCHEMA).add(rows, batch)
+        BatchTable(spark, str(tmp_path), SCHEMA).append(rows, batch)
     assert BatchTable(spark, str(tmp_path), SCHEMA).read().count() == 4
 
 
@@ -78,13 +78,24 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path, monk
     table, expected = BatchTable(spark, str(tmp_path), SCHEMA, keys=["k"]), []
     batches = [[("a", 1), ("a", 2), (None, 3), ("b", 4)], [("a", 5)], [(None, 6)], [("c", 7)] * 2]
     for number, rows in enumerate(batches):
-        table.add(spark.createDataFrame(rows, SCHEMA), str(number))
+        table.upsert(spark.createDataFrame(rows, SCHEMA), str(number))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
-        assert_same_rows(table.read().collect(), expected)
+        assert_same_rows(BatchTable.open(spark, str(tmp_path)).read().collect(), expected)
     assert len(table.parts) == 2
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True] * 3
 
 
+def test_appended_rows_replace_nothing_but_can_be_replaced(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(values, SCHEMA)
+
+    table = BatchTable(spark, str(tmp_path), SCHEMA, keys=["k"])
+    table.replace(rows(("a", 1), ("b", 2), ("c", 3)), "first")
+    table.upsert(rows(("a", 4)), "second", appended=rows(("b", 5), ("c", 6)))
+    table.upsert(rows(("b", 7)), "third", appended=rows(("a", 8)))
+    assert_same_rows(table.read().collect(), [("a", 4), ("a", 8), ("b", 7), ("c", 3), ("c", 6)])
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1)], SCHEMA)
     BatchTable(spark, str(tmp_path), SCHEMA).replace(rows, "first")
@@ -97,9 +108,9 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_a_second_writer_is_refused(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1)], SCHEMA)
     one, other = [BatchTable(spark, str(tmp_path), SCHEMA) for _ in range(2)]
-    one.add(rows, "first")
+    one.append(rows, "first")
     with pytest.raises(FileExistsError):
-        other.add(rows, "second")
+        other.append(rows, "second")
 
 
 @pytest.fixture

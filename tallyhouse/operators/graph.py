@@ -7,7 +7,7 @@ splittable join, and its result is written to the shared folder so that it survi
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join, skew_join
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = materialize(undirected(edges))
     while not merges or not remaining.isEmpty():
-        merged_into = materialize(_lowest_neighbours(remaining, seed=len(merges)))
+        merged_into = materialize(_lowest_neighbours(remaining, step=len(merges)))
         merges.append(merged_into)
         for end in ("a", "b"):
             renamed = skew_join(remaining, merged_into.withColumnRenamed("node", end), end)
@@ -123,10 +123,11 @@ def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> D
     return seeds.join(scores, "node", "left").withColumn("score", F.coalesce("score", "seed"))
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("label"))
-        for end in ("a", "b")
-    ]
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    def rank(end: str) -> Column:
+        # The first step goes by name instead, which folds each hub's star into its centre at once.
+        return F.xxhash64(end, F.lit(step)) if step else F.lit(0)
+
+    ranked = [F.struct(rank(end).alias("rank"), F.col(end).alias("label")) for end in ("a", "b")]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))
     return ends.groupBy("node").agg(F.min("low")["label"].alias("label"))

@@ -6,13 +6,12 @@ ranges, one row each, are carried into it. Ranks, lags, leads and as-of lookups
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import find_hot_keys, hot_key_rows
 from tallyhouse.session import materialize
 
 Aggregate = Callable[[Column | str], Column]
@@ -55,8 +54,8 @@ def with_running(
 ) -> DataFrame:
     """Add one column per measure, taken within ``keys`` by ascending ``order``, nulls first.
 
-    Rows that are equal in keys and order stay in one range and come in no fixed sequence, so
-    aggregate such rows beforehand or end the order with an id.
+    Rows that are equal in keys and order come in no fixed sequence, so aggregate such rows
+    beforehand or end the order with an id.
     """
     if not keys:
         everything = rows.withColumn("_all", F.lit(True))
@@ -82,23 +81,27 @@ def _within(
 def _across_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Running]
 ) -> DataFrame:
-    # Range bounds are sampled, so they are fixed by a write before two readers rely on them.
-    cut = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(cut)
+    # Sorted rows are numbered in rising order and cut every so many. The numbers depend on sampled
+    # bounds, so they are fixed by a write before two readers rely on them.
+    range_rows = hot_key_rows(rows.sparkSession)
+    number = F.expr(f"monotonically_increasing_id() DIV {range_rows}")
+    ranged = materialize(rows.orderBy(*keys, *order).withColumn("_range", number))
     piece = [*keys, "_range"]
 
+    far = {name: f"_far_{name}" for name in measures}
     totals = ranged.groupBy(*piece).agg(
-        *[each.aggregate(each.value).alias(f"_far_{name}") for name, each in measures.items()]
+        *[each.aggregate(each.value).alias(far[name]) for name, each in measures.items()]
     )
-    over_totals = {
-        f"_far_{name}": Running(each.aggregate, f"_far_{name}", each.looks_back)
-        for name, each in measures.items()
-    }
-    carried = _within(totals, keys, ["_range"], over_totals)
-
-    near = _within(ranged, piece, order, measures)
+    over_totals = {far[name]: replace(each, value=far[name]) for name, each in measures.items()}
+    carried = _within(totals, keys, ["_range"], over_totals).withColumn("_is_carry", F.lit(True))
+
+    # What a range receives travels with it as one more row, which spares a join.
+    together = ranged.unionByName(carried, allowMissingColumns=True)
+    together = together.repartition(max(len(ranged.inputFiles()), 1), *piece)
+    received = {column: F.max(column).over(Window.partitionBy(*piece)) for column in far.values()}
+    informed = together.withColumns(received).where(F.col("_is_carry").isNull())
     combined = [
-        _COMBINE[each.aggregate](F.col(name), F.col(f"_far_{name}")).alias(name)
+        _COMBINE[each.aggregate](F.col(name), F.col(far[name])).alias(name)
         for name, each in measures.items()
     ]
-    return skew_join(near, carried, piece, nulls_match=True).select(*rows.columns, *combined)
+    return _within(informed, piece, order, measures).select(*rows.columns, *combined)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
@@ -40,6 +40,11 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*hashes)
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which the session counts a key as hot."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with more rows than ``spark.tallyhouse.hotKeyRows``, or None.
 
@@ -48,7 +53,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     anyway.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = hot_key_rows(spark)
     fraction, partitions = min(1.0, _SAMPLED_ROWS / threshold), shuffle_partitions(spark)
     largest = (
         rows.select(*keys)

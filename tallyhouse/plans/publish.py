@@ -68,7 +68,7 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Publish both marts as a ``kind`` of object, view or table, replacing earlier ones."""
     if kind == "table":
-        totals = materialize(plan_totals(raw))
+        totals = materialize(plan_totals(raw).drop("facts", "rating_sum", "ratings"))
         return {name: warehouse.save(mart(totals), name, layer) for name, mart in MARTS.items()}
     if kind != "view":
         raise ValueError(f"Marts are published as 'view' or 'table', not as {kind!r}")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import cents, net_cents
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.models.staging import stage_subscription
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import rows_per_key
 
 INSTRUMENTS = ("credit_card", "stripe", "bank")
@@ -45,44 +46,47 @@ def fan_out(counts: Sequence[str], kind: str = "bigint") -> Column:
     return prod(others, start=first)
 
 
-def pairs_per_purchase(raw: Mapping[str, DataFrame], attributes: Sequence[str]) -> DataFrame:
-    """How many pairs one purchase by a user makes with subscription rows of these attributes.
+def scaled(totals: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Totals with every measure multiplied by the :func:`fan_out` of some count columns."""
+    exact, wide = fan_out(counts), fan_out(counts, "double")
+    measures = {name: F.col(name) * (exact if name == "facts" else wide) for name in MEASURES}
+    return totals.withColumns(measures).drop(*counts)
 
-    There is one row per user and combination of attributes. The number is the :func:`fan_out` of
-    its ``paired_rows`` and its row counts in the instrument tables.
-    """
-    subscriptions = raw["subscription"]
-    same_id = subscriptions.groupBy("id", *attributes).count()
-    instruments = rows_per_key({table: raw[table] for table in INSTRUMENTS}, "user_id")
-    return (
-        skew_join(subscriptions.select("user_id", "id"), same_id, "id")
-        .groupBy("user_id", *attributes)
-        .agg(F.sum("count").alias("paired_rows"))
-        .join(instruments, "user_id", "left")
-    )
 
+def instrument_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Each user's rows in the three tables that multiply facts without deciding their plan."""
+    return rows_per_key({table: raw[table] for table in INSTRUMENTS}, "user_id")
 
-def scale_to_pairs(purchases: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Totals of the pairs that ``purchases`` make, on the rows of :func:`pairs_per_purchase`."""
-    totals = pairs.join(purchase_totals(purchases, "user_id"), "user_id")
-    return _scaled(totals, ["paired_rows", *INSTRUMENTS])
 
+def fact_totals(raw: Mapping[str, DataFrame], per_user: DataFrame | None = None) -> DataFrame:
+    """For each subscription row of a buyer: ``user_id``, ``subscription_id`` and its facts' totals.
+
+    The columns of ``per_user``, which has at most one row per user, are carried along.
+    """
+    buyers = purchase_totals(raw["subscription_details"], "user_id")
+    buyers = scaled(buyers.join(instrument_counts(raw), "user_id", "left"), INSTRUMENTS)
+    if per_user is not None:
+        buyers = buyers.join(per_user, "user_id", "left")
+    own = stage_subscription(raw["subscription"]).select("user_id", "subscription_id")
+    return salted_join(own, buyers, "user_id")
 
-def pair_totals(raw: Mapping[str, DataFrame], attributes: Sequence[str] = ("plan",)) -> DataFrame:
-    """Totals of all pairs by ``user_id`` and attributes."""
-    return scale_to_pairs(raw["subscription_details"], pairs_per_purchase(raw, attributes))
+
+def plan_totals_of(totals: DataFrame, subscriptions: DataFrame, *groups: str) -> DataFrame:
+    """Totals of the pairs per plan and group, from totals of facts by ``subscription_id``."""
+    per_id = totals.groupBy("subscription_id", *groups).agg(*summed_measures())
+    same_id = subscriptions.groupBy("subscription_id", "plan").count()
+    pairs = scaled(per_id.join(same_id, "subscription_id"), ["count"])
+    return pairs.groupBy("plan", *groups).agg(*summed_measures())
 
 
 def plan_totals(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Totals of all pairs per plan, from the source tables."""
-    return pair_totals(raw).groupBy("plan").agg(*summed_measures())
+    return plan_totals_of(fact_totals(raw), stage_subscription(raw["subscription"]))
 
 
 def plan_totals_from_facts(facts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Totals of all pairs per plan, from the fact table and the subscription dimension."""
-    same_id = subscriptions.groupBy("subscription_id", "plan").count()
-    totals = skew_join(same_id, purchase_totals(facts, "subscription_id"), "subscription_id")
-    return _scaled(totals, ["count"]).groupBy("plan").agg(*summed_measures())
+    return plan_totals_of(purchase_totals(facts, "subscription_id"), subscriptions)
 
 
 def total_net_revenue() -> Column:
@@ -106,9 +110,3 @@ def discount_mart(totals: DataFrame) -> DataFrame:
 
 
 MARTS = {"top_subscription_plan": revenue_mart, "avg_discount_amount_by_plan": discount_mart}
-
-
-def _scaled(totals: DataFrame, counts: Sequence[str]) -> DataFrame:
-    exact, wide = fan_out(counts), fan_out(counts, "double")
-    scaled = {name: F.col(name) * (exact if name == "facts" else wide) for name in MEASURES}
-    return totals.withColumns(scaled).drop(*counts)

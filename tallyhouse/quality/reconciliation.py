@@ -7,12 +7,13 @@ from tallyhouse.functions.money import to_money
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import expiry_pieces, expiry_text
 from tallyhouse.models.marts import MART_SOURCES, fan_out, plan_totals
-from tallyhouse.models.staging import stage_user
+from tallyhouse.models.staging import latest_profiles, profile_versions, stage_user
 from tallyhouse.models.star import address_dimension
 from tallyhouse.models.users import current_subscriptions, spending
 from tallyhouse.operators.joins import left_join_all, salted_join
 from tallyhouse.operators.sets import differences, rows_per_key
-from tallyhouse.sources.raw import read_deliveries, read_raw, read_raw_tables, with_records
+from tallyhouse.session import materialize
+from tallyhouse.sources.raw import read_deliveries, read_raw, read_raw_tables
 
 _MULTIPLYING_TABLES = {
     "subscription_rows": "subscription",
@@ -102,6 +103,7 @@ def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = salted_join(
         read_raw(spark, data_dir, "user"), synced_users, "user_id", "left_semi", nulls_match=True
     )
-    before = address_dimension(stage_user(stored))
-    after = address_dimension(stage_user(with_records(stored, feed)))
-    return differences(after, before.select("address_id", "street_address", "state", "country"))
+    before = materialize(stage_user(stored))
+    after = latest_profiles(before.unionByName(profile_versions(feed)))
+    expected = address_dimension(before).select("address_id", "street_address", "state", "country")
+    return differences(address_dimension(after), expected)

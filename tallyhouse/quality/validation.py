@@ -103,7 +103,8 @@ def _violations(
 
     def labelled(check: Check) -> DataFrame:
         labels = [F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name")]
-        return check.violations(tables).select(*labels, *columns(check))
+        narrow = tables[check.table].select(*dict.fromkeys(["id", "user_id", check.column]))
+        return check.violations(tables | {check.table: narrow}).select(*labels, *columns(check))
 
     checks = [check for check in SOURCE_CHECKS if isinstance(check, kind)]
     return concatenate(in_parallel(spark, labelled, checks).values())

@@ -8,55 +8,25 @@ from tallyhouse.functions.times import calendar_parts
 from tallyhouse.models.marts import (
     INSTRUMENTS,
     MART_SOURCES,
-    avg_discount_amount,
+    fact_totals,
     fan_out,
-    pair_totals,
-    summed_measures,
+    instrument_counts,
+    plan_totals_of,
     total_net_revenue,
 )
-from tallyhouse.models.staging import user_load_times
+from tallyhouse.models.staging import stage_subscription, user_load_times
 from tallyhouse.operators.joins import left_join_all, salted_join, skew_join
-from tallyhouse.operators.sets import concatenate, rows_per_key
+from tallyhouse.operators.sets import concatenate
 from tallyhouse.schemas import SUBSCRIPTION_ATTRIBUTES
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.raw import read_deliveries, read_raw_tables, read_records
 
 
-def finance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the mart measures for every subset of plan, status and payment method.
-
-    ``rolled_up`` adds 4, 2 and 1 for those of the three that a row totals over.
-    """
-    dimensions = ["plan", "status", "payment_method"]
-    cube = (
-        pair_totals(read_raw_tables(spark, data_dir, MART_SOURCES), dimensions)
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("bigint").alias("rolled_up"),
-            F.count_distinct("user_id").alias("users"),
-            *summed_measures(),
-        )
-    )
-    return cube.select(
-        "rolled_up",
-        *dimensions,
-        "facts",
-        "users",
-        total_net_revenue(),
-        avg_discount_amount(),
-        F.try_divide("rating_sum", "ratings").alias("avg_rating"),
-    )
-
-
 def monthly_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the revenue mart down by the month of each fact's date, with running totals."""
     raw = read_raw_tables(spark, data_dir)
-    monthly = (
-        pair_totals(raw)
-        .join(_fact_months(raw["user"]), "user_id", "left")
-        .groupBy("plan", "year", "month")
-        .agg(*summed_measures())
-    )
+    dated = fact_totals(raw, per_user=_fact_months(raw["user"]))
+    monthly = plan_totals_of(dated, stage_subscription(raw["subscription"]), "year", "month")
     by_month = Window.partitionBy("plan").orderBy(F.col("year") * 12 + F.col("month"))
     dated_cents = F.sum(F.when(F.col("year").isNotNull(), F.col("net_cents")))
     return monthly.select(
@@ -92,21 +62,19 @@ def plan_revenue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     spent = (
         dated("subscription_details", "user_id", "revenue", "discount_amount")
         .groupBy("user_id", F.col("since").alias("spent_since"))
-        .agg(F.sum(net_cents()).alias("net_cents"))
+        .agg(F.sum(net_cents()).alias("cents"))
+        .join(instrument_counts(raw), "user_id", "left")
+        .withColumn("cents", F.col("cents") * fan_out(INSTRUMENTS, "double"))
     )
-    instruments = rows_per_key({table: raw[table] for table in INSTRUMENTS}, "user_id")
-    pairs = (
-        skew_join(subscriptions.drop("plan"), same_id, "id")
-        .groupBy("user_id", "plan", F.greatest("since", "paired_since").alias("since"))
-        .agg(F.sum("paired_rows").alias("paired_rows"))
+    per_id = (
+        salted_join(subscriptions.drop("plan"), spent, "user_id")
+        .groupBy("id", F.greatest("since", "spent_since").alias("since"))
+        .agg(F.sum("cents").alias("cents"))
     )
-    # Both sides now have one row per user and day, so even the busiest user is a small group.
-    copies = fan_out(["paired_rows", *INSTRUMENTS], "double")
     added = (
-        pairs.join(instruments, "user_id", "left")
-        .join(spent, "user_id")
-        .groupBy("plan", F.greatest("since", "spent_since").alias("since"))
-        .agg(F.sum(F.col("net_cents") * copies).alias("net_cents"))
+        per_id.join(same_id, "id")
+        .groupBy("plan", F.greatest("since", "paired_since").alias("since"))
+        .agg(F.sum(F.col("cents") * F.col("paired_rows")).alias("net_cents"))
     )
 
     by_day = Window.partitionBy("plan").orderBy("since")
@@ -133,7 +101,7 @@ def transaction_wide_export(
     meet the purchases, so the multiplied rows are written as they arise and never shuffled.
     """
     raw = read_raw_tables(spark, data_dir)
-    subscriptions = raw["subscription"].withColumnRenamed("id", "subscription_id")
+    subscriptions = stage_subscription(raw["subscription"])
     paired = skew_join(
         subscriptions.select("user_id", "subscription_id"),
         subscriptions.select("subscription_id", *SUBSCRIPTION_ATTRIBUTES),

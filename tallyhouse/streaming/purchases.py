@@ -5,6 +5,8 @@ in what has arrived since. It returns the result so far, or, given an interval i
 running.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyhouse.functions.money import cents, net_cents, to_money
 from tallyhouse.functions.times import HOUR, period_start
 from tallyhouse.models import marts
 from tallyhouse.models.users import identified
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.temporal import number_sessions
 from tallyhouse.session import in_parallel, scratch_folder
 from tallyhouse.sources.batch_table import BatchTable
@@ -22,6 +24,8 @@ from tallyhouse.streaming.feeds import drain_records, feed_stream
 
 _WINDOW_SCHEMA = """window_start timestamp_ntz, purchases bigint, units bigint,
     revenue_cents double, discount_cents double, net_cents double"""
+_PAIR_SCHEMA = """user_id string, plan string, paired_rows bigint,
+    credit_card bigint, stripe bigint, bank bigint"""
 _BURST_SCHEMA = """user_id string, first_at timestamp_ntz, last_at timestamp_ntz,
     purchases bigint, net_cents double"""
 
@@ -70,12 +74,14 @@ def stream_plan_revenue(
     folder = folder or scratch_folder(spark, "plan-revenue")
     warehouse = warehouse or Warehouse.scratch(spark)
     raw = read_raw_tables(spark, data_dir, marts.MART_SOURCES)
-    per_purchase = marts.pairs_per_purchase(raw, ["plan"])
-    pairs = BatchTable(spark, f"{folder}/pairs", per_purchase.schema)
-    pairs.replace(per_purchase, "start")
+    pairs = BatchTable(spark, f"{folder}/pairs", _PAIR_SCHEMA)
+    if not pairs.has("start"):
+        pairs.replace(_pairs_per_purchase(raw), "start")
 
     def contribution(purchases: DataFrame) -> DataFrame:
-        return marts.scale_to_pairs(purchases, pairs.read()).select("plan", *marts.MEASURES)
+        per_user = pairs.read().join(marts.purchase_totals(purchases, "user_id"), "user_id")
+        per_pair = marts.scaled(per_user, ["paired_rows", *marts.INSTRUMENTS])
+        return per_pair.select("plan", *marts.MEASURES)
 
     opening = contribution(raw["subscription_details"])
     totals = BatchTable(spark, f"{folder}/totals", opening.schema)
@@ -128,6 +134,17 @@ def stream_purchase_bursts(
     return bursts.withColumn("net_revenue", to_money(F.col("net_cents"))).drop("net_cents")
 
 
+def _pairs_per_purchase(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per user and plan, the counts whose product says how often the marts count one purchase."""
+    same_id = raw["subscription"].groupBy("id", "plan").count()
+    return (
+        salted_join(raw["subscription"].select("user_id", "id"), same_id, "id")
+        .groupBy("user_id", "plan")
+        .agg(F.sum("count").alias("paired_rows"))
+        .join(marts.instrument_counts(raw), "user_id", "left")
+    )
+
+
 def _changed_runs(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """The runs that hold a new span, and an emptied row for each stored run that they absorb."""
     united = (

@@ -11,7 +11,16 @@ QUERIES = catalog()
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
 WITH_A_PATH_FOR_HOT_KEYS = [
+    "account_risk_scores",
+    "check_relationships",
+    "duplicate_user_candidates",
+    "finance_cube",
+    "hops_from_blocked_users",
+    "incremental_fact_refresh",
     "int_transactions",
+    "plan_revenue_backfill",
+    "quarantine_bad_details",
+    "top_subscription_plan",
     "plan_at_purchase",
     "replication_lag_report",
     "revenue_by_bank",
@@ -52,3 +61,11 @@ def test_with_hot_keys_split_and_lenient_casts(spark, tmp_path, small_hot_keys,
     changed = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.ansi.enabled": False}
     with settings(spark, changed):
         assert_matches_definition(QUERIES[name](spark, folder), folder, name)
+
+
+def test_the_cube_counts_holders_of_hot_ids_once(spark, tmp_path, small_hot_keys):
+    tables = dirty_tables(seed=4)
+    for number, row in enumerate(tables["raw_subscription"][:60]):
+        row["id"] = number % 3
+    folder = write_tables(tmp_path, **tables)
+    assert_matches_definition(QUERIES["finance_cube"](spark, folder), folder, "finance_cube")

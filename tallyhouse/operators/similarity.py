@@ -77,20 +77,21 @@ def _signatures(texts: DataFrame, block: Sequence[str], shapes: list[tuple[int,
     """The signatures of the texts from which each text could have come by edits of some shape."""
     first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
     shape_rows = [F.struct(F.lit(g).alias("growth"), F.lit(s).alias("shift")) for g, s in shapes]
-    length = F.col("length") - growth
+    length, pieces = F.col("length"), F.col("pieces")
 
     def start_of(piece: Column) -> Column:
-        return F.floor(length * piece / F.col("pieces")).cast("int")
+        return F.floor(length * piece / pieces).cast("int")
 
     after_first = start_of(first + 1)
     head = F.substr("text", F.lit(1), start_of(first))
     middle = F.substr("text", after_first + shift + 1, start_of(second) - after_first)
     tail = F.substr("text", start_of(second + 1) + growth + 1)
     return (
-        texts.withColumn("length", F.length("text").cast("bigint"))
-        .withColumn("second", F.explode(F.sequence(F.lit(1), F.col("pieces") - 1)))
+        texts.select("*", F.inline(F.array(*shape_rows)))
+        .withColumn("length", F.length("text").cast("bigint") - growth)
+        .withColumn("pieces", F.least(pieces, F.greatest(length, F.lit(_PIECES[0]))))
+        .withColumn("second", F.explode(F.sequence(F.lit(1), pieces - 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
-        .select("*", F.inline(F.array(*shape_rows)))
         # Neighbouring pieces have nothing between them to shift, so one shape per growth is enough.
         .where((second > first + 1) | (shift == F.floor(growth / 2)))
         .withColumn("signature", F.xxhash64(length, first, second, head, middle, tail))

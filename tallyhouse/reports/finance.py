@@ -97,8 +97,9 @@ def transaction_wide_export(
 ) -> DataFrame:
     """Export the facts with their subscription attributes and month as one flat Parquet table.
 
-    The export in ``folder`` is replaced. Attributes are attached to the subscriptions before these
-    meet the purchases, so the multiplied rows are written as they arise and never shuffled.
+    It replaces ``transactions_wide.parquet`` in ``folder``. Attributes are attached to the
+    subscriptions before these meet the purchases, so the multiplied rows are written as they arise
+    and never shuffled.
     """
     raw = read_raw_tables(spark, data_dir)
     subscriptions = stage_subscription(raw["subscription"])
@@ -122,9 +123,9 @@ def transaction_wide_export(
         "year",
         "month",
     )
-    folder = folder or scratch_folder(spark, "export")
-    wide.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(wide.schema).parquet(folder)
+    export = f"{folder or scratch_folder(spark, 'export')}/transactions_wide.parquet"
+    wide.write.mode("overwrite").parquet(export)
+    return spark.read.schema(wide.schema).parquet(export)
 
 
 def _fact_months(profiles: DataFrame) -> DataFrame:

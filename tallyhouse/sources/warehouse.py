@@ -84,7 +84,10 @@ class Warehouse:
         full_name = self.full_name(name, layer)
         if self.spark.catalog.tableExists(full_name):
             return self.spark.table(full_name)
-        return self.register(self.path(name, layer), name, layer)
+        path = self.path(name, layer)
+        if not Folder(self.spark, path).names():
+            raise FileNotFoundError(f"{full_name} has not been built; {path} holds no files")
+        return self.register(path, name, layer)
 
     def _namespace(self, layer: str | None) -> str:
         return f"{self.prefix}{self.env}_{schema_name(layer)}"

@@ -6,6 +6,7 @@ ledger of the records seen, and the result so far. Both take each batch atomical
 a job that is stopped anywhere resumes without loss or double counting.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ DEFAULT_BATCH_BYTES = 256 * 2**30
 
 ApplyBatch = Callable[[DataFrame, str], None]
 
+# PySpark prepares its callbacks on first use, which is not safe from several threads at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, form: str) -> DataFrame:
     """The files at ``path``, one file or a folder, as a stream of batches of bounded size."""
@@ -56,7 +60,8 @@ def drain(stream: DataFrame, folder: str, apply: ApplyBatch, every: str | None =
         apply(rows, f"{checkpoint.read('metadata')['id']}-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_named).trigger(**trigger)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(apply_named).trigger(**trigger)
     writer.start(checkpointLocation=checkpoint.full_path()).awaitTermination()
 
 

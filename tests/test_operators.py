@@ -165,6 +165,7 @@ def test_close_texts_finds_every_pair(spark):
         return text
 
     blocks = [{"".join(t) for n in range(6) for t in product("aé", repeat=n)}]
+    blocks.append({f"test customer no. {rng.randrange(10**6)}" for _ in range(300)})
     for length, size in product((3, 9, 25), (12, 60, 250)):
         original = "".join(rng.choices("abé😀 ", k=length))
         blocks.append({edited(original) for _ in range(size)})

@@ -57,6 +57,8 @@ def test_a_table_is_found_after_the_catalog_has_forgotten_it(spark, warehouse):
     warehouse.save(spark.range(5), "numbers", "finance")
     spark.sql(f"DROP TABLE {warehouse.full_name('numbers', 'finance')}")
     assert warehouse.table("numbers", "finance").count() == 5
+    with pytest.raises(FileNotFoundError, match="has not been built"):
+        warehouse.table("letters", "finance")
 
 
 def test_unknown_environments_and_unsafe_names_are_rejected(spark, warehouse):

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sets import concatenate, distinct_keys
-from tallyhouse.operators.skew import HotKeys, find_hot_keys
+from tallyhouse.operators.sets import concatenate
+from tallyhouse.operators.skew import SALT, HotKeys, find_hot_keys
 from tallyhouse.session import in_parallel, materialize
 
 
@@ -30,12 +30,7 @@ def skew_join(
     """
     keys = _as_list(on)
     if hot:
-        # A row's content and input partition are the same when a task is repeated, and together
-        # they spread even exact copies.
-        salt = F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), hot.parts())
-        left = left.withColumn("_salt", F.when(hot.is_hot(), salt).otherwise(0).cast("int"))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts() - 1)))
-        keys = [*keys, "_salt"]
+        left, right, keys = hot.salted(left), hot.replicated(right), [*keys, SALT]
 
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [
@@ -44,7 +39,7 @@ def skew_join(
     ]
     same_hash = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
     joined = left.join(right.withColumnsRenamed(renamed), [same_hash, *equal], how)
-    return joined.drop("_salt", *renamed.values())
+    return joined.drop(SALT, *renamed.values())
 
 
 def salted_join(
@@ -61,7 +56,7 @@ def salted_join(
 def left_join_all(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> DataFrame:
     """``rows`` left-joined to every lookup on ``key``; several matches multiply a row.
 
-    The lookups are combined with each other first, so the large table is shuffled and joined once.
+    All joins share one partitioning, by key and salt, so the large table is shuffled at most once.
     A left join cannot be split on its right side, so keys that are hot in the lookups take a path
     of their own, made of inner joins.
     """
@@ -70,14 +65,24 @@ def left_join_all(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> Da
     found = in_parallel(rows.sparkSession, lambda side: find_hot_keys(side, [key]), sides)
     hot_in_rows, hot_in_lookups = found.values()
     if hot_in_lookups is None:
-        return skew_join(rows, _combined(lookups, key), key, "left", hot=hot_in_rows)
+        return _join_in_turn(rows, lookups, key, hot_in_rows)
 
-    ordinary = ~hot_in_lookups.is_hot()
-    combined = _combined([lookup.where(ordinary) for lookup in lookups], key)
-    joined = skew_join(rows.where(ordinary), combined, key, "left", hot=hot_in_rows)
+    ordinary, *theirs = [table.where(~hot_in_lookups.is_hot()) for table in (rows, *lookups)]
+    joined = _join_in_turn(ordinary, theirs, key, hot_in_rows)
     return joined.unionByName(_join_crowded(rows, lookups, key, hot_in_lookups))
 
 
+def _join_in_turn(
+    rows: DataFrame, lookups: Sequence[DataFrame], key: str, hot: HotKeys | None
+) -> DataFrame:
+    keys = [key]
+    if hot:
+        rows, lookups, keys = hot.salted(rows), [*map(hot.replicated, lookups)], [key, SALT]
+    for lookup in lookups:
+        rows = rows.join(lookup, keys, "left")
+    return rows.drop(SALT)
+
+
 def _join_crowded(
     rows: DataFrame, lookups: Sequence[DataFrame], key: str, crowded: HotKeys
 ) -> DataFrame:
@@ -95,15 +100,5 @@ def _join_crowded(
     return joined
 
 
-def _combined(lookups: Sequence[DataFrame], key: str) -> DataFrame:
-    """The full outer join of the lookups, as left joins that share one partitioning."""
-    if len(lookups) == 1:
-        return lookups[0]
-    combined = distinct_keys(lookups, key)
-    for lookup in lookups:
-        combined = combined.join(lookup, key, "left")
-    return combined
-
-
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task."""
+"""Finding and salting the keys that are too large for one task."""
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,6 +12,8 @@ from tallyhouse.session import shuffle_partitions
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 
+SALT = "_salt"
+
 # Sizes are estimated from a sample that holds about this many rows of a key at the threshold. The
 # estimate decides only how the work is spread, never what comes out.
 _SAMPLED_ROWS = 250
@@ -28,7 +30,18 @@ class HotKeys:
         """Whether a row has one of the keys; never null."""
         return self._hashed_to(self.parts_by_hash)
 
-    def parts(self) -> Column:
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add a salt that puts each row into one of its key's parts."""
+        # A row's content and input partition are the same when a task is repeated, and together
+        # they spread even exact copies.
+        part = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._parts())
+        return rows.withColumn(SALT, F.when(self.is_hot(), part).otherwise(0).cast("int"))
+
+    def replicated(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every salt of its key, to be joined with :meth:`salted` rows."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+
+    def _parts(self) -> Column:
         """Into how many parts a row's key should be split: 1 unless it is hot."""
         result = F.lit(1)
         for parts in set(self.parts_by_hash.values()):

@@ -92,16 +92,15 @@ def fact_changes(
 
     all_purchases, *lookups = fact_inputs(sources)
     lookups = in_parallel(spark, of_named_users, lookups).values()
-    purchases = {
-        "left_semi": all_purchases,
-        "left_anti": stage_subscription_details(new_rows["subscription_details"]),
-    }
+    new_purchases = stage_subscription_details(new_rows["subscription_details"])
+    selections = [(all_purchases, "left_semi"), (new_purchases, "left_anti")]
 
-    def facts(how: str) -> DataFrame:
-        chosen = materialize(salted_join(purchases[how], rebuilt, "user_id", how))
+    def facts_of(selection: tuple[DataFrame, str]) -> DataFrame:
+        purchases, how = selection
+        chosen = materialize(salted_join(purchases, rebuilt, "user_id", how))
         return transaction_facts(chosen, *lookups)
 
-    replacements, additions = in_parallel(spark, facts, purchases).values()
+    replacements, additions = in_parallel(spark, facts_of, selections).values()
     return replacements, additions
 
 

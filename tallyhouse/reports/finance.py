@@ -16,9 +16,9 @@ from tallyhouse.models.marts import (
 )
 from tallyhouse.models.staging import stage_subscription, user_load_times
 from tallyhouse.operators.joins import left_join_all, salted_join, skew_join
-from tallyhouse.operators.sets import concatenate
+from tallyhouse.operators.sets import concatenate, distinct_keys
 from tallyhouse.schemas import SUBSCRIPTION_ATTRIBUTES
-from tallyhouse.session import scratch_folder
+from tallyhouse.session import materialize, scratch_folder
 from tallyhouse.sources.raw import read_deliveries, read_raw_tables, read_records
 
 
@@ -102,15 +102,13 @@ def transaction_wide_export(
     and never shuffled.
     """
     raw = read_raw_tables(spark, data_dir)
-    subscriptions = stage_subscription(raw["subscription"])
-    paired = skew_join(
-        subscriptions.select("user_id", "subscription_id"),
-        subscriptions.select("subscription_id", *SUBSCRIPTION_ATTRIBUTES),
-        "subscription_id",
-    )
-    lookups = [_fact_months(raw["user"]), *[raw[table].select("user_id") for table in INSTRUMENTS]]
-    per_purchase = left_join_all(paired, lookups, "user_id")
-    wide = salted_join(raw["subscription_details"], per_purchase, "user_id").select(
+    purchases, subscriptions = raw["subscription_details"], stage_subscription(raw["subscription"])
+    own = subscriptions.select("user_id", "subscription_id")
+    of_buyers = skew_join(own, distinct_keys([purchases], "user_id"), "user_id", "left_semi")
+    paired = materialize(skew_join(of_buyers, subscriptions.drop("user_id"), "subscription_id"))
+    instruments = [raw[table].select("user_id") for table in INSTRUMENTS]
+    facts = left_join_all(purchases, [paired, _fact_months(raw["user"]), *instruments], "user_id")
+    wide = facts.where(F.col("subscription_id").isNotNull()).select(
         F.col("id").alias("transaction_id"),
         "user_id",
         "subscription_id",

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from tallyhouse.inspection.tables import dates_newest_first
 from tallyhouse.models import builds, staging, star
 from tallyhouse.reports.customers import newest_users_first
+from tallyhouse.reports.finance import transaction_wide_export
 from tests.support import assert_same_rows, sample_dir, write_tables
 
 PROFILE = {
@@ -122,6 +123,14 @@ def test_the_marts_do_not_build_the_pairs_they_add_up(spark, tmp_path):
     assert builds.top_subscription_plan(spark, folder).first()[1] == pytest.approx(2 * 10_000.0**6)
 
 
+@pytest.mark.parametrize("query", [builds.int_transactions, transaction_wide_export])
+def test_the_rows_of_a_user_without_purchases_are_never_multiplied(spark, tmp_path, query):
+    rows = [{"id": 1, "user_id": "idle"}] * 5_000 + [{"id": 2, "user_id": "buyer"}]
+    tables = {f"raw_{name}": rows for name in ("bank", "credit_card", "stripe", "subscription")}
+    folder = write_tables(tmp_path, raw_subscription_details=rows[-1:], **tables)
+    assert query(spark, folder).count() == 1
+
+
 def test_numbers_that_were_stored_as_text_are_staged(spark, tmp_path):
     purchase = {"id": "1", "revenue": "12.34", "quantity": "2.5", "rating": "good", "extra": "x"}
     pq.write_table(pa.Table.from_pylist([purchase]), tmp_path / "raw_subscription_details.parquet")

@@ -5,13 +5,10 @@ never by pairs, so a hub with a billion nodes costs a billion rows. Every step i
 splittable join, and its result is written to the shared folder so that it survives a lost executor.
 """
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join, skew_join
-from tallyhouse.operators.sets import concatenate
 from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.session import materialize
 
@@ -44,12 +41,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest node. In each step every node merges into the neighbour
     with the lowest hash, itself included. That shrinks any graph by a constant factor on average,
-    so a chain of n nodes takes about log n steps (Boegeholz, Brand and Todor, ICDE 2020).
+    so a chain of n nodes takes about log n steps (Boegeholz, Brand and Todor, ICDE 2020). A node
+    with a single neighbour goes wherever that one goes, which folds a star in one step.
     """
     merges = []
     remaining = materialize(undirected(edges))
     while not merges or not remaining.isEmpty():
-        merged_into = materialize(_lowest_neighbours(remaining, step=len(merges)))
+        merged_into = materialize(_merge_targets(remaining, step=len(merges)))
         merges.append(merged_into)
         for end in ("a", "b"):
             renamed = skew_join(remaining, merged_into.withColumnRenamed("node", end), end)
@@ -69,24 +67,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` that a source reaches, with its ``hops`` and the smallest ``nearest`` source.
 
-    The search is breadth first and runs until nothing new is reached. The neighbours of one level
-    lie in the levels next to it, so a step never has to look at all that was visited.
+    Distances spread along arcs until none improves. Unbranched chains are bridged beforehand, so
+    the number of steps depends on the forks along a path and only logarithmically on its length.
     """
-    links = materialize(shared_links(links).select("node", "hub").distinct())
-    hot_hubs = find_hot_keys(links, ["hub"])
-    start = sources.select("node").distinct()
-    levels = [materialize(start.selectExpr("node", "0L AS hops", "node AS nearest"))]
-    for hops in count(1):
-        touched = skew_join(links, levels[-1], "node")
-        hubs = touched.groupBy("hub").agg(F.min("nearest").alias("nearest"))
-        offers = skew_join(links, hubs, "hub", hot=hot_hubs).withColumn("hops", F.lit(hops))
-        best = F.min(F.struct("hops", "nearest")).alias("best")
-        known = concatenate([offers.drop("hub"), *levels[-2:]]).groupBy("node").agg(best)
-        level = materialize(known.select("node", "best.*").where(F.col("hops") == hops))
-        if level.isEmpty():
-            break
-        levels.append(level)
-    return concatenate(levels)
+    # Nodes and hubs, both text, become vertices that are told apart by their first letter.
+    vertex, hub = F.concat(F.lit("n"), "node"), F.concat(F.lit("h"), "hub")
+    both_ways = F.stack(F.lit(2), vertex, hub, hub, vertex).alias("vertex", "origin")
+    arcs = materialize(shared_links(links).select("node", "hub").distinct().select(both_ways))
+
+    start = sources.select(vertex.alias("vertex"), F.col("node").alias("nearest")).distinct()
+    best = materialize(start.withColumns({"distance": F.lit(0), "is_new": F.lit(True)}))
+    arcs = _bridged(arcs, ends=best.select("vertex"))
+    hot = find_hot_keys(arcs, ["origin"])
+    while not (improved := best.where("is_new")).isEmpty():
+        offers = skew_join(arcs, improved.withColumnRenamed("vertex", "origin"), "origin", hot=hot)
+        offers = offers.withColumn("distance", F.col("distance") + F.col("length"))
+        # An offer that only ties loses, because false sorts before true.
+        contenders = best.withColumn("is_new", F.lit(False)).unionByName(offers[best.columns])
+        winner = F.min(F.struct("distance", "nearest", "is_new")).alias("winner")
+        best = materialize(contenders.groupBy("vertex").agg(winner).select("vertex", "winner.*"))
+    nodes = best.where(F.col("vertex").startswith("n"))
+    return nodes.selectExpr("substr(vertex, 2) AS node", "distance DIV 2 AS hops", "nearest")
 
 
 def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -102,10 +103,10 @@ def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> D
         shared.groupBy("node").count().join(degrees, "node").join(seeds["node", "seed"], "node")
     )
     common = skew_join(shared, nodes, "node").selectExpr(
-        "node", "seed", "concat('shared ', hub) AS hub", "1L AS weight"
+        "node", "seed", "concat(hub, ' shared') AS hub", "1L AS weight"
     )
     own = nodes.selectExpr(
-        "node", "seed", "concat('own ', node) AS hub", "degree - count AS weight"
+        "node", "seed", "concat(node, ' own') AS hub", "degree - count AS weight"
     )
     weighted = materialize(common.unionByName(own.where(F.col("weight") > 0)))
     hot_hubs = find_hot_keys(weighted, ["hub"])
@@ -123,11 +124,43 @@ def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> D
     return seeds.join(scores, "node", "left").withColumn("score", F.coalesce("score", "seed"))
 
 
-def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    def rank(end: str) -> Column:
-        # The first step goes by name instead, which folds each hub's star into its centre at once.
-        return F.xxhash64(end, F.lit(step)) if step else F.lit(0)
+def _bridged(arcs: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each arc (``origin`` to ``vertex``) lengthened backwards to where its chain begins.
 
-    ranked = [F.struct(rank(end).alias("rank"), F.col(end).alias("label")) for end in ("a", "b")]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))
-    return ends.groupBy("node").agg(F.min("low")["label"].alias("label"))
+    A chain runs through vertices with exactly two neighbours, other than ``ends``. An unfinished
+    arc takes over the origin of the arc behind it, which doubles its ``length`` in each step.
+    """
+    neighbours = [F.min("origin").alias("one"), F.max("origin").alias("other")]
+    inner = arcs.groupBy("vertex").agg(F.count("*").alias("degree"), *neighbours)
+    inner = inner.where(F.col("degree") == 2).join(ends, "vertex", "left_anti")
+    behind = F.when(F.col("one") == F.col("vertex"), F.col("other")).otherwise(F.col("one"))
+    arcs = materialize(
+        skew_join(arcs, inner.withColumnRenamed("vertex", "origin"), "origin", "left")
+        .withColumns({"via": F.col("origin"), "length": F.lit(1).cast("bigint"), "behind": behind})
+        .select("vertex", "via", "origin", "length", "behind")
+    )
+
+    # Every step finishes some arc of every open chain. Once none finishes, only rings are left.
+    is_open, before = F.col("behind").isNotNull(), None
+    while (unfinished := arcs.where(is_open).count()) not in (0, before):
+        earlier = arcs.toDF("origin", "behind", "its_origin", "its_length", "its_behind")
+        longer = skew_join(arcs.where(is_open), earlier, ["origin", "behind"]).selectExpr(
+            "vertex", "via", "its_origin", "length + its_length", "its_behind"
+        )
+        arcs, before = materialize(arcs.where(~is_open).union(longer)), unfinished
+    return arcs.where(~is_open).select("vertex", "origin", "length")
+
+
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with the ``label`` under which it goes into the next step."""
+    a, b = F.col("a"), F.col("b")
+    ranked = [F.struct(F.xxhash64(end, F.lit(step)), end.alias("label")) for end in (a, b)]
+    ends = edges.select(F.stack(F.lit(2), a, b, b, a), F.least(*ranked))
+    leader = F.when(F.count("*") == 1, F.max("other")).otherwise(F.col("node"))
+    choices = (
+        ends.toDF("node", "other", "lower")
+        .groupBy("node")
+        .agg(F.min("lower")["label"].alias("label"), leader.alias("leader"))
+    )
+    of_leaders = choices.select(F.col("node").alias("leader"), "label")
+    return skew_join(choices.select("node", "leader"), of_leaders, "leader").drop("leader")

@@ -20,7 +20,8 @@ def identifier_links(spark: SparkSession, folder: str) -> DataFrame:
 
     def links_in(table: str, column: str) -> DataFrame:
         rows = identified(read_raw(spark, folder, table)).where(F.col(column) != "")
-        hub = F.concat(F.lit(f"{table} "), column)
+        # The kind goes last, because sorting is quickest when values differ from the start.
+        hub = F.concat(column, F.lit(f" {table}"))
         return rows.select(F.col("user_id").alias("node"), hub.alias("hub"))
 
     return concatenate(links_in(*identifier) for identifier in IDENTIFIERS.items())

@@ -180,10 +180,15 @@ def test_close_texts_finds_every_pair(spark):
     assert_same_rows([(n, *sorted([a, b]), e) for n, a, b, e in result.collect()], expected)
 
 
-def test_a_long_chain_is_one_component_in_few_steps(spark, monkeypatch):
-    writes = []
-    materialize = graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: writes.append(1) or materialize(rows))
+@pytest.fixture
+def writes(monkeypatch):
+    """The tables that the graph operators write, one or two per step."""
+    written, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda it: written.append(it) or materialize(it))
+    return written
+
+
+def test_a_long_chain_is_one_component_in_few_steps(spark, writes):
     edges = [(n, n + 1) for n in range(999)] + [(2000, n) for n in range(2001, 2300)] + [(7, 7)]
     result = graph.connected_components(spark.createDataFrame(edges, "a int, b int"))
     expected = [(n, 0, 1000) for n in range(1000)] + [(n, 2000, 300) for n in range(2000, 2300)]
@@ -191,6 +196,20 @@ def test_a_long_chain_is_one_component_in_few_steps(spark, monkeypatch):
     assert len(writes) < 40
 
 
+def test_distances_along_long_chains_and_rings_take_few_steps(spark, writes):
+    def chain(name, nodes, hubs):
+        ends = [(hub + side) % nodes for hub in range(hubs) for side in (0, 1)]
+        return [(f"{name}{node}", f"{name}{place // 2}") for place, node in enumerate(ends)]
+
+    links = chain("line", 2001, 2000) + chain("ring", 9, 9) + chain("unreached", 5, 5)
+    sources = spark.createDataFrame([("line0",), ("line2000",), ("ring0",)], ["node"])
+    result = graph.distances_from(sources, spark.createDataFrame(links, ["node", "hub"]))
+    expected = [(f"line{n}", *min((n, "line0"), (2000 - n, "line2000"))) for n in range(2001)]
+    expected += [(f"ring{n}", min(n, 9 - n), "ring0") for n in range(9)]
+    assert_same_rows(result.collect(), expected)
+    assert len(writes) < 20
+
+
 @pytest.fixture
 def random_links():
     rng = random.Random(5)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.learning.linear import linear, plausible
 from tallyhouse.models.users import identified
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.sets import stack
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.sets import concatenate
 from tallyhouse.schemas import PURCHASE_RANGES, STAMP
 from tallyhouse.session import materialize
 from tallyhouse.sources.raw import read_raw_tables
@@ -34,21 +34,22 @@ _VARIANCE_FLOOR = 0.01
 
 def account_traits(raw: Mapping[str, DataFrame]) -> DataFrame:
     """One row per user of any table, with log-scaled traits; amounts are null if unknown."""
-    values = {
-        trait: raw[table].select("user_id", F.concat_ws("|", *columns).alias("value"))
-        for trait, (table, *columns) in _VARIETIES.items()
-    }
-    held = identified(stack(values, "trait")).distinct()
-    filled = F.col("value") != ""
-    instruments = held.where(F.col("trait").isin(*_SHAREABLE) & filled)
+
+    def values_of(trait: str) -> DataFrame:
+        table, *columns = _VARIETIES[trait]
+        value = F.when(F.concat_ws("", *columns) != "", F.xxhash64(*columns)).alias("value")
+        return identified(raw[table]).select("user_id", F.lit(trait).alias("trait"), value)
+
+    instruments = materialize(concatenate(map(values_of, _SHAREABLE)).dropna().distinct())
     shared = instruments.groupBy("trait", "value").agg((F.count("*") - 1).alias("co_holders"))
+    sharing = salted_join(instruments, shared.where(F.col("co_holders") > 0), ["trait", "value"])
+    counts = [F.count(F.when(F.col("trait") == t, F.col("value"))).alias(t) for t in _VARIETIES]
     variety = (
-        skew_join(held, shared.where(F.col("co_holders") > 0), ["trait", "value"], "left")
+        concatenate(map(values_of, _VARIETIES))
+        .distinct()
+        .unionByName(sharing.select("user_id", "co_holders"), allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(
-            *[F.count_if((F.col("trait") == trait) & filled).alias(trait) for trait in _VARIETIES],
-            F.max("co_holders").alias("co_holders"),
-        )
+        .agg(*counts, F.max("co_holders").alias("co_holders"))
     )
 
     out_of_range = [~F.col(name).between(*bounds) for name, bounds in PURCHASE_RANGES.items()]

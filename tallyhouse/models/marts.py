@@ -89,6 +89,11 @@ def plan_totals_from_facts(facts: DataFrame, subscriptions: DataFrame) -> DataFr
     return plan_totals_of(purchase_totals(facts, "subscription_id"), subscriptions)
 
 
+def for_marts(totals: DataFrame) -> DataFrame:
+    """The columns of per-plan totals that the two marts need."""
+    return totals.select("plan", "net_cents", "discount_cents", "discounts")
+
+
 def total_net_revenue() -> Column:
     """The net revenue of a row of totals."""
     return (F.col("net_cents") / 100).alias("total_net_revenue")

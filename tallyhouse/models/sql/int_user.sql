@@ -1,3 +1,4 @@
 -- uses: stg_user
-SELECT * EXCLUDE (city, street_name, street_address, zip_code, state, country, lat, long, dt_timestamp)
+SELECT *
+    EXCLUDE (city, street_name, street_address, zip_code, state, country, lat, long, dt_timestamp)
 FROM stg_user

@@ -29,6 +29,8 @@ def skew_join(
     Keys that are known to be ``hot`` on the left are also salted, whatever Spark's thresholds.
     """
     keys = _as_list(on)
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
     if hot:
         left, right, keys = hot.salted(left), hot.replicated(right), [*keys, SALT]
 

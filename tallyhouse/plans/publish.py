@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models.marts import MART_SOURCES, MARTS, plan_totals
+from tallyhouse.models.marts import MART_SOURCES, MARTS, for_marts, plan_totals
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.plans.refresh import build_tables, warehouse_tables
 from tallyhouse.session import in_parallel, materialize
@@ -16,14 +16,21 @@ from tallyhouse.sources.warehouse import FINANCE, STAGING, Warehouse, schema_nam
 PUBLICATIONS = {"dev": ("view", None), "prod": ("table", FINANCE)}
 
 # A view has to be SQL text. This is ``marts.plan_totals`` over the stored staging tables, so the
-# views follow every refresh without scanning the multiplied facts.
+# views follow every refresh without scanning the multiplied facts. Amounts are summed in cents.
 MART_VIEW_SQL = """
-WITH spent AS (
+WITH priced AS (
     SELECT user_id,
-           sum(revenue - discount_amount) AS net,
-           sum(discount_amount) AS discount,
-           count(discount_amount) AS discounts
+           if(rint(revenue * 100) / 100 = revenue, rint(revenue * 100), revenue * 100) AS gross,
+           if(rint(discount_amount * 100) / 100 = discount_amount,
+              rint(discount_amount * 100), discount_amount * 100) AS discount
     FROM {subscription_details}
+),
+spent AS (
+    SELECT user_id,
+           sum(gross - discount) AS net,
+           sum(discount) AS discount,
+           count(discount) AS discounts
+    FROM priced
     GROUP BY user_id
 ),
 instruments AS (
@@ -55,10 +62,10 @@ GROUP BY plan
 """
 
 MART_VIEW_MEASURES = {
-    "top_subscription_plan": "sum(net * paired_rows) AS total_net_revenue",
+    "top_subscription_plan": "sum(net * paired_rows) / 100 AS total_net_revenue",
     "avg_discount_amount_by_plan": (
         "try_divide(sum(discount * paired_rows), sum(discounts * paired_rows))"
-        " AS avg_discount_amount"
+        " / 100 AS avg_discount_amount"
     ),
 }
 
@@ -68,7 +75,7 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Publish both marts as a ``kind`` of object, view or table, replacing earlier ones."""
     if kind == "table":
-        totals = materialize(plan_totals(raw).drop("facts", "rating_sum", "ratings"))
+        totals = materialize(for_marts(plan_totals(raw)))
         return {name: warehouse.save(mart(totals), name, layer) for name, mart in MARTS.items()}
     if kind != "view":
         raise ValueError(f"Marts are published as 'view' or 'table', not as {kind!r}")

@@ -4,7 +4,8 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallyhouse.models.staging import STAGES
 from tallyhouse.operators.sets import row_counts
 from tallyhouse.plans.run_log import BUILT, FAILED, SKIPPED, RunLog
 from tallyhouse.quality.validation import run_checks, verdicts
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, materialize
 from tallyhouse.sources.raw import read_tables_for_staging
 from tallyhouse.sources.warehouse import FINANCE, INTERMEDIATE, STAGING, Warehouse
 
@@ -41,9 +42,16 @@ class Table:
 
 def warehouse_tables(strict: bool = False) -> list[Table]:
     """The sixteen tables. With ``strict``, staging fails on text that is no number."""
+    one_at_a_time = Lock()
+
+    @cache
+    def plan_totals(facts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+        return materialize(marts.for_marts(marts.plan_totals_from_facts(facts, subscriptions)))
 
     def mart(name: str, facts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-        return marts.MARTS[name](marts.plan_totals_from_facts(facts, subscriptions))
+        # Whichever mart comes first reads the fact table for both.
+        with one_at_a_time:
+            return marts.MARTS[name](plan_totals(facts, subscriptions))
 
     fact_inputs = tuple(f"stg_{source}" for source in star.FACT_SOURCES)
     return [

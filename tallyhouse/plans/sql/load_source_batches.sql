@@ -6,14 +6,16 @@ WITH mistyped AS (
     JOIN declared_columns USING (table_name, field_name)
     WHERE text IS NOT NULL AND CASE column_type
         WHEN 'BIGINT'
-            THEN NOT regexp_full_match(text, '-?(0|[1-9][0-9]*)') OR TRY_CAST(text AS BIGINT) IS NULL
+            THEN NOT regexp_full_match(text, '-?(0|[1-9][0-9]*)')
+                OR TRY_CAST(text AS BIGINT) IS NULL
         WHEN 'DOUBLE'
             THEN NOT regexp_full_match(text, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
     END
 ),
 judged AS (
     SELECT *,
-           CASE WHEN table_name NOT IN (SELECT table_name FROM declared_columns) THEN 'unknown_table'
+           CASE WHEN table_name NOT IN (SELECT table_name FROM declared_columns)
+                    THEN 'unknown_table'
                 WHEN NOT coalesce(json_valid(line_text), false) THEN 'bad_json'
                 WHEN json_type(line_text) <> 'OBJECT' THEN 'bad_json'
                 WHEN line_id IN (SELECT line_id FROM mistyped) THEN 'bad_type'

@@ -2,5 +2,6 @@
 SELECT *, 'unchanged' AS action FROM (FROM merged INTERSECT FROM stored)
 UNION ALL
 SELECT *,
-       if(EXISTS (FROM stored WHERE user_id IS NOT DISTINCT FROM changed.user_id), 'updated', 'inserted')
+       if(EXISTS (FROM stored WHERE user_id IS NOT DISTINCT FROM changed.user_id),
+          'updated', 'inserted')
 FROM (FROM merged EXCEPT FROM stored) AS changed

@@ -9,11 +9,14 @@ FROM (
     UNION ALL SELECT 'raw_subscription', 'status', status FROM raw_subscription
         WHERE status NOT IN ('Active', 'Idle', 'Blocked', 'Cancelled')
     UNION ALL SELECT 'raw_subscription', 'payment_method', payment_method FROM raw_subscription
-        WHERE payment_method NOT IN ('Google Pay', 'Credit Card', 'Paypal', 'Bitcoins', 'Money Transfer', 'Alipay')
-    UNION ALL SELECT 'raw_subscription', 'subscription_term', subscription_term FROM raw_subscription
+        WHERE payment_method NOT IN
+            ('Google Pay', 'Credit Card', 'Paypal', 'Bitcoins', 'Money Transfer', 'Alipay')
+    UNION ALL SELECT 'raw_subscription', 'subscription_term', subscription_term
+        FROM raw_subscription
         WHERE subscription_term NOT IN ('Weekly', 'Monthly', 'Yearly', 'Lifetime', 'Quinquennal')
     UNION ALL SELECT 'raw_subscription', 'payment_term', payment_term FROM raw_subscription
-        WHERE payment_term NOT IN ('Full Subscription', 'Monthly Payment', 'Payment in Advance', 'Pay per Use')
+        WHERE payment_term NOT IN
+            ('Full Subscription', 'Monthly Payment', 'Payment in Advance', 'Pay per Use')
     UNION ALL SELECT 'raw_user', 'gender', gender FROM raw_user
         WHERE gender NOT IN ('Male', 'Female', 'Other')
 ) AS unaccepted (table_name, column_name, value)

@@ -1,8 +1,10 @@
 -- uses: purchases
-WITH buyers AS (SELECT user_id, count(*) AS detail_rows, sum(net) AS net FROM purchases GROUP BY ALL),
+WITH buyers AS
+    (SELECT user_id, count(*) AS detail_rows, sum(net) AS net FROM purchases GROUP BY ALL),
 counted AS (
     SELECT *,
-           (SELECT count(*) FROM raw_subscription WHERE user_id = buyers.user_id) AS subscription_rows,
+           (SELECT count(*) FROM raw_subscription WHERE user_id = buyers.user_id)
+               AS subscription_rows,
            (SELECT count(*) FROM raw_credit_card WHERE user_id = buyers.user_id) AS card_rows,
            (SELECT count(*) FROM raw_stripe WHERE user_id = buyers.user_id) AS stripe_rows,
            (SELECT count(*) FROM raw_bank WHERE user_id = buyers.user_id) AS bank_rows

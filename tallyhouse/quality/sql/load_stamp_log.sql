@@ -1,12 +1,13 @@
 WITH as_text AS (
     SELECT 'raw_bank' AS table_name, id, user_id, dt_current_timestamp FROM raw_bank
-    UNION ALL SELECT 'raw_credit_card' AS table_name, id, user_id, dt_current_timestamp FROM raw_credit_card
-    UNION ALL SELECT 'raw_stripe' AS table_name, id, user_id, dt_current_timestamp FROM raw_stripe
-    UNION ALL SELECT 'raw_subscription' AS table_name, id, user_id, dt_current_timestamp FROM raw_subscription
+    UNION ALL SELECT 'raw_credit_card', id, user_id, dt_current_timestamp FROM raw_credit_card
+    UNION ALL SELECT 'raw_stripe', id, user_id, dt_current_timestamp FROM raw_stripe
+    UNION ALL SELECT 'raw_subscription', id, user_id, dt_current_timestamp FROM raw_subscription
 ),
 stamps AS (
     SELECT table_name, id, user_id,
-           CASE WHEN strftime(TRY_CAST(dt_current_timestamp AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = dt_current_timestamp
+           CASE WHEN strftime(TRY_CAST(dt_current_timestamp AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
+               = dt_current_timestamp
                      AND length(dt_current_timestamp) = 19 AND dt_current_timestamp >= '0001'
                 THEN TRY_CAST(dt_current_timestamp AS TIMESTAMP)
            END AS loaded_at

@@ -3,7 +3,8 @@ FROM (
     SELECT *, concat_ws(',',
         CASE WHEN id IS NULL THEN 'null_id' END,
         CASE WHEN count(id) OVER (PARTITION BY id) > 1 THEN 'repeated_id' END,
-        CASE WHEN user_id IS NOT NULL AND NOT EXISTS (FROM raw_user WHERE user_id = purchase.user_id)
+        CASE WHEN user_id IS NOT NULL
+                  AND NOT EXISTS (FROM raw_user WHERE user_id = purchase.user_id)
              THEN 'unknown_user' END,
         CASE WHEN revenue NOT BETWEEN 10 AND 1000 THEN 'revenue_range' END,
         CASE WHEN quantity NOT BETWEEN 1 AND 10 THEN 'quantity_range' END,

@@ -2,15 +2,16 @@
 WITH cells AS (
     SELECT 'bank' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_bank)
         UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'credit_card' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_credit_card)
+    UNION ALL SELECT 'credit_card', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_credit_card)
         UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'stripe' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_stripe)
+    UNION ALL SELECT 'stripe', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_stripe)
         UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'subscription' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_subscription)
+    UNION ALL SELECT 'subscription', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_subscription)
         UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'subscription_details' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_subscription_details)
+    UNION ALL SELECT 'subscription_details', *
+        FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_subscription_details)
         UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'user' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_user)
+    UNION ALL SELECT 'user', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_user)
         UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS(*)))
 ),
 counted AS (SELECT *, count(*) AS n FROM cells GROUP BY ALL)

@@ -2,9 +2,11 @@ WITH records AS (
     SELECT table_name, record_id, written_at::DATE AS written_date,
            date_diff('microsecond', written_at, synced_at) / 1e6 AS lag, count(*) AS deliveries
     FROM (
-        SELECT 'feed_subscription' AS table_name, record_id, written_at, synced_at FROM feed_subscription
-        UNION ALL SELECT 'feed_subscription_details' AS table_name, record_id, written_at, synced_at FROM feed_subscription_details
-        UNION ALL SELECT 'feed_user' AS table_name, record_id, written_at, synced_at FROM feed_user
+        SELECT 'feed_subscription' AS table_name, record_id, written_at, synced_at
+            FROM feed_subscription
+        UNION ALL SELECT 'feed_subscription_details', record_id, written_at, synced_at
+            FROM feed_subscription_details
+        UNION ALL SELECT 'feed_user', record_id, written_at, synced_at FROM feed_user
     )
     GROUP BY ALL
 ),

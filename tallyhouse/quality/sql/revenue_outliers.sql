@@ -6,7 +6,8 @@ WITH priced AS (
 ),
 centred AS (SELECT *, median(cents) OVER (PARTITION BY plan, quantity) AS middle FROM priced),
 spread AS (
-    SELECT *, median(abs(cents - middle)) OVER (PARTITION BY plan, quantity) AS deviation FROM centred
+    SELECT *, median(abs(cents - middle)) OVER (PARTITION BY plan, quantity) AS deviation
+    FROM centred
 )
 SELECT id, user_id, plan, quantity, cents / 100 AS revenue, middle / 100 AS median_revenue,
        deviation / 100 AS median_deviation

@@ -1,7 +1,8 @@
 -- uses: subscription_timeline
 WITH monthly AS (SELECT *, date_trunc('month', stamp)::DATE AS since FROM subscription_timeline),
 months AS (
-    SELECT unnest(generate_series(min(since), max(since), INTERVAL 1 MONTH))::DATE AS month FROM monthly
+    SELECT unnest(generate_series(min(since), max(since), INTERVAL 1 MONTH))::DATE AS month
+    FROM monthly
 ),
 states AS (
     SELECT min(since) AS cohort_month, month, last(status ORDER BY step) AS status

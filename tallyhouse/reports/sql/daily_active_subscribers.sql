@@ -8,7 +8,8 @@ states AS (
     FROM days JOIN subscription_timeline ON stamp::DATE <= day
     ORDER BY day, user_id, step DESC
 ),
-counted AS (SELECT day, plan, count(*) AS active_users FROM states WHERE status = 'Active' GROUP BY ALL)
+counted AS
+    (SELECT day, plan, count(*) AS active_users FROM states WHERE status = 'Active' GROUP BY ALL)
 SELECT today.*, today.active_users - coalesce(yesterday.active_users, 0) AS net_change
 FROM counted AS today
 LEFT JOIN counted AS yesterday

@@ -12,7 +12,8 @@ purchases AS (
     SELECT as_of_date, user_id, revenue::DECIMAL(38, 6) - discount_amount::DECIMAL(38, 6) AS net
     FROM days
     JOIN (
-        FROM raw_subscription_details UNION ALL BY NAME SELECT DISTINCT * FROM feed_subscription_details
+        FROM raw_subscription_details
+        UNION ALL BY NAME SELECT DISTINCT * FROM feed_subscription_details
     ) ON coalesce(synced_at::DATE <= as_of_date, true)
 )
 SELECT purchases.as_of_date, paired.plan, sum(net)::DOUBLE AS total_net_revenue

@@ -1,6 +1,8 @@
 -- uses: subscription_timeline
 WITH states AS (
-    SELECT DISTINCT ON (user_id, stamp) * FROM subscription_timeline ORDER BY user_id, stamp, step DESC
+    SELECT DISTINCT ON (user_id, stamp) *
+    FROM subscription_timeline
+    ORDER BY user_id, stamp, step DESC
 ),
 changes AS (
     SELECT *

@@ -7,7 +7,8 @@ WITH users AS (
 ),
 durations AS (
     SELECT plan, ended,
-           coalesce(ended, (SELECT max(stamp) FROM subscription_timeline))::DATE - started::DATE AS days
+           coalesce(ended, (SELECT max(stamp) FROM subscription_timeline))::DATE
+               - started::DATE AS days
     FROM users
 ),
 steps AS (

@@ -9,8 +9,8 @@ per_stamp AS (
     SELECT DISTINCT ON (user_id, valid_from) *
     FROM dated
     WHERE user_id IS NOT NULL AND valid_from IS NOT NULL
-    ORDER BY user_id, valid_from, street_address NULLS FIRST, city NULLS FIRST, zip_code NULLS FIRST,
-             state NULLS FIRST, country NULLS FIRST
+    ORDER BY user_id, valid_from, street_address NULLS FIRST, city NULLS FIRST,
+             zip_code NULLS FIRST, state NULLS FIRST, country NULLS FIRST
 ),
 moves AS (
     SELECT *
@@ -19,7 +19,8 @@ moves AS (
         lag([street_address, city, zip_code, state, country])
             OVER (PARTITION BY user_id ORDER BY valid_from)
 )
-SELECT user_id, row_number() OVER in_time AS version, street_address, city, zip_code, state, country,
+SELECT user_id, row_number() OVER in_time AS version,
+       street_address, city, zip_code, state, country,
        valid_from, lead(valid_from) OVER in_time AS valid_to, valid_to IS NULL AS is_current
 FROM moves
 WINDOW in_time AS (PARTITION BY user_id ORDER BY valid_from)

@@ -14,7 +14,8 @@ scores (step, user_id, blocked, risk) AS (
     SELECT 0, user_id, blocked, blocked::DOUBLE FROM users
     UNION ALL
     SELECT step + 1, user_id, blocked,
-           coalesce(0.15 * blocked::DOUBLE + 0.85 * avg(held) FILTER (kind IS NOT NULL), blocked::DOUBLE)
+           coalesce(0.15 * blocked::DOUBLE + 0.85 * avg(held) FILTER (kind IS NOT NULL),
+                    blocked::DOUBLE)
     FROM (
         SELECT *, avg(risk) OVER (PARTITION BY kind, value) AS held
         FROM scores LEFT JOIN identifier_links USING (user_id)

@@ -1,7 +1,8 @@
 -- uses: stg_user
 WITH named AS (
     SELECT user_id, date_of_birth, zip_code,
-           string_split(lower(trim(first_name, ' ')) || ' ' || lower(trim(last_name, ' ')), '') AS letters
+           string_split(lower(trim(first_name, ' ')) || ' ' || lower(trim(last_name, ' ')), '')
+               AS letters
     FROM stg_user
 ),
 compared AS (

@@ -7,16 +7,19 @@ WITH judged AS (
            ) AS "id unique",
            user_id IS NOT NULL
                AND NOT EXISTS (FROM raw_user WHERE user_id = arrived.user_id)
-               AND NOT EXISTS (FROM feed_user WHERE user_id = arrived.user_id) AS "user_id relationships",
+               AND NOT EXISTS (FROM feed_user WHERE user_id = arrived.user_id)
+               AS "user_id relationships",
            plan NOT IN ('Standard', 'Basic', 'Platinum', 'Gold', 'Bronze')
                AS "plan accepted_values",
            status NOT IN ('Active', 'Idle', 'Blocked', 'Cancelled')
                AS "status accepted_values",
-           payment_method NOT IN ('Google Pay', 'Credit Card', 'Paypal', 'Bitcoins', 'Money Transfer', 'Alipay')
+           payment_method NOT IN
+               ('Google Pay', 'Credit Card', 'Paypal', 'Bitcoins', 'Money Transfer', 'Alipay')
                AS "payment_method accepted_values",
            subscription_term NOT IN ('Weekly', 'Monthly', 'Yearly', 'Lifetime', 'Quinquennal')
                AS "subscription_term accepted_values",
-           payment_term NOT IN ('Full Subscription', 'Monthly Payment', 'Payment in Advance', 'Pay per Use')
+           payment_term NOT IN
+               ('Full Subscription', 'Monthly Payment', 'Payment in Advance', 'Pay per Use')
                AS "payment_term accepted_values"
     FROM (SELECT DISTINCT * FROM feed_subscription) AS arrived
 )

@@ -1,5 +1,6 @@
 SELECT activation.record_id, activation.user_id, plan, activation.written_at,
-       count(DISTINCT purchase.record_id) AS purchases, min(purchase.written_at) AS first_purchase_at
+       count(DISTINCT purchase.record_id) AS purchases,
+       min(purchase.written_at) AS first_purchase_at
 FROM feed_subscription AS activation
 LEFT JOIN feed_subscription_details AS purchase
        ON purchase.user_id = activation.user_id

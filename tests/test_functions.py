@@ -1,7 +1,11 @@
 """Column functions on hand-picked values."""
 
 import hashlib
+import json
+import random
+import re
 from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -28,6 +32,20 @@ def test_integers_from_text(spark):
     assert applied(spark, numbers.parse_integer, cases) == cases
 
 
+def test_integers_from_random_text_agree_with_decimal_arithmetic(spark):
+    def expected(value):
+        if not re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", value):
+            return None
+        number = int(Decimal(value).to_integral_value(ROUND_HALF_UP))
+        return number if -(2**63) <= number < 2**63 else None
+
+    rng = random.Random(0)
+    pieces = ["0", "4", "5", "9", ".", "-", "+", " ", "0" * 40, "9" * 40, "922337203685477580"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(5000)]
+    cases = {value: expected(value) for value in texts}
+    assert applied(spark, numbers.parse_integer, cases) == cases
+
+
 def test_floats_from_text(spark):
     cases = {"-134.33439": -134.33439, " 1e3 ": 1000.0, ".5": 0.5}
     cases |= dict.fromkeys(["NaN", "Infinity", "12,50", "1d", "", None])
@@ -130,6 +148,31 @@ def test_only_one_whole_object_is_json(spark):
     assert applied(spark, json_text.json_object, cases) == cases
 
 
+def test_randomly_damaged_json_is_judged_as_python_judges_it(spark):
+    rng = random.Random(0)
+
+    def damaged(line):
+        # The line and its damage are made up for the test.
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(line) + 1)
+            inserted = rng.choice(["", *'{}[]",:\\ \t0.-eu/'])
+            line = line[:at] + inserted + line[at + rng.randrange(3) :]
+        return line
+
+    def field_types(line):
+        kinds = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+        try:
+            return [(name, kinds.get(type(it), "number")) for name, it in json.loads(line).items()]
+        except (ValueError, AttributeError):
+            return None
+
+    lines = {damaged(r'{"id":-1.5e3,"t":"a\"b\\","o":{"k":[true]},"n":null}') for _ in range(8000)}
+    expected = {line: field_types(line) for line in lines}
+    assert applied(spark, json_text.json_field_types, lines) == expected
+    is_object = applied(spark, lambda line: json_text.json_object(line).isNotNull(), lines)
+    assert is_object == {line: fields is not None for line, fields in expected.items()}
+
+
 def test_json_types_tell_quoted_values_apart(spark):
     line = r'{"n":1,"s":"1","t":"true","b":true,"o":{},"q":"{}","a":[],"z":null,"x\" y":"","n":"2"}'
     fields = applied(spark, json_text.json_field_types, [line])[line]

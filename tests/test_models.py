@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.inspection.tables import dates_newest_first
 from tallyhouse.models import builds, staging, star
+from tallyhouse.plans.publish import publish_marts
 from tallyhouse.reports.customers import newest_users_first
 from tallyhouse.reports.finance import transaction_wide_export
 from tests.support import assert_same_rows, sample_dir, write_tables
@@ -149,3 +150,9 @@ def test_rows_are_delivered_newest_first(spark, query):
     rows = query(spark, sample_dir("sf0.01")).collect()
     times = [row.dt_timestamp or datetime.max for row in rows]
     assert times == sorted(times, reverse=True)
+
+
+def test_views_and_tables_agree_to_the_last_digit(spark):
+    published = publish_marts(spark, sample_dir("sf0.01")).collect()
+    dev, prod = [{row[3:] for row in published if row.env == env} for env in ("dev", "prod")]
+    assert dev == prod

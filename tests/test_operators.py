@@ -53,6 +53,11 @@ def test_salting_spreads_a_hot_key_and_its_copies(spark, how):
     assert max(sizes) < 0.33 * sum(sizes)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        skew_join(spark.range(3), spark.range(3).select(F.col("id").cast("int")), "id")
+
+
 def test_hot_keys_are_the_largest_and_no_more_than_the_partitions(spark, small_hot_keys):
     rows = spark.createDataFrame([(n or None,) for n in range(20) for _ in range(20 - n)], "k int")
     hot = find_hot_keys(rows, ["k"])

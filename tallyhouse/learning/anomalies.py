@@ -82,12 +82,14 @@ def with_anomaly_score(rows: DataFrame, key: str) -> DataFrame:
     means = rows.agg(*map(F.avg, names)).first()
     centred = rows.withColumns({n: or_zero(F.col(n) - mean) for n, mean in zip(names, means)})
     precision = np.linalg.inv(_covariance(centred, names) + _VARIANCE_FLOOR * np.eye(len(names)))
-    parts = {name: F.col(name) * linear(names, weights) for name, weights in zip(names, precision)}
-    labelled = [F.struct(F.col(name).alias("part"), F.lit(name).alias("trait")) for name in names]
-    return centred.withColumns(parts).select(
+    pulls = F.array(*[linear(names, weights) for weights in precision])
+    parts = F.zip_with(F.array(*names), pulls, lambda value, pull: value * pull)
+    squared = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part)
+    largest = F.array_position("parts", F.array_max("parts")).cast("int")
+    return centred.withColumn("parts", parts).select(
         key,
-        F.sqrt(F.greatest(sum(map(F.col, names)), F.lit(0.0))).alias("anomaly_score"),
-        F.array_max(F.array(*labelled))["trait"].alias("main_reason"),
+        F.sqrt(F.greatest(squared, F.lit(0.0))).alias("anomaly_score"),
+        F.element_at(F.lit(names), largest).alias("main_reason"),
     )
 
 
@@ -99,8 +101,9 @@ def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _covariance(centred: DataFrame, names: Sequence[str]) -> np.ndarray:
     """The covariance matrix of centred columns, from one aggregate; 0 without rows."""
-    upper = np.triu_indices(len(names))
-    products = [F.expr(f"coalesce(avg(`{names[i]}` * `{names[j]}`), 0)") for i, j in zip(*upper)]
+    cells = centred.select(*names, F.posexplode(F.array(*names)).alias("_row", "_value"))
+    products = cells.groupBy("_row").agg(*[F.avg(F.col("_value") * F.col(name)) for name in names])
     covariance = np.zeros((len(names), len(names)))
-    covariance[upper] = covariance.T[upper] = list(centred.agg(*products).first())
+    for row, *values in products.collect():
+        covariance[row] = values
     return covariance

@@ -33,9 +33,7 @@ def rows_per_key(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, empty ones included: ``table_name`` and ``row_count``."""
-    counts = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
-    totals = stack({name: rows.select() for name, rows in tables.items()}, "_table").agg(*counts)
-    return totals.unpivot([], list(tables), "table_name", "row_count")
+    return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
 
 
 def occurrences(actual: DataFrame, expected: DataFrame) -> DataFrame:

@@ -113,7 +113,12 @@ class BatchTable:
             parts.append(Part(batch, self._write(appended)))
         self._commit(parts, batch, *others)
         if len(self.parts) >= COMPACT_AT:
-            self._commit([Part(batch, self._write(self.read()))])
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the upserts in, so that reading is a plain scan again instead of a join."""
+        if any(part.replaces_keys for part in self.parts):
+            self._commit([Part(self.parts[-1].batch, self._write(self.read()))])
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make the rows the whole table."""

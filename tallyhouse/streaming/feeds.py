@@ -87,6 +87,7 @@ class Ledger:
     def admit(self, deliveries: DataFrame, batch: str) -> DataFrame:
         """Store the records that no earlier batch brought, and return them."""
         if not self._table.has(batch):
+            # Only the calendar days of the batch are collected, not its rows.
             days = {row[0] for row in deliveries.select(self._day).distinct().collect()}
             seen = self.records_on(days).select(*self._identity)
             new = deliveries.dropDuplicates(self._identity).join(seen, self._identity, "left_anti")

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.catalog import catalog
 from tallyhouse.definitions import has_definition
+from tallyhouse.session import in_parallel
 from tests.dirty_data import dirty_tables
 from tests.support import assert_matches_definition, final_plan, sample_dir, settings, write_tables
 
@@ -37,22 +38,14 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InP
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, name):
-    folder = sample_dir("sf0.001")
-    result = QUERIES[name](spark, folder)
-    assert_matches_definition(result, folder, name)
-    plan = final_plan(result)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+def test_on_sample_dirty_and_empty_tables(spark, dirty_dir, empty_dir, name):
+    def check(folder):
+        result = QUERIES[name](spark, folder)
+        assert_matches_definition(result, folder, name)
+        plan = final_plan(result)
+        assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
 
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_dirty_tables(spark, dirty_dir, name):
-    assert_matches_definition(QUERIES[name](spark, dirty_dir), dirty_dir, name)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(QUERIES[name](spark, empty_dir), empty_dir, name)
+    in_parallel(spark, check, [sample_dir("sf0.001"), dirty_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_KEYS)

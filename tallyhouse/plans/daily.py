@@ -5,9 +5,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.refresh import build_tables, warehouse_tables
+from tallyhouse.plans.refresh import build_tables, check_results_table, warehouse_tables
 from tallyhouse.plans.run_log import BUILT, RunLog
-from tallyhouse.quality.validation import CHECK_RESULTS, run_checks
 from tallyhouse.schemas import FEEDS
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.raw import read_tables_for_staging, with_records
@@ -30,9 +29,10 @@ def daily_warehouse_run(
 ) -> DataFrame:
     """Ingest the feeds, rebuild and check the warehouse, and return both marts side by side.
 
-    A run is named by its date, today by default. Calling it again with the same date resumes it:
-    finished steps, the ingest included, are not repeated, so all tables of a run are built from the
-    same rows. Failed checks are stored in the quality layer and change no table.
+    A table that fails is tried twice more; then its dependants are skipped and the run fails. A run
+    is named by its date, today by default. Calling it again with the same date resumes it: finished
+    steps, the ingest included, are not repeated, so all tables of a run are built from the same
+    rows. Failed checks are stored in the quality layer and change no table.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "prod")
     log = run_log(warehouse, run_date or datetime.now(UTC).date())
@@ -48,9 +48,7 @@ def daily_warehouse_run(
     for feed, records in in_parallel(spark, ingest, FEEDS).items():
         raw[feed] = with_records(raw[feed], records)
 
-    stored = build_tables(raw, warehouse, warehouse_tables(), RETRIES, log)
-    if not log.is_built(CHECK_RESULTS):
-        run_checks(raw, warehouse)
-        log.record(CHECK_RESULTS, BUILT, attempt=1)
+    tables = [*warehouse_tables(), check_results_table()]
+    stored = build_tables(raw, warehouse, tables, RETRIES, log)
     revenue, discounts = stored["top_subscription_plan"], stored["avg_discount_amount_by_plan"]
     return skew_join(revenue, discounts, "plan", nulls_match=True)

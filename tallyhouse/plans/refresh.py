@@ -14,10 +14,12 @@ from tallyhouse.models import marts, star
 from tallyhouse.models.staging import STAGES
 from tallyhouse.operators.sets import row_counts
 from tallyhouse.plans.run_log import BUILT, FAILED, SKIPPED, RunLog
-from tallyhouse.quality.validation import run_checks, verdicts
+from tallyhouse.quality.declared import STAR_KEYS
+from tallyhouse.quality.validation import CHECK_RESULTS, check_outcomes, verdicts
+from tallyhouse.schemas import SOURCE_TABLES
 from tallyhouse.session import in_parallel, materialize
 from tallyhouse.sources.raw import read_tables_for_staging
-from tallyhouse.sources.warehouse import FINANCE, INTERMEDIATE, STAGING, Warehouse
+from tallyhouse.sources.warehouse import FINANCE, INTERMEDIATE, QUALITY, STAGING, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -74,6 +76,16 @@ def warehouse_tables(strict: bool = False) -> list[Table]:
     ]
 
 
+def check_results_table() -> Table:
+    """The outcomes of the declared checks, as one more table to build after the star schema."""
+
+    def outcomes(*inputs: DataFrame) -> DataFrame:
+        raw, star_schema = inputs[: len(SOURCE_TABLES)], inputs[len(SOURCE_TABLES) :]
+        return check_outcomes(dict(zip(SOURCE_TABLES, raw)), dict(zip(STAR_KEYS, star_schema)))
+
+    return Table(CHECK_RESULTS, QUALITY, (*SOURCE_TABLES, *STAR_KEYS), outcomes)
+
+
 def build_tables(
     raw: Mapping[str, DataFrame],
     warehouse: Warehouse,
@@ -127,10 +139,10 @@ def validate_warehouse(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the star schema, run all 45 declared checks and give a verdict per table."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    tables = [table for table in warehouse_tables() if table.layer != FINANCE]
     raw = read_tables_for_staging(spark, data_dir)
-    build_tables(raw, warehouse, [t for t in warehouse_tables() if t.layer != FINANCE])
-    return verdicts(run_checks(raw, warehouse))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return verdicts(build_tables(raw, warehouse, [*tables, check_results_table()])[CHECK_RESULTS])
 
 
 class _Skipped(Exception):

@@ -74,17 +74,21 @@ def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_failures(tables, MODEL_CHECKS)
 
 
+def check_outcomes(raw: Mapping[str, DataFrame], star_schema: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each of the 45 checks, with its ``layer`` and whether it ``passed``."""
+    failures = count_failures({**_by_full_name(raw), **star_schema}, SOURCE_CHECKS + MODEL_CHECKS)
+    layer = F.when(F.col("table_name").isin(*STAR_KEYS), INTERMEDIATE).otherwise("raw")
+    return failures.select(layer.alias("layer"), "*", (F.col("failures") == 0).alias("passed"))
+
+
 def run_checks(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Run all 45 checks on the source tables and the stored star schema, and store the outcomes."""
+    """Check the source tables and the star schema as it is stored, and store the outcomes."""
     stored = {table: warehouse.table(table, INTERMEDIATE) for table in STAR_KEYS}
-    failures = count_failures({**_by_full_name(raw), **stored}, SOURCE_CHECKS + MODEL_CHECKS)
-    layer = F.when(F.col("table_name").isin(*STAR_KEYS), INTERMEDIATE).otherwise("raw")
-    outcomes = failures.select(layer.alias("layer"), "*", (F.col("failures") == 0).alias("passed"))
-    return warehouse.save(outcomes, CHECK_RESULTS, QUALITY)
+    return warehouse.save(check_outcomes(raw, stored), CHECK_RESULTS, QUALITY)
 
 
 def verdicts(outcomes: DataFrame) -> DataFrame:
-    """One row per table from the outcomes of :func:`run_checks`."""
+    """One row per table from :func:`check_outcomes`."""
     return outcomes.groupBy("layer", "table_name").agg(
         F.count("*").alias("checks"),
         F.count_if(~F.col("passed")).alias("failed_checks"),

@@ -188,15 +188,16 @@ def test_a_rerun_repairs_a_stopped_refresh(spark, dirty_dir, empty_dir, warehous
 
 
 def test_the_daily_run_retries_skips_and_resumes(spark, dirty_dir, warehouse, monkeypatch):
-    day, marts = date(2025, 4, 2), ["top_subscription_plan", "avg_discount_amount_by_plan"]
+    day = date(2025, 4, 2)
+    dependants = ["top_subscription_plan", "avg_discount_amount_by_plan", "check_results"]
     break_fact_table(monkeypatch, failures=4)
     with pytest.raises(RefreshError) as failure:
         daily_warehouse_run(spark, dirty_dir, warehouse, day)
-    assert (failure.value.failed, failure.value.skipped) == (["int_transactions"], marts)
+    assert (failure.value.failed, failure.value.skipped) == (["int_transactions"], dependants)
     unfinished = run_log(warehouse, day).read().where("outcome != 'built'")
     assert sorted(unfinished["outcome", "attempt"].collect()) == [
         *[("failed", attempt) for attempt in (1, 2, 3)],
-        *[("skipped", 0)] * 2,
+        *[("skipped", 0)] * len(dependants),
     ]
 
     saved, save = [], Warehouse.save
@@ -204,7 +205,7 @@ def test_the_daily_run_retries_skips_and_resumes(spark, dirty_dir, warehouse, mo
     for _ in range(2):
         result = daily_warehouse_run(spark, dirty_dir, warehouse, day)
         assert_matches_definition(result, dirty_dir, "daily_warehouse_run")
-    assert sorted(saved) == sorted(["int_transactions", *marts, "check_results"])
+    assert sorted(saved) == sorted(["int_transactions", *dependants])
     assert warehouse.table("check_results", "quality").count() == 45
 
 

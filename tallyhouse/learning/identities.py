@@ -17,7 +17,7 @@ from tallyhouse.functions.text import folded, full_name
 from tallyhouse.functions.times import parse_date
 from tallyhouse.models.users import identified
 from tallyhouse.operators.graph import connected_components, spanning_edges, undirected
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.operators.similarity import MAX_EDITS, close_texts
 from tallyhouse.operators.skew import find_hot_keys
@@ -90,7 +90,7 @@ def resolve_user_identities(
         .agg(F.count("*").alias("accounts"), *[F.max(c)["value"].alias(c) for c in RECORD_COLUMNS])
     )
     people = warehouse.save(merged.select("*", "address.*").drop("address"), "person", IDENTITY)
-    return skew_join(members, people, "person_id")
+    return salted_join(members, people, "person_id")
 
 
 def same_person_probability(pairs: DataFrame) -> Column:
@@ -221,7 +221,8 @@ def _compare(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> DataFra
     # The evidence of the user who has less is looked up in that of the other, so one account with
     # millions of cards does not multiply every pair that it is in.
     other = F.when(F.col("user_id") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    probes = skew_join(pairs["a", "b", "user_id"], evidence, "user_id").withColumn("user_id", other)
+    probes = salted_join(evidence, pairs["a", "b", "user_id"], "user_id")
+    probes = probes.withColumn("user_id", other)
     found = skew_join(probes, evidence, ["user_id", "item"], "left_semi")
     agreed = found.groupBy("a", "b").agg(F.collect_set("kind").alias("kinds"))
     verdicts = {

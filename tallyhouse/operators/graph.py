@@ -109,13 +109,13 @@ def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> D
         "node", "seed", "concat(node, ' own') AS hub", "degree - count AS weight"
     )
     weighted = materialize(common.unionByName(own.where(F.col("weight") > 0)))
-    hot_hubs = find_hot_keys(weighted, ["hub"])
+    hot_nodes, hot_hubs = find_hot_keys(weighted, ["node"]), find_hot_keys(weighted, ["hub"])
 
     around = F.sum(F.col("score") * F.col("weight")) / F.sum("weight")
     next_score = ((1 - damping) * F.max("seed") + damping * around).alias("score")
     scores = nodes.select("node", F.col("seed").alias("score"))
     for step in range(1, steps + 1):
-        held = skew_join(weighted.select("node", "hub"), scores, "node")
+        held = skew_join(weighted.select("node", "hub"), scores, "node", hot=hot_nodes)
         hub_scores = held.groupBy("hub").agg(F.avg("score").alias("score"))
         offered = skew_join(weighted, hub_scores, "hub", hot=hot_hubs)
         scores = offered.groupBy("node").agg(next_score)

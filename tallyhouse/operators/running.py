@@ -97,7 +97,9 @@ def _across_ranges(
 
     # What a range receives travels with it as one more row, which spares a join.
     together = ranged.unionByName(carried, allowMissingColumns=True)
-    together = together.repartition(max(len(ranged.inputFiles()), 1), *piece)
+    # Sorted rows compress so well that Spark, left to itself, would merge them into too few tasks.
+    tasks = max(len(ranged.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    together = together.repartition(tasks, *piece)
     received = {column: F.max(column).over(Window.partitionBy(*piece)) for column in far.values()}
     informed = together.withColumns(received).where(F.col("_is_carry").isNull())
     combined = [

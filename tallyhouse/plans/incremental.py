@@ -24,7 +24,7 @@ from tallyhouse.schemas import FEEDS
 from tallyhouse.session import in_parallel, materialize, scratch_folder
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.raw import read_raw, read_raw_tables, with_records
-from tallyhouse.streaming.feeds import drain, feed_stream
+from tallyhouse.streaming.feeds import drain, feed_stream, job_folder
 from tallyhouse.streaming.ingest import ingest_feed
 
 START = "start"
@@ -57,7 +57,7 @@ def merge_user_updates(spark: SparkSession, data_dir: str, folder: str | None =
 
     ``action`` compares each row with the starting table: inserted, updated or unchanged.
     """
-    folder = folder or scratch_folder(spark, "users")
+    folder = job_folder(spark, folder, "user_updates")
     start = stage_user(read_raw(spark, data_dir, "user")).withColumn("action", F.lit("unchanged"))
     users = BatchTable(spark, f"{folder}/users", start.schema, keys=["user_id"])
     users.replace(start, START)

@@ -80,7 +80,8 @@ def write_raw_tables(tables: Mapping[str, DataFrame], folder: str, mode: str) ->
 
 def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A feed as delivered: a record may come several times, equal in every column."""
-    return spark.read.schema(FEED_SCHEMAS[table]).parquet(feed_path(folder, table))
+    reader = spark.read.schema(FEED_SCHEMAS[table])
+    return reader.parquet(feed_path(folder, table), recursiveFileLookup=True)
 
 
 def read_records(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import FEED_SCHEMAS
+from tallyhouse.session import scratch_folder
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import feed_path
@@ -27,6 +28,11 @@ ApplyBatch = Callable[[DataFrame, str], None]
 _CALLBACK_SETUP = threading.Lock()
 
 
+def job_folder(spark: SparkSession, folder: str | None, job: str) -> str:
+    """Where a job keeps its state: under its own name, so that several jobs can share a folder."""
+    return f"{folder}/{job}" if folder else scratch_folder(spark, job)
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType, form: str) -> DataFrame:
     """The files at ``path``, one file or a folder, as a stream of batches of bounded size."""
     parent, _, name = Folder(spark, path).full_path().rpartition("/")
@@ -36,6 +42,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, form: str) -
         "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
         # By default a file is ignored if it is dated a week before the newest one seen.
         "maxFileAge": "36500d",
+        "recursiveFileLookup": True,
         "mode": "FAILFAST",
     }
     # A plain path has to be a folder, whereas a pattern may also match a single file.
@@ -69,7 +76,7 @@ class Ledger:
     """Every record of a stream, once, filed under the batch that first brought it.
 
     Copies of a record agree in their ``time``, so a batch is compared only with the earlier batches
-    that hold one of its days. The cost of a batch does not grow with the length of the history.
+    that hold one of its days. Finding the copies costs no more as the history grows.
     """
 
     def __init__(

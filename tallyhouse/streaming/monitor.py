@@ -7,10 +7,9 @@ from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import concatenate, distinct_keys
 from tallyhouse.quality.checks import Check, Relationship
 from tallyhouse.quality.declared import SOURCE_CHECKS
-from tallyhouse.session import scratch_folder
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.raw import read_deliveries, read_raw
-from tallyhouse.streaming.feeds import Ledger, drain, feed_stream
+from tallyhouse.streaming.feeds import Ledger, drain, feed_stream, job_folder
 
 _CHECKS = [check for check in SOURCE_CHECKS if check.table == "raw_subscription"]
 _REPORT_KEY = ["sync_date", "column_name", "check_name"]
@@ -27,16 +26,16 @@ def stream_quality_monitor(
     subscription has it. Call the job again with the same folder to take in new files, or give an
     interval in ``every`` to keep it running.
     """
-    folder = folder or scratch_folder(spark, "quality-monitor")
+    folder = job_folder(spark, folder, "quality_monitor")
     report = BatchTable(spark, f"{folder}/report", _REPORT_SCHEMA)
     stream = feed_stream(spark, data_dir, "subscription")
     stream = stream.withColumn("sync_date", F.to_date("synced_at"))
     ledger = Ledger(spark, folder, stream.schema)
-    profiles = [read_raw(spark, data_dir, "user"), read_deliveries(spark, data_dir, "user")]
-    users = distinct_keys(profiles, "user_id").withColumn("is_known", F.lit(True))
-    stored_ids = distinct_keys([read_raw(spark, data_dir, "subscription")], "id")
 
     def apply(deliveries: DataFrame, batch: str) -> None:
+        profiles = [read_raw(spark, data_dir, "user"), read_deliveries(spark, data_dir, "user")]
+        users = distinct_keys(profiles, "user_id").withColumn("is_known", F.lit(True))
+        stored_ids = distinct_keys([read_raw(spark, data_dir, "subscription")], "id")
         records = ledger.admit(deliveries, batch)
         suspected = _count_suspects(salted_join(records, users, "user_id", "left"))
         cleared = _first_uses(records, ledger.records_before(batch), stored_ids)

@@ -1,8 +1,8 @@
 """Totals and alerts that follow the stream of purchases.
 
-Each job keeps its checkpoint and tables in ``folder``; call it again with the same folder to take
-in what has arrived since. It returns the result so far, or, given an interval in ``every``, keeps
-running.
+Each job keeps its checkpoint and tables in a part of ``folder``; call it again with the same folder
+to take in what has arrived since. It returns the result so far, or, given an interval in ``every``,
+keeps running.
 """
 
 from collections.abc import Mapping
@@ -16,11 +16,11 @@ from tallyhouse.models import marts
 from tallyhouse.models.users import identified
 from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.temporal import number_sessions
-from tallyhouse.session import in_parallel, scratch_folder
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.raw import read_raw_tables
 from tallyhouse.sources.warehouse import FINANCE, Warehouse
-from tallyhouse.streaming.feeds import drain_records, feed_stream
+from tallyhouse.streaming.feeds import drain_records, feed_stream, job_folder
 
 _WINDOW_SCHEMA = """window_start timestamp_ntz, purchases bigint, units bigint,
     revenue_cents double, discount_cents double, net_cents double"""
@@ -34,7 +34,7 @@ def stream_revenue_windows(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep purchase and revenue totals per two-hourly load, revising them for late records."""
-    folder = folder or scratch_folder(spark, "revenue-windows")
+    folder = job_folder(spark, folder, "revenue_windows")
     windows = BatchTable(spark, f"{folder}/windows", _WINDOW_SCHEMA)
 
     def apply(records: DataFrame, batch: str) -> None:
@@ -71,7 +71,7 @@ def stream_plan_revenue(
     The other tables are taken as they are on the first call. What one purchase by each user adds to
     each plan is stored then, so a batch costs one join of its buyers with that table.
     """
-    folder = folder or scratch_folder(spark, "plan-revenue")
+    folder = job_folder(spark, folder, "plan_revenue")
     warehouse = warehouse or Warehouse.scratch(spark)
     raw = read_raw_tables(spark, data_dir, marts.MART_SOURCES)
     pairs = BatchTable(spark, f"{folder}/pairs", _PAIR_SCHEMA)
@@ -112,7 +112,7 @@ def stream_purchase_bursts(
     Runs of any length are stored, because a late record may lengthen or unite them. A batch writes
     only the runs that it changes; one that was absorbed is left with no purchases.
     """
-    folder = folder or scratch_folder(spark, "purchase-bursts")
+    folder = job_folder(spark, folder, "purchase_bursts")
     runs = BatchTable(spark, f"{folder}/runs", _BURST_SCHEMA, keys=["user_id", "first_at"])
 
     def apply(records: DataFrame, batch: str) -> None:

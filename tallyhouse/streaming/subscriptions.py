@@ -1,8 +1,8 @@
 """Tables that follow the stream of subscription changes.
 
-Each job keeps its checkpoint and tables in ``folder``; call it again with the same folder to take
-in what has arrived since. It returns the result so far, or, given an interval in ``every``, keeps
-running.
+Each job keeps its checkpoint and tables in a part of ``folder``; call it again with the same folder
+to take in what has arrived since. It returns the result so far, or, given an interval in ``every``,
+keeps running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,8 @@ from tallyhouse.models.users import identified
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import stack
 from tallyhouse.operators.temporal import events_within
-from tallyhouse.session import scratch_folder
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.streaming.feeds import Ledger, drain, drain_records, feed_stream
+from tallyhouse.streaming.feeds import Ledger, drain, drain_records, feed_stream, job_folder
 
 _CURRENT_SCHEMA = """user_id string, record_id bigint, written_at timestamp_ntz,
     subscription_id bigint, plan string, status string, payment_method string,
@@ -28,7 +27,7 @@ def stream_current_subscription(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Maintain each user's latest subscription; a late, older record never replaces a newer."""
-    folder = folder or scratch_folder(spark, "current-subscription")
+    folder = job_folder(spark, folder, "current_subscription")
     current = BatchTable(spark, f"{folder}/current", _CURRENT_SCHEMA, keys=["user_id"])
     version = ["written_at", "record_id", "subscription_id", "plan", "status", "payment_method"]
 
@@ -62,7 +61,7 @@ def stream_subscription_first_purchase(
     Either feed may be ahead of the other. A batch recounts the activations it can affect: those of
     its users, on its days and the days before.
     """
-    folder = folder or scratch_folder(spark, "first-purchase")
+    folder = job_folder(spark, folder, "first_purchase")
     results = BatchTable(spark, f"{folder}/activations", _ACTIVATION_SCHEMA, keys=["record_id"])
     columns = ["record_id", "user_id", "plan", "written_at"]
     activations = feed_stream(spark, data_dir, "subscription").where(F.col("status") == "Active")

@@ -84,6 +84,16 @@ def test_arrival_order_batches_and_stops_do_not_matter(spark, tmp_path, monkeypa
     assert_matches_definition(job(), data, name)
 
 
+def test_jobs_can_share_a_folder_and_read_feeds_filed_by_day(spark, dirty_dir, tmp_path):
+    data, feed = write_tables(tmp_path / "data"), "feed_subscription_details"
+    rows = dirty_tables(seed=1)[feed]
+    for day in (0, 1):
+        write_file(tmp_path / f"data/{feed}.parquet/day={day}/rows.parquet", feed, rows[day::2])
+    for name in ("stream_revenue_windows", "stream_purchase_bursts"):
+        result = QUERIES[name](spark, data, str(tmp_path / "state"))
+        assert_matches_definition(result, dirty_dir, name)
+
+
 def test_streamed_purchases_reach_the_stored_marts(spark, dirty_dir, warehouse):
     result = stream_plan_revenue(spark, dirty_dir, warehouse=warehouse)
     stored = warehouse.table("top_subscription_plan", FINANCE)
@@ -124,7 +134,7 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
     def wait_for_units(expected):
         for _ in range(300):
             with suppress(FileNotFoundError):
-                windows = BatchTable.open(spark, f"{state}/windows").read()
+                windows = BatchTable.open(spark, f"{state}/revenue_windows/windows").read()
                 if [row.units for row in windows.collect()] == expected:
                     return
             time.sleep(0.2)

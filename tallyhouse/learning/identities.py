@@ -39,7 +39,8 @@ RECORD_COLUMNS = (
 
 # Where learning starts: the chance that each thing agrees for one person, relatives and strangers.
 PRIOR_AGREEMENT = {
-    "name": (0.90, 0.01, 0.30),
+    "first_name": (0.97, 0.02, 0.20),
+    "last_name": (0.90, 0.60, 0.20),
     "birth_date": (0.95, 0.01, 0.10),
     "insurance": (0.60, 0.01, 0.01),
     "contact": (0.40, 0.10, 0.01),
@@ -97,7 +98,7 @@ def same_person_probability(pairs: DataFrame) -> Column:
     """Fit the mixture to ``pairs`` by expectation maximisation, and return its verdict on a pair.
 
     Each comparison is true, false or, if a side lacks the value, null. Spark reduces the pairs to
-    the counts of their at most 3**7 patterns, and only these are iterated over.
+    the counts of their at most 3**8 patterns, and only these are iterated over.
     """
     prior = np.array(list(PRIOR_AGREEMENT.values()))
     counted = pairs.groupBy(*PRIOR_AGREEMENT).count().collect()
@@ -165,11 +166,17 @@ def _evidence(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _summaries(accounts: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Each user's ``name`` and birth date, and how much evidence of which kinds they have."""
-    name = full_name(F.col("first_name.value"), F.col("last_name.value")).alias("name")
+    """Each user's names and birth date, and how much evidence of which kinds they have."""
+    first, last = F.col("first_name.value"), F.col("last_name.value")
     held = [F.bool_or(F.col("kind") == kind).alias(kind) for kind in _SHARED_KINDS]
     amounts = evidence.groupBy("user_id").agg(F.count("*").alias("items"), *held)
-    people = accounts.select("user_id", name, F.col("date_of_birth.value").alias("born"))
+    people = accounts.select(
+        "user_id",
+        folded(first).alias("first_name"),
+        folded(last).alias("last_name"),
+        full_name(first, last).alias("name"),
+        F.col("date_of_birth.value").alias("born"),
+    )
     return people.join(amounts, "user_id")
 
 
@@ -212,7 +219,7 @@ def _compare(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> DataFra
         pairs.select(
             "a",
             "b",
-            (F.levenshtein(a["name"], b["name"], MAX_EDITS) >= 0).alias("name"),
+            *[_same_name(a[name], b[name]).alias(name) for name in ("first_name", "last_name")],
             (a["born"] == b["born"]).alias("birth_date"),
             *[F.when(a[kind] & b[kind], False).alias(kind) for kind in _SHARED_KINDS],
             F.when(a["items"] <= b["items"], F.col("a")).otherwise(F.col("b")).alias("user_id"),
@@ -233,6 +240,13 @@ def _compare(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> DataFra
     return compared.select("a", "b", *PRIOR_AGREEMENT)
 
 
+def _same_name(one: Column, other: Column) -> Column:
+    """Whether two names differ only by a misspelling or by an added second name."""
+    leading = [F.substring_index(F.translate(name, "-", " "), " ", 1) for name in (one, other)]
+    distances = [F.levenshtein(*names, MAX_EDITS) for names in ((one, other), leading)]
+    return F.greatest(*distances) >= 0
+
+
 def _filled(text: Column) -> Column:
     return F.when(F.trim(text) != "", F.trim(text))
 

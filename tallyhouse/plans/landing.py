@@ -33,7 +33,7 @@ def land_lines(lines: DataFrame, landing: str) -> None:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``outcome`` and parsed ``fields``; only rejected lines keep their text."""
+    """Add each line's ``outcome``, ``fields`` and ``user_id``; only rejects keep their text."""
     table, fields = F.col("table_name"), F.col("fields")
     outcome = F.when(~table.isin(*RAW_SCHEMAS), "unknown_table").when(fields.isNull(), "bad_json")
     for name, schema in RAW_SCHEMAS.items():
@@ -44,6 +44,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("fields", json_object(F.col("line_text")))
         .withColumn("outcome", outcome.otherwise("unknown_table"))
+        .withColumn("user_id", F.when(_is_appended(), fields["user_id"]))
         .withColumn("line_text", F.when(~_is_appended(), F.col("line_text")))
     )
 
@@ -66,11 +67,11 @@ def load_landed(spark: SparkSession, landing: str, target: str) -> DataFrame:
     ledger = Ledger(spark, progress, classify_lines(stream).schema, ["line_id"], "batch_at")
 
     def apply(deliveries: DataFrame, batch: str) -> None:
-        lines = ledger.admit(classify_lines(deliveries), batch)
+        lines = ledger.admit(classify_lines(deliveries), batch, sort_by=["outcome", "table_name"])
         in_parallel(spark, lambda name: tables[name].append(_rows_for(name, lines), batch), tables)
 
     drain(stream, progress, apply)
-    users = F.count_distinct(F.when(_is_appended(), F.col("fields")["user_id"])).alias("users")
+    users = F.count_distinct("user_id").alias("users")
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
     return ledger.records().groupBy("batch_at", "table_name").agg(*counts, users)
 

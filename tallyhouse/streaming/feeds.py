@@ -91,14 +91,17 @@ class Ledger:
         self._identity = list(identity)
         self._day = F.unix_date(F.to_date(time))
 
-    def admit(self, deliveries: DataFrame, batch: str) -> DataFrame:
-        """Store the records that no earlier batch brought, and return them."""
+    def admit(self, deliveries: DataFrame, batch: str, sort_by: Sequence[str] = ()) -> DataFrame:
+        """Store the records that no earlier batch brought, and return them.
+
+        Readers that filter on the ``sort_by`` columns can skip most of each file.
+        """
         if not self._table.has(batch):
             # Only the calendar days of the batch are collected, not its rows.
             days = {row[0] for row in deliveries.select(self._day).distinct().collect()}
             seen = self.records_on(days).select(*self._identity)
             new = deliveries.dropDuplicates(self._identity).join(seen, self._identity, "left_anti")
-            self._table.append(new, batch, labels=days)
+            self._table.append(new.sortWithinPartitions(*sort_by) if sort_by else new, batch, days)
         return self.records_of(batch)
 
     def batches(self) -> list[str]:

@@ -135,7 +135,7 @@ def test_planted_anomalies_score_highest(spark, tmp_path):
     assert {row.main_reason for row in top} == {"purchases", "registered_cards"}
 
 
-def test_second_signups_are_merged_but_households_are_not(spark, tmp_path):
+def test_second_signups_are_merged_but_not_households_or_coincidences(spark, tmp_path):
     rng = random.Random(0)
 
     def word():
@@ -158,7 +158,7 @@ def test_second_signups_are_merged_but_households_are_not(spark, tmp_path):
     for number, (user, original) in enumerate(list(accounts.items())):
         if number < 60:
             again = sharing(original, "first_name", "date_of_birth", "zip_code")
-            again["last_name"] = original["last_name"].upper() + "x"
+            again["last_name"] = original["last_name"].upper() + ("x" if number % 5 else "-Wexley")
             if number % 2:
                 again["social_insurance_number"] = original["social_insurance_number"]
             accounts[f"{user} again"] = again | {"email": None, "dt_current_timestamp": 1}
@@ -169,6 +169,9 @@ def test_second_signups_are_merged_but_households_are_not(spark, tmp_path):
             expected[f"{user} relative"] = f"{user} relative"
         elif number < 300:
             original["credit_card_number"] = "1000"
+        elif number < 305:
+            accounts[f"{user} stranger"] = sharing(original, "date_of_birth", "zip_code")
+            expected[f"{user} stranger"] = f"{user} stranger"
 
     rows = [account | {"user_id": user} for user, account in accounts.items()]
     cards = [row | {"dt_current_timestamp": None} for row in rows]

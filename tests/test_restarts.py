@@ -150,6 +150,7 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
             wait_for_units([5])
         finally:
             for query in spark.streams.active:
+                query.processAllAvailable()
                 query.stop()
     assert running.result().first().units == 5
 

@@ -82,7 +82,7 @@ class Unique(Check):
 class AcceptedValues(Check):
     """Fails once per ``value`` outside the list, held by ``n`` rows. Text compares exactly."""
 
-    accepted: tuple[str, ...]
+    accepted: tuple[str | int, ...]
     name = "accepted_values"
 
     def violations(self, tables: Tables) -> DataFrame:
@@ -105,7 +105,8 @@ class Relationship(Check):
 
     def violations(self, tables: Tables) -> DataFrame:
         children = tables[self.table].where(self.concerns(F.col(self.column)))
-        parents = tables[self.parent_table].select(F.col(self.parent_column).alias(self.column))
+        parent = F.col(self.parent_column).try_cast(children.schema[self.column].dataType)
+        parents = tables[self.parent_table].select(parent.alias(self.column))
         return salted_join(children, parents.distinct(), self.column, "left_anti")
 
     def failures(self, rows: Column, home_rows: Column) -> Column:
@@ -136,10 +137,11 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         .agg(*[F.sum(F.when(F.col("place") == p, F.col("copies"))).alias(f"n{p}") for p in places])
     )
 
-    value = F.coalesce("text", F.col("number").cast("string"))
     report = []
     for check in checks:
-        place = families[check.home].index((check.table, check.column))
+        members = families[check.home]
+        place = members.index((check.table, check.column))
+        value = F.col("number" if _all_integers(tables, members) else "text")
         applies = (F.col("family") == list(families).index(check.home)) & check.concerns(value)
         failures = F.sum(F.when(applies, check.failures(F.col(f"n{place}"), F.col("n0"))))
         labels = [F.lit(label) for label in (check.table, check.column, check.name)]
@@ -154,7 +156,7 @@ def _checked_values(
     """A row for each value that concerns a check, with its family and its column's place in it."""
     cells = defaultdict(list)
     for family, (home, members) in enumerate(families.items()):
-        integral = all(isinstance(tables[t].schema[c].dataType, IntegralType) for t, c in members)
+        integral = _all_integers(tables, members)
         for place, (table, column) in enumerate(members):
             value, nothing = F.col(column), F.lit(None)
             concerns = [
@@ -179,6 +181,12 @@ def _checked_values(
     return concatenate(map(values_of, cells)).where("concerned")
 
 
+def _all_integers(tables: Tables, columns: Sequence[ColumnName]) -> bool:
+    """Whether a family's values can be compared as numbers, which is cheaper than as text."""
+    kinds = [tables[table].schema[column].dataType for table, column in columns]
+    return all(isinstance(kind, IntegralType) for kind in kinds)
+
+
 def _value_counts(check: Check, tables: Tables) -> DataFrame:
     values = tables[check.table].select(F.col(check.column).alias("value"))
     concerned = values.where(check.concerns(F.col("value")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import cents, net_cents, to_money
-from tallyhouse.functions.times import HOUR, period_start
+from tallyhouse.functions.times import HOUR, period_start, plus_seconds
 from tallyhouse.models import marts
 from tallyhouse.models.users import identified
 from tallyhouse.operators.joins import salted_join, skew_join
@@ -123,7 +123,9 @@ def stream_purchase_bursts(
             F.sum(net_cents()).alias("net_cents"),
         )
         buyers = records.select("user_id").distinct()
-        stored = skew_join(runs.read().where("purchases > 0"), buyers, "user_id", "left_semi")
+        reach = records.agg(plus_seconds(F.min("written_at"), -gap_seconds)).scalar()
+        in_reach = runs.read().where((F.col("purchases") > 0) & (F.col("last_at") >= reach))
+        stored = skew_join(in_reach, buyers, "user_id", "left_semi")
         spans = stored.withColumn("is_new", F.lit(False)).unionByName(
             arrived.select(*stored.columns, F.lit(True).alias("is_new"))
         )

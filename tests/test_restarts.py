@@ -84,6 +84,24 @@ def test_arrival_order_batches_and_stops_do_not_matter(spark, tmp_path, monkeypa
     assert_matches_definition(job(), data, name)
 
 
+def test_a_late_purchase_unites_two_bursts_at_exactly_the_gap(spark, tmp_path):
+    def purchases(*hours):
+        return [
+            {"record_id": hour, "user_id": "a", "written_at": datetime(2025, 4, 1, hour)}
+            for hour in hours
+        ]
+
+    def bursts():
+        found = QUERIES["stream_purchase_bursts"](spark, data, str(tmp_path / "state")).collect()
+        return sorted((row.first_at.hour, row.last_at.hour, row.purchases) for row in found)
+
+    feed = "feed_subscription_details"
+    data = write_tables(tmp_path / "data", **{feed: purchases(0, 1, 2, 8, 9, 10)})
+    assert bursts() == [(0, 2, 3), (8, 10, 3)]
+    write_file(tmp_path / f"data/{feed}.parquet/late.parquet", feed, purchases(5))
+    assert bursts() == [(0, 10, 7)]
+
+
 def test_jobs_can_share_a_folder_and_read_feeds_filed_by_day(spark, dirty_dir, tmp_path):
     data, feed = write_tables(tmp_path / "data"), "feed_subscription_details"
     rows = dirty_tables(seed=1)[feed]

@@ -238,6 +238,26 @@ def test_the_daily_run_retries_skips_and_resumes(spark, dirty_dir, warehouse, mo
     assert warehouse.table("check_results", "quality").count() == 45
 
 
+def test_the_next_days_run_adds_only_new_records(spark, tmp_path, warehouse):
+    sync = {"written_at": datetime(2025, 4, 1), "synced_at": datetime(2025, 4, 1, 19)}
+    purchase = {"user_id": "a", "revenue": 10.0, "discount_amount": 0.0}
+    feed = "feed_subscription_details"
+    records = [sync | purchase | {"record_id": number} for number in (1, 2)]
+    data = write_tables(
+        tmp_path / "data",
+        raw_subscription=[{"id": 1, "user_id": "a", "plan": "Gold"}],
+        raw_subscription_details=[purchase],
+        feed_subscription_details=records[:1],
+    )
+
+    def revenue_on(day):
+        return daily_warehouse_run(spark, data, warehouse, date(2025, 4, day)).first()[1]
+
+    assert revenue_on(1) == 20
+    write_file(tmp_path / f"data/{feed}.parquet/later.parquet", feed, records)
+    assert [revenue_on(1), revenue_on(2)] == [20, 30]
+
+
 @pytest.mark.parametrize("other_cutoffs", [[], [datetime(2000, 1, 1)]])
 def test_a_stopped_purge_finishes_for_the_same_users(
     spark, dirty_dir, tmp_path, monkeypatch, other_cutoffs

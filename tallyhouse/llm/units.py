@@ -18,6 +18,7 @@ from tallyhouse.llm.arrays import (
     list_of,
     offsets_of,
     ranges,
+    sums,
 )
 
 # A word is a run of anything but the six ASCII white-space characters.
@@ -86,6 +87,10 @@ class Words:
         distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
         return np.fromiter(distinct, np.uint64)[self.symbols]
 
+    def totals(self, per_word: np.ndarray) -> np.ndarray:
+        """Each text's sum of a whole number that is given for each word of the vocabulary."""
+        return sums(per_word[self.symbols], self.offsets)
+
     def byte_positions(self, rows: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Where each word of the given text begins in ``data``; after its last, where it ends."""
         following = np.append(self.starts, len(self.data))[units]

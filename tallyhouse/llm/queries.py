@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bpe import decode_ids, encode_texts, pack_ids
+from tallyhouse.llm.extraction import extract_main_text
 from tallyhouse.llm.frames import read_table
+from tallyhouse.llm.hamming_search import nearest_codes, sign_code
+from tallyhouse.llm.jaccard import near_duplicate_classes
+from tallyhouse.llm.mixing import mix_to_weights
+from tallyhouse.llm.quality import DEFAULT_BANDS, apply_bands, measure_quality
+from tallyhouse.llm.settings import BPE_RANKS, FERTILITY_MODEL, MIXTURE, URL_RULES
 from tallyhouse.llm.substring_dedup import remove_seen_passages
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
+from tallyhouse.llm.toxicity import fit_toxicity
+from tallyhouse.llm.url_filter import judge_urls
+from tallyhouse.llm.vocabularies import vocabulary_path
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what is cut for lying in a repeated 200-byte string, and a digest of the rest."""
+    """Per document, the bytes cut for lying in a repeat of 200, and a digest of the rest."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents")["doc_id", "text"]).select(
         "doc_id",
         "n_bytes",
@@ -25,3 +35,66 @@ def seen_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_seen_passages(read_table(spark, data_dir, "documents")["doc_id", "text"]).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule."""
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    rules = spark.range(0, 1, 1, 1).select(F.inline(listed).alias("host", "path", "verdict"))
+    return judge_urls(read_table(spark, data_dir, "pages")["page_id", "url"], rules).drop("url")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens, and digests of the ids and of what they decode to."""
+    ranks = vocabulary_path(BPE_RANKS)
+    return encode_texts(read_table(spark, data_dir, "documents")["doc_id", "text"], ranks).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(pack_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(spark, "token_ids", ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading list for as many words as the corpus has, at the target weights, in two epochs."""
+    mixed = mix_to_weights(read_table(spark, data_dir, "documents"), MIXTURE, max_epochs=2)
+    domain = F.col("leaf")[0].alias("domain")
+    return mixed.select("doc_id", domain, "lang", "source", "epoch", "position", "n_tokens")
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.75 between sets of 5-word shingles."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents")["doc_id", "text"])
+    return classes.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the ten of all embeddings whose signs differ from its own least."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codes = embeddings.select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
+    nearest = nearest_codes(codes, codes.where(F.col("id") % 50 == 0), k=10)
+    return nearest.withColumnRenamed("item_id", "vec_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, data_dir, "pages")["page_id", "url", "html"]
+    return extract_main_text(pages).drop("html")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and tokenizer measures, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")["doc_id", "text", "lang"]
+    judged = apply_bands(measure_quality(docs, vocabulary_path(FERTILITY_MODEL)).drop("text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    fertility = ["script", "n_tokens", *DEFAULT_BANDS]
+    reasons = F.array_join("outside_bands", ",").alias("outside_bands")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *fertility, reasons)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the fifth that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents")["doc_id", "text"]
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")

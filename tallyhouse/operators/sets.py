@@ -1,14 +1,24 @@
 """Unions, per-table counts and the comparison of two tables."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COPIES_PER_BLOCK = 10_000
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of plain values as a table that executors can read without starting Python."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def concatenate(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

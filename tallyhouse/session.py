@@ -1,16 +1,22 @@
 """Session set-up, shared scratch space and concurrent submission of Spark jobs."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
+Remover = Callable[[], object]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,6 +32,9 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_REMOVERS: WeakKeyDictionary[DataFrame, Remover] = WeakKeyDictionary()
+_BLOCK = threading.local()
+
 
 def start_session(name: str = "tallyhouse", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and catalog come from the submit command."""
@@ -62,15 +71,59 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as a table without lineage.
 
     The copy outlives any executor, its columns can be read separately, and its true size is known
-    when later joins are planned. It is removed when the application ends.
+    when later joins are planned. It is removed by :func:`release`, or when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    # The write fails if the folder exists, so only a folder made right here is ever removed.
-    rows.write.mode("errorifexists").parquet(folder)
+    remove = write_new(rows.write, folder, temporary=True)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _REMOVERS[table] = remove
+    getattr(_BLOCK, "tables", []).append(table)
+    return table
+
+
+def write_new(writer: DataFrameWriter, folder: str, temporary: bool = False) -> Remover:
+    """Write a new Parquet folder, and return a function that deletes it again.
+
+    The write fails if the folder exists, so only a folder made right here is ever removed. A
+    ``temporary`` one also goes when the application ends.
+    """
+    writer.mode("errorifexists").parquet(folder)
+    spark = SparkSession.active()
     written = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(folder)
+    files = written.getFileSystem(spark._jsc.hadoopConfiguration())
+    if temporary:
+        files.deleteOnExit(written)
+    return partial(files.delete, written, True)
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`materialize` returned and nothing will read again."""
+    for table in tables:
+        if remove := _REMOVERS.pop(table, None):
+            remove()
+
+
+@contextmanager
+def releasing() -> Iterator[list[DataFrame]]:
+    """List what this thread materializes in a block, and release what is still listed at its end."""
+    outer, _BLOCK.tables = getattr(_BLOCK, "tables", None), []
+    try:
+        yield _BLOCK.tables
+    finally:
+        release(*_BLOCK.tables)
+        del _BLOCK.tables
+        if outer is not None:
+            _BLOCK.tables = outer
+
+
+def counted(
+    rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """What ``write`` makes of the rows, and their number, which is taken while they are written."""
+    observation = Observation()
+    written = write(rows.observe(observation, F.count("*").alias("rows")))
+    return written, observation.get["rows"]
 
 
 def in_parallel(

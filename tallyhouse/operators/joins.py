@@ -1,13 +1,17 @@
 """Equi-joins whose hot keys are split over many tasks."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sets import concatenate
-from tallyhouse.operators.skew import SALT, HotKeys, find_hot_keys
-from tallyhouse.session import in_parallel, materialize
+from tallyhouse.operators.sets import stack
+from tallyhouse.operators.skew import SALT, HotKeys, find_hot_keys, hot_key_rows, parts_for
+from tallyhouse.session import shuffle_partitions
+
+# Spark sizes tasks by their input. A key whose rows multiply more than this is spread by hand.
+_MILD_FAN_OUT = 4
 
 
 def skew_join(
@@ -58,20 +62,39 @@ def salted_join(
 def left_join_all(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> DataFrame:
     """``rows`` left-joined to every lookup on ``key``; several matches multiply a row.
 
-    All joins share one partitioning, by key and salt, so the large table is shuffled at most once.
-    A left join cannot be split on its right side, so keys that are hot in the lookups take a path
-    of their own, made of inner joins.
+    A key is hot by the rows that it yields, which is the product of its rows in all the tables. The
+    joins share one partitioning, by key and salt, so the large table is shuffled at most once. Only
+    hot keys that the lookups multiply are dealt out anew before each join.
     """
     lookups = [lookup.where(F.col(key).isNotNull()) for lookup in lookups]
-    sides = [rows, concatenate(lookup.select(key) for lookup in lookups)]
-    found = in_parallel(rows.sparkSession, lambda side: find_hot_keys(side, [key]), sides)
-    hot_in_rows, hot_in_lookups = found.values()
-    if hot_in_lookups is None:
-        return _join_in_turn(rows, lookups, key, hot_in_rows)
-
-    ordinary, *theirs = [table.where(~hot_in_lookups.is_hot()) for table in (rows, *lookups)]
-    joined = _join_in_turn(ordinary, theirs, key, hot_in_rows)
-    return joined.unionByName(_join_crowded(rows, lookups, key, hot_in_lookups))
+    counts = _most_productive_keys([rows, *lookups], key)
+    multiplied = {hashed: own for hashed, own in counts.items() if math.prod(own[1:]) > _MILD_FAN_OUT}
+    large = {hashed: math.prod(own) for hashed, own in counts.items() if hashed not in multiplied}
+    hot = HotKeys([key], parts_for(rows.sparkSession, large)) if large else None
+    if not multiplied:
+        return _join_in_turn(rows, lookups, key, hot)
+
+    is_multiplied = HotKeys([key], dict.fromkeys(multiplied, 1)).is_hot()
+    ordinary, *theirs = [table.where(~is_multiplied) for table in (rows, *lookups)]
+    grown = rows.where(is_multiplied)
+    for step, lookup in enumerate(lookups, start=1):
+        sizes = {hashed: (math.prod(own[:step]), own[step]) for hashed, own in multiplied.items()}
+        grown = _join_on_grid(grown, lookup.where(is_multiplied), key, sizes)
+    return _join_in_turn(ordinary, theirs, key, hot).unionByName(grown)
+
+
+def _most_productive_keys(tables: Sequence[DataFrame], key: str) -> dict[int, list[int]]:
+    """The hashes of the keys that yield most rows, with their rows, at least 1, in each table.
+
+    As in :func:`find_hot_keys`, there are no more of them than shuffle partitions.
+    """
+    spark, numbers = tables[0].sparkSession, range(len(tables))
+    hashes = stack({n: tables[n].select(F.xxhash64(key).alias("hash")) for n in numbers}, "side")
+    counts = [F.greatest(F.count_if(F.col("side") == n), F.lit(1)) for n in numbers]
+    output = math.prod(counts, start=F.lit(1.0)).alias("output")
+    sized = hashes.groupBy("hash").agg(F.array(*counts).alias("counts"), output)
+    largest = sized.where(F.col("output") > hot_key_rows(spark)).orderBy(F.desc("output"))
+    return {row.hash: row.counts for row in largest.take(shuffle_partitions(spark))}
 
 
 def _join_in_turn(
@@ -85,21 +108,30 @@ def _join_in_turn(
     return rows.drop(SALT)
 
 
-def _join_crowded(
-    rows: DataFrame, lookups: Sequence[DataFrame], key: str, crowded: HotKeys
+def _join_on_grid(
+    left: DataFrame, right: DataFrame, key: str, sizes: Mapping[int, tuple[int, int]]
 ) -> DataFrame:
-    """Left joins for some keys, as inner joins with a row of nulls where a lookup has none."""
-    joined = rows.where(crowded.is_hot())
-    keys = materialize(joined.select(key).distinct())
-    for lookup in lookups:
-        matches = lookup.where(crowded.is_hot())
-        unmatched = keys.join(matches.select(key).distinct(), key, "left_anti")
-        padded = matches.unionByName(unmatched, allowMissingColumns=True)
-        if hot_here := find_hot_keys(matches, [key]):
-            joined = skew_join(padded, joined, key, hot=hot_here)
-        else:
-            joined = skew_join(joined, padded, key, hot=crowded)
-    return joined
+    """A left join in which each key, with the given rows on both sides, is cut into square cells."""
+    spark = left.sparkSession
+    cells = parts_for(spark, {hashed: math.prod(own) for hashed, own in sizes.items()}, per_task=32)
+    left_parts, right_parts = {}, {}
+    for hashed, (n_left, n_right) in sizes.items():
+        balanced = 2 ** max(round(math.log2(cells[hashed] * n_left / n_right) / 2), 0)
+        left_parts[hashed] = min(balanced, cells[hashed])
+        if left_parts[hashed] < cells[hashed]:
+            right_parts[hashed] = cells[hashed] // left_parts[hashed]
+    across, down = HotKeys([key], left_parts, "_across"), HotKeys([key], right_parts, "_down")
+    cell, tasks = F.expr("shiftleft(bigint(_across), 32) + _down"), shuffle_partitions(spark)
+
+    def in_cells(rows: DataFrame, own: HotKeys, other: HotKeys) -> DataFrame:
+        # Dealing the rows out first gives different salts even to exact copies.
+        placed = other.replicated(own.salted(rows.repartition(tasks))).withColumn("_cell", cell)
+        return placed.drop(own.salt, other.salt).repartition(tasks, key, "_cell")
+
+    matches = in_cells(right, down, across).withColumn("_matched", F.lit(True))
+    joined = in_cells(left, across, down).join(matches, [key, "_cell"], "left")
+    # A key whose right side is cut has matches, even if chance leaves one of its cells without.
+    return joined.where(F.col("_matched") | ~down.is_hot()).drop("_matched", "_cell")
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

@@ -25,6 +25,7 @@ class HotKeys:
 
     columns: Sequence[str]
     parts_by_hash: Mapping[int, int]
+    salt: str = SALT
 
     def is_hot(self) -> Column:
         """Whether a row has one of the keys; never null."""
@@ -35,11 +36,11 @@ class HotKeys:
         # A row's content and input partition are the same when a task is repeated, and together
         # they spread even exact copies.
         part = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._parts())
-        return rows.withColumn(SALT, F.when(self.is_hot(), part).otherwise(0).cast("int"))
+        return rows.withColumn(self.salt, F.when(self.is_hot(), part).otherwise(0).cast("int"))
 
     def replicated(self, rows: DataFrame) -> DataFrame:
         """Each row once for every salt of its key, to be joined with :meth:`salted` rows."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
 
     def _parts(self) -> Column:
         """Into how many parts a row's key should be split: 1 unless it is hot."""
@@ -77,9 +78,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         .orderBy(F.desc("rows"))
         .take(partitions)
     )
-    if not largest:
-        return None
-    # All keys together get at most 10 P parts. Powers of two keep the expression for them small.
-    part_rows = max(threshold, sum(key.rows for key in largest) / (4 * partitions))
-    doublings = {key.hash: max(0, math.ceil(math.log2(key.rows / part_rows))) for key in largest}
-    return HotKeys(keys, {hashed: 2**power for hashed, power in doublings.items()})
+    return HotKeys(keys, parts_for(spark, dict(largest))) if largest else None
+
+
+def parts_for(spark: SparkSession, sizes: Mapping[int, float], per_task: int = 4) -> dict[int, int]:
+    """Into how many parts to cut keys of these sizes: together a few times ``per_task`` per task.
+
+    Powers of two keep the expression for them small.
+    """
+    even_share = sum(sizes.values()) / (per_task * shuffle_partitions(spark))
+    part_rows = max(hot_key_rows(spark), even_share)
+    return {key: 2 ** math.ceil(math.log2(max(size / part_rows, 1))) for key, size in sizes.items()}

@@ -6,6 +6,7 @@ gives a signature, and close texts share at least one. The filter loses no match
 signatures does not depend on the length of a text.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, hot_key_rows
 from tallyhouse.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
@@ -50,6 +51,29 @@ def close_texts(texts: DataFrame, block: Sequence[str], hot: HotKeys | None = No
     return candidates.where(F.col("edits") > 0).distinct()
 
 
+def close_bearers(bearers: DataFrame, block: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """The pairs ``a`` < ``b`` of ids within a block whose texts are at most two ``edits`` apart.
+
+    ``bearers`` holds the ``block`` columns, ``text`` and an ``id`` that is unique in its block.
+    Different texts are matched once each and then stand for all their bearers. Those are cut into
+    small teams, and the pairs of teams are dealt out, so even one text's pairs spread over all tasks.
+    """
+    spark, named = bearers.sparkSession, [*block, "text"]
+    texts = bearers.groupBy(*named).count()
+    repeated = texts.where("count > 1").selectExpr(*block, "text text_a", "text text_b", "0 edits")
+    pairs = close_texts(texts.drop("count"), block, hot).unionByName(repeated)
+
+    n_teams = F.ceil(F.col("count") / math.isqrt(hot_key_rows(spark)))
+    teams = skew_join(bearers, texts, named).groupBy(*named, F.pmod(F.xxhash64("id"), n_teams))
+    teams = teams.agg(F.sort_array(F.collect_list("id")).alias("ids")).select(*named, "ids")
+    for side in ("a", "b"):
+        renamed = teams.withColumnsRenamed({"text": f"text_{side}", "ids": side})
+        pairs = skew_join(pairs, renamed, [*block, f"text_{side}"])
+    dealt = pairs.select("a", "b", "edits").repartition(shuffle_partitions(spark))
+    single = dealt.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+    return single.where("edits > 0 OR a < b").selectExpr("least(a, b) a", "greatest(a, b) b", "edits")
+
+
 def _with_pieces(texts: DataFrame, block: Sequence[str], hot: HotKeys | None) -> DataFrame:
     """The texts that are not alone in their block, with the number of ``pieces`` for that block."""
     sizes = texts.groupBy(*block).count().where(F.col("count") > 1)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import full_name
 from tallyhouse.models.staging import staged_user_columns
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.similarity import close_texts
+from tallyhouse.operators.similarity import close_bearers
 from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.session import materialize
 from tallyhouse.sources.raw import read_raw
@@ -23,19 +22,7 @@ def duplicate_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         read_raw(spark, data_dir, "user"), ["user_id", "first_name", "last_name", *block]
     )
     name = full_name(F.col("first_name"), F.col("last_name")).alias("text")
-    users = materialize(profiles.dropna().select("user_id", *block, name))
-
-    crowded = find_hot_keys(users, block)
-    names = users.groupBy(*block, "text").count()
-    repeated = names.where(F.col("count") > 1).selectExpr(
-        *block, "text AS text_a", "text AS text_b", "0 AS edits"
-    )
-    pairs = close_texts(names.drop("count"), block, crowded).unionByName(repeated)
-    for side in ("a", "b"):
-        bearers = users.withColumnsRenamed({"user_id": side, "text": f"text_{side}"})
-        pairs = skew_join(pairs, bearers, [*block, f"text_{side}"])
-    return pairs.where((F.col("edits") > 0) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("user_id_a"),
-        F.greatest("a", "b").alias("user_id_b"),
-        F.col("edits").cast("bigint").alias("name_distance"),
+    users = materialize(profiles.dropna().select(F.col("user_id").alias("id"), *block, name))
+    return close_bearers(users, block, find_hot_keys(users, block)).selectExpr(
+        "a AS user_id_a", "b AS user_id_b", "bigint(edits) AS name_distance"
     )

@@ -14,10 +14,10 @@ from tallyhouse.operators.joins import left_join_all, salted_join, skew_join
 from tallyhouse.operators.quantiles import cumulative, median_of, percentile_of
 from tallyhouse.operators.running import following, preceding, with_running
 from tallyhouse.operators.sets import differences
-from tallyhouse.operators.similarity import close_texts
+from tallyhouse.operators.similarity import close_bearers, close_texts
 from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.operators.temporal import as_of, events_within
-from tests.support import assert_same_rows, final_plan, settings
+from tests.support import assert_same_rows, final_plan, rows_per_task, settings
 
 # Spark's thresholds for splitting a partition, scaled down to the size of a test.
 EAGER_SPLITTING = {
@@ -75,6 +75,28 @@ def test_left_joins_keep_a_hot_key_that_one_lookup_lacks(spark, small_hot_keys):
     assert_same_rows(left_join_all(rows, [many, few], "k").collect(), expected)
 
 
+@pytest.mark.parametrize(("n_rows", "n_matches"), [(2_000, 8), (1, 50)])
+def test_left_joins_are_split_by_the_rows_that_they_yield(spark, n_rows, n_matches):
+    def of_one_user(count, column):
+        return spark.range(count, numPartitions=1).selectExpr("id DIV 9999 AS k", f"id {column}")
+
+    lookups = [of_one_user(n_matches, column) for column in "abcd"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = left_join_all(of_one_user(n_rows, "n"), lookups, "k")
+        number = sum(F.col(column) * n_matches**power for power, column in enumerate("abcdn"))
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(number)).collect()
+    _, sizes, sums = zip(*tasks)
+    total = n_rows * n_matches**4
+    assert (sum(sizes), sum(sums)) == (total, total * (total - 1) // 2)
+    assert max(sizes) < 1.5 * total / 8
+
+
+def test_the_pairs_of_one_name_are_spread_over_all_tasks(spark):
+    equal = spark.range(3_000).selectExpr("id", "id DIV 9999 AS block", "'ann lee' AS text")
+    sizes = rows_per_task(close_bearers(equal, ["block"]))
+    assert sum(sizes) == 4_498_500 and max(sizes) < 1.5 * sum(sizes) / 8
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_running_aggregates_carry_across_ranges(spark, small_hot_keys, keys):
     rng = random.Random(0)

@@ -5,20 +5,22 @@ never by pairs, so a hub with a billion nodes costs a billion rows. Every step i
 splittable join, and its result is written to the shared folder so that it survives a lost executor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join, skew_join
-from tallyhouse.operators.skew import find_hot_keys
-from tallyhouse.session import materialize
+from tallyhouse.operators.sets import concatenate
+from tallyhouse.operators.skew import find_hot_keys, hot_key_rows
+from tallyhouse.session import counted, materialize, release
 
 _DIFFUSION_STEPS_PER_WRITE = 5
+_DISTANCE_STEPS_PER_MERGE = 32
 
 
 def shared_links(links: DataFrame) -> DataFrame:
     """The links to hubs that have more than one node, each with the hub's ``smallest`` node.
 
-    The links may repeat, and should be cheap to read again.
+    The links may repeat, and should be stored, because they are read three times.
     """
     ends = links.groupBy("hub").agg(F.min("node").alias("smallest"), F.max("node").alias("largest"))
     shared = ends.where(F.col("smallest") < F.col("largest")).drop("largest")
@@ -45,23 +47,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with a single neighbour goes wherever that one goes, which folds a star in one step.
     """
     merges = []
-    remaining = materialize(undirected(edges))
-    while not merges or not remaining.isEmpty():
+    remaining, n_edges = counted(undirected(edges))
+    may_have_hot_component = n_edges > hot_key_rows(edges.sparkSession)
+    while n_edges or not merges:
         merged_into = materialize(_merge_targets(remaining, step=len(merges)))
         merges.append(merged_into)
+        shrunk = superseded = remaining
         for end in ("a", "b"):
-            renamed = skew_join(remaining, merged_into.withColumnRenamed("node", end), end)
-            remaining = renamed.withColumn(end, F.col("label")).drop("label")
-        remaining = materialize(undirected(remaining))
+            renamed = skew_join(shrunk, merged_into.withColumnRenamed("node", end), end)
+            shrunk = renamed.withColumn(end, F.col("label")).drop("label")
+        remaining, n_edges = counted(undirected(shrunk))
+        release(superseded)
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         later = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
         followed = skew_join(earlier, later, "label", "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     labels = materialize(labels)
-    summary = [F.min("node").alias("component"), F.count("*").alias("size")]
-    return salted_join(labels, labels.groupBy("label").agg(*summary), "label").drop("label")
+    release(remaining, *merges)
+    summary = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    hot = find_hot_keys(labels, ["label"]) if may_have_hot_component else None
+    return skew_join(labels, summary, "label", hot=hot).drop("label")
 
 
 def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
@@ -76,17 +83,22 @@ def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     arcs = materialize(shared_links(links).select("node", "hub").distinct().select(both_ways))
 
     start = sources.select(vertex.alias("vertex"), F.col("node").alias("nearest")).distinct()
-    best = materialize(start.withColumns({"distance": F.lit(0), "is_new": F.lit(True)}))
-    arcs = _bridged(arcs, ends=best.select("vertex"))
+    improved, n_improved = counted(start.withColumn("distance", F.lit(0).cast("bigint")))
+    arcs = _bridged(arcs, ends=improved.select("vertex"))
     hot = find_hot_keys(arcs, ["origin"])
-    while not (improved := best.where("is_new")).isEmpty():
+    # Each step writes only the vertices that it improves, and the best of a vertex's rows counts.
+    found = [improved]
+    while n_improved:
         offers = skew_join(arcs, improved.withColumnRenamed("vertex", "origin"), "origin", hot=hot)
-        offers = offers.withColumn("distance", F.col("distance") + F.col("length"))
-        # An offer that only ties loses, because false sorts before true.
-        contenders = best.withColumn("is_new", F.lit(False)).unionByName(offers[best.columns])
-        winner = F.min(F.struct("distance", "nearest", "is_new")).alias("winner")
-        best = materialize(contenders.groupBy("vertex").agg(winner).select("vertex", "winner.*"))
-    nodes = best.where(F.col("vertex").startswith("n"))
+        offers = _closest(offers.withColumn("distance", F.col("distance") + F.col("length")))
+        known = concatenate(found).select(F.col("vertex").alias("known"), _remoteness().alias("at"))
+        is_no_gain = (F.col("vertex") == F.col("known")) & (F.col("at") <= _remoteness())
+        improved, n_improved = counted(offers.join(known, is_no_gain, "left_anti"))
+        if len(found) == _DISTANCE_STEPS_PER_MERGE:
+            superseded, found = found, [materialize(_closest(concatenate(found)))]
+            release(*superseded)
+        found.append(improved)
+    nodes = _closest(concatenate(found).where(F.col("vertex").startswith("n")))
     return nodes.selectExpr("substr(vertex, 2) AS node", "distance DIV 2 AS hops", "nearest")
 
 
@@ -114,6 +126,7 @@ def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> D
     around = F.sum(F.col("score") * F.col("weight")) / F.sum("weight")
     next_score = ((1 - damping) * F.max("seed") + damping * around).alias("score")
     scores = nodes.select("node", F.col("seed").alias("score"))
+    last_stored = scores
     for step in range(1, steps + 1):
         held = skew_join(weighted.select("node", "hub"), scores, "node", hot=hot_nodes)
         hub_scores = held.groupBy("hub").agg(F.avg("score").alias("score"))
@@ -121,6 +134,8 @@ def diffuse(seeds: DataFrame, links: DataFrame, steps: int, damping: float) -> D
         scores = offered.groupBy("node").agg(next_score)
         if step % _DIFFUSION_STEPS_PER_WRITE == 0:
             scores = materialize(scores)
+            release(last_stored)
+            last_stored = scores
     return seeds.join(scores, "node", "left").withColumn("score", F.coalesce("score", "seed"))
 
 
@@ -147,10 +162,19 @@ def _bridged(arcs: DataFrame, ends: DataFrame) -> DataFrame:
         longer = skew_join(arcs.where(is_open), earlier, ["origin", "behind"]).selectExpr(
             "vertex", "via", "its_origin", "length + its_length", "its_behind"
         )
-        arcs, before = materialize(arcs.where(~is_open).union(longer)), unfinished
+        superseded, arcs, before = arcs, materialize(arcs.where(~is_open).union(longer)), unfinished
+        release(superseded)
     return arcs.where(~is_open).select("vertex", "origin", "length")
 
 
+def _remoteness() -> Column:
+    return F.struct("distance", "nearest")
+
+
+def _closest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("vertex").agg(F.min(_remoteness()).alias("at")).select("vertex", "at.*")
+
+
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     """Each ``node`` with the ``label`` under which it goes into the next step."""
     a, b = F.col("a"), F.col("b")

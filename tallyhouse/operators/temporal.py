@@ -27,7 +27,7 @@ def as_of(
     usable = versions.dropna(subset=[key])
     changes = usable.select(key, time, row_id, F.struct(time, row_id, *values).alias("_change"))
     timeline = events.unionByName(changes, allowMissingColumns=True)
-    timeline = timeline.withColumn("_is_event", F.col("_change").isNull())
+    timeline = materialize(timeline).withColumn("_is_event", F.col("_change").isNull())
     filled = with_running(
         timeline, [key], [time, "_is_event", row_id], version=preceding(F.max, "_change")
     )

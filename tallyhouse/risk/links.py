@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.users import identified
 from tallyhouse.operators import graph
 from tallyhouse.operators.sets import concatenate, distinct_keys
+from tallyhouse.session import materialize
 from tallyhouse.sources.raw import read_raw, read_raw_tables
 
 IDENTIFIERS = {
@@ -16,7 +17,10 @@ IDENTIFIERS = {
 
 
 def identifier_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user (``node``) with each non-empty identifier (``hub``) in any of their rows."""
+    """Each user (``node``) with each non-empty identifier (``hub``) in any of their rows.
+
+    The links are stored, because every use reads them several times.
+    """
 
     def links_in(table: str, column: str) -> DataFrame:
         rows = identified(read_raw(spark, folder, table)).where(F.col(column) != "")
@@ -24,7 +28,7 @@ def identifier_links(spark: SparkSession, folder: str) -> DataFrame:
         hub = F.concat(column, F.lit(f" {table}"))
         return rows.select(F.col("user_id").alias("node"), hub.alias("hub"))
 
-    return concatenate(links_in(*identifier) for identifier in IDENTIFIERS.items())
+    return materialize(concatenate(links_in(*identifier) for identifier in IDENTIFIERS.items()))
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Which user ids are one person, learned without labels.
 
-Accounts are paired where they share evidence, and each pair is described by what agrees. A mixture
-model in the manner of Fellegi and Sunter then learns how often each thing agrees for one person,
-for relatives and for strangers. Telling relatives apart matters: a household shares an address and
+Two accounts can be one person only if they agree in three of four things: first name, last name,
+birth date and any piece of evidence. Every such pair is described by what agrees. A mixture model in
+the manner of Fellegi and Sunter then learns how often each thing agrees for one person, for twins,
+for other relatives and for strangers. Telling these apart matters: a household shares an address and
 often a card, and is still several people.
 """
 
@@ -13,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_integer
-from tallyhouse.functions.text import folded, full_name
+from tallyhouse.functions.text import folded
 from tallyhouse.functions.times import parse_date
 from tallyhouse.models.users import identified
 from tallyhouse.operators.graph import connected_components, spanning_edges, undirected
 from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.sets import concatenate
-from tallyhouse.operators.similarity import MAX_EDITS, close_texts
+from tallyhouse.operators.similarity import MAX_EDITS, close_bearers
 from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.session import in_parallel, materialize
 from tallyhouse.sources.raw import loaded_at, read_raw_tables
@@ -37,18 +38,25 @@ RECORD_COLUMNS = (
     "address",
 )
 
-# Where learning starts: the chance that each thing agrees for one person, relatives and strangers.
+# Where learning starts: the chance that each thing agrees for one person, twins, other relatives and
+# strangers. Whether a name is spelled the same is asked only if it agrees at all.
 PRIOR_AGREEMENT = {
-    "first_name": (0.97, 0.02, 0.20),
-    "last_name": (0.90, 0.60, 0.20),
-    "birth_date": (0.95, 0.01, 0.10),
-    "insurance": (0.60, 0.01, 0.01),
-    "contact": (0.40, 0.10, 0.01),
-    "zip": (0.80, 0.70, 0.05),
-    "street": (0.40, 0.60, 0.01),
-    "payment": (0.30, 0.40, 0.30),
+    "first_name": (0.98, 0.03, 0.02, 0.20),
+    "first_name_spelling": (0.85, 0.10, 0.50, 0.70),
+    "last_name": (0.90, 0.90, 0.60, 0.20),
+    "last_name_spelling": (0.70, 0.95, 0.95, 0.70),
+    "birth_date": (0.95, 0.99, 0.01, 0.10),
+    "insurance": (0.60, 0.01, 0.01, 0.01),
+    "contact": (0.40, 0.10, 0.10, 0.01),
+    "zip": (0.80, 0.85, 0.70, 0.05),
+    "street": (0.40, 0.60, 0.60, 0.01),
+    "payment": (0.30, 0.40, 0.40, 0.30),
 }
 _SHARED_KINDS = ("insurance", "contact", "zip", "street", "payment")
+_NAMES = ("first_name", "last_name")
+
+# A name may be misspelt once for every so many letters, and twice at most.
+_LETTERS_PER_EDIT = 4
 
 # The starting values weigh as much as this many pairs per class.
 _PRIOR_PAIRS = 20
@@ -64,23 +72,22 @@ def resolve_user_identities(
     its person. Returns every user id with its person's record.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    raw = read_raw_tables(spark, data_dir, ["user", "bank", "credit_card"])
-    inputs = {"accounts": _accounts(raw["user"]), "evidence": _evidence(raw)}
-    accounts, evidence = in_parallel(spark, lambda name: materialize(inputs[name]), inputs).values()
-
-    users = materialize(_summaries(accounts, evidence))
-    pairs = materialize(_compare(_candidates(users, evidence), users, evidence))
+    accounts, users, evidence = describe_users(
+        read_raw_tables(spark, data_dir, ["user", "bank", "credit_card"])
+    )
+    pairs = materialize(compare_pairs(candidate_pairs(users, evidence), users, evidence))
     matches = pairs.withColumn("probability", same_person_probability(pairs))
-    matches = matches.where(F.col("probability") >= threshold)
-    groups = connected_components(matches).withColumnRenamed("node", "user_id")
+    matches = matches.where(F.col("plausible") & (F.col("probability") >= threshold))
     best = (
-        matches.select(F.explode(F.array("a", "b")).alias("user_id"), "probability")
-        .groupBy("user_id")
+        matches.select(F.explode(F.array("a", "b")).alias("node"), "probability")
+        .groupBy("node")
         .agg(F.max("probability").alias("match_probability"))
+        .join(connected_components(matches), "node", "left")
+        .selectExpr("node AS stand_in", "coalesce(component, node) AS person", "match_probability")
     )
     members = warehouse.save(
-        accounts.join(groups.join(best, "user_id"), "user_id", "left").select(
-            "user_id", F.coalesce("component", "user_id").alias("person_id"), "match_probability"
+        skew_join(users, best, "stand_in", "left").selectExpr(
+            "user_id", "coalesce(person, user_id) AS person_id", "match_probability"
         ),
         "person_account",
         IDENTITY,
@@ -94,11 +101,19 @@ def resolve_user_identities(
     return salted_join(members, people, "person_id")
 
 
+def describe_users(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of each user's record, of what is compared about them, and of their evidence."""
+    inputs = {"accounts": _accounts(raw["user"]), "evidence": _evidence(raw)}
+    stored = in_parallel(raw["user"].sparkSession, lambda name: materialize(inputs[name]), inputs)
+    accounts, evidence = stored.values()
+    return accounts, materialize(_summaries(accounts, evidence)), evidence
+
+
 def same_person_probability(pairs: DataFrame) -> Column:
     """Fit the mixture to ``pairs`` by expectation maximisation, and return its verdict on a pair.
 
     Each comparison is true, false or, if a side lacks the value, null. Spark reduces the pairs to
-    the counts of their at most 3**8 patterns, and only these are iterated over.
+    the counts of their at most 4**2 * 3**6 patterns, and only these are iterated over.
     """
     prior = np.array(list(PRIOR_AGREEMENT.values()))
     counted = pairs.groupBy(*PRIOR_AGREEMENT).count().collect()
@@ -166,51 +181,54 @@ def _evidence(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _summaries(accounts: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Each user's names and birth date, and how much evidence of which kinds they have."""
-    first, last = F.col("first_name.value"), F.col("last_name.value")
-    held = [F.bool_or(F.col("kind") == kind).alias(kind) for kind in _SHARED_KINDS]
-    amounts = evidence.groupBy("user_id").agg(F.count("*").alias("items"), *held)
-    people = accounts.select(
-        "user_id",
-        folded(first).alias("first_name"),
-        folded(last).alias("last_name"),
-        full_name(first, last).alias("name"),
-        F.col("date_of_birth.value").alias("born"),
-    )
-    return people.join(amounts, "user_id")
-
-
-def _candidates(users: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) that share evidence, and a birth date or a name within two edits.
+    """Each user's names and birth date, and how much evidence of which kinds they have.
 
-    Users who agree in both things are paired with the first of them instead of with each other.
+    Users who are equal in all that is compared have the smallest of their ids as ``stand_in``.
     """
+    held = [F.bool_or(F.col("kind") == kind).alias(kind) for kind in _SHARED_KINDS]
+    digest = F.bit_xor("item").alias("digest")
+    amounts = evidence.groupBy("user_id").agg(F.count("*").alias("items"), digest, *held)
+    names = [folded(F.col(name)["value"]).alias(name) for name in _NAMES]
+    people = accounts.select("user_id", *names, F.col("date_of_birth.value").alias("born"))
+    people = people.join(amounts, "user_id", "left")
+    compared = [*_NAMES, "born", "digest"]
+    stand_ins = people.groupBy(*compared).agg(F.min("user_id").alias("stand_in"))
+    return skew_join(people, stand_ins, compared, nulls_match=True)
+
+
+def candidate_pairs(users: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Every plausible pair (``a``, ``b``) of stand-ins, and some others to learn from.
+
+    Each way of agreeing in three things is a block and a text that must be close. All involve a
+    name, so a card that millions share pairs only its namesakes. A stand-in for several users is also
+    paired with itself.
+    """
+    distinct = users.where("user_id = stand_in").select("user_id", F.struct("*").alias("user"))
     telling = evidence.where(F.col("kind") != "zip").drop("kind")
     shared = telling.groupBy("item").count().where(F.col("count") > 1)
-    common = find_hot_keys(telling, ["item"])
-    holders = skew_join(telling, shared, "item", "left_semi", hot=common)
-    holders = materialize(skew_join(holders, users["user_id", "name", "born"], "user_id"))
-
-    hubs = [
-        F.when(F.concat(*alike).isNotNull(), F.xxhash64("item", *alike))
-        for alike in (["name"], ["born"], ["name", "born"])
+    holders = salted_join(telling, shared, "item", "left_semi")
+    holders = materialize(skew_join(holders, distinct, "user_id"))
+
+    def blocked(rows: DataFrame, text: Column, kind: str, *equal: str) -> DataFrame:
+        block = F.when(F.isnotnull(equal[-1]), F.xxhash64(F.lit(kind), *equal))
+        return rows.select(F.col("user_id").alias("id"), block.alias("block"), text.alias("text"))
+
+    user = F.col("user")
+    ways = [
+        blocked(distinct, _short_name(user), "born", "user.born"),
+        blocked(holders, _short_name(user), "item", "item"),
+        *[blocked(holders, _leading(user[name]), name, "item", "user.born") for name in _NAMES],
     ]
-    links = holders.select(F.col("user_id").alias("node"), F.explode(F.array(*hubs)).alias("hub"))
-
-    bearers = materialize(
-        holders.dropna(subset=["name"])
-        .groupBy("item", F.col("name").alias("text"))
-        .agg(F.min("user_id").alias("first"))
-    )
-    misspelt = close_texts(bearers.drop("first"), ["item"], common)
-    for side in ("a", "b"):
-        named = bearers.withColumnsRenamed({"text": f"text_{side}", "first": side})
-        misspelt = skew_join(misspelt, named, ["item", f"text_{side}"])
-    return undirected(spanning_edges(links.dropna()).unionByName(misspelt["a", "b"]))
+    bearers = materialize(concatenate(ways).dropna())
+    close = close_bearers(bearers, ["block"], find_hot_keys(bearers, ["block"]))
+    # One pair per holder of shared evidence shows the model what relatives and strangers look like.
+    acquainted = spanning_edges(holders.selectExpr("user_id AS node", "item AS hub"))
+    with_itself = users.where("user_id != stand_in").selectExpr("stand_in a", "stand_in b").distinct()
+    return undirected(close.drop("edits").union(acquainted)).union(with_itself)
 
 
-def _compare(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> DataFrame:
-    """The pairs with one column per comparison."""
+def compare_pairs(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with one column per comparison, and whether they are ``plausible``."""
     for side in ("a", "b"):
         described = users.select(F.col("user_id").alias(side), F.struct("*").alias(f"of_{side}"))
         pairs = skew_join(pairs, described, side)
@@ -219,7 +237,12 @@ def _compare(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> DataFra
         pairs.select(
             "a",
             "b",
-            *[_same_name(a[name], b[name]).alias(name) for name in ("first_name", "last_name")],
+            *[_same_name(a[name], b[name]).alias(name) for name in _NAMES],
+            *[
+                F.when(_same_name(a[name], b[name]), a[name] == b[name]).alias(f"{name}_spelling")
+                for name in _NAMES
+            ],
+            (F.levenshtein(_short_name(a), _short_name(b), MAX_EDITS) >= 0).alias("whole_name"),
             (a["born"] == b["born"]).alias("birth_date"),
             *[F.when(a[kind] & b[kind], False).alias(kind) for kind in _SHARED_KINDS],
             F.when(a["items"] <= b["items"], F.col("a")).otherwise(F.col("b")).alias("user_id"),
@@ -237,14 +260,26 @@ def _compare(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> DataFra
         for kind in _SHARED_KINDS
     }
     compared = pairs.join(agreed, ["a", "b"], "left").withColumns(verdicts)
-    return compared.select("a", "b", *PRIOR_AGREEMENT)
+    first, last, born = map(F.col, (*_NAMES, "birth_date"))
+    has_evidence = F.exists("kinds", lambda kind: kind != "zip")
+    both_names = first & last & F.col("whole_name")
+    plausible = (both_names & (born | has_evidence)) | ((first | last) & born & has_evidence)
+    return compared.select("a", "b", *PRIOR_AGREEMENT, plausible.eqNullSafe(True).alias("plausible"))
 
 
 def _same_name(one: Column, other: Column) -> Column:
     """Whether two names differ only by a misspelling or by an added second name."""
-    leading = [F.substring_index(F.translate(name, "-", " "), " ", 1) for name in (one, other)]
-    distances = [F.levenshtein(*names, MAX_EDITS) for names in ((one, other), leading)]
-    return F.greatest(*distances) >= 0
+    one, other = _leading(one), _leading(other)
+    allowed = F.greatest(F.length(one), F.length(other)) / _LETTERS_PER_EDIT
+    return F.levenshtein(one, other, MAX_EDITS).between(0, allowed)
+
+
+def _leading(name: Column) -> Column:
+    return F.substring_index(F.translate(name, "-", " "), " ", 1)
+
+
+def _short_name(user: Column) -> Column:
+    return F.concat(_leading(user["first_name"]), F.lit(" "), _leading(user["last_name"]))
 
 
 def _filled(text: Column) -> Column:

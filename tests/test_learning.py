@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from tallyhouse.learning.anomalies import account_anomaly_scores
 from tallyhouse.learning.churn import churn_scores, cross_fitted_scores
 from tallyhouse.learning.forecast import signup_forecast
-from tallyhouse.learning.identities import resolve_user_identities
+from tallyhouse.learning.identities import (
+    candidate_pairs,
+    compare_pairs,
+    describe_users,
+    resolve_user_identities,
+)
 from tallyhouse.learning.ratings import rating_predictions
 from tallyhouse.learning.segments import user_segments
+from tallyhouse.sources.raw import read_raw_tables
 from tests.dirty_data import dirty_tables
 from tests.support import assert_same_rows, run_sql, sample_dir, write_tables
 
@@ -182,3 +188,43 @@ def test_second_signups_are_merged_but_not_households_or_coincidences(spark, tmp
     assert merged.last_name == accounts["001 again"]["last_name"]
     assert merged.email == accounts["001"]["email"]
     assert merged.accounts == 2 and math.isclose(merged.match_probability, 1, abs_tol=0.01)
+
+
+def test_a_stranger_hides_no_match_and_twins_stay_apart(spark, tmp_path):
+    def person(user, first, last, **more):
+        shared = {"date_of_birth": "1980-05-05", "zip_code": "11111"}
+        return shared | {"user_id": user, "first_name": first, "last_name": last} | more
+
+    def twin(name, number):
+        own = {"social_insurance_number": number, "email": f"{name}@example.test"}
+        return person(name, name, "Berg", zip_code="22222", street_address="1 Elm", **own)
+
+    rows = [person("a", "Tom", "Quill"), twin("Ann", "1"), twin("Ian", "2")]
+    rows += [person("b", "Margaret", "Holloway"), person("c", "Margaret", "Holloway-Wexley")]
+    rows += [person(f"copy {number}", "Test", "User") for number in range(5)]
+    result = resolve_user_identities(spark, write_tables(tmp_path, raw_user=rows)).collect()
+    merged = {row.user_id: row.person_id for row in result if row.user_id != row.person_id}
+    assert merged == {"c": "b"} | {f"copy {number}": "copy 0" for number in range(1, 5)}
+
+
+def test_blocking_finds_every_plausible_pair_without_pairing_all(spark, tmp_path):
+    rng = random.Random(1)
+    choices = {
+        "first_name": ["Ann", "Anne", "Ian", "Margaret", "Margret", "Anne-Marie", "Bo", "Cy", None],
+        "last_name": ["Berg", "Burg", "Holloway", "Holoways", "Lee Wexley", "Lee", "Ott", None],
+        "date_of_birth": [f"1980-05-0{day}" for day in range(1, 8)] + [None],
+        "zip_code": ["1", "2", "3", None],
+    }
+    rows = [
+        {"user_id": str(number)} | {name: rng.choice(values) for name, values in choices.items()}
+        for number in range(150)
+    ]
+    cards = [{"user_id": row["user_id"], "credit_card_number": "1000"} for row in rows[:100]]
+    folder = write_tables(tmp_path, raw_user=rows, raw_credit_card=cards)
+    _, users, evidence = describe_users(read_raw_tables(spark, folder))
+    ids = users.select("stand_in").distinct()
+    everyone = ids.toDF("a").crossJoin(ids.toDF("b")).where("a < b")
+    plausible = compare_pairs(everyone, users, evidence).where("plausible")["a", "b"].collect()
+    candidates = candidate_pairs(users, evidence).collect()
+    assert len(plausible) > 100 and set(plausible) <= set(candidates)
+    assert len(candidates) < everyone.count() / 10

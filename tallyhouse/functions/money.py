@@ -1,8 +1,9 @@
 """Money arithmetic whose totals do not depend on how the rows are partitioned.
 
 Amounts are stored as doubles, and a sum of doubles changes with the order of its terms. Whole
-numbers add exactly up to 2**53, so totals are taken in cents: they are exact up to 90 trillion,
-cost no more than a plain sum and, unlike decimals, cannot overflow on a wild value.
+numbers add exactly up to 2**53, so totals are taken in cents. They cost no more than a plain sum
+and, unlike decimals, cannot overflow on a wild value. They are exact up to 90 trillion; a larger
+total is rounded, and its last digits may then differ from run to run.
 """
 
 from pyspark.sql import Column

@@ -10,7 +10,7 @@ from tallyhouse.models.staging import staged_user_columns
 from tallyhouse.models.users import current_plans, identified, spending
 from tallyhouse.operators.joins import left_join_all, salted_join
 from tallyhouse.operators.running import following, preceding, with_running
-from tallyhouse.operators.sets import rows_per_key
+from tallyhouse.operators.sets import distinct_keys, rows_per_key
 from tallyhouse.schemas import PURCHASE_RANGES
 from tallyhouse.session import in_parallel, materialize
 from tallyhouse.sources.raw import read_raw, read_records
@@ -108,39 +108,55 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the change in synced net revenue from each week to the next by what buyers did.
 
-    A buyer's ``movement`` in a week, which starts on Monday, is new, returned, expanded, steady,
-    contracted or lapsed. A week's ``change`` values add up to its revenue less that of the last.
+    Weeks start on Monday, and the first is the ``opening`` balance. After it a buyer's ``movement``
+    is new, returned, expanded, steady, contracted or lapsed. Whoever has a stored purchase is not
+    new, and purchases without a user are ``unattributed``. A week's ``change`` values add up to its
+    revenue less that of the last. A week is ``complete`` if the feed spans it; in the running week,
+    buyers who have not come back yet are ``pending`` rather than lapsed.
     """
-    records = identified(read_records(spark, data_dir, "subscription_details"))
-    monday = F.date_sub(F.to_date("written_at"), F.weekday("written_at"))
-    priced = records.select("user_id", monday.alias("week"), net_cents().alias("cents")).dropna()
-    weekly = priced.groupBy("user_id", "week").agg(F.sum("cents").alias("cents"))
+    day, week, cents, before = F.col("day"), F.col("week"), F.col("cents"), F.col("before")
+    records = read_records(spark, data_dir, "subscription_details")
+    weekly = materialize(
+        records.select("user_id", F.to_date("written_at").alias("day"), net_cents().alias("cents"))
+        .dropna(subset=["cents"])
+        .groupBy("user_id", F.date_sub(day, F.weekday(day)).alias("week"))
+        .agg(F.sum(cents).alias("cents"), F.min(day).alias("first"), F.max(day).alias("last"))
+    )
+    first_day, last_day = map(F.lit, weekly.agg(F.min("first"), F.max("last")).first())
+    known = distinct_keys([read_raw(spark, data_dir, "subscription_details")], "user_id")
 
     # A buyer's window holds one row per week.
     of_buyer = Window.partitionBy("user_id").orderBy("week")
-    week, cents, before = F.col("week"), F.col("cents"), F.col("before")
-    neighbours = weekly.withColumns(
+    neighbours = weekly.join(known.withColumn("known", F.lit(True)), "user_id", "left").withColumns(
         {
             "pause": F.datediff(week, F.lag(week).over(of_buyer)),
             "before": F.lag(cents).over(of_buyer),
-            "next_week": F.lead(week).over(of_buyer),
+            "missed_week": F.nullif(F.date_add(week, 7), F.lead(week).over(of_buyer)),
         }
     )
-    movement = (
-        F.when(before.isNull(), "new")
-        .when(F.col("pause") > 7, "returned")
+    pause, missed_week, is_nobody = F.col("pause"), F.col("missed_week"), F.isnull("user_id")
+    buying = (
+        F.when(week <= first_day, "opening")
+        .when(is_nobody, "unattributed")
+        .when(pause.isNull() & F.isnull("known"), "new")
+        .when(~pause.eqNullSafe(7), "returned")
         .when(cents > before, "expanded")
         .when(cents < before, "contracted")
         .otherwise("steady")
     )
-    change = cents - F.when(F.col("pause") == 7, before).otherwise(0)
-    lapse_week = F.nullif(F.date_add(week, 7), F.col("next_week"))
-    moves = F.stack(F.lit(2), week, movement, change, lapse_week, F.lit("lapsed"), -cents)
+    absent = (
+        F.when(is_nobody, "unattributed")
+        .when(F.date_add(missed_week, 7) > last_day, "pending")
+        .otherwise("lapsed")
+    )
+    change = cents - F.when(pause == 7, before).otherwise(0)
+    moves = F.stack(F.lit(2), week, buying, change, missed_week, absent, -cents)
     return (
-        neighbours.select(moves.alias("week", "movement", "cents"))
+        neighbours.select("user_id", moves.alias("week", "movement", "cents"))
+        .where(week <= last_day)
         .groupBy("week", "movement")
-        .agg(F.count("*").alias("users"), to_money(F.sum(cents)).alias("change"))
-        .where(week <= weekly.agg(F.max("week")).scalar())
+        .agg(F.count("user_id").alias("users"), to_money(F.sum(cents)).alias("change"))
+        .withColumn("complete", (week >= first_day) & (F.date_add(week, 7) <= last_day))
     )
 
 

@@ -21,19 +21,22 @@ def plan_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``origin`` says where that was found: in the feed, in the stored table, or nowhere.
     """
-    purchases = read_records(spark, data_dir, "subscription_details").select(
+    attributed = purchases_with_subscription(spark, data_dir, ["plan", "status"])
+    return attributed.fillna({"origin": "none"})
+
+
+def purchases_with_subscription(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Each synced purchase with some columns and the ``origin`` of the subscription then in force."""
+    purchases = read_records(spark, folder, "subscription_details").select(
         "record_id", "user_id", "written_at", net_revenue().alias("net_revenue")
     )
-    changes = read_deliveries(spark, data_dir, "subscription").withColumn("origin", F.lit("feed"))
-    stored = current_subscriptions(read_raw(spark, data_dir, "subscription"))
+    changes = read_deliveries(spark, folder, "subscription").withColumn("origin", F.lit("feed"))
+    extra = [name for name in columns if name not in ("plan", "status")]
+    stored = current_subscriptions(read_raw(spark, folder, "subscription"), *extra)
     versions = changes.unionByName(stored.withColumn("origin", F.lit("raw")), True)
-    values = ["plan", "status", "origin"]
-    return as_of(purchases, versions, "user_id", "written_at", "record_id", values).select(
-        *purchases.columns,
-        "version.plan",
-        "version.status",
-        F.coalesce("version.origin", F.lit("none")).alias("origin"),
-    )
+    values = [*columns, "origin"]
+    in_force = as_of(purchases, versions, "user_id", "written_at", "record_id", values)
+    return in_force.select(*purchases.columns, *[f"version.{name}" for name in values])
 
 
 def subscription_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,10 +47,7 @@ def quarantine_bad_details(
     warehouse = warehouse or Warehouse.scratch(spark)
     purchases = read_raw(spark, data_dir, "subscription_details")
     screened = screen_purchases(purchases, read_raw(spark, data_dir, "user"))
-    folder = warehouse.path("screened_purchases", QUALITY)
-    writer = screened.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("accepted").parquet(folder)
-
+    folder = warehouse.write_version(screened, "screened_purchases", QUALITY, "accepted")
     clean = warehouse.register(
         f"{folder}/accepted=true", "clean_purchases", QUALITY, purchases.schema
     )

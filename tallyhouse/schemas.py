@@ -139,3 +139,25 @@ PURCHASE_RANGES = {
     "discount_amount": (0, 100),
     "rating": (1, 5),
 }
+
+# What one row of each warehouse table is. The catalog holds these as the tables' comments.
+TABLE_DESCRIPTIONS = {
+    "stg_bank": "A source row of a user's bank account, with integer account and routing numbers.",
+    "stg_credit_card": "A source row of a user's card.",
+    "stg_stripe": "A source row of a card's registration with the payment provider.",
+    "stg_subscription": "A subscription as a user took it out or changed it.",
+    "stg_subscription_details": "A purchase, with its amounts, quantity and rating.",
+    "stg_user": "A user's latest profile, with the time when it was loaded.",
+    "int_bank": "A staged bank account without its owner.",
+    "int_credit_card": "A staged card without its owner.",
+    "int_stripe": "A staged payment-provider registration without its owner.",
+    "int_subscription": "A staged subscription without its owner.",
+    "int_user": "A user, with the personal details of their latest profile in clear.",
+    "int_address": "The latest address of one user; the members of a household repeat it.",
+    "int_date": "A second in which a latest profile was loaded, with its calendar parts.",
+    "int_transactions": (
+        "A purchase with one combination of its user's subscription, card, provider and bank rows."
+    ),
+    "top_subscription_plan": "A plan, with the net revenue of its facts.",
+    "avg_discount_amount_by_plan": "A plan, with the mean discount of its facts.",
+}

@@ -2,17 +2,25 @@
 
 import re
 import uuid
+from collections import defaultdict
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import scratch_folder
+from tallyhouse.schemas import TABLE_DESCRIPTIONS
+from tallyhouse.session import Remover, scratch_folder, write_new
 from tallyhouse.sources.files import Folder
 
 ENVIRONMENTS = ("dev", "prod")
 STAGING, INTERMEDIATE, FINANCE, QUALITY = "staging", "intermediate", "finance", "quality"
 
+_FINISHED = "_SUCCESS"
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Per table, the versions that this process has written. A stream writes one with every batch.
+_OWN_VERSIONS: dict[str, list[Remover]] = defaultdict(list)
+
 
 def schema_name(layer: str | None) -> str:
     """The layer without outer white space, or staging if none is given."""
@@ -23,8 +31,9 @@ def schema_name(layer: str | None) -> str:
 class Warehouse:
     """One environment of the warehouse.
 
-    A table is stored as Parquet in ``<root>/<env>/<layer>/<name>`` and is known to the session's
-    catalog as ``<prefix><env>_<layer>.<name>``.
+    A table is stored as Parquet in ``<root>/<env>/<layer>/<name>/<version>`` and is known to the
+    session's catalog as ``<prefix><env>_<layer>.<name>``. The name moves to a new version only once
+    that is wholly written, so a failed build leaves the table as it was.
     """
 
     spark: SparkSession
@@ -50,7 +59,7 @@ class Warehouse:
         return replace(self, env=env)
 
     def path(self, name: str, layer: str | None) -> str:
-        """The folder of a table."""
+        """The folder that holds the versions of a table."""
         return f"{self.root}/{self.env}/{schema_name(layer)}/{_identifier(name)}"
 
     def full_name(self, name: str, layer: str | None) -> str:
@@ -59,10 +68,27 @@ class Warehouse:
 
     def save(self, rows: DataFrame, name: str, layer: str | None) -> DataFrame:
         """Store ``rows`` in place of any table or view of that name, and return what is stored."""
-        full_name = self._free_name(name, layer)
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer.saveAsTable(full_name, path=self.path(name, layer))
-        return self.spark.table(full_name)
+        return self.register(self.write_version(rows, name, layer), name, layer, rows.schema)
+
+    def write_version(self, rows: DataFrame, name: str, layer: str | None, *split_by: str) -> str:
+        """Write a table's next version without giving it the name yet, and return its folder.
+
+        Of the versions that this process wrote, only the last two are kept.
+        """
+        path = self.path(name, layer)
+        number = 1 + max((int(version[1:9]) for version in self._versions(path)), default=0)
+        folder = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write.option(_MARK_FINISHED, True).partitionBy(*split_by)
+        own = _OWN_VERSIONS[path]
+        own.append(write_new(writer, folder))
+        if len(own) > 2:
+            own.pop(0)()
+        return folder
+
+    def unused_folders(self, name: str, layer: str | None) -> list[str]:
+        """A table's superseded and unfinished versions, which may be expired while no job runs."""
+        current = self._current(path := self.path(name, layer))
+        return [folder for v in self._versions(path) if (folder := f"{path}/{v}") != current]
 
     def save_view(self, query: str, name: str, layer: str | None) -> DataFrame:
         """Publish a query over stored tables in place of any table or view of that name."""
@@ -76,8 +102,8 @@ class Warehouse:
         """Give a name to a Parquet folder that is already written."""
         if schema is not None:
             Folder(self.spark, path).create()
-        full_name = self._free_name(name, layer)
-        return self.spark.catalog.createTable(full_name, path, "parquet", schema)
+        full_name, catalog = self._free_name(name, layer), self.spark.catalog
+        return catalog.createTable(full_name, path, "parquet", schema, TABLE_DESCRIPTIONS.get(name))
 
     def table(self, name: str, layer: str | None) -> DataFrame:
         """A stored table or view. Tables that an earlier session stored are named on first use."""
@@ -85,9 +111,16 @@ class Warehouse:
         if self.spark.catalog.tableExists(full_name):
             return self.spark.table(full_name)
         path = self.path(name, layer)
-        if not Folder(self.spark, path).names():
-            raise FileNotFoundError(f"{full_name} has not been built; {path} holds no files")
-        return self.register(path, name, layer)
+        if (current := self._current(path)) is None:
+            raise FileNotFoundError(f"{full_name} has not been built; {path} holds no version")
+        return self.register(current, name, layer)
+
+    def _versions(self, path: str) -> list[str]:
+        return [name for name in Folder(self.spark, path).names() if re.match(r"v\d{8}-", name)]
+
+    def _current(self, path: str) -> str | None:
+        newest_first = (f"{path}/{version}" for version in reversed(self._versions(path)))
+        return next((it for it in newest_first if Folder(self.spark, it).holds(_FINISHED)), None)
 
     def _namespace(self, layer: str | None) -> str:
         return f"{self.prefix}{self.env}_{schema_name(layer)}"

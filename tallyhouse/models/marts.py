@@ -84,11 +84,6 @@ def plan_totals(raw: Mapping[str, DataFrame]) -> DataFrame:
     return plan_totals_of(fact_totals(raw), stage_subscription(raw["subscription"]))
 
 
-def plan_totals_from_facts(facts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Totals of all pairs per plan, from the fact table and the subscription dimension."""
-    return plan_totals_of(purchase_totals(facts, "subscription_id"), subscriptions)
-
-
 def for_marts(totals: DataFrame) -> DataFrame:
     """The columns of per-plan totals that the two marts need."""
     return totals.select("plan", "net_cents", "discount_cents", "discounts")

@@ -51,4 +51,4 @@ def daily_warehouse_run(
     tables = [*warehouse_tables(), check_results_table()]
     stored = build_tables(raw, warehouse, tables, RETRIES, log)
     revenue, discounts = stored["top_subscription_plan"], stored["avg_discount_amount_by_plan"]
-    return skew_join(revenue, discounts, "plan", nulls_match=True)
+    return skew_join(revenue.rows, discounts.rows, "plan", nulls_match=True)

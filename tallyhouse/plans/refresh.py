@@ -4,25 +4,26 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import cache, partial
-from threading import Lock
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.models import marts, star
 from tallyhouse.models.staging import STAGES
-from tallyhouse.operators.sets import row_counts
+from tallyhouse.operators.sets import literal_rows
 from tallyhouse.plans.run_log import BUILT, FAILED, SKIPPED, RunLog
 from tallyhouse.quality.declared import STAR_KEYS
 from tallyhouse.quality.validation import CHECK_RESULTS, check_outcomes, verdicts
 from tallyhouse.schemas import SOURCE_TABLES
-from tallyhouse.session import in_parallel, materialize
+from tallyhouse.session import counted, in_parallel
 from tallyhouse.sources.raw import read_tables_for_staging
 from tallyhouse.sources.warehouse import FINANCE, INTERMEDIATE, QUALITY, STAGING, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The layer of tables that are only steps on the way to others.
+WORKING = "working"
+
 
 class RefreshError(RuntimeError):
     """Some tables could not be built. All that do not depend on them were."""
@@ -42,19 +43,29 @@ class Table:
     build: Callable[..., DataFrame]
 
 
+@dataclass(frozen=True)
+class Built:
+    """A stored table and the ``row_count`` of its write; None if an earlier run wrote it."""
+
+    rows: DataFrame
+    row_count: int | None = None
+
+
 def warehouse_tables(strict: bool = False) -> list[Table]:
-    """The sixteen tables. With ``strict``, staging fails on text that is no number."""
-    one_at_a_time = Lock()
+    """The sixteen tables and the totals behind the marts.
 
-    @cache
-    def plan_totals(facts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-        return materialize(marts.for_marts(marts.plan_totals_from_facts(facts, subscriptions)))
+    With ``strict``, staging fails on text that is no number.
+    """
+
+    def plan_totals(*staged: DataFrame) -> DataFrame:
+        sources = [rows.withColumnRenamed("subscription_id", "id") for rows in staged]
+        return marts.for_marts(marts.plan_totals(dict(zip(marts.MART_SOURCES, sources))))
 
-    def mart(name: str, facts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-        # Whichever mart comes first reads the fact table for both.
-        with one_at_a_time:
-            return marts.MARTS[name](plan_totals(facts, subscriptions))
+    def mart(name: str, totals: DataFrame, *star_tables: DataFrame) -> DataFrame:
+        # A mart need not read the multiplied facts, but it must not be newer than they are.
+        return marts.MARTS[name](totals)
 
+    mart_inputs = ("plan_totals", "int_transactions", "int_subscription")
     fact_inputs = tuple(f"stg_{source}" for source in star.FACT_SOURCES)
     return [
         *[
@@ -69,10 +80,8 @@ def warehouse_tables(strict: bool = False) -> list[Table]:
         Table("int_address", INTERMEDIATE, ("stg_user",), star.address_dimension),
         Table("int_date", INTERMEDIATE, ("stg_user",), star.date_dimension),
         Table("int_transactions", INTERMEDIATE, fact_inputs, star.transaction_facts),
-        *[
-            Table(name, FINANCE, ("int_transactions", "int_subscription"), partial(mart, name))
-            for name in marts.MARTS
-        ],
+        Table("plan_totals", WORKING, tuple(f"stg_{s}" for s in marts.MART_SOURCES), plan_totals),
+        *[Table(name, FINANCE, mart_inputs, partial(mart, name)) for name in marts.MARTS],
     ]
 
 
@@ -92,7 +101,7 @@ def build_tables(
     tables: Sequence[Table],
     retries: int = 0,
     log: RunLog | None = None,
-) -> dict[str, DataFrame]:
+) -> dict[str, Built]:
     """Store each table as soon as its inputs are stored, and return them all by name.
 
     A table that still fails after ``retries`` more attempts stops only its dependants; then
@@ -107,7 +116,7 @@ def build_tables(
                 if log:
                     log.record(table.name, SKIPPED)
                 raise _Skipped
-            inputs = [raw[n] if n in raw else outcomes[n].result() for n in table.inputs]
+            inputs = [raw[n] if n in raw else outcomes[n].result().rows for n in table.inputs]
             outcomes[table.name].set_result(_store(table, inputs, warehouse, retries, log))
         except Exception as error:
             outcomes[table.name].set_exception(error)
@@ -130,19 +139,20 @@ def refresh_warehouse(
     """
     tables = warehouse_tables(strict)
     raw = read_tables_for_staging(spark, data_dir)
-    stored = build_tables(raw, warehouse or Warehouse.scratch(spark), tables)
-    layers = F.map_from_arrays(F.lit([t.name for t in tables]), F.lit([t.layer for t in tables]))
-    return row_counts(stored).select(layers[F.col("table_name")].alias("layer"), "*")
+    built = build_tables(raw, warehouse or Warehouse.scratch(spark), tables)
+    counts = [(t.layer, t.name, built[t.name].row_count) for t in tables if t.layer != WORKING]
+    return literal_rows(spark, counts, "layer string, table_name string, row_count bigint")
 
 
 def validate_warehouse(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the star schema, run all 45 declared checks and give a verdict per table."""
-    tables = [table for table in warehouse_tables() if table.layer != FINANCE]
+    tables = [table for table in warehouse_tables() if table.layer in (STAGING, INTERMEDIATE)]
     raw = read_tables_for_staging(spark, data_dir)
     warehouse = warehouse or Warehouse.scratch(spark)
-    return verdicts(build_tables(raw, warehouse, [*tables, check_results_table()])[CHECK_RESULTS])
+    built = build_tables(raw, warehouse, [*tables, check_results_table()])
+    return verdicts(built[CHECK_RESULTS].rows)
 
 
 class _Skipped(Exception):
@@ -151,12 +161,13 @@ class _Skipped(Exception):
 
 def _store(
     table: Table, inputs: list[DataFrame], warehouse: Warehouse, retries: int, log: RunLog | None
-) -> DataFrame:
+) -> Built:
     if log and log.is_built(table.name):
-        return warehouse.table(table.name, table.layer)
+        return Built(warehouse.table(table.name, table.layer))
     for attempt in range(1, retries + 2):
         try:
-            stored = warehouse.save(table.build(*inputs), table.name, table.layer)
+            rows = table.build(*inputs)
+            stored = Built(*counted(rows, lambda it: warehouse.save(it, table.name, table.layer)))
             break
         except Exception as error:
             logger.warning("Attempt %d to build %s failed: %s", attempt, table.name, error)

@@ -4,15 +4,23 @@ Each may be one file or a folder of files. A source table may also be a batch ta
 of the batch loader can be read as a raw layer.
 """
 
-from collections.abc import Iterable, Mapping
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallyhouse.functions.numbers import as_float, as_integer
 from tallyhouse.functions.times import from_epoch, parse_stamp
+from tallyhouse.operators.sets import concatenate
 from tallyhouse.schemas import (
     FEED_SCHEMAS,
+    FLOAT,
+    INTEGER,
     LANDING_SCHEMA,
     RAW_SCHEMAS,
     SOURCE_TABLES,
@@ -23,6 +31,8 @@ from tallyhouse.schemas import (
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.batch_table import BatchTable
 
+_PARSERS = {INTEGER: as_integer, FLOAT: as_float}
+
 
 def raw_path(folder: str, table: str) -> str:
     """Where ``folder`` keeps a source table."""
@@ -35,11 +45,14 @@ def feed_path(folder: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A source table under its declared schema: extra columns are ignored, absent ones null."""
-    path, schema = raw_path(folder, table), RAW_SCHEMAS[table]
-    if BatchTable.exists(spark, path):
-        return BatchTable(spark, path, schema).read()
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    """A source table under its declared schema: extra columns are ignored, absent ones null.
+
+    Any file may hold its numbers as text. Text that is no number becomes null.
+    """
+    rows = read_for_staging(spark, folder, table)
+    as_text = [f for f in RAW_SCHEMAS[table] if rows.schema[f.name].dataType != f.dataType]
+    parsed = {field.name: _PARSERS[field.dataType](rows, field.name) for field in as_text}
+    return rows.withColumns(parsed) if parsed else rows
 
 
 def read_raw_tables(
@@ -51,12 +64,21 @@ def read_raw_tables(
 
 def read_for_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Like :func:`read_raw`, but numbers that were stored as text are left for staging to parse."""
-    path = raw_path(folder, table)
+    path, declared = raw_path(folder, table), RAW_SCHEMAS[table]
     if BatchTable.exists(spark, path):
-        return read_raw(spark, folder, table)
-    as_text = {name for name, kind in spark.read.parquet(path).dtypes if kind == "string"}
-    columns = {f.name: TEXT if f.name in as_text else f.dataType for f in RAW_SCHEMAS[table]}
-    return spark.read.schema(schema_of(**columns)).parquet(path).select(*columns)
+        return BatchTable(spark, path, declared).read()
+
+    def scan(paths: Sequence[str], as_text: Collection[str] = ()) -> DataFrame:
+        columns = {f.name: TEXT if f.name in as_text else f.dataType for f in declared}
+        return spark.read.schema(schema_of(**columns)).parquet(*paths).selectExpr(*columns)
+
+    typed = scan([path])
+    numbers = frozenset(field.name for field in declared if field.dataType != TEXT)
+    groups = _by_text_columns(spark, [unquote(file) for file in typed.inputFiles()], numbers)
+    if not any(groups):
+        return typed
+    to_text = {name: F.col(name).cast(TEXT) for as_text in groups for name in as_text}
+    return concatenate(scan(files, kind).withColumns(to_text) for kind, files in groups.items())
 
 
 def read_tables_for_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -104,3 +126,35 @@ def loaded_at(table: str) -> Column:
     if isinstance(RAW_SCHEMAS[table][STAMP].dataType, StringType):
         return parse_stamp(F.col(STAMP))
     return from_epoch(F.col(STAMP))
+
+
+def _by_text_columns(
+    spark: SparkSession, files: Sequence[str], columns: frozenset[str]
+) -> dict[frozenset[str], list[str]]:
+    """The files, grouped by which of the columns they store as text.
+
+    One job reads all footers. Only if these disagree are the files halved and asked again.
+    """
+    if len(files) <= 1:
+        return {columns & _text_columns(spark, file): [file] for file in files}
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(*files)
+        return {columns & {name for name, kind in merged.dtypes if kind == "string"}: list(files)}
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    # The files of one write share their folder and the end of their names, and so stay together.
+    files = sorted(files, key=lambda file: (file.rpartition("/")[0], file[::-1]))
+    groups = defaultdict(list)
+    for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+        for as_text, members in _by_text_columns(spark, half, columns).items():
+            groups[as_text] += members
+    return groups
+
+
+def _text_columns(spark: SparkSession, file: str) -> set[str]:
+    """The columns that one Parquet file stores as bytes, read from its footer without a job."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(file)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return set(re.findall(r"^  \w+ binary (\w+)", schema.toString(), re.MULTILINE))

@@ -1,5 +1,7 @@
 """Strict reading of JSON objects whose fields are not known in advance."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,13 +9,30 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INTEGER = r"-?(0|[1-9][0-9]*)"
 _NUMBER = rf"{_INTEGER}(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({_NUMBER})(?=\s*[,}}\]])'
 
 
 def json_object(text: Column) -> Column:
     """The top-level fields of ``text`` as a map to text; null unless it is exactly one object.
 
-    Values that are no strings keep their JSON text.
+    Values that are no strings keep their JSON text, and numbers at any depth their own characters.
     """
+    # Spark would rewrite numbers as it prints doubles. So they pass its parser as strings, between
+    # two marks that hold the text's hash and therefore cannot occur in it.
+    opening, closing = [F.concat(F.lit(end), F.hex(F.xxhash64(text)), F.lit(end)) for end in "<>"]
+    as_string = F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"'))
+    fields = _sole_object(F.regexp_replace(text, _NEXT_NUMBER, as_string))
+
+    def unmarked(_: Column, value: Column) -> Column:
+        quote = F.lit('"')
+        for mark in (F.concat(quote, opening), F.concat(closing, quote), opening, closing):
+            value = F.replace(value, mark)
+        return value
+
+    return F.transform_values(fields, unmarked)
+
+
+def _sole_object(text: Column) -> Column:
     # Spark stops reading at the end of the first value and would accept whatever follows it. So the
     # text is read as the first element of an array, whose second is a marker that the text cannot
     # contain: its own hash.
@@ -32,7 +51,7 @@ def json_field_types(text: Column) -> Column:
     """The (field_name, json_type) of each top-level field; null unless ``text`` is one object."""
     # A space after every quote leaves the JSON valid and starts each string with a space, which is
     # what tells "12" from 12 once both are read as text.
-    spaced = json_object(F.replace(text, F.lit('"'), F.lit('" ')))
+    spaced = _sole_object(F.replace(text, F.lit('"'), F.lit('" ')))
 
     def typed(fields: Column) -> Column:
         names = F.array_distinct(F.map_keys(fields))
@@ -52,8 +71,9 @@ def json_integer(text: Column) -> Column:
 
 
 def json_number(text: Column) -> Column:
-    """The text of a JSON number as a double; otherwise null."""
-    return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.try_cast("double"))
+    """The text of a JSON number as a double; null for other text and for a number too large."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{_NUMBER}\z") & (F.abs(number) < math.inf), number)
 
 
 def _unspaced(name: Column) -> Column:

@@ -10,6 +10,7 @@ WITH mistyped AS (
                 OR TRY_CAST(text AS BIGINT) IS NULL
         WHEN 'DOUBLE'
             THEN NOT regexp_full_match(text, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                OR NOT coalesce(isfinite(TRY_CAST(text AS DOUBLE)), false)
     END
 ),
 judged AS (

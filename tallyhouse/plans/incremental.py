@@ -36,9 +36,7 @@ def upsert_profiles(users: BatchTable, versions: DataFrame, batch: str) -> None:
     A row only ever gives way to one that beats it, so a user who has changed can never be back at
     the starting row. ``action`` therefore follows from the stored action alone.
     """
-    named = versions.select("user_id").distinct()
-    stored = skew_join(users.read(), named, "user_id", "left_semi", nulls_match=True)
-    columns = versions.columns
+    stored, columns = users.matching(versions), versions.columns
     # On a tie in every column the stored row wins, because false sorts before true.
     contenders = stored.select(*columns, F.lit(False).alias("is_new")).unionByName(
         versions.withColumn("is_new", F.lit(True))

@@ -9,11 +9,11 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.json_text import json_integer, json_number, json_object
 from tallyhouse.schemas import FLOAT, INTEGER, LANDING_SCHEMA, RAW_SCHEMAS, TEXT
-from tallyhouse.session import in_parallel, scratch_folder
+from tallyhouse.session import in_parallel, materialize, scratch_folder
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.raw import raw_path, read_landing_lines
 from tallyhouse.streaming.feeds import Ledger, drain, file_stream
@@ -21,8 +21,9 @@ from tallyhouse.streaming.feeds import Ledger, drain, file_stream
 OUTCOMES = ("appended", "unknown_table", "bad_json", "bad_type")
 QUARANTINE = "quarantine"
 
-_QUARANTINE_SCHEMA = """line_id bigint, batch_at timestamp_ntz, table_name string,
-    outcome string, line_text string"""
+_LINE_COLUMNS = "line_id bigint, batch_at timestamp_ntz, table_name string, outcome string"
+_QUARANTINE_SCHEMA = f"{_LINE_COLUMNS}, line_text string"
+_LEDGER_SCHEMA = f"{_LINE_COLUMNS}, user_id string"
 _NUMBER_READERS = {INTEGER: json_integer, FLOAT: json_number}
 
 
@@ -64,11 +65,16 @@ def load_landed(spark: SparkSession, landing: str, target: str) -> DataFrame:
     tables = target_tables(spark, target)
     stream = file_stream(spark, landing, LANDING_SCHEMA, "json")
     progress = f"{target}/progress"
-    ledger = Ledger(spark, progress, classify_lines(stream).schema, ["line_id"], "batch_at")
+    ledger = Ledger(spark, progress, StructType.fromDDL(_LEDGER_SCHEMA), ["line_id"], "batch_at")
 
     def apply(deliveries: DataFrame, batch: str) -> None:
-        lines = ledger.admit(classify_lines(deliveries), batch, sort_by=["outcome", "table_name"])
+        if ledger.has(batch):
+            return
+        unseen, days = ledger.unseen(deliveries)
+        # Each table's writer can skip most of a sorted file.
+        lines = materialize(classify_lines(unseen).sortWithinPartitions("outcome", "table_name"))
         in_parallel(spark, lambda name: tables[name].append(_rows_for(name, lines), batch), tables)
+        ledger.add(lines, days, batch)
 
     drain(stream, progress, apply)
     users = F.count_distinct("user_id").alias("users")

@@ -3,23 +3,34 @@
 Plain Parquet can be neither updated nor replaced atomically. So a batch is written to a new folder
 and then made visible by a small manifest that lists the table's folders. A job that stops earlier
 leaves the table as it was. A table has one writer at a time.
+
+The files of a table with keys are sorted by a hash bucket of the first key. Parquet's statistics then
+let a small batch read only the pages that hold its keys.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.sources.files import Folder
 
-# Upserts are folded into one folder once the table has this many, which keeps its reads cheap.
+# Upserts are folded together once the table has this many folders, which keeps its reads cheap.
 COMPACT_AT = 16
 
+# Batches named ``<series>#<number>`` come in order, so only the last of each series is remembered.
+SERIES_MARK = "#"
+
+_BUCKET, _BUCKETS = "_bucket", 2**30
+_ROWS_PER_PAGE = 2_000
+# A batch with more buckets than this is not worth a filter.
+_MOST_LISTED_BUCKETS = 500
+
 _MANIFESTS = "_manifests"
 
 
@@ -48,7 +59,7 @@ class BatchTable:
         names = self._manifests.names()
         latest = self._manifests.read(names[-1]) if names else {}
         self._version: int = latest.get("version", 0)
-        self._batches: list[str] = latest.get("batches", [])
+        self._latest: dict[str, int] = latest.get("latest", {})
         self.parts = [Part(**part) for part in latest.get("parts", [])]
 
     @staticmethod
@@ -67,36 +78,33 @@ class BatchTable:
 
     def has(self, batch: str) -> bool:
         """Whether the batch is already in the table."""
-        return batch in self._batches
+        series, number = _place(batch)
+        return number <= self._latest.get(series, -1)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         if not any(part.replaces_keys for part in self.parts):
-            return self._scan(self.parts)
-        numbered = [
-            self._scan([part]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(self.parts)
-        ]
-        upserts = [number for number, part in enumerate(self.parts) if part.replaces_keys]
-        replaced = (
-            concatenate(numbered[number] for number in upserts)
-            .groupBy(*self.keys)
-            .agg(F.max("_part").alias("_last"))
-        )
-        older, newer = concatenate(numbered[: upserts[-1]]), numbered[upserts[-1] :]
-        dated = salted_join(older, replaced, self.keys, "left", nulls_match=True)
-        standing = dated.where(F.col("_last").isNull() | (F.col("_part") >= F.col("_last")))
-        return concatenate([standing.drop("_last"), *newer]).drop("_part")
+            return self.scan(self.parts)
+        return self._standing(self.parts).drop("_part")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose first key is among those of ``rows``; null matches null."""
+        wanted = rows.select(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)).distinct()
+        buckets = wanted.select(self._bucket()).take(_MOST_LISTED_BUCKETS + 1)
+        terms = ["false", *[f"{_BUCKET} = {row[0]}" for row in buckets]]
+        condition = " OR ".join(terms) if len(buckets) <= _MOST_LISTED_BUCKETS else None
+        current = self._standing(self.parts, condition).drop("_part")
+        return skew_join(current, wanted, self.keys[0], "left_semi", nulls_match=True)
 
     def read_parts(self, wanted: Callable[[Part], bool]) -> DataFrame:
         """The rows that some parts were written with; the other folders are not even listed."""
-        return self._scan([part for part in self.parts if wanted(part)])
+        return self.scan([part for part in self.parts if wanted(part)])
 
     def append(self, rows: DataFrame, batch: str, labels: Collection[int] = ()) -> None:
         """Add the rows."""
         if not self.has(batch):
             part = Part(batch, self._write(rows), labels=sorted(labels))
-            self._commit([*self.parts, part], batch)
+            self.commit([*self.parts, part], batch)
 
     def upsert(
         self, rows: DataFrame, batch: str, *others: str, appended: DataFrame | None = None
@@ -111,19 +119,19 @@ class BatchTable:
         parts = [*self.parts, Part(batch, self._write(rows), replaces_keys=bool(self.parts))]
         if appended is not None:
             parts.append(Part(batch, self._write(appended)))
-        self._commit(parts, batch, *others)
+        self.commit(parts, batch, *others)
         if len(self.parts) >= COMPACT_AT:
-            self.compact()
+            self._fold_upserts()
 
     def compact(self) -> None:
         """Fold the upserts in, so that reading is a plain scan again instead of a join."""
         if any(part.replaces_keys for part in self.parts):
-            self._commit([Part(self.parts[-1].batch, self._write(self.read()))])
+            self.commit([Part(self.parts[-1].batch, self._write(self.read()))])
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make the rows the whole table."""
         if not self.has(batch):
-            self._commit([Part(batch, self._write(rows))], batch)
+            self.commit([Part(batch, self._write(rows))], batch)
 
     def accumulate(self, rows: DataFrame, groups: Sequence[str], batch: str) -> None:
         """Add the rows to a small table of totals: all columns but ``groups`` are summed."""
@@ -136,26 +144,89 @@ class BatchTable:
         stored = Folder(self.spark, f"{self.path}/parts").names()
         return [f"{self.path}/parts/{folder}" for folder in stored if folder not in used]
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+    def write_by_label(self, rows: DataFrame, label: Column, batch: str, max_rows: int = 0) -> list[Part]:
+        """Write one part per integer ``label``, in files of at most ``max_rows`` if that is given.
+
+        The table stays as it is until the parts are passed to :meth:`commit`.
+        """
+        folder = self._new_folder()
+        labelled = rows.select(*self.schema.names, label.alias("label"))
+        labelled.write.option("maxRecordsPerFile", max_rows).parquet(self._path_of(folder), partitionBy="label")
+        names = Folder(self.spark, self._path_of(folder)).names()
+        return [Part(batch, f"{folder}/{n}", labels=[int(n.removeprefix("label="))]) for n in names]
+
+    def scan(self, parts: Sequence[Part], in_buckets: str | None = None) -> DataFrame:
+        """The rows that the parts were written with, or those that meet a condition on buckets."""
         if not parts:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).where(F.lit(False)).select(*columns)
-        folders = [f"{self.path}/parts/{part.folder}" for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = [self._path_of(part.folder) for part in parts]
+        if in_buckets is None:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        bucketed = StructType([*self.schema]).add(_BUCKET, "integer")
+        return self.spark.read.schema(bucketed).parquet(*folders).where(in_buckets).drop(_BUCKET)
+
+    def _standing(self, parts: Sequence[Part], in_buckets: str | None = None) -> DataFrame:
+        """The rows of consecutive parts that no later one replaces, each with its ``_part``."""
+        scans = [self.scan([part], in_buckets) for part in parts] or [self.scan([])]
+        numbered = [rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(scans)]
+        upserts = [number for number, part in enumerate(parts) if part.replaces_keys and number]
+        if not upserts:
+            return concatenate(numbered)
+        replaced = (
+            concatenate(numbered[number] for number in upserts)
+            .groupBy(*self.keys)
+            .agg(F.max("_part").alias("_last"))
+        )
+        older, newer = concatenate(numbered[: upserts[-1]]), numbered[upserts[-1] :]
+        dated = salted_join(older, replaced, self.keys, "left", nulls_match=True)
+        standing = dated.where(F.col("_last").isNull() | (F.col("_part") >= F.col("_last")))
+        return concatenate([standing.drop("_last"), *newer])
+
+    def _fold_upserts(self) -> None:
+        """Merge the later parts with each other, and with the first once they are half its size."""
+        base, *later = self.parts
+        sizes = [Folder(self.spark, self._path_of(part.folder)).size() for part in self.parts]
+        if 2 * sum(sizes[1:]) >= sizes[0]:
+            self.compact()
+            return
+        rows, batch = self._standing(later), later[-1].batch
+        replaces = F.col("_part").isin([n for n, part in enumerate(later) if part.replaces_keys])
+        replacing = Part(batch, self._write(rows.where(replaces)), replaces_keys=True)
+        self.commit([base, replacing, Part(batch, self._write(rows.where(~replaces)))])
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"{self._version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        rows.to(self.schema.toNullable()).write.parquet(f"{self.path}/parts/{folder}")
+        folder, rows = self._new_folder(), rows.to(self.schema.toNullable())
+        writer = rows.write
+        if self.keys:
+            writer = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET).write
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(self._path_of(folder))
         return folder
 
-    def _commit(self, parts: list[Part], *new_batches: str) -> None:
-        version, batches = self._version + 1, [*self._batches, *new_batches]
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), _BUCKETS).cast("int")
+
+    def _new_folder(self) -> str:
+        return f"{self._version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _path_of(self, folder: str) -> str:
+        return f"{self.path}/parts/{folder}"
+
+    def commit(self, parts: list[Part], *new_batches: str) -> None:
+        """Make written parts the whole table, in one step."""
+        version, latest = self._version + 1, self._latest | dict(sorted(map(_place, new_batches)))
         manifest = {
             "version": version,
             "schema": self.schema.jsonValue(),
             "keys": self.keys,
-            "batches": batches,
+            "latest": latest,
             "parts": [asdict(part) for part in parts],
         }
         self._manifests.add(f"{version:08d}.json", manifest)
-        self._version, self._batches, self.parts = version, batches, parts
+        self._version, self._latest, self.parts = version, latest, parts
+
+
+def _place(batch: str) -> tuple[str, int]:
+    series, _, number = batch.partition(SERIES_MARK)
+    return series, int(number or 0)

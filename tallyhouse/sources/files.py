@@ -1,4 +1,4 @@
-"""Small marker and log files on any file system that Spark can reach. Nothing is ever deleted."""
+"""Small marker and log files on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -33,6 +33,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read(self, name: str) -> dict:
         """The document of this name."""
         stream = self._files.open(self._path_of(self._root, name))

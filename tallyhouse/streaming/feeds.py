@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import FEED_SCHEMAS
-from tallyhouse.session import scratch_folder
-from tallyhouse.sources.batch_table import BatchTable
+from tallyhouse.session import releasing, scratch_folder
+from tallyhouse.sources.batch_table import SERIES_MARK, BatchTable
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import feed_path
 
@@ -64,7 +64,8 @@ def drain(stream: DataFrame, folder: str, apply: ApplyBatch, every: str | None =
 
     def apply_named(rows: DataFrame, number: int) -> None:
         # Numbers start again if the checkpoint is lost, and must not pass for batches already done.
-        apply(rows, f"{checkpoint.read('metadata')['id']}-{number}")
+        with releasing():
+            apply(rows, f"{checkpoint.read('metadata')['id']}{SERIES_MARK}{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _CALLBACK_SETUP:
@@ -91,19 +92,27 @@ class Ledger:
         self._identity = list(identity)
         self._day = F.unix_date(F.to_date(time))
 
-    def admit(self, deliveries: DataFrame, batch: str, sort_by: Sequence[str] = ()) -> DataFrame:
-        """Store the records that no earlier batch brought, and return them.
-
-        Readers that filter on the ``sort_by`` columns can skip most of each file.
-        """
-        if not self._table.has(batch):
-            # Only the calendar days of the batch are collected, not its rows.
-            days = {row[0] for row in deliveries.select(self._day).distinct().collect()}
-            seen = self.records_on(days).select(*self._identity)
-            new = deliveries.dropDuplicates(self._identity).join(seen, self._identity, "left_anti")
-            self._table.append(new.sortWithinPartitions(*sort_by) if sort_by else new, batch, days)
+    def admit(self, deliveries: DataFrame, batch: str) -> DataFrame:
+        """Store the records that no earlier batch brought, and return them."""
+        if not self.has(batch):
+            self.add(*self.unseen(deliveries), batch)
         return self.records_of(batch)
 
+    def has(self, batch: str) -> bool:
+        """Whether the batch is stored."""
+        return self._table.has(batch)
+
+    def unseen(self, deliveries: DataFrame) -> tuple[DataFrame, set[int]]:
+        """The records that are not stored yet, each once, and the days of all the deliveries."""
+        # Only the calendar days of the batch are collected, not its rows.
+        days = {row[0] for row in deliveries.select(self._day).distinct().collect()}
+        seen, once = self.records_on(days), deliveries.dropDuplicates(self._identity)
+        return once.join(seen.select(*self._identity), self._identity, "left_anti"), days
+
+    def add(self, records: DataFrame, days: set[int], batch: str) -> None:
+        """Store the ledger's columns of what :meth:`unseen` returned."""
+        self._table.append(records, batch, days)
+
     def batches(self) -> list[str]:
         """The names of the batches so far."""
         return [part.batch for part in self._table.parts]
@@ -120,10 +129,6 @@ class Ledger:
         """The records that these batches were the first to bring."""
         return self._table.read_parts(lambda part: part.batch in batches)
 
-    def records_before(self, batch: str) -> DataFrame:
-        """The records that were there when the latest batch, ``batch``, came."""
-        return self._table.read_parts(lambda part: part.batch != batch)
-
     def records_on(self, days: set[int]) -> DataFrame:
         """The records of some days."""
         rows = self._table.read_parts(lambda part: not days.isdisjoint(part.labels))

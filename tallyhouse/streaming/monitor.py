@@ -7,9 +7,10 @@ from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import concatenate, distinct_keys
 from tallyhouse.quality.checks import Check, Relationship
 from tallyhouse.quality.declared import SOURCE_CHECKS
+from tallyhouse.session import materialize
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.raw import read_deliveries, read_raw
-from tallyhouse.streaming.feeds import Ledger, drain, feed_stream, job_folder
+from tallyhouse.sources.raw import read_raw
+from tallyhouse.streaming.feeds import drain, drain_records, feed_stream, job_folder
 
 _CHECKS = [check for check in SOURCE_CHECKS if check.table == "raw_subscription"]
 _REPORT_KEY = ["sync_date", "column_name", "check_name"]
@@ -30,18 +31,25 @@ def stream_quality_monitor(
     report = BatchTable(spark, f"{folder}/report", _REPORT_SCHEMA)
     stream = feed_stream(spark, data_dir, "subscription")
     stream = stream.withColumn("sync_date", F.to_date("synced_at"))
-    ledger = Ledger(spark, folder, stream.schema)
-
-    def apply(deliveries: DataFrame, batch: str) -> None:
-        profiles = [read_raw(spark, data_dir, "user"), read_deliveries(spark, data_dir, "user")]
-        users = distinct_keys(profiles, "user_id").withColumn("is_known", F.lit(True))
-        stored_ids = distinct_keys([read_raw(spark, data_dir, "subscription")], "id")
-        records = ledger.admit(deliveries, batch)
-        suspected = _count_suspects(salted_join(records, users, "user_id", "left"))
-        cleared = _first_uses(records, ledger.records_before(batch), stored_ids)
-        report.accumulate(concatenate([suspected, cleared]), _REPORT_KEY, batch)
-
-    drain(stream, folder, apply, every)
+    users = BatchTable(spark, f"{folder}/users", "user_id string", keys=["user_id"])
+    users.replace(distinct_keys([read_raw(spark, data_dir, "user")], "user_id"), "start")
+    # Each id has the date of its first use in the feed, or none if a stored subscription has it.
+    ids = BatchTable(spark, f"{folder}/ids", "id bigint, first_use date", keys=["id"])
+    ids.replace(distinct_keys([read_raw(spark, data_dir, "subscription")], "id"), "start")
+
+    def add_users(profiles: DataFrame, batch: str) -> None:
+        users.upsert(distinct_keys([profiles], "user_id"), batch)
+
+    def apply(records: DataFrame, batch: str) -> None:
+        drain(feed_stream(spark, data_dir, "user"), f"{folder}/profiles", add_users)
+        known = users.matching(records).withColumn("is_known", F.lit(True))
+        suspected = _count_suspects(salted_join(records, known, "user_id", "left"))
+        firsts = materialize(_first_uses(records, ids.matching(records)))
+        # The report goes first, because it depends on the ids as they were before the batch.
+        report.accumulate(concatenate([suspected, _corrections(firsts)]), _REPORT_KEY, batch)
+        ids.upsert(firsts, batch)
+
+    drain_records(stream, folder, apply, every)
     return report.read()
 
 
@@ -58,17 +66,22 @@ def _count_suspects(records: DataFrame) -> DataFrame:
     return records.groupBy("sync_date").agg(outcomes).select("sync_date", F.inline("outcomes"))
 
 
-def _first_uses(records: DataFrame, earlier: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Corrections that clear the first use of each new id.
+def _first_uses(records: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The batch's ids that no stored subscription has, with their first use now and ``before``."""
+    arrived = records.dropna(subset=["id"]).groupBy("id").agg(F.min("sync_date").alias("now"))
+    known = known_ids.selectExpr("id", "first_use AS before", "first_use IS NULL AS is_stored")
+    unstored = arrived.join(known, "id", "left").where("is_stored IS NOT TRUE")
+    return unstored.select("id", "before", F.least("now", "before").alias("first_use"))
+
+
+def _corrections(firsts: DataFrame) -> DataFrame:
+    """Report rows that clear the first use of each id.
 
     A record that arrives late may turn out to be the first. The failure then moves from its date to
     that of the record which had been cleared.
     """
-    arrived = records.dropna(subset=["id"]).groupBy("id").agg(F.min("sync_date").alias("now"))
-    cleared = earlier.groupBy("id").agg(F.min("sync_date").alias("before"))
-    firsts = arrived.join(stored_ids, "id", "left_anti").join(cleared, "id", "left")
     moves = F.array(
-        F.struct(F.least("now", "before").alias("sync_date"), F.lit(-1).alias("change")),
+        F.struct(F.col("first_use").alias("sync_date"), F.lit(-1).alias("change")),
         F.struct(F.col("before").alias("sync_date"), F.lit(1).alias("change")),
     )
     correction = _report_row("id", "unique", F.lit(0), F.col("change"))

@@ -14,7 +14,7 @@ from tallyhouse.functions.money import cents, net_cents, to_money
 from tallyhouse.functions.times import HOUR, period_start, plus_seconds
 from tallyhouse.models import marts
 from tallyhouse.models.users import identified
-from tallyhouse.operators.joins import salted_join, skew_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.temporal import number_sessions
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.batch_table import BatchTable
@@ -122,10 +122,8 @@ def stream_purchase_bursts(
             F.count("*").alias("purchases"),
             F.sum(net_cents()).alias("net_cents"),
         )
-        buyers = records.select("user_id").distinct()
         reach = records.agg(plus_seconds(F.min("written_at"), -gap_seconds)).scalar()
-        in_reach = runs.read().where((F.col("purchases") > 0) & (F.col("last_at") >= reach))
-        stored = skew_join(in_reach, buyers, "user_id", "left_semi")
+        stored = runs.matching(records).where("purchases > 0").where(F.col("last_at") >= reach)
         spans = stored.withColumn("is_new", F.lit(False)).unionByName(
             arrived.select(*stored.columns, F.lit(True).alias("is_new"))
         )

@@ -35,7 +35,7 @@ def stream_current_subscription(
         arrived = records.withColumns(
             {"versions": F.lit(1), "ever_cancelled": F.col("status").eqNullSafe("Cancelled")}
         )
-        stored = current.read().join(records.select("user_id").distinct(), "user_id", "left_semi")
+        stored = current.matching(records)
         merged = (
             stored.unionByName(arrived)
             .groupBy("user_id")

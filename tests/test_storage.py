@@ -3,19 +3,29 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import catalog
 from tallyhouse.plans.operational import replicate
 from tallyhouse.schemas import RAW_SCHEMAS
-from tallyhouse.session import CHECKPOINT_SETTING, materialize, shared_folder
+from tallyhouse.session import CHECKPOINT_SETTING, materialize, releasing, shared_folder
 from tallyhouse.sources import batch_table
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.database import Database, embedded_database
 from tallyhouse.sources.raw import read_raw, read_raw_tables
-from tests.support import assert_same_rows
+from tests.dirty_data import dirty_tables
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    rows_scanned,
+    settings,
+    write_tables,
+)
 
 SCHEMA = "k string, v int"
 
@@ -30,6 +40,27 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark).removeprefix("file:") in materialize(spark.range(3)).inputFiles()[0]
 
 
+def test_a_block_releases_only_its_own_scratch_tables(spark):
+    kept = materialize(spark.range(3))
+    with releasing():
+        files = materialize(kept).inputFiles()
+    assert kept.count() == 3 and not Path(files[0].removeprefix("file:")).parent.exists()
+
+
+def test_files_with_text_and_typed_numbers_make_one_table(spark, dirty_dir, tmp_path):
+    tables = dirty_tables(seed=1)
+    folder = write_tables(tmp_path, **{name: rows[0::3] for name, rows in tables.items()})
+    for name, schema in RAW_SCHEMAS.items():
+        rows = tables[f"raw_{name}"]
+        rows = [{key: None if v is None else str(v) for key, v in row.items()} for row in rows]
+        all_text = pa.schema(dict.fromkeys(schema.names, pa.string()))
+        for part in (1, 2):
+            path = tmp_path / f"raw_{name}.parquet" / f"text {part}.parquet"
+            pq.write_table(pa.Table.from_pylist(rows[part::3], all_text), path)
+    for name in ("stg_user", "top_subscription_plan", "source_quality_report"):
+        assert_matches_definition(catalog()[name](spark, folder), dirty_dir, name)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
@@ -44,6 +75,23 @@ def test_tables_are_replaced_and_environments_kept_apart(spark, warehouse):
     assert spark.table(f"{warehouse.prefix}prod_finance.numbers").count() == 9
 
 
+def test_a_failed_build_leaves_the_earlier_table_readable(spark, dirty_dir, warehouse):
+    build, name = catalog()["stg_bank"], warehouse.full_name("stg_bank", None)
+    rows = build(spark, dirty_dir, warehouse).collect()
+    with pytest.raises(PySparkException, match="no number"):
+        build(spark, dirty_dir, warehouse, strict=True)
+    assert_same_rows(spark.table(name).collect(), rows)
+    spark.sql(f"DROP TABLE {name}")
+    assert_same_rows(warehouse.table("stg_bank", None).collect(), rows)
+
+
+def test_a_table_can_be_built_from_itself_and_keeps_one_earlier_version(spark, warehouse):
+    table = spark.range(1)
+    for _ in range(4):
+        table = warehouse.save(table.union(table), "numbers", None)
+    assert table.count() == 16 and len(warehouse.unused_folders("numbers", None)) == 1
+
+
 def test_views_and_tables_replace_each_other(spark, warehouse):
     name = f"{warehouse.prefix}dev_staging.thing"
     warehouse.save(spark.range(5), "thing", None)
@@ -87,6 +135,25 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path, monk
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True] * 3
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_table(spark, tmp_path, monkeypatch):
+    def rows(*values):
+        return spark.createDataFrame(values, SCHEMA).coalesce(1)
+
+    monkeypatch.setattr(batch_table, "COMPACT_AT", 4)
+    table = BatchTable(spark, str(tmp_path), SCHEMA, keys=["k"])
+    table.replace(spark.range(0, 200_000, 1, 1).selectExpr("string(id) k", "0 v"), "start")
+    base = table.parts[0]
+    table.upsert(rows(("1", 1), ("2", 1)), "sync#0", appended=rows(("3", 1)))
+    table.upsert(rows(("2", 2), (None, 2)), "sync#1", appended=rows(("1", 2)))
+    assert table.parts[0] == base and len(table.parts) == 3
+    assert table.has("sync#0") and not table.has("sync#2")
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.matching(rows(("1", 9), ("2", 9), ("3", 9), (None, 9)))
+        assert rows_scanned(found) < 20_000
+    assert_same_rows(found.collect(), [("1", 1), ("1", 2), ("2", 2), ("3", 0), ("3", 1), (None, 2)])
+
+
 def test_appended_rows_replace_nothing_but_can_be_replaced(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, SCHEMA)
@@ -154,6 +221,14 @@ def test_rows_that_a_task_wrote_twice_are_stored_once(spark, database, monkeypat
     assert database.count("user") == 5 and not repeats
 
 
+def test_other_databases_get_the_standard_rename(spark):
+    database = Database(spark, "jdbc:postgresql://db.invalid/app")
+    assert database._replacing("load_1", "user", exists=True) == [
+        'DROP TABLE app."user"',
+        'ALTER TABLE app."load_1" RENAME TO "user"',
+    ]
+
+
 def test_connection_settings_come_from_the_environment(spark, monkeypatch):
     # These credentials are made up for the test.
     monkeypatch.setenv("TALLYHOUSE_DB_URL", "jdbc:derby:memory:absent")

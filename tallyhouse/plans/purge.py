@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.models.users import current_subscriptions
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.operators.sets import row_counts, rows_per_key
+from tallyhouse.operators.sets import literal_rows, row_counts, rows_per_key
 from tallyhouse.schemas import SOURCE_TABLES, STAMP
 from tallyhouse.session import in_parallel, scratch_folder
 from tallyhouse.sources.files import Folder
@@ -31,60 +31,61 @@ def purge_cancelled_users(
 ) -> DataFrame:
     """Erase long-cancelled users from the working copy of the six tables in ``folder``.
 
-    The copy is made from ``data_dir`` on first use. A purge that was stopped is finished, for the
-    same users, before another begins. Returns what each table held and lost.
+    The copy is made from ``data_dir`` on first use. A purge that was stopped is finished first, for
+    the same users, and with the same cutoff that is all. Otherwise a new purge looks at the rows as
+    they are now. Returns what each table held and lost.
     """
     folder = folder or scratch_folder(spark, "working-copy")
     begun = Folder(spark, f"{folder}/_purge/begun")
-    if not begun.names():
+    if not (names := begun.names()):
         write_raw_tables(read_raw_tables(spark, data_dir), folder, "overwrite")
-    for name in begun.names():
-        Purge(spark, folder, datetime.fromisoformat(begun.read(name)["cutoff"])).finish()
-
-    purge = Purge(spark, folder, cutoff)
-    if not begun.holds(purge.name):
-        begun.add(purge.name, {"cutoff": cutoff.isoformat()})
-        purge.finish()
+    else:
+        last_cutoff = datetime.fromisoformat(begun.read(names[-1])["cutoff"])
+        last = Purge(spark, folder, names[-1], last_cutoff)
+        if last.finish() and last_cutoff == cutoff:
+            return last.report()
+
+    name = f"{len(names) + 1:08d}"
+    begun.add(name, {"cutoff": cutoff.isoformat()})
+    purge = Purge(spark, folder, name, cutoff)
+    purge.finish()
     return purge.report()
 
 
 class Purge:
-    """The purge of a folder's tables for one cutoff, in steps that each leave a marker.
+    """One purge of a folder's tables, in steps that each leave a marker.
 
     The due users are stored before any row is touched. The rows that stay are set aside and then
-    written over the tables, which leaves the erased rows in no file.
+    written over the tables. In the end only counts are kept, and the erased users are in no file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, cutoff: datetime):
-        self.name = f"{cutoff:%Y%m%dT%H%M%S}"
+    def __init__(self, spark: SparkSession, folder: str, name: str, cutoff: datetime):
         self._spark, self._folder, self._cutoff = spark, folder, cutoff
-        self._markers = Folder(spark, f"{folder}/_purge/{self.name}/done")
-        self._due = f"{folder}/_purge/{self.name}/due"
+        self._markers = Folder(spark, f"{folder}/_purge/{name}/done")
+        self._due = f"{folder}/_purge/{name}/due"
+        self._counts = f"{folder}/_purge/{name}/counts"
         # All purges share this folder, so that no earlier one keeps rows that a later one erases.
         self._kept = f"{folder}/_purge/kept"
 
-    def finish(self) -> None:
-        """Run the steps that are not done yet."""
+    def finish(self) -> bool:
+        """Run the steps that are not done yet, and say whether there were any."""
         steps: dict[str, Callable[[], None]] = {
             "users": self._store_due_users,
+            "counts": self._count_their_rows,
             "kept": self._set_aside_other_rows,
             "tables": self._replace_tables,
+            "forgotten": self._forget_due_users,
         }
-        for marker, step in steps.items():
-            if not self._markers.holds(marker):
-                step()
-                self._markers.add(marker, {})
+        pending = [marker for marker in steps if not self._markers.holds(marker)]
+        for marker in pending:
+            steps[marker]()
+            self._markers.add(marker, {})
+        return bool(pending)
 
     def report(self) -> DataFrame:
         """Per table, what this purge deleted and what the table holds now."""
-        deleted = (
-            self._spark.read.parquet(self._due)
-            .unpivot("user_id", list(SOURCE_TABLES), "table_name", "rows")
-            .groupBy("table_name")
-            .agg(F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 0).alias("users"))
-        )
         remaining = row_counts(read_raw_tables(self._spark, self._folder))
-        return remaining.join(deleted, "table_name", "left").select(
+        return remaining.join(self._spark.read.parquet(self._counts), "table_name", "left").select(
             F.concat(F.lit("raw_"), "table_name").alias("table_name"),
             (F.col("row_count") + or_zero("rows")).alias("rows_before"),
             or_zero("rows").alias("rows_deleted"),
@@ -98,6 +99,15 @@ class Purge:
         with_row_counts = due.join(rows_per_key(tables, "user_id"), "user_id")
         with_row_counts.write.mode("overwrite").parquet(self._due)
 
+    def _count_their_rows(self) -> None:
+        counts = (
+            self._spark.read.parquet(self._due)
+            .unpivot("user_id", list(SOURCE_TABLES), "table_name", "rows")
+            .groupBy("table_name")
+            .agg(F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 0).alias("users"))
+        )
+        counts.write.mode("overwrite").parquet(self._counts)
+
     def _set_aside_other_rows(self) -> None:
         due = self._spark.read.schema("user_id string").parquet(self._due)
 
@@ -109,3 +119,6 @@ class Purge:
 
     def _replace_tables(self) -> None:
         write_raw_tables(read_raw_tables(self._spark, self._kept), self._folder, "overwrite")
+
+    def _forget_due_users(self) -> None:
+        literal_rows(self._spark, [], "user_id string").write.mode("overwrite").parquet(self._due)

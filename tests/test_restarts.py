@@ -197,6 +197,26 @@ def test_loaded_records_get_their_declared_types(spark, tmp_path):
     assert loaded.collect() == [(12, "7", 15.0, None, None, None)]
 
 
+def test_numbers_keep_their_characters_and_must_be_finite(spark, tmp_path):
+    records = [
+        ("bank", '{"account_number":1234567890.5,"user_id":1.10,"iban":1e3}'),
+        ("bank", '{"account_number":{"a":[0.10, "1.0"]},"user_id":1.1,"iban":"\\"2.50, "}'),
+        ("subscription_details", '{"revenue":1e999}'),
+        ("subscription_details", '{"revenue":"1e999"}'),
+    ]
+    lines = [
+        {"line_id": number, "batch_at": datetime(2025, 5, 1), "table_name": table, "line_text": text}
+        for number, (table, text) in enumerate(records)
+    ]
+    data, target = write_tables(tmp_path / "data", landing_lines=lines), str(tmp_path / "target")
+    report = load_source_batches(spark, data, target=target).orderBy("table_name")
+    assert report["appended", "bad_type", "users"].collect() == [(2, 0, 2), (0, 2, 0)]
+    assert sorted(read_raw(spark, target, "bank")["account_number", "user_id", "iban"].collect()) == [
+        ("1234567890.5", "1.10", "1e3"),
+        ('{"a":[0.10,"1.0"]}', "1.1", '"2.50, '),
+    ]
+
+
 def break_fact_table(monkeypatch, failures):
     build, attempts = star.transaction_facts, count(1)
 
@@ -258,9 +278,9 @@ def test_the_next_days_run_adds_only_new_records(spark, tmp_path, warehouse):
     assert [revenue_on(1), revenue_on(2)] == [20, 30]
 
 
-@pytest.mark.parametrize("other_cutoffs", [[], [datetime(2000, 1, 1)]])
+@pytest.mark.parametrize("other_cutoff", [[], [datetime(2000, 1, 1)]])
 def test_a_stopped_purge_finishes_for_the_same_users(
-    spark, dirty_dir, tmp_path, monkeypatch, other_cutoffs
+    spark, dirty_dir, tmp_path, monkeypatch, other_cutoff
 ):
     calls = count(1)
 
@@ -274,13 +294,14 @@ def test_a_stopped_purge_finishes_for_the_same_users(
     monkeypatch.setattr(purge, "write_raw_tables", stop_once_the_cancellations_are_gone)
     with pytest.raises(Stopped):
         purge.purge_cancelled_users(spark, dirty_dir, str(tmp_path))
-    for cutoff in other_cutoffs:
-        purge.purge_cancelled_users(spark, dirty_dir, str(tmp_path), cutoff)
-    report = purge.purge_cancelled_users(spark, dirty_dir, str(tmp_path))
+    report = purge.purge_cancelled_users(spark, dirty_dir, str(tmp_path), *other_cutoff)
+    if other_cutoff:
+        assert report.where("rows_deleted > 0").isEmpty()
+        report = purge.Purge(spark, str(tmp_path), "00000001", *other_cutoff).report()
     assert_matches_definition(report, dirty_dir, "purge_cancelled_users")
 
 
-def test_purged_rows_remain_in_no_file(spark, tmp_path):
+def test_each_purge_leaves_its_users_in_no_file(spark, tmp_path):
     cancelled = {"status": "Cancelled", "dt_current_timestamp": "2024-01-01 00:00:00"}
     data = write_tables(
         tmp_path / "data",
@@ -288,6 +309,10 @@ def test_purged_rows_remain_in_no_file(spark, tmp_path):
         raw_bank=[{"user_id": "gone", "iban": "erased"}, {"user_id": "other", "iban": "kept"}],
     )
     purge.purge_cancelled_users(spark, data, str(tmp_path / "copy"))
+    late = tmp_path / "copy/raw_subscription.parquet/part-late.parquet"
+    write_file(late, "raw_subscription", [cancelled | {"user_id": "late"}])
+    report = purge.purge_cancelled_users(spark, data, str(tmp_path / "copy"))
+    assert report.where("rows_deleted > 0").collect() == [("raw_subscription", 1, 1, 1, 0)]
     files = [str(path) for path in (tmp_path / "copy").rglob("part-*.parquet")]
-    ibans = spark.read.schema("iban string").parquet(*files).dropna()
-    assert {row.iban for row in ibans.collect()} == {"kept"}
+    left = spark.read.schema("user_id string, iban string").parquet(*files).dropna(how="all")
+    assert set(left.collect()) == {("other", "kept")}

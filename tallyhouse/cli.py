@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import catalog
 from tallyhouse.operators.sets import row_counts
+from tallyhouse.plans.compaction import compact_table
 from tallyhouse.plans.landing import load_landed
 from tallyhouse.plans.operational import replicate
 from tallyhouse.plans.publish import PUBLICATIONS, publish
@@ -60,7 +61,8 @@ _PRODUCTION_COMMANDS = ("daily_warehouse_run",)
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Everything that the command line can run, by name."""
-    own = (load_landed, load_database, replicate_database, check_warehouse, publish_environment)
+    loading = (load_landed, load_database, replicate_database, compact_table)
+    own = (*loading, check_warehouse, publish_environment)
     return {function.__name__: function for function in own} | catalog()
 
 

@@ -1,3 +1,4 @@
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,6 +11,13 @@ from tests.dirty_data import dirty_tables
 from tests.support import local_session, settings, write_tables
 
 
+@pytest.fixture(autouse=True)
+def no_configured_database(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Keeps every test away from a database that the environment may name."""
+    for name in [name for name in os.environ if name.startswith("TALLYHOUSE_DB_")]:
+        monkeypatch.delenv(name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return local_session(tmp_path_factory.mktemp("session"))

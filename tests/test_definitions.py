@@ -6,7 +6,7 @@ from tallyhouse.catalog import catalog
 from tallyhouse.definitions import has_definition
 from tallyhouse.session import in_parallel
 from tests.dirty_data import dirty_tables
-from tests.support import assert_matches_definition, final_plan, sample_dir, settings, write_tables
+from tests.support import assert_matches_definition, sample_dir, settings, write_tables
 
 QUERIES = catalog()
 DEFINED = [name for name in QUERIES if has_definition(name)]
@@ -37,15 +37,34 @@ WITH_A_PATH_FOR_HOT_KEYS = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Collects the plan of everything that is written, since a stored result is a bare scan."""
+    kind, seen = type(spark.range(0)), []
+    writer_of = kind.write.fget
+
+    def recording(rows):
+        seen.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(recording))
+    return seen
+
+
+def test_the_plans_of_stored_tables_are_seen(spark, warehouse, plans):
+    warehouse.save(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs", None)
+    assert any(operator in plans[0] for operator in UNSCALABLE_OPERATORS)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_dirty_and_empty_tables(spark, dirty_dir, empty_dir, name):
+def test_on_sample_dirty_and_empty_tables(spark, dirty_dir, empty_dir, plans, name):
     def check(folder):
         result = QUERIES[name](spark, folder)
         assert_matches_definition(result, folder, name)
-        plan = final_plan(result)
-        assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
 
     in_parallel(spark, check, [sample_dir("sf0.001"), dirty_dir, empty_dir])
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in "".join(plans)] == []
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_KEYS)

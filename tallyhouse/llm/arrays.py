@@ -16,8 +16,8 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive slices of whole texts, each of about ``size`` bytes; at least one."""
     measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
-    ends = np.cumsum(measure(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    starts = offsets_of(measure(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.llm.arrays import SLICE_BYTES, text_slices
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, releasing
 
 Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +40,13 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def distilled(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store the small result of a computation, and delete the large tables that it made on the way."""
+    with releasing() as made:
+        stored(compute(*arguments))
+        return made.pop()
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document as a struct ``row`` with a unique number ``doc`` that rises with ``doc_id``.
 
@@ -75,7 +83,7 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function from this package."""
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -89,13 +97,19 @@ def over_texts(function: Callable[..., pa.Array], result_type: str) -> Callable[
         parts = text_slices(columns[0])
         return pa.concat_arrays([function(*[each[part] for each in columns]) for part in parts])
 
-    _expose_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     # Spark would otherwise run the function once more for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
-def _expose_package(spark: SparkSession) -> None:
-    """Let Python workers that share this file system import the package without installing it."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that Python workers get, and let them import this package.
+
+    A default batch is held several times over outside the heap, on both sides of the transfer.
+    Workers that share this file system find the package even if it is not installed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if (root := str(Path(__file__).resolve().parents[2])) not in folders:

@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_of, bytes_of, list_of, offsets_of, ranges, runs
 from tallyhouse.llm.frames import Batches, map_batches
@@ -26,22 +25,19 @@ def repeated_fingerprints(
     texts: DataFrame,
     entries_of: Callable[[Batches], Iterator[Entries]],
     payload: Mapping[str, str],
-    bytes_per_entry: float,
 ) -> DataFrame:
     """The entries whose ``fingerprint`` occurs twice or more, with one array per payload field.
 
     ``entries_of`` turns batches of ``texts`` into arrays: ``fingerprint`` and the fields of
-    ``payload``, which maps their names to ``long`` or ``int``. ``bytes_per_entry`` is a rough
-    figure that sizes the buckets.
+    ``payload``, which maps their names to ``long`` or ``int``. A bucket is sorted in memory, and is
+    a quarter of a shuffle partition.
 
     A task sends only two entries of a frequent fingerprint to its bucket. The others are known to
     repeat and are dealt out evenly, so such a fingerprint loads no bucket and comes in several rows.
     """
     fields = {"fingerprint": "long", **payload}
     types = {name: _NUMPY_TYPES[kind] for name, kind in fields.items()}
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    needed = int(size / bytes_per_entry / _ENTRIES_AT_ONCE)
-    buckets = max(4 * shuffle_partitions(texts.sparkSession), needed)
+    buckets = 4 * shuffle_partitions(texts.sparkSession)
 
     def deal(batches: Batches) -> Batches:
         frequent = np.empty(0, np.int64)

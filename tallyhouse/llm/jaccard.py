@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -28,10 +28,11 @@ from tallyhouse.llm.arrays import (
     window_hashes,
 )
 from tallyhouse.llm.fingerprints import Entries, repeated_fingerprints
-from tallyhouse.llm.frames import Batches, keyed, over_texts, stored, texts_of, unkeyed
+from tallyhouse.llm.frames import Batches, distilled, keyed, over_texts, stored, texts_of, unkeyed
 from tallyhouse.llm.units import Words
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.sets import concatenate
 
 # A shingle is crowded if it can link the documents of more classes than this.
 _CROWDED_CLASSES = 8
@@ -54,13 +55,7 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> Da
     if not 0 < percent <= 100:
         raise ValueError("The similarity is a percentage above 0")
     documents = keyed(docs)
-    sets = _ordered_sets(texts_of(documents), n)
-    linkable = sets.where(100 * F.array_size("tokens") >= percent * F.col("size"))
-    copies = _equal_sets(linkable)
-    classes = _classes(stored(linkable.join(copies, "doc", "left_anti")), percent)
-
-    members = sets.select("doc", "size").join(copies, "doc", "left")
-    members = _relabelled(members.withColumn("class", F.coalesce("original", "doc")), classes)
+    members = distilled(_members, texts_of(documents), n, percent)
     ids = documents.select(F.col("doc").alias("class"), "row.doc_id")
     names = members.groupBy("class").count().join(ids, "class")
     return unkeyed(
@@ -97,6 +92,18 @@ def most_in_common(x: np.ndarray, y: np.ndarray, splits: int = _SUFFIX_SPLITS) -
     return lower + above - below + most_in_common(x[middle + 1 :], y[above:], splits - 1)
 
 
+def _members(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Each ``doc`` with the ``size`` of its set and its ``class``."""
+    sets = distilled(_ordered_sets, texts, n)
+    linkable = sets.where(100 * F.array_size("tokens") >= percent * F.col("size"))
+    copies = _equal_sets(linkable)
+    members = sets.join(copies, "doc", "left")
+    members = members.select("doc", "size", F.coalesce("original", "doc").alias("class"))
+    for merges in _merges(stored(linkable.join(copies, "doc", "left_anti")), percent):
+        members = _relabelled(members, merges)
+    return members
+
+
 def _ordered_sets(texts: DataFrame, n: int) -> DataFrame:
     """Each ``doc`` with the ``size`` of its set, and its shared shingles as sorted ``tokens``.
 
@@ -112,7 +119,7 @@ def _ordered_sets(texts: DataFrame, n: int) -> DataFrame:
     def set_sizes(batch: pa.Array) -> pa.Array:
         return pa.array(np.bincount(shingle_hashes(batch, n)[0], minlength=len(batch)))
 
-    shared = stored(repeated_fingerprints(texts, entries_of, {"doc": "long"}, Words.USUAL_BYTES))
+    shared = stored(repeated_fingerprints(texts, entries_of, {"doc": "long"}))
     frequencies = shared.groupBy("fingerprint").agg(F.sum(F.size("doc")).alias("frequency"))
     rarity = F.least(F.floor(4 * F.log2("frequency")), F.lit(127))
     token = F.shiftleft(rarity, 56) + F.shiftrightunsigned("fingerprint", 8)
@@ -120,7 +127,7 @@ def _ordered_sets(texts: DataFrame, n: int) -> DataFrame:
     held = held.select(F.explode("doc").alias("doc"), "token").repartition("doc")
     tokens = held.groupBy("doc").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     sizes = texts.select("doc", over_texts(set_sizes, "long")("text").alias("size"))
-    return stored(sizes.join(tokens, "doc", "left"))
+    return sizes.join(tokens, "doc", "left")
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -131,28 +138,29 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     return stored(skew_join(digests, originals, "digest").where("doc > original").drop("digest"))
 
 
-def _classes(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``component`` of each ``node`` among the sets that has a link."""
-    entries = _prefix_entries(sets, percent)
-    verdicts = sets.limit(0).selectExpr("doc AS a", "doc AS b", "true AS linked")
-    classes = sets.limit(0).selectExpr("doc AS node", "doc AS component")
-    merged = True
+def _merges(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
+    """For each pass that finds links, the ``component`` into which it merges each class, a ``node``."""
+    entries, tried, n_links = _prefix_entries(sets, percent), [], None
     while True:
         cells = _cells(entries)
         crowded = cells.groupBy("token").count().where(F.col("count") > _CROWDED_CLASSES)
-        is_last = not merged or crowded.count() == 0
+        is_last = n_links == 0 or crowded.count() == 0
         if is_last:
             pairs = _pairs_across_classes(entries, cells)
         else:
             pairs, entries = _pairs_with_pivots(entries)
-        new = stored(_verified(pairs.join(verdicts, ["a", "b"], "left_anti"), sets, percent))
-        verdicts = verdicts.union(new)
-        if merged := not new.where("linked").isEmpty():
-            components = connected_components(verdicts.where("linked"))
-            classes = stored(components.select("node", "component"))
+        if tried:
+            pairs = pairs.join(concatenate(tried), ["a", "b"], "left_anti")
+        tried.append(stored(_verified(pairs, sets, percent)))
+
+        links = tried[-1].where("linked").select("classes.*")
+        if n_links := links.count():
+            merges = stored(connected_components(links).select("node", "component"))
+            entries = _relabelled(entries, merges)
+            yield merges
         if is_last:
-            return classes
-        entries = stored(_undecided(_relabelled(entries, classes)))
+            return
+        entries = stored(_undecided(entries))
 
 
 def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
@@ -203,7 +211,13 @@ def _filtered(met: DataFrame) -> DataFrame:
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:
-    return met.selectExpr("least(doc, other.doc) AS a", "greatest(doc, other.doc) AS b").distinct()
+    """Each pair (``a``, ``b``) once, with the two ``classes`` that a link between them would join."""
+
+    def ordered(name: str) -> list[Column]:
+        both = name, f"other.{name}"
+        return [F.least(*both).alias("a"), F.greatest(*both).alias("b")]
+
+    return met.select(*ordered("doc"), F.struct(*ordered("class")).alias("classes")).distinct()
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
@@ -225,7 +239,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = skew_join(pairs, named, end)
     verify = over_texts(partial(_similar_enough, percent), "boolean")
     linked = verify("tokens_a", "tokens_b", F.col("size_a") + F.col("size_b"))
-    return pairs.select("a", "b", linked.alias("linked"))
+    return pairs.select("a", "b", "classes", linked.alias("linked"))
 
 
 def _similar_enough(

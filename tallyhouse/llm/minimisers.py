@@ -85,9 +85,8 @@ def candidate_passages(texts: DataFrame, windows: Windows) -> DataFrame:
             text = units.packed(starts, ends - starts)
             yield pa.record_batch({"doc": doc, "start": start, "text": text})
 
-    bytes_per_run = windows.view.USUAL_BYTES * (windows.length - windows.seed + 2) / 2
     payload = {"doc": "long", "start": "int", "count": "int"}
-    shared = repeated_fingerprints(texts, entries_of, payload, bytes_per_run)
+    shared = repeated_fingerprints(texts, entries_of, payload)
     spans = windows.covered(shared.select(F.inline(F.arrays_zip(*payload))))
     affected = with_spans(texts, spans).where(F.col("spans").isNotNull())
     return stored(map_batches(affected, extract, "doc long, start long, text binary"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import keyed, texts_of, unkeyed
+from tallyhouse.llm.frames import distilled, keyed, texts_of, unkeyed
 from tallyhouse.llm.minimisers import Windows, candidate_passages
 from tallyhouse.llm.spans import cut_spans
 from tallyhouse.llm.super_kmers import repeated_windows
@@ -23,15 +23,19 @@ def remove_seen_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     result's name. An empty table gives an empty result.
     """
     documents = keyed(docs)
-    # Longer seeds clear more of the corpus, and shorter ones put more windows into one string.
-    screened = Windows(Words, window, seed=max(1, window // 2))
-    packed = Windows(Words, window, seed=max(1, window // 3))
-    passages = candidate_passages(texts_of(documents), screened)
-    seen = repeated_windows(passages, packed).where(F.col("first_doc") < F.col("doc"))
+    spans = distilled(_seen_spans, texts_of(documents), window)
     return unkeyed(
-        cut_spans(documents, packed.covered(seen), Words),
+        cut_spans(documents, spans, Words),
         n_words=F.col("cut.n_units"),
         n_removed=F.col("cut.n_removed"),
         removed_spans=F.col("cut.spans"),
         kept_text=F.col("cut.kept").cast("string"),
     )
+
+
+def _seen_spans(texts: DataFrame, window: int) -> DataFrame:
+    # Longer seeds clear more of the corpus, and shorter ones put more windows into one string.
+    screened = Windows(Words, window, seed=max(1, window // 2))
+    packed = Windows(Words, window, seed=max(1, window // 3))
+    repeats = repeated_windows(candidate_passages(texts, screened), packed)
+    return packed.covered(repeats.where(F.col("first_doc") < F.col("doc")))

@@ -27,7 +27,7 @@ from tallyhouse.llm.arrays import (
     sums,
     whole_groups,
 )
-from tallyhouse.llm.frames import Batches, keyed, map_batches, stored, texts_of, unkeyed
+from tallyhouse.llm.frames import Batches, distilled, keyed, map_batches, stored, texts_of, unkeyed
 from tallyhouse.llm.minimisers import Windows, candidate_passages
 from tallyhouse.llm.spans import cut_spans
 from tallyhouse.llm.super_kmers import repeated_windows
@@ -44,7 +44,7 @@ _PAIRS = [*_LANE, "left_start", "count"]
 _RERANKED = [*_PAIRS, "skipped", "taken", "first_doc", "first_start"]
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, first_length: int = 50) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 200, first_length: int = 64) -> DataFrame:
     """Remove each byte in a string of ``length`` bytes that also starts anywhere else.
 
     All occurrences go, also overlapping ones within one document. Strings never cross documents and
@@ -58,14 +58,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, first_length: int
     with a null or shared ``doc_id`` are documents like any other. Other columns pass through,
     unless they have a result's name. An empty table gives an empty result.
     """
-    documents, first_length = keyed(docs), min(first_length, length)
-    repeats = Windows(Bytes, length, seed=max(1, length // 2))
-    passages = candidate_passages(texts_of(documents), repeats)
-    ranks = repeated_windows(passages, Windows(Bytes, first_length, max(1, first_length // 3)))
-    for offset in doubling_steps(first_length, length):
-        ranks = _reranked(_rank_pairs(ranks, offset))
+    documents = keyed(docs)
+    spans = distilled(_repeated_spans, texts_of(documents), length, min(first_length, length))
     return unkeyed(
-        cut_spans(documents, repeats.covered(ranks), Bytes),
+        cut_spans(documents, spans, Bytes),
         n_bytes=F.col("cut.n_units"),
         n_removed=F.col("cut.n_removed"),
         removed_spans=F.col("cut.spans"),
@@ -73,6 +69,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, first_length: int
     )
 
 
+def _repeated_spans(texts: DataFrame, length: int, first_length: int) -> DataFrame:
+    repeats = Windows(Bytes, length, seed=max(1, length // 2))
+    passages = candidate_passages(texts, repeats)
+    ranks = repeated_windows(passages, Windows(Bytes, first_length, max(1, first_length // 4)))
+    for offset in doubling_steps(first_length, length):
+        ranks = _reranked(_rank_pairs(ranks, offset))
+    return repeats.covered(ranks)
+
+
 def _rank_pairs(ranks: DataFrame, offset: int) -> DataFrame:
     """Each position with its own rank and that ``offset`` bytes on, unless either is unique."""
 

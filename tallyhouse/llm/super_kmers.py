@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     columns_of,
+    offsets_of,
     owners,
     ranges,
     runs,
@@ -27,6 +28,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.frames import Batches, map_batches, stored
 from tallyhouse.llm.minimisers import Windows
+from tallyhouse.llm.units import Units
 from tallyhouse.operators.skew import hot_key_rows
 
 # Any minimiser beyond so many of the most frequent ones has less than that share of the strings.
@@ -133,31 +135,54 @@ def _spread(strings: pa.RecordBatch, windows: Windows, frequent: np.ndarray) ->
 
 def _counted(strings: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     """The repeated windows of whole buckets, whose strings are in the order of their positions."""
-    docs, starts, origins, copied = columns_of(strings, "doc", "start", "like_start", "copied")
-    units = windows.view(strings["text"])
-    counts = np.diff(units.offsets) - windows.length + 1
-    string, positions = owners(counts), ranges(starts, counts)
-    values = window_values(units.symbols, ranges(units.offsets[:-1], counts), windows.length)
+    buckets, docs, starts, origins, copied = columns_of(
+        strings, "bucket", "doc", "start", "like_start", "copied"
+    )
+    distinct = strings["text"].dictionary_encode()
+    kinds = distinct.indices.to_numpy()
+    _, earliest = np.unique(kinds, return_index=True)
+    has_twin = np.bincount(kinds, copied + 1) > 1
+    kind, skipped, counts, first_kind, first_skipped = _sorted_windows(
+        windows.view(distinct.dictionary), windows.length, buckets[earliest], has_twin
+    )
+
+    n_runs = np.bincount(kind, minlength=len(earliest))
+    string, run = owners(n_runs[kinds]), ranges(offsets_of(n_runs)[kinds], n_runs[kinds])
+    first_string = earliest[first_kind[run]]
+    return pa.record_batch(
+        {
+            "doc": docs[string],
+            "start": starts[string] + skipped[run],
+            "count": counts[run],
+            "first_doc": docs[first_string],
+            "first_start": starts[first_string] + first_skipped[run],
+            "copied_from": pa.array(origins[string], mask=~copied[string]),
+        }
+    )
+
+
+def _sorted_windows(
+    units: Units, length: int, buckets: np.ndarray, has_twin: np.ndarray
+) -> list[np.ndarray]:
+    """String, offset and size of each run of repeats, and string and offset of its first occurrence."""
+    counts = np.diff(units.offsets) - length + 1
+    # The windows of a string differ, so if it is alone in its bucket the first can stand for all.
+    _, bucket_sizes = runs(buckets)
+    is_alone = np.repeat(bucket_sizes == 1, bucket_sizes)
+    n_sorted = np.where(is_alone, 1, counts)
+    string, offset = owners(n_sorted), ranges(np.zeros_like(counts), n_sorted)
+    values = window_values(units.symbols, units.offsets[string] + offset, length)
 
     order = np.argsort(values, kind="stable")
     firsts, occurrences = runs(values[order])
-    first, repeats = np.empty_like(order), copied[string]
+    first, repeats = np.empty_like(order), has_twin[string]
     first[order] = np.repeat(order[firsts], occurrences)
     repeats[order] |= np.repeat(occurrences > 1, occurrences)
 
-    first_docs, first_positions = docs[string[first]], positions[first]
-    heads, lengths = runs(string, repeats, first_docs, first_positions - positions)
-    heads, lengths = heads[repeats[heads]], lengths[repeats[heads]]
-    return pa.record_batch(
-        {
-            "doc": docs[string[heads]],
-            "start": positions[heads],
-            "count": lengths,
-            "first_doc": first_docs[heads],
-            "first_start": first_positions[heads],
-            "copied_from": pa.array(origins[string[heads]], mask=~copied[string[heads]]),
-        }
-    )
+    heads, sizes = runs(string, repeats, string[first], offset[first] - offset)
+    heads, sizes = heads[repeats[heads]], sizes[repeats[heads]]
+    sizes = np.where(is_alone[string[heads]], counts[string[heads]], sizes)
+    return [string[heads], offset[heads], sizes, string[first[heads]], offset[first[heads]]]
 
 
 def _references(copies: pa.RecordBatch) -> pa.RecordBatch:

@@ -30,7 +30,7 @@ from tallyhouse.llm.arrays import (
     sums,
     window_values,
 )
-from tallyhouse.llm.frames import over_texts, stored, text_or_empty, unkeyed
+from tallyhouse.llm.frames import keyed, over_texts, stored, text_or_empty, unkeyed
 from tallyhouse.llm.units import WORD_PATTERN, Words
 from tallyhouse.llm.vocabularies import shared_vocabulary
 from tallyhouse.operators.joins import skew_join
@@ -79,8 +79,16 @@ DEFAULT_BANDS = {
 def judge_quality(
     docs: DataFrame, model_path: str, bands: Mapping[str, Band] = DEFAULT_BANDS
 ) -> DataFrame:
-    """The documents with all that :func:`measure_quality` and :func:`apply_bands` add."""
-    return apply_bands(measure_quality(docs, model_path), bands)
+    """The documents with all that :func:`measure_quality` and :func:`apply_bands` add.
+
+    Each text is tokenised once and only its measures are stored. Rows with a null or shared
+    ``doc_id`` are judged like any other.
+    """
+    documents = keyed(docs)
+    measured = measure_quality(documents.select("doc", "row.lang", "row.text"), model_path)
+    judged = apply_bands(measured.drop("text"), bands).drop("lang")
+    results = {name: F.col(name) for name in judged.columns if name != "doc"}
+    return unkeyed(documents.join(judged.hint("shuffle_hash"), "doc"), **results)
 
 
 def measure_quality(docs: DataFrame, model_path: str) -> DataFrame:

@@ -34,10 +34,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_seen_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what an earlier document holds. One that loses every word goes; the untouched stay as is."""
+    """Cut what an earlier document holds, and drop the documents that lose every word by it."""
     cut, is_changed = remove_seen_passages(docs.select(COLUMNS)), F.col("n_removed") > 0
-    changes = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    updated = {name: F.when(is_changed, new).otherwise(F.col(name)) for name, new in changes.items()}
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    updated = {name: F.when(is_changed, new[name]).otherwise(F.col(name)) for name in new}
     remaining = cut.where(~is_changed | (F.col("n_removed") < F.col("n_words")))
     return remaining.withColumns(updated).select(COLUMNS)
 
@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, none if it is null, and check that they decode to it."""
+    """Replace each text by its ``token_ids``, none if it is null, and check the round trip."""
     ranks = vocabulary_path(BPE_RANKS)
     decoded = decode_ids(spark, "token_ids", ranks)
     round_trips = (decoded == text_or_empty("text").cast("binary")).alias("round_trips")

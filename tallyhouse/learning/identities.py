@@ -1,10 +1,10 @@
 """Which user ids are one person, learned without labels.
 
 Two accounts can be one person only if they agree in three of four things: first name, last name,
-birth date and any piece of evidence. Every such pair is described by what agrees. A mixture model in
-the manner of Fellegi and Sunter then learns how often each thing agrees for one person, for twins,
-for other relatives and for strangers. Telling these apart matters: a household shares an address and
-often a card, and is still several people.
+birth date and any piece of evidence. Every such pair is described by what agrees. A mixture model
+in the manner of Fellegi and Sunter then learns how often each thing agrees for one person, for
+twins, for other relatives and for strangers. Telling these apart matters: a household shares an
+address and often a card, and is still several people.
 """
 
 from collections.abc import Mapping
@@ -38,8 +38,8 @@ RECORD_COLUMNS = (
     "address",
 )
 
-# Where learning starts: the chance that each thing agrees for one person, twins, other relatives and
-# strangers. Whether a name is spelled the same is asked only if it agrees at all.
+# Where learning starts: the chance that each thing agrees for one person, twins, other relatives
+# and strangers. Whether a name is spelled the same is asked only if it agrees at all.
 PRIOR_AGREEMENT = {
     "first_name": (0.98, 0.03, 0.02, 0.20),
     "first_name_spelling": (0.85, 0.10, 0.50, 0.70),
@@ -102,7 +102,7 @@ def resolve_user_identities(
 
 
 def describe_users(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Stored tables of each user's record, of what is compared about them, and of their evidence."""
+    """Stored tables of each user's record, what is compared about them, and their evidence."""
     inputs = {"accounts": _accounts(raw["user"]), "evidence": _evidence(raw)}
     stored = in_parallel(raw["user"].sparkSession, lambda name: materialize(inputs[name]), inputs)
     accounts, evidence = stored.values()
@@ -200,8 +200,8 @@ def candidate_pairs(users: DataFrame, evidence: DataFrame) -> DataFrame:
     """Every plausible pair (``a``, ``b``) of stand-ins, and some others to learn from.
 
     Each way of agreeing in three things is a block and a text that must be close. All involve a
-    name, so a card that millions share pairs only its namesakes. A stand-in for several users is also
-    paired with itself.
+    name, so a card that millions share pairs only its namesakes. A stand-in for several users is
+    also paired with itself.
     """
     distinct = users.where("user_id = stand_in").select("user_id", F.struct("*").alias("user"))
     telling = evidence.where(F.col("kind") != "zip").drop("kind")
@@ -223,12 +223,12 @@ def candidate_pairs(users: DataFrame, evidence: DataFrame) -> DataFrame:
     close = close_bearers(bearers, ["block"], find_hot_keys(bearers, ["block"]))
     # One pair per holder of shared evidence shows the model what relatives and strangers look like.
     acquainted = spanning_edges(holders.selectExpr("user_id AS node", "item AS hub"))
-    with_itself = users.where("user_id != stand_in").selectExpr("stand_in a", "stand_in b").distinct()
-    return undirected(close.drop("edits").union(acquainted)).union(with_itself)
+    with_itself = users.where("user_id != stand_in").selectExpr("stand_in AS a", "stand_in AS b")
+    return undirected(close.drop("edits").union(acquainted)).union(with_itself.distinct())
 
 
 def compare_pairs(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) with one column per comparison, and whether they are ``plausible``."""
+    """The pairs (``a``, ``b``) with a column per comparison, and whether each is ``plausible``."""
     for side in ("a", "b"):
         described = users.select(F.col("user_id").alias(side), F.struct("*").alias(f"of_{side}"))
         pairs = skew_join(pairs, described, side)
@@ -264,7 +264,8 @@ def compare_pairs(pairs: DataFrame, users: DataFrame, evidence: DataFrame) -> Da
     has_evidence = F.exists("kinds", lambda kind: kind != "zip")
     both_names = first & last & F.col("whole_name")
     plausible = (both_names & (born | has_evidence)) | ((first | last) & born & has_evidence)
-    return compared.select("a", "b", *PRIOR_AGREEMENT, plausible.eqNullSafe(True).alias("plausible"))
+    plausible = plausible.eqNullSafe(True).alias("plausible")
+    return compared.select("a", "b", *PRIOR_AGREEMENT, plausible)
 
 
 def _same_name(one: Column, other: Column) -> Column:

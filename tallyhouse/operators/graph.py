@@ -66,9 +66,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     labels = materialize(labels)
     release(remaining, *merges)
-    summary = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    summary = [F.min("node").alias("component"), F.count("*").alias("size")]
     hot = find_hot_keys(labels, ["label"]) if may_have_hot_component else None
-    return skew_join(labels, summary, "label", hot=hot).drop("label")
+    return skew_join(labels, labels.groupBy("label").agg(*summary), "label", hot=hot).drop("label")
 
 
 def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:

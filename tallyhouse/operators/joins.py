@@ -68,7 +68,9 @@ def left_join_all(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> Da
     """
     lookups = [lookup.where(F.col(key).isNotNull()) for lookup in lookups]
     counts = _most_productive_keys([rows, *lookups], key)
-    multiplied = {hashed: own for hashed, own in counts.items() if math.prod(own[1:]) > _MILD_FAN_OUT}
+    multiplied = {
+        hashed: own for hashed, own in counts.items() if math.prod(own[1:]) > _MILD_FAN_OUT
+    }
     large = {hashed: math.prod(own) for hashed, own in counts.items() if hashed not in multiplied}
     hot = HotKeys([key], parts_for(rows.sparkSession, large)) if large else None
     if not multiplied:
@@ -111,7 +113,7 @@ def _join_in_turn(
 def _join_on_grid(
     left: DataFrame, right: DataFrame, key: str, sizes: Mapping[int, tuple[int, int]]
 ) -> DataFrame:
-    """A left join in which each key, with the given rows on both sides, is cut into square cells."""
+    """A left join in which each key, of the given sizes on both sides, is cut into squares."""
     spark = left.sparkSession
     cells = parts_for(spark, {hashed: math.prod(own) for hashed, own in sizes.items()}, per_task=32)
     left_parts, right_parts = {}, {}

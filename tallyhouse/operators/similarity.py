@@ -51,7 +51,9 @@ def close_texts(texts: DataFrame, block: Sequence[str], hot: HotKeys | None = No
     return candidates.where(F.col("edits") > 0).distinct()
 
 
-def close_bearers(bearers: DataFrame, block: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+def close_bearers(
+    bearers: DataFrame, block: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """The pairs ``a`` < ``b`` of ids within a block whose texts are at most two ``edits`` apart.
 
     ``bearers`` holds the ``block`` columns, ``text`` and an ``id`` that is unique in its block.
@@ -71,7 +73,8 @@ def close_bearers(bearers: DataFrame, block: Sequence[str], hot: HotKeys | None
         pairs = skew_join(pairs, renamed, [*block, f"text_{side}"])
     dealt = pairs.select("a", "b", "edits").repartition(shuffle_partitions(spark))
     single = dealt.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
-    return single.where("edits > 0 OR a < b").selectExpr("least(a, b) a", "greatest(a, b) b", "edits")
+    once = single.where("edits > 0 OR a < b")
+    return once.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "edits")
 
 
 def _with_pieces(texts: DataFrame, block: Sequence[str], hot: HotKeys | None) -> DataFrame:

@@ -22,7 +22,7 @@ class CompactionError(RuntimeError):
 def compact_raw_layer(
     spark: SparkSession, data_dir: str, folder: str | None = None, max_rows: int = MAX_ROWS
 ) -> DataFrame:
-    """Store each feed's new deliveries in ``folder`` by daily sync, and compact them by day written."""
+    """Store each feed's new deliveries in ``folder`` by daily sync, and compact them by day."""
     folder = job_folder(spark, folder, "deliveries")
 
     def store_and_compact(feed: str) -> DataFrame:

@@ -26,7 +26,7 @@ def plan_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases_with_subscription(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Each synced purchase with some columns and the ``origin`` of the subscription then in force."""
+    """Each synced purchase with some columns and the ``origin`` of the subscription in force."""
     purchases = read_records(spark, folder, "subscription_details").select(
         "record_id", "user_id", "written_at", net_revenue().alias("net_revenue")
     )

@@ -106,7 +106,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def releasing() -> Iterator[list[DataFrame]]:
-    """List what this thread materializes in a block, and release what is still listed at its end."""
+    """List what this thread materializes in a block, and at its end release what is listed."""
     outer, _BLOCK.tables = getattr(_BLOCK, "tables", None), []
     try:
         yield _BLOCK.tables

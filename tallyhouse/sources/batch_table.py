@@ -89,12 +89,13 @@ class BatchTable:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose first key is among those of ``rows``; null matches null."""
-        wanted = rows.select(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)).distinct()
+        key = self.keys[0]
+        wanted = rows.select(F.col(key).cast(self.schema[key].dataType)).distinct()
         buckets = wanted.select(self._bucket()).take(_MOST_LISTED_BUCKETS + 1)
         terms = ["false", *[f"{_BUCKET} = {row[0]}" for row in buckets]]
         condition = " OR ".join(terms) if len(buckets) <= _MOST_LISTED_BUCKETS else None
         current = self._standing(self.parts, condition).drop("_part")
-        return skew_join(current, wanted, self.keys[0], "left_semi", nulls_match=True)
+        return skew_join(current, wanted, key, "left_semi", nulls_match=True)
 
     def read_parts(self, wanted: Callable[[Part], bool]) -> DataFrame:
         """The rows that some parts were written with; the other folders are not even listed."""
@@ -140,18 +141,20 @@ class BatchTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished batches, which may be expired while no job runs."""
-        used = {part.folder for part in self.parts}
+        used = {part.folder.partition("/")[0] for part in self.parts}
         stored = Folder(self.spark, f"{self.path}/parts").names()
         return [f"{self.path}/parts/{folder}" for folder in stored if folder not in used]
 
-    def write_by_label(self, rows: DataFrame, label: Column, batch: str, max_rows: int = 0) -> list[Part]:
+    def write_by_label(
+        self, rows: DataFrame, label: Column, batch: str, max_rows: int = 0
+    ) -> list[Part]:
         """Write one part per integer ``label``, in files of at most ``max_rows`` if that is given.
 
         The table stays as it is until the parts are passed to :meth:`commit`.
         """
         folder = self._new_folder()
-        labelled = rows.select(*self.schema.names, label.alias("label"))
-        labelled.write.option("maxRecordsPerFile", max_rows).parquet(self._path_of(folder), partitionBy="label")
+        writer = rows.select(*self.schema.names, label.alias("label")).write.partitionBy("label")
+        writer.option("maxRecordsPerFile", max_rows).parquet(self._path_of(folder))
         names = Folder(self.spark, self._path_of(folder)).names()
         return [Part(batch, f"{folder}/{n}", labels=[int(n.removeprefix("label="))]) for n in names]
 

@@ -205,13 +205,14 @@ def test_numbers_keep_their_characters_and_must_be_finite(spark, tmp_path):
         ("subscription_details", '{"revenue":"1e999"}'),
     ]
     lines = [
-        {"line_id": number, "batch_at": datetime(2025, 5, 1), "table_name": table, "line_text": text}
+        dict(line_id=number, batch_at=datetime(2025, 5, 1), table_name=table, line_text=text)
         for number, (table, text) in enumerate(records)
     ]
     data, target = write_tables(tmp_path / "data", landing_lines=lines), str(tmp_path / "target")
     report = load_source_batches(spark, data, target=target).orderBy("table_name")
     assert report["appended", "bad_type", "users"].collect() == [(2, 0, 2), (0, 2, 0)]
-    assert sorted(read_raw(spark, target, "bank")["account_number", "user_id", "iban"].collect()) == [
+    loaded = read_raw(spark, target, "bank")
+    assert sorted(loaded["account_number", "user_id", "iban"].collect()) == [
         ("1234567890.5", "1.10", "1e3"),
         ('{"a":[0.10,"1.0"]}', "1.1", '"2.50, '),
     ]

@@ -16,7 +16,7 @@ from tests.dirty_data import dirty_tables
 from tests.support import assert_matches_definition, assert_same_rows, write_file, write_tables
 
 
-def test_the_dictionary_describes_every_column_after_a_rebuild(spark, dirty_dir, empty_dir, warehouse):
+def test_the_dictionary_survives_a_rebuild(spark, dirty_dir, empty_dir, warehouse):
     assert document_warehouse(spark, empty_dir, warehouse).where("row_count = 0").count() == 116
     dictionary = document_warehouse(spark, dirty_dir, warehouse)
     tables = dictionary.select("layer", "table_name", "row_count").distinct()
@@ -50,8 +50,8 @@ def test_a_bad_rewrite_replaces_nothing_and_settled_dates_stay(spark, tmp_path,
     table = BatchTable(spark, str(tmp_path / "table"), FEED_SCHEMAS["user"])
 
     def sync(day, *written_days):
-        written = [{"written_at": datetime(2025, 4, each)} for each in written_days]
-        rows = [row | {"record_id": day, "synced_at": datetime(2025, 4, day, 19)} for row in written]
+        delivery = {"record_id": day, "synced_at": datetime(2025, 4, day, 19)}
+        rows = [delivery | {"written_at": datetime(2025, 4, each)} for each in written_days]
         write_file(tmp_path / f"data/feed_user.parquet/{day}.parquet", "feed_user", rows)
         compaction.store_syncs(feed_stream(spark, data, "user"), table)
 
@@ -63,6 +63,6 @@ def test_a_bad_rewrite_replaces_nothing_and_settled_dates_stay(spark, tmp_path,
         rewrite = compaction._rewrite
         lossy.setattr(compaction, "_rewrite", lambda it, rows, n: rewrite(it, rows.limit(1), n))
         compaction.compact_by_day(table)
-    report = compaction.compact_table(spark, table.path).orderBy("written_date").collect()
-    assert [(row.rows_after, row.syncs, row.files) for row in report] == [(1, 1, 1), (2, 2, 1), (1, 1, 1)]
+    report = compaction.compact_table(spark, table.path).orderBy("written_date")
+    assert report["rows_after", "syncs", "files"].collect() == [(1, 1, 1), (2, 2, 1), (1, 1, 1)]
     assert BatchTable.open(spark, table.path).parts[0] == first_day

@@ -1,7 +1,7 @@
 """Reports and audits on a few made-up customers, with every result worked out by hand.
 
-Ann starts on Gold in January and cancels in March; she has two bank accounts and a net of 120. Bo
-starts on Basic in February with a net of 50, and his subscription has the same id as Ann's first.
+Ann starts on Gold in January and cancels in March, with two bank accounts and a net of 120. Bo
+starts on Basic in February with a net of 50, under the same subscription id as Ann's first.
 Cy starts on Gold on the last of January and buys nothing. A purchase of 7 has no user.
 
 So Ann's purchases make 8 facts, which pair 8 times with Gold and 4 times with Basic. Bo's one fact
@@ -36,8 +36,8 @@ def purchase(user, revenue, discount=0.0):
 
 
 def synced(number, day, hour=1, month=4, days_late=0):
-    written_at, synced_at = datetime(2025, month, day, hour), datetime(2025, month, day + days_late, 19)
-    return dict(record_id=number, written_at=written_at, synced_at=synced_at)
+    synced_at = datetime(2025, month, day + days_late, 19)
+    return dict(record_id=number, written_at=datetime(2025, month, day, hour), synced_at=synced_at)
 
 
 @pytest.fixture(scope="module")

@@ -1,8 +1,8 @@
 """Extracting the main text of web pages with a wrapper inferred for each host."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,17 +34,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Every task generalises the pages that it reads, so only wrappers are shuffled. Those of one host
     are merged in two stages.
     """
-
-    def of_pages(batches: Batches) -> Batches:
-        return _generalised(_read(batch, lambda html: read_page(html)[0]) for batch in sliced(batches))
-
-    def of_wrappers(batches: Batches) -> Batches:
-        return _generalised(_read(batch, wrappers.from_json) for batch in sliced(batches))
-
+    of_pages = partial(_generalised, lambda html: read_page(html)[0])
+    of_wrappers = partial(_generalised, wrappers.from_json)
     hosted = pages.select(_host().alias("host"), text_or_empty("html").alias("text"))
     merged = map_batches(hosted, of_pages, _WRAPPERS)
-    for salt in ([F.pmod(F.xxhash64("text"), _MERGING_TASKS_PER_HOST)], []):
-        by_host = merged.repartition("host", *salt).sortWithinPartitions("host", "text")
+    merged = merged.withColumn("salt", F.spark_partition_id() % _MERGING_TASKS_PER_HOST)
+    for keys in (["host", "salt"], ["host"]):
+        by_host = merged.repartition(*keys).sortWithinPartitions("host", "text")
         merged = map_batches(by_host, of_wrappers, _WRAPPERS)
     return stored(merged.withColumnRenamed("text", "wrapper"))
 
@@ -105,7 +101,8 @@ class _Slot(NamedTuple):
     def weight(self, depth: int) -> float:
         """Its usual characters on those pages of the host that have its ancestor at ``depth``."""
         ancestor = self.path[depth] if depth < len(self.path) else self.node
-        return self.node.chars / (self.path[depth - 1] if ancestor.is_group else ancestor).occurrences
+        counted = self.path[depth - 1] if ancestor.is_group else ancestor
+        return self.node.chars / counted.occurrences
 
 
 def _slots(node: Node, path: tuple[Node, ...]) -> Iterator[_Slot]:
@@ -177,17 +174,18 @@ def _read(batch: pa.RecordBatch, parse: Callable[[str], Node]) -> dict[str, list
     return by_host
 
 
-def _generalised(parts: Iterable[dict[str, list[Node]]]) -> Batches:
+def _generalised(parse: Callable[[str], Node], batches: Batches) -> Batches:
     """One wrapper per host, or several if its pages come far apart among those of many hosts."""
 
     def emit(hosts: list[str]) -> pa.RecordBatch:
         return pa.record_batch({"host": hosts, "text": [known.pop(host) for host in hosts]})
 
     known = {}
-    for by_host in parts:
-        for host, nodes in by_host.items():
+    for batch in sliced(batches):
+        for host, nodes in _read(batch, parse).items():
             earlier = [wrappers.from_json(known.pop(host))] if host in known else []
-            known[host] = wrappers.to_json(wrappers.bounded(wrappers.generalise_all(earlier + nodes)))
+            wrapper = wrappers.generalise_all(earlier + nodes)
+            known[host] = wrappers.to_json(wrappers.bounded(wrapper))
         if len(known) > _HOSTS_AT_ONCE:
             yield emit(list(known)[: -_HOSTS_AT_ONCE // 2])
     if known:

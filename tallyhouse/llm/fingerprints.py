@@ -33,7 +33,8 @@ def repeated_fingerprints(
     a quarter of a shuffle partition.
 
     A task sends only two entries of a frequent fingerprint to its bucket. The others are known to
-    repeat and are dealt out evenly, so such a fingerprint loads no bucket and comes in several rows.
+    repeat and are dealt out evenly, so such a fingerprint loads no bucket and comes in several
+    rows.
     """
     fields = {"fingerprint": "long", **payload}
     types = {name: _NUMPY_TYPES[kind] for name, kind in fields.items()}

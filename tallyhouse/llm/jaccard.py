@@ -139,7 +139,7 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 
 
 def _merges(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
-    """For each pass that finds links, the ``component`` into which it merges each class, a ``node``."""
+    """For each pass that finds links, the classes (``node``) that it merges into a ``component``."""
     entries, tried, n_links = _prefix_entries(sets, percent), [], None
     while True:
         cells = _cells(entries)
@@ -211,7 +211,7 @@ def _filtered(met: DataFrame) -> DataFrame:
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:
-    """Each pair (``a``, ``b``) once, with the two ``classes`` that a link between them would join."""
+    """Each pair (``a``, ``b``) once, with the two ``classes`` that its link would join."""
 
     def ordered(name: str) -> list[Column]:
         both = name, f"other.{name}"

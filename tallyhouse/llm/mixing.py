@@ -85,8 +85,9 @@ def mix_to_weights(
         nodes = nodes.agg((F.sum("supply") * max_epochs).alias("capacity"))
         nodes = nodes.withColumn("parent", F.slice("node", 1, depth))
         budgets = _shared_out(budgets, nodes.withColumn("weight", level.weight(nodes.node[depth])))
+    budgets = budgets.withColumn("budget", F.round("budget").cast("long"))
     plans = stored(
-        leaves.join(budgets.withColumn("budget", F.round("budget").cast("long")), "node").selectExpr(
+        leaves.join(budgets, "node").selectExpr(
             "node", "int(budget DIV supply) AS whole_epochs", "budget % supply AS rest"
         )
     )

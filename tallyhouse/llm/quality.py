@@ -133,7 +133,8 @@ def apply_bands(
     too_repetitive = 100 * F.col("row.n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     length_class = F.least(F.floor(F.log2("row.n_tokens")), F.lit(_LAST_LENGTH_CLASS))
     rows = stored(measured).select(F.struct("*").alias("row"), "lang", "script")
-    rows = rows.withColumns({"length": length_class, "failed": (n_words < MIN_WORDS) | too_repetitive})
+    rows = rows.withColumn("failed", (n_words < MIN_WORDS) | too_repetitive)
+    rows = rows.withColumn("length", length_class)
 
     steps = {name: F.round(F.log1p(F.col("row")[name]) * _GRID) for name in bands}
     signature = [F.col("row")[name].alias(name) for name in (*_COUNTS, *bands)]
@@ -164,7 +165,8 @@ def _medians(histogram: DataFrame, keys: Sequence[str], min_peers: int) -> DataF
     """Per group of enough peers, a map of ``medians``. The grid bounds the rows of each window."""
     counts = histogram.groupBy(*keys, "name", "step").agg(F.sum("count").alias("count"))
     group = Window.partitionBy(*keys, "name")
-    totals = {"up_to": F.sum("count").over(group.orderBy("step")), "all": F.sum("count").over(group)}
+    votes = F.sum("count")
+    totals = {"up_to": votes.over(group.orderBy("step")), "all": votes.over(group)}
     middle = counts.withColumns(totals).where(
         f"all >= {min_peers} AND 2 * up_to >= all AND 2 * (up_to - count) < all"
     )

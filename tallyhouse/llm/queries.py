@@ -56,7 +56,7 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading list for as many words as the corpus has, at the target weights, in two epochs."""
+    """A reading list as long as the corpus, at the target weights, within two epochs."""
     mixed = mix_to_weights(read_table(spark, data_dir, "documents"), MIXTURE, max_epochs=2)
     domain = F.col("leaf")[0].alias("domain")
     return mixed.select("doc_id", domain, "lang", "source", "epoch", "position", "n_tokens")

@@ -119,7 +119,8 @@ def _super_kmers(windows: Windows, passages: Batches) -> Batches:
 
 def _spread(strings: pa.RecordBatch, windows: Windows, frequent: np.ndarray) -> pa.RecordBatch:
     """Replace each string of a frequent minimiser by its windows, each in a bucket of its own."""
-    is_crowded = pc.and_(pc.is_in(strings["bucket"], pa.array(frequent)), strings["text"].is_valid())
+    is_frequent = pc.is_in(strings["bucket"], pa.array(frequent))
+    is_crowded = pc.and_(is_frequent, strings["text"].is_valid())
     crowded = strings.filter(is_crowded)
     units = windows.view(crowded["text"])
     counts = np.diff(units.offsets) - windows.length + 1
@@ -164,7 +165,7 @@ def _counted(strings: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
 def _sorted_windows(
     units: Units, length: int, buckets: np.ndarray, has_twin: np.ndarray
 ) -> list[np.ndarray]:
-    """String, offset and size of each run of repeats, and string and offset of its first occurrence."""
+    """String, offset and size of each run of repeats, and string and offset of its first copy."""
     counts = np.diff(units.offsets) - length + 1
     # The windows of a string differ, so if it is alone in its bucket the first can stand for all.
     _, bucket_sizes = runs(buckets)

@@ -80,7 +80,7 @@ def fit_toxicity(
         return ToxicityModel(base_rate)
 
     lexicon = _learn_lexicon(examples, max_terms)
-    described = examples.select("label", "held", _features(lexicon, "text", "label").alias("features"))
+    described = examples.withColumn("features", _features(lexicon, "text", "label")).drop("text")
     described = stored(described).coalesce(1 + n_examples // _EXAMPLES_PER_TASK)
     for_trees = for_calibration = described
     if len(tally) == 4:

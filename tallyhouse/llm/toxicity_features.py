@@ -11,7 +11,8 @@ from tallyhouse.llm.units import Words
 
 # Everyday insults and swear words in English, German, French and Spanish.
 ABUSIVE_WORDS = """
-    asshole bastard bitch crap dumb fool fuck fucking idiot imbecile jerk loser moron scum shit stupid
+    asshole bastard bitch crap dumb fool fuck fucking idiot imbecile jerk loser moron scum shit
+    stupid
     arschloch blöd depp dumm scheiße trottel vollidiot
     abruti connard connasse crétin imbécile merde salaud
     cabrón estúpido gilipollas idiota imbécil mierda pendejo
@@ -109,7 +110,8 @@ class Terms:
 
         addressing = self._places(SECOND_PERSON)
         aimed = self._near(np.union1d(abusive, sure), addressing)
-        capitals = pc.and_(pc.utf8_is_upper(self.written), pc.greater(pc.utf8_length(self.plain), 1))
+        is_word = pc.greater(pc.utf8_length(self.plain), 1)
+        capitals = pc.and_(pc.utf8_is_upper(self.written), is_word)
         spelling, offsets = bytes_of(self.written)
         counts = [
             np.bincount(self.rows[addressing], minlength=n_texts),

@@ -84,7 +84,7 @@ def bounded(wrapper: Node, most_nodes: int = _MOST_NODES) -> Node:
 
 
 def expression(node: Node) -> str:
-    """The wrapper as a regular expression, with ``#text`` for data and ``#fixed`` for fixed text."""
+    """The wrapper as a regular expression, with ``#text`` for data and ``#fixed`` for the rest."""
     inner = "".join(map(expression, node.children))
     if node.is_group:
         return f"({inner}){'*' if node.optional else '+'}"

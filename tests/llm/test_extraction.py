@@ -57,9 +57,10 @@ def test_rare_parts_are_forgotten_beyond_a_size():
     "html, text",
     [
         ("plain &lt;text&gt;", "plain <text>"),
-        ("<P>a <b>bo</b>ld\n &amp;amp; 1 < 2<BR>b&#233;<p>c <a href=x>d</a> e", "a bold &amp; 1 < 2\nbé\nc d e"),
+        ("<P>a <b>bo</b>ld\n &amp;amp; 1 < 2", "a bold &amp; 1 < 2"),
+        ("a<BR>b&#233;<p>c <a href=x>d</a> e", "a\nbé\nc d e"),
         ('<title>t</title><script>"</p>"</script><!-- <p>x --><p title="a>b">y<style>z', "y"),
-        ("<header>h</header><nav>n</nav><article><header><h1>t</h1></header><p>a</article>", "t\na"),
+        ("<header>h</header><nav>n</nav><article><header><h1>t</h1></header><p>a", "t\na"),
         ("<article><p>a<div class='top ad'>x</div><p>b<form>f</form><aside>s</aside>", "a\nb"),
         ("<article>a</article><div id=comments><article>a longer remark</article></div>", "a"),
         ("<form><div class=menu>m</div><div><h1>t</h1><p>the text</div></form>", "t\nthe text"),
@@ -76,7 +77,7 @@ def test_very_deep_markup_keeps_its_text():
     assert main_text(html, wrappers.to_json(wrapper_of(html))) == "\n".join("x" * 3000)
 
 
-TAGS = ["<p>", "</p>", "<h2>", "</h2>", "<ul>", "<li>", "</ul>", "<div>", "</div>", "<br>", "{}<br>"]
+TAGS = "<p> </p> <h2> </h2> <ul> <li> </ul> <div> </div> <br> {}<br>".split()
 
 
 @examples(deadline=None, max_examples=200)

@@ -46,7 +46,8 @@ def assert_classes(spark, rows):
 
 def test_crowds_chains_and_the_threshold(spark, monkeypatch):
     rng = random.Random(3)
-    original, passage, long, line = prose(rng, 150), prose(rng, 60), prose(rng, 9000), words(rng, 300)
+    original, passage, long = prose(rng, 150), prose(rng, 60), prose(rng, 9000)
+    line = words(rng, 300)
     exact = [f"w{number}" for number in range(84)]
     texts = [
         *ODD_TEXTS * 2,
@@ -74,7 +75,8 @@ def test_crowds_chains_and_the_threshold(spark, monkeypatch):
 
 def test_repeated_rows_and_null_or_shared_ids(spark):
     one, other = prose(random.Random(1), 40), prose(random.Random(2), 40)
-    assert_classes(spark, [(4, one), (4, one), (4, other), (None, other), (None, "x"), (None, None)])
+    rows = [(4, one), (4, one), (4, other), (None, other), (None, "x"), (None, None)]
+    assert_classes(spark, rows)
 
 
 def test_an_empty_table(spark):

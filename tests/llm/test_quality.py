@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import chain
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -24,16 +25,18 @@ def by_brute_force(text, model):
     seen = Counter(windows)
     tokens = [token for word in found for token in model.encode(word)]
     n_tokens = max(len(tokens), 1)
+    repeated = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(8)}
+    shares = [count / n_tokens for count in Counter(tokens).values()]
     return {
         "n_words": len(found),
         "word_chars": sum(map(len, found)),
         "n_symbols": len(re.findall("[#*$%&|<>]", text)),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + j for i, w in enumerate(windows) if seen[w] > 1 for j in range(8)}),
+        "n_repeat_words": len(repeated),
         "chars_per_token": sum(map(len, found)) / n_tokens,
         "tokens_per_word": len(tokens) / max(len(found), 1),
         "byte_fallback_share": sum(map(model.is_byte, tokens)) / n_tokens,
-        "token_entropy": -sum(n / n_tokens * math.log2(n / n_tokens) for n in Counter(tokens).values()),
+        "token_entropy": -sum(share * math.log2(share) for share in shares),
     }
 
 
@@ -69,7 +72,7 @@ def test_each_language_has_its_own_bands(spark):
     twelve = prose(rng, 12)
     at_the_limit, beyond = [f"{twelve} {prose(rng, n)} {twelve}" for n in (56, 55)]
     failing = [(text, "aa") for text in (None, "", prose(rng, 19), beyond)]
-    cases = [*clean, (at_the_limit, "aa"), *failing, *[row for rows in junk.values() for row in rows]]
+    cases = [*clean, (at_the_limit, "aa"), *failing, *chain(*junk.values())]
 
     docs = documents(spark, [(number % 9, *case) for number, case in enumerate(cases)], SCHEMA)
     result = judge_quality(docs, vocabulary_path(FERTILITY_MODEL))

@@ -1,13 +1,12 @@
 """Byte-level BPE encoding in overlapping chunks, and decoding.
 
 Merges never cross a pre-token, but where pre-tokens begin depends on the text before them. A long
-text is therefore cut into overlapping chunks that are pre-tokenised in parallel. Once two neighbours
-agree on a boundary in their overlap, they agree from there on. The text is stitched into pieces at
-those boundaries, and the pieces are encoded in parallel. Neighbours that never agree, as inside one
-huge word, stay in one piece. The ids are always those of the text encoded in one go.
+text is therefore cut into overlapping chunks that are pre-tokenised in parallel. Once two
+neighbours agree on a boundary in their overlap, they agree from there on. The text is stitched into
+pieces at those boundaries, and the pieces are encoded in parallel. Neighbours that never agree, as
+inside one huge word, stay in one piece. The ids are always those of the text encoded in one go.
 """
 
-import heapq
 from functools import lru_cache
 
 import numpy as np
@@ -17,19 +16,18 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_of, bytes_of, list_of, offsets_of
+from tallyhouse.llm.arrays import binary_of, list_of, offsets_of
+from tallyhouse.llm.byte_pairs import Vocabulary
 from tallyhouse.llm.frames import keyed, over_texts, text_or_empty, unkeyed
 from tallyhouse.llm.vocabularies import parse_ranks, shared_vocabulary
 
-# The split pattern of the 50,000-token byte-level vocabularies. A match looks at most two characters
-# past its end, and a scan that starts inside a pre-token is right after three characters.
+# The split pattern of the 50,000-token byte-level vocabularies. A match looks at most two
+# characters past its end, and a scan that starts inside a pre-token is right after three
+# characters.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LOOKAHEAD = 2
 
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
-_ID = np.dtype("<i4")
-_REMEMBERED_PRE_TOKENS = 600_000
-_REMEMBERED_LENGTH = 32
 
 
 def encode_texts(
@@ -47,7 +45,7 @@ def encode_texts(
     if not 2 * _LOOKAHEAD <= overlap <= chunk:
         raise ValueError(f"The overlap must lie between {2 * _LOOKAHEAD} and the chunk size")
     ranks = shared_vocabulary(docs.sparkSession, ranks_path)
-    encode = over_texts(lambda texts: _encoder(ranks.value).encode(texts), "array<int>")
+    encode = over_texts(lambda texts: encode_pieces(texts, _vocabulary(ranks.value)), "array<int>")
 
     text = text_or_empty("text")
     is_long = F.octet_length(text) > chunk
@@ -68,7 +66,7 @@ def decode_ids(spark: SparkSession, ids: Column | str, ranks_path: str) -> Colum
     ranks = shared_vocabulary(spark, ranks_path)
 
     def decode(lists: pa.ListArray) -> pa.Array:
-        tokens = _token_bytes(ranks.value)
+        tokens = _vocabulary(ranks.value).tokens
         flat = lists.flatten()
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
         spelled = list_of(tokens.take(pc.if_else(known, flat, None)), _list_offsets(lists))
@@ -81,30 +79,17 @@ def pack_ids(ids: Column | str) -> Column:
     """The ids as little-endian 32-bit integers, the form in which trainers map them into memory."""
 
     def pack(lists: pa.ListArray) -> pa.Array:
-        return binary_of(lists.flatten().to_numpy().astype(_ID), _list_offsets(lists))
+        return binary_of(lists.flatten().to_numpy().astype("<u4"), _list_offsets(lists))
 
     return over_texts(pack, "binary")(ids)
 
 
-def merge_bytes(pre_token: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids that remain when the neighbours of lowest rank, leftmost first, keep being merged."""
-    if pre_token in ranks:
-        return [ranks[pre_token]]
-    size, rank_of = len(pre_token), ranks.get
-    # A part is known by its first byte, and one that was merged into its left neighbour ends at 0.
-    end, before = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = [(rank_of(pre_token[start : start + 2]), start, start + 2) for start in range(size - 1)]
-    waiting = sorted(pair for pair in pairs if pair[0] is not None)
-    while waiting:
-        _, start, stop = heapq.heappop(waiting)
-        if not (middle := end[start]) or end[middle] != stop:
-            continue
-        end[start], end[middle], before[stop] = stop, 0, start
-        if start and (rank := rank_of(pre_token[before[start] : stop])) is not None:
-            heapq.heappush(waiting, (rank, before[start], stop))
-        if stop < size and (rank := rank_of(pre_token[start : end[stop]])) is not None:
-            heapq.heappush(waiting, (rank, start, end[stop]))
-    return [ranks[pre_token[start:stop]] for start, stop in enumerate(end) if stop]
+def encode_pieces(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of texts that begin and end at boundaries. Equal pre-tokens are merged only once."""
+    split = pa.array(map(_PRE_TOKEN.findall, texts.to_pylist()), pa.list_(pa.binary()))
+    distinct = split.flatten().dictionary_encode()
+    spelled = vocabulary.encode(distinct.dictionary).take(distinct.indices)
+    return list_of(spelled.flatten(), _list_offsets(spelled)[_list_offsets(split)])
 
 
 def seam_candidates(text: str, chunk: int, overlap: int) -> dict[str, list[int]]:
@@ -119,36 +104,9 @@ def seam_candidates(text: str, chunk: int, overlap: int) -> dict[str, list[int]]
     }
 
 
-class _Encoder(dict):
-    """The packed ids of pre-tokens, worked out when first asked for."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = np.array(merge_bytes(pre_token.encode(), self.ranks), _ID).tobytes()
-        if len(self) >= _REMEMBERED_PRE_TOKENS:
-            self.clear()
-        if len(pre_token) <= _REMEMBERED_LENGTH:
-            self[pre_token] = ids
-        return ids
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = map(_PRE_TOKEN.findall, texts.to_pylist())
-        packed = [b"".join(map(self.__getitem__, pre_tokens)) for pre_tokens in split]
-        data, offsets = bytes_of(pa.array(packed, pa.large_binary()))
-        return list_of(data.view(_ID), offsets // _ID.itemsize)
-
-
-@lru_cache(maxsize=1)
-def _encoder(rank_file: bytes) -> _Encoder:
-    return _Encoder(parse_ranks(rank_file))
-
-
 @lru_cache(maxsize=1)
-def _token_bytes(rank_file: bytes) -> pa.BinaryArray:
-    by_id = {rank: token for token, rank in parse_ranks(rank_file).items()}
-    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+def _vocabulary(rank_file: bytes) -> Vocabulary:
+    return Vocabulary(parse_ranks(rank_file))
 
 
 def _chunks(documents: DataFrame, chunk: int, overlap: int) -> DataFrame:

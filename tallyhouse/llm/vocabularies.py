@@ -2,7 +2,6 @@
 
 import base64
 import os
-from functools import lru_cache
 from pathlib import Path
 
 from pyspark import Broadcast
@@ -19,7 +18,6 @@ def shared_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-@lru_cache(maxsize=2)
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The id of each token in a rank file, whose lines hold a token in Base64 and its rank."""
     lines = filter(None, map(bytes.split, content.splitlines()))

@@ -3,13 +3,15 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from tallyhouse.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts, merge_bytes
+from tallyhouse.llm.bpe import SPLIT_PATTERN, decode_ids, encode_pieces, encode_texts
+from tallyhouse.llm.byte_pairs import Vocabulary
 from tallyhouse.llm.settings import BPE_RANKS
 from tallyhouse.llm.vocabularies import parse_ranks, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose
@@ -62,7 +64,13 @@ def test_unknown_ids_decode_to_null(spark, library):
     assert [row[0] for row in decoded] == ["né".encode(), b"", None, None, None, None]
 
 
+@pytest.fixture(scope="module")
+def vocabulary(ranks):
+    return Vocabulary(ranks)
+
+
 @examples(deadline=None)
-@given(st.text("aabehté", min_size=1, max_size=60))
-def test_merging_one_word(ranks, library, word):
-    assert merge_bytes(word.encode(), ranks) == library.encode_ordinary(word)
+@given(st.lists(st.text("aabehté", max_size=80) | st.text("ab e'\n"), max_size=4))
+def test_short_and_long_words_are_merged_alike(vocabulary, library, texts):
+    found = encode_pieces(pa.array(texts, pa.string()), vocabulary)
+    assert found.to_pylist() == library.encode_ordinary_batch(texts)

@@ -53,6 +53,8 @@ def repeated_fingerprints(
         }
         return _grouped(entries, at_least=1 if bucket["bucket"][0].as_py() < 0 else 2)
 
+    # In a fixed order, a task that is run again sends every entry where it went the first time.
+    texts = texts.sortWithinPartitions("doc")
     packed = map_batches(texts, deal, ", ".join(["bucket long", *[f"{n} binary" for n in fields]]))
     lists = [f"{name} array<{kind}>" for name, kind in payload.items()]
     schema = ", ".join(["fingerprint long", *lists])
@@ -83,13 +85,15 @@ def _bucket_numbers(
     order = np.argsort(fingerprints)
     firsts, counts = runs(fingerprints[order])
     firsts, counts = firsts[counts > 2], counts[counts > 2]
-    frequent = fingerprints[order[firsts]]
-    sent = np.where(np.isin(frequent, already_sent), 0, 2)
-    settled = order[ranges(firsts + sent, counts - sent)]
+    frequent, members = fingerprints[order[firsts]], order[ranges(firsts, counts)]
+    is_new, is_settled = ~np.isin(frequent, already_sent), np.zeros(len(order), bool)
+    is_settled[members] = True
+    for outermost in (np.minimum, np.maximum):
+        is_settled[outermost.reduceat(members, offsets_of(counts)[:-1])[is_new]] = False
 
     numbers = fingerprints % buckets
     batch_name = hash(tuple(int(column[0]) for column in entries.values())) % 2**48
-    numbers[settled] = -1 - batch_name - np.arange(len(settled)) // _SETTLED_PER_ROW
+    numbers[is_settled] = -1 - batch_name - np.arange(is_settled.sum()) // _SETTLED_PER_ROW
     return numbers, frequent
 
 

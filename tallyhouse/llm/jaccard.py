@@ -139,7 +139,7 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 
 
 def _merges(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
-    """For each pass that finds links, the classes (``node``) that it merges into a ``component``."""
+    """For each pass with links, the classes (``node``) that it merges into a ``component``."""
     entries, tried, n_links = _prefix_entries(sets, percent), [], None
     while True:
         cells = _cells(entries)
@@ -166,8 +166,8 @@ def _merges(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
 def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """One row per set and ``token`` of its prefix.
 
-    If that token is the first that two sets share, their overlap is at most what is left from there.
-    ``room`` is the size of the largest partner for which that would be enough.
+    If that token is the first that two sets share, their overlap is at most what is left from
+    there. ``room`` is the size of the largest partner for which that would be enough.
     """
     least_overlap = f"({percent} * size + 99) DIV 100"
     prefix = F.expr(f"slice(tokens, 1, int(size(tokens) - {least_overlap} + 1))")
@@ -246,7 +246,8 @@ def _similar_enough(
     percent: int, ones: pa.ListArray, others: pa.ListArray, total_sizes: pa.Array
 ) -> pa.Array:
     def reaches(x: np.ndarray, y: np.ndarray, needed: int) -> bool:
-        # The prefixes are intersected, and the far longer suffixes only if they can supply the rest.
+        # The prefixes are intersected, and the far longer suffixes only if they can supply the
+        # rest.
         end_x = len(x) - needed + 1
         end_y = y.searchsorted(x[end_x - 1], "right")
         needed -= len(np.intersect1d(x[:end_x], y[:end_y], assume_unique=True))

@@ -1,8 +1,8 @@
 """Minimisers, and the passages of a corpus in which a window can repeat at all.
 
-A window's minimiser is the lowest hash among its shorter stretches, the seeds. It depends on nothing
-outside the window, so equal windows have equal minimisers, and neighbours mostly share theirs
-(Roberts et al., Bioinformatics 2004; Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+A window's minimiser is the lowest hash among its shorter stretches, the seeds. It depends on
+nothing outside the window, so equal windows have equal minimisers, and neighbours mostly share
+theirs (Roberts et al., Bioinformatics 2004; Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 """
 
 from collections.abc import Iterator

@@ -3,8 +3,8 @@
 Documents are the leaves' contents in a tree such as domain, language, source. The token budget is
 handed down it by weight. A node takes no more than its documents supply in the allowed epochs, and
 its siblings share what it leaves. A parent falls short only if all its children do, so a shortage
-reaches other branches last. Each leaf then reads its documents in a seeded order, epoch after epoch,
-until its budget is spent.
+reaches other branches last. Each leaf then reads its documents in a seeded order, epoch after
+epoch, until its budget is spent.
 """
 
 from collections.abc import Mapping, Sequence
@@ -113,8 +113,8 @@ def _shared_out(budgets: DataFrame, nodes: DataFrame) -> DataFrame:
     """Divide each parent's budget among its nodes by ``weight``, none beyond its ``capacity``.
 
     As the tokens per unit of weight rise, nodes run out in the order of capacity over weight. Each
-    node gives the rate that would hold if exactly those before it had run out. No such rate is above
-    the true one, and one of them is the true one.
+    node gives the rate that would hold if exactly those before it had run out. No such rate is
+    above the true one, and one of them is the true one.
     """
     in_turn = with_running(
         nodes.withColumn("runs_out_at", F.col("capacity") / F.col("weight")),

@@ -1,9 +1,9 @@
 """Rejecting documents by simple counts and by how a public tokenizer copes with them.
 
 A vocabulary learned from ordinary text spells such text in few, varied tokens. Symbol runs and
-encoded data take many tokens per word, foreign bytes fall back to byte tokens, and lists and keyword
-spam repeat the same tokens. What is ordinary differs between languages and scripts, so each document
-is held against the medians of its peers in the corpus.
+encoded data take many tokens per word, foreign bytes fall back to byte tokens, and lists and
+keyword spam repeat the same tokens. What is ordinary differs between languages and scripts, so each
+document is held against the medians of its peers in the corpus.
 """
 
 import unicodedata

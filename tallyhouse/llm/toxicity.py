@@ -1,8 +1,9 @@
 """Scoring toxicity with gradient-boosted trees over dense features, calibrated isotonically.
 
 A fixed word list covers few languages and goes out of date, so a second lexicon is learned from the
-labelled texts. The trees weigh the densities of both against how a text addresses its reader, shouts
-and disguises words. A part of the examples that they never saw turns their output into a probability.
+labelled texts. The trees weigh the densities of both against how a text addresses its reader,
+shouts and disguises words. A part of the examples that they never saw turns their output into a
+probability.
 """
 
 from dataclasses import dataclass
@@ -62,8 +63,8 @@ def fit_toxicity(
     its ``max_terms`` strongest terms. Those two bounds are all that is collected or broadcast.
 
     Labels with a null id or value are ignored. An id or a text that occurs several times counts
-    once, as toxic if it ever is. If the examples are all of one kind, every score is that label, and
-    without any it is 0.
+    once, as toxic if it ever is. If the examples are all of one kind, every score is that label,
+    and without any it is 0.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     marked = marked.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))

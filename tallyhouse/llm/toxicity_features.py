@@ -40,7 +40,8 @@ FEATURES = (
     "obfuscation_rate",
 )
 
-# A learned term is sure or likely if at least this share of its documents is toxic, with confidence.
+# A learned term is sure or likely if at least this share of its documents is toxic, with
+# confidence.
 SURE_SHARE, LIKELY_SHARE = 0.5, 0.3
 CONFIDENCE_Z = 2.5
 
@@ -95,8 +96,8 @@ class Terms:
     def features(self, lexicon: Lexicon, labels: np.ndarray | None = None) -> np.ndarray:
         """One row of :data:`FEATURES` per text.
 
-        Texts that the lexicon was learned from come with their ``labels``. Each is then taken out of
-        the counts, so that it looks as it would if it were new.
+        Texts that the lexicon was learned from come with their ``labels``. Each is then taken out
+        of the counts, so that it looks as it would if it were new.
         """
         words, n_texts = self.words, len(self.words.offsets) - 1
         n_words = np.maximum(np.diff(words.offsets), 1)

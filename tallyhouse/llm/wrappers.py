@@ -1,7 +1,7 @@
 """Inferring the template of a site as a union-free regular expression, its wrapper.
 
-One page is a wrapper that matches only itself. Aligning it with the next page generalises it at each
-mismatch (Crescenzi, Mecca and Merialdo, VLDB 2001):
+One page is a wrapper that matches only itself. Aligning it with the next page generalises it at
+each mismatch (Crescenzi, Mecca and Merialdo, VLDB 2001):
 
 * Different texts in one place make it a slot for data.
 * Tags that occur a different number of times become a repeated group.

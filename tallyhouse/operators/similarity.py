@@ -58,7 +58,8 @@ def close_bearers(
 
     ``bearers`` holds the ``block`` columns, ``text`` and an ``id`` that is unique in its block.
     Different texts are matched once each and then stand for all their bearers. Those are cut into
-    small teams, and the pairs of teams are dealt out, so even one text's pairs spread over all tasks.
+    small teams, and the pairs of teams are dealt out, so even one text's pairs spread over all
+    tasks.
     """
     spark, named = bearers.sparkSession, [*block, "text"]
     texts = bearers.groupBy(*named).count()

@@ -35,7 +35,8 @@ def recognition_schedule(billings: DataFrame) -> DataFrame:
     """The monthly schedule per ``plan`` of ``cents`` earned over ``days`` from ``first_day``.
 
     An amount is so many cents a day and a rest, and only the rest is ever rounded. Billings with
-    the same rest are therefore summed first, and what is spread over months does not grow with them.
+    the same rest are therefore summed first, and what is spread over months does not grow with
+    them.
     """
     month, first_day, days, rest = map(F.col, ("month", "first_day", "days", "rest"))
     alike = (

@@ -4,8 +4,8 @@ Plain Parquet can be neither updated nor replaced atomically. So a batch is writ
 and then made visible by a small manifest that lists the table's folders. A job that stops earlier
 leaves the table as it was. A table has one writer at a time.
 
-The files of a table with keys are sorted by a hash bucket of the first key. Parquet's statistics then
-let a small batch read only the pages that hold its keys.
+The files of a table with keys are sorted by a hash bucket of the first key. Parquet's statistics
+then let a small batch read only the pages that hold its keys.
 """
 
 import uuid

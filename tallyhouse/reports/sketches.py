@@ -1,5 +1,7 @@
 """Estimates from small mergeable summaries, for when an exact answer is not worth its shuffle."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tallyhouse.functions.money import net_revenue
 from tallyhouse.models.users import current_plans, identified
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sets import concatenate
+from tallyhouse.session import materialize
 from tallyhouse.sources.raw import read_deliveries, read_raw
 
 # 2**14 registers give a standard error of 0.8% in 8 KiB.
@@ -83,21 +86,18 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.001)
 def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values held by more than ``share`` of a column's ``n`` non-null rows.
 
-    A frequent-items summary names at most 2 / ``share`` candidates and misses none. A second scan
-    counts just those, so the column's other values are never shuffled.
+    A first scan counts the rows in 100 / ``share`` hash buckets. Fewer than 1 / ``share`` of them
+    can be full enough to hold such a value, and a second scan counts the values of just those. So
+    the column's other values are never shuffled, and no task merges more than its own buckets.
     """
-    values = rows.select(F.col(column).alias("value")).dropna()
-    summary = values.freqItems(["value"], share / 2)
-    candidates = summary.select(F.explode("value_freqItems").alias("candidate"))
-    counts = (
-        values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("value"))
-        .agg(F.count("*").alias("estimated_rows"))
-    )
-    listed = F.collect_list(F.struct("value", "estimated_rows")).alias("candidates")
+    bucket = F.pmod(F.xxhash64(column), math.ceil(100 / share)).alias("bucket")
+    values = rows.select(F.col(column).alias("value"), bucket).dropna()
+    sizes = materialize(values.groupBy("bucket").count())
+    totalled = sizes.withColumn("n", sizes.agg(F.sum("count")).scalar())
+    full = totalled.where(F.col("count") > F.col("n") * share)
     return (
-        counts.agg(F.sum("estimated_rows").alias("n"), listed)
-        .select("n", F.inline("candidates"))
-        .where(F.col("value").isNotNull() & (F.col("estimated_rows") > F.col("n") * share))
-        .select("value", "n", "estimated_rows")
+        values.join(F.broadcast(full), "bucket")
+        .groupBy("value", "n")
+        .agg(F.count("*").alias("estimated_rows"))
+        .where(F.col("estimated_rows") > F.col("n") * share)
     )

@@ -20,7 +20,7 @@ from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.sources.files import Folder
 
-# Upserts are folded together once the table has this many folders, which keeps its reads cheap.
+# Parts are folded together once the table has this many, which keeps its reads cheap.
 COMPACT_AT = 16
 
 # Batches named ``<series>#<number>`` come in order, so only the last of each series is remembered.
@@ -121,8 +121,27 @@ class BatchTable:
         if appended is not None:
             parts.append(Part(batch, self._write(appended)))
         self.commit(parts, batch, *others)
-        if len(self.parts) >= COMPACT_AT:
-            self._fold_upserts()
+        self.fold()
+
+    def fold(self) -> None:
+        """If there are many parts, merge the later ones, which gives up their batches and labels.
+
+        The first part is rewritten only once the others are half its size, so on average the work
+        follows the batches and not the table.
+        """
+        if len(self.parts) < COMPACT_AT:
+            return
+        sizes = [Folder(self.spark, self._path_of(part.folder)).size() for part in self.parts]
+        (base, *later), batch = self.parts, self.parts[-1].batch
+        if 2 * sum(sizes[1:]) >= sizes[0]:
+            self.commit([Part(batch, self._write(self.read()))])
+            return
+        rows = self._standing(later)
+        replaces = F.col("_part").isin([n for n, part in enumerate(later) if part.replaces_keys])
+        folded = [Part(batch, self._write(rows.where(~replaces)))]
+        if any(part.replaces_keys for part in later):
+            folded.insert(0, Part(batch, self._write(rows.where(replaces)), replaces_keys=True))
+        self.commit([base, *folded])
 
     def compact(self) -> None:
         """Fold the upserts in, so that reading is a plain scan again instead of a join."""
@@ -158,6 +177,19 @@ class BatchTable:
         names = Folder(self.spark, self._path_of(folder)).names()
         return [Part(batch, f"{folder}/{n}", labels=[int(n.removeprefix("label="))]) for n in names]
 
+    def commit(self, parts: list[Part], *new_batches: str) -> None:
+        """Make written parts the whole table, in one step."""
+        version, latest = self._version + 1, self._latest | dict(sorted(map(_place, new_batches)))
+        manifest = {
+            "version": version,
+            "schema": self.schema.jsonValue(),
+            "keys": self.keys,
+            "latest": latest,
+            "parts": [asdict(part) for part in parts],
+        }
+        self._manifests.add(f"{version:08d}.json", manifest)
+        self._version, self._latest, self.parts = version, latest, parts
+
     def scan(self, parts: Sequence[Part], in_buckets: str | None = None) -> DataFrame:
         """The rows that the parts were written with, or those that meet a condition on buckets."""
         if not parts:
@@ -186,18 +218,6 @@ class BatchTable:
         standing = dated.where(F.col("_last").isNull() | (F.col("_part") >= F.col("_last")))
         return concatenate([standing.drop("_last"), *newer])
 
-    def _fold_upserts(self) -> None:
-        """Merge the later parts with each other, and with the first once they are half its size."""
-        base, *later = self.parts
-        sizes = [Folder(self.spark, self._path_of(part.folder)).size() for part in self.parts]
-        if 2 * sum(sizes[1:]) >= sizes[0]:
-            self.compact()
-            return
-        rows, batch = self._standing(later), later[-1].batch
-        replaces = F.col("_part").isin([n for n, part in enumerate(later) if part.replaces_keys])
-        replacing = Part(batch, self._write(rows.where(replaces)), replaces_keys=True)
-        self.commit([base, replacing, Part(batch, self._write(rows.where(~replaces)))])
-
     def _write(self, rows: DataFrame) -> str:
         folder, rows = self._new_folder(), rows.to(self.schema.toNullable())
         writer = rows.write
@@ -216,19 +236,6 @@ class BatchTable:
     def _path_of(self, folder: str) -> str:
         return f"{self.path}/parts/{folder}"
 
-    def commit(self, parts: list[Part], *new_batches: str) -> None:
-        """Make written parts the whole table, in one step."""
-        version, latest = self._version + 1, self._latest | dict(sorted(map(_place, new_batches)))
-        manifest = {
-            "version": version,
-            "schema": self.schema.jsonValue(),
-            "keys": self.keys,
-            "latest": latest,
-            "parts": [asdict(part) for part in parts],
-        }
-        self._manifests.add(f"{version:08d}.json", manifest)
-        self._version, self._latest, self.parts = version, latest, parts
-
 
 def _place(batch: str) -> tuple[str, int]:
     series, _, number = batch.partition(SERIES_MARK)

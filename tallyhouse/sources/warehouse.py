@@ -40,6 +40,7 @@ class Warehouse:
     root: str
     env: str = "dev"
     prefix: str = ""
+    temporary: bool = False
 
     def __post_init__(self) -> None:
         if self.env not in ENVIRONMENTS:
@@ -50,9 +51,12 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, env: str = "dev") -> "Warehouse":
-        """An empty warehouse whose files and names cannot collide with those of a real one."""
+        """An empty warehouse whose files and names cannot collide with those of a real one.
+
+        Its tables are ``temporary``: their files are removed when the application ends.
+        """
         prefix = f"scratch_{uuid.uuid4().hex[:8]}_"
-        return cls(spark, scratch_folder(spark, "warehouse"), env, prefix)
+        return cls(spark, scratch_folder(spark, "warehouse"), env, prefix, temporary=True)
 
     def in_environment(self, env: str) -> "Warehouse":
         """Another environment of the same warehouse."""
@@ -80,7 +84,7 @@ class Warehouse:
         folder = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option(_MARK_FINISHED, True).partitionBy(*split_by)
         own = _OWN_VERSIONS[path]
-        own.append(write_new(writer, folder))
+        own.append(write_new(writer, folder, self.temporary))
         if len(own) > 2:
             own.pop(0)()
         return folder

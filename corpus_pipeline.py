@@ -4,17 +4,20 @@ Each stage is written as Parquet to the shared folder and read back by the next.
 return the columns of ``documents`` and drop any others. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import decode_ids, encode_texts
-from tallyhouse.llm.frames import read_table, stored, text_or_empty
+from tallyhouse.llm.frames import distilled, read_table, text_or_empty
 from tallyhouse.llm.jaccard import near_duplicate_classes
 from tallyhouse.llm.mixing import mix_to_weights
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.settings import BPE_RANKS, FERTILITY_MODEL, MIXTURE
 from tallyhouse.llm.substring_dedup import remove_seen_passages
 from tallyhouse.llm.vocabularies import vocabulary_path
+from tallyhouse.session import release, start_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,5 +72,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of what all stages leave of the folder's ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        previous, docs = docs, distilled(stage, spark, docs, sf_dir)
+        release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(start_session("corpus pipeline"), options.data_dir).write.parquet(options.output)

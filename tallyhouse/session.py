@@ -90,7 +90,7 @@ def write_new(writer: DataFrameWriter, folder: str, temporary: bool = False) ->
     """
     writer.mode("errorifexists").parquet(folder)
     spark = SparkSession.active()
-    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    written = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     files = written.getFileSystem(spark._jsc.hadoopConfiguration())
     if temporary:
         files.deleteOnExit(written)
@@ -105,16 +105,21 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def releasing() -> Iterator[list[DataFrame]]:
-    """List what this thread materializes in a block, and at its end release what is listed."""
-    outer, _BLOCK.tables = getattr(_BLOCK, "tables", None), []
+def releasing(keep_last: bool = False) -> Iterator[None]:
+    """Release at the end of a block what this thread materializes in it.
+
+    With ``keep_last``, the last table is the block's result and passes to any block around it.
+    """
+    is_outermost = not hasattr(_BLOCK, "tables")
+    tables = _BLOCK.tables = [] if is_outermost else _BLOCK.tables
+    own = slice(len(tables), -1 if keep_last else None)
     try:
-        yield _BLOCK.tables
+        yield
     finally:
-        release(*_BLOCK.tables)
-        del _BLOCK.tables
-        if outer is not None:
-            _BLOCK.tables = outer
+        release(*tables[own])
+        del tables[own]
+        if is_outermost:
+            del _BLOCK.tables
 
 
 def counted(

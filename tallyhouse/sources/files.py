@@ -10,7 +10,7 @@ class Folder:
     """A folder that holds small JSON documents."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_of(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 

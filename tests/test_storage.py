@@ -43,8 +43,12 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
 def test_a_block_releases_only_its_own_scratch_tables(spark):
     kept = materialize(spark.range(3))
     with releasing():
-        files = materialize(kept).inputFiles()
-    assert kept.count() == 3 and not Path(files[0].removeprefix("file:")).parent.exists()
+        with releasing(keep_last=True):
+            step = materialize(kept)
+            result = materialize(step)
+            files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (step, result)]
+        assert [file.exists() for file in files] == [False, True]
+    assert kept.count() == 3 and not files[1].exists()
 
 
 def test_files_with_text_and_typed_numbers_make_one_table(spark, dirty_dir, tmp_path):

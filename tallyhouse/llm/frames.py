@@ -42,9 +42,8 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def distilled(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """Store the small result of a computation, and delete the large tables that led to it."""
-    with releasing() as made:
-        stored(compute(*arguments))
-        return made.pop()
+    with releasing(keep_last=True):
+        return stored(compute(*arguments))
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -52,8 +52,6 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> Da
     without one come last. Other columns pass through, unless they have a result's name. An empty
     table gives an empty result.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("The similarity is a percentage above 0")
     documents = keyed(docs)
     members = distilled(_members, texts_of(documents), n, percent)
     ids = documents.select(F.col("doc").alias("class"), "row.doc_id")
@@ -67,6 +65,25 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> Da
     )
 
 
+def similar_pairs(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """The links themselves: ``doc_id_a``, the later ``doc_id_b`` and their ``jaccard`` similarity.
+
+    Of documents with equal sets, the first is paired with each of the others and stands for them in
+    all other pairs. Every link between different sets is listed, so m near copies can give m
+    squared over two rows; :func:`near_duplicate_classes` has no such cost. Odd rows are treated as
+    there, and other columns are ignored.
+    """
+    documents = keyed(docs)
+    _, copies, distinct = _sets(texts_of(documents), n, percent)
+    entries = _prefix_entries(distinct, percent)
+    verified = _verified(_pairs_across_classes(entries, _cells(entries)), distinct, percent)
+    pairs = verified["a", "b", "jaccard"].dropna().union(copies.selectExpr("original", "doc", "1D"))
+    for end in ("a", "b"):
+        ids = documents.select("doc", "row.doc_id").toDF(end, f"doc_id_{end}")
+        pairs = skew_join(pairs, ids, end)
+    return pairs.select("doc_id_a", "doc_id_b", "jaccard")
+
+
 def shingle_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each distinct shingle of each text."""
     words = Words(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
@@ -94,16 +111,24 @@ def most_in_common(x: np.ndarray, y: np.ndarray, splits: int = _SUFFIX_SPLITS) -
 
 def _members(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Each ``doc`` with the ``size`` of its set and its ``class``."""
-    sets = distilled(_ordered_sets, texts, n)
-    linkable = sets.where(100 * F.array_size("tokens") >= percent * F.col("size"))
-    copies = _equal_sets(linkable)
+    sets, copies, distinct = _sets(texts, n, percent)
     members = sets.join(copies, "doc", "left")
     members = members.select("doc", "size", F.coalesce("original", "doc").alias("class"))
-    for merges in _merges(stored(linkable.join(copies, "doc", "left_anti")), percent):
+    for merges in _merges(distinct, percent):
         members = _relabelled(members, merges)
     return members
 
 
+def _sets(texts: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of all sets, of the copies, and of the others that share enough to link."""
+    if not 0 < percent <= 100:
+        raise ValueError("The similarity is a percentage above 0")
+    sets = distilled(_ordered_sets, texts, n)
+    linkable = sets.where(100 * F.array_size("tokens").cast("long") >= percent * F.col("size"))
+    copies = _equal_sets(linkable)
+    return sets, copies, stored(linkable.join(copies, "doc", "left_anti"))
+
+
 def _ordered_sets(texts: DataFrame, n: int) -> DataFrame:
     """Each ``doc`` with the ``size`` of its set, and its shared shingles as sorted ``tokens``.
 
@@ -153,7 +178,7 @@ def _merges(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
             pairs = pairs.join(concatenate(tried), ["a", "b"], "left_anti")
         tried.append(stored(_verified(pairs, sets, percent)))
 
-        links = tried[-1].where("linked").select("classes.*")
+        links = tried[-1].dropna(subset="jaccard").select("classes.*")
         if n_links := links.count():
             merges = stored(connected_components(links).select("node", "component"))
             entries = _relabelled(entries, merges)
@@ -233,31 +258,30 @@ def _relabelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each pair with whether it is ``linked``."""
+    """Each pair with its ``jaccard`` similarity, or null if that is below the threshold."""
     for end in ("a", "b"):
         named = sets.select("doc", "size", "tokens").toDF(end, f"size_{end}", f"tokens_{end}")
         pairs = skew_join(pairs, named, end)
-    verify = over_texts(partial(_similar_enough, percent), "boolean")
-    linked = verify("tokens_a", "tokens_b", F.col("size_a") + F.col("size_b"))
-    return pairs.select("a", "b", "classes", linked.alias("linked"))
+    verify = over_texts(partial(_similarities, percent), "double")
+    jaccard = verify("tokens_a", "tokens_b", F.col("size_a") + F.col("size_b"))
+    return pairs.select("a", "b", "classes", jaccard.alias("jaccard"))
 
 
-def _similar_enough(
+def _similarities(
     percent: int, ones: pa.ListArray, others: pa.ListArray, total_sizes: pa.Array
 ) -> pa.Array:
-    def reaches(x: np.ndarray, y: np.ndarray, needed: int) -> bool:
-        # The prefixes are intersected, and the far longer suffixes only if they can supply the
-        # rest.
+    def similarity(x: np.ndarray, y: np.ndarray, total: int) -> float | None:
+        needed = -(-percent * total // (100 + percent))
+        # The prefixes are intersected, and the far longer suffixes only if they may give the rest.
         end_x = len(x) - needed + 1
         end_y = y.searchsorted(x[end_x - 1], "right")
-        needed -= len(np.intersect1d(x[:end_x], y[:end_y], assume_unique=True))
+        overlap = len(np.intersect1d(x[:end_x], y[:end_y], assume_unique=True))
         x, y = x[end_x:], y[end_y:]
-        if most_in_common(x, y) < needed:
-            return False
-        return len(np.intersect1d(x, y, assume_unique=True)) >= needed
-
-    verdicts = [
-        reaches(x.values.to_numpy(), y.values.to_numpy(), -(-percent * total // (100 + percent)))
-        for x, y, total in zip(ones, others, total_sizes.to_pylist())
-    ]
-    return pa.array(verdicts, pa.bool_())
+        if overlap + most_in_common(x, y) < needed:
+            return None
+        overlap += len(np.intersect1d(x, y, assume_unique=True))
+        return overlap / (total - overlap) if overlap >= needed else None
+
+    rows = zip(ones, others, total_sizes.to_pylist())
+    found = [similarity(x.values.to_numpy(), y.values.to_numpy(), total) for x, y, total in rows]
+    return pa.array(found, pa.float64())

@@ -73,6 +73,19 @@ def test_crowds_chains_and_the_threshold(spark, monkeypatch):
     assert len(set(verified)) == len(verified) < 3 * len(texts)
 
 
+def test_pairs_list_every_link_between_different_sets(spark):
+    rng = random.Random(4)
+    original = prose(rng, 120)
+    texts = [original, *[edited(rng, original, rng.randint(1, 4)) for _ in range(30)], None, ""]
+    expected = {
+        (a, b, len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(map(shingles, texts)), 2)
+        if x and 100 * len(x & y) >= 75 * len(x | y)
+    }
+    docs = documents(spark, [*enumerate(texts), (99, texts[7])])
+    assert sorted(jaccard.similar_pairs(docs).collect()) == sorted({*expected, (7, 99, 1.0)})
+
+
 def test_repeated_rows_and_null_or_shared_ids(spark):
     one, other = prose(random.Random(1), 40), prose(random.Random(2), 40)
     rows = [(4, one), (4, one), (4, other), (None, other), (None, "x"), (None, None)]

@@ -46,15 +46,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so a chain of n nodes takes about log n steps (Boegeholz, Brand and Todor, ICDE 2020). A node
     with a single neighbour goes wherever that one goes, which folds a star in one step.
     """
-    merges = []
+    few_edges, merges = hot_key_rows(edges.sparkSession), []
     remaining, n_edges = counted(undirected(edges))
-    may_have_hot_component = n_edges > hot_key_rows(edges.sparkSession)
+    started_small = n_edges <= few_edges
     while n_edges or not merges:
-        merged_into = materialize(_merge_targets(remaining, step=len(merges)))
-        merges.append(merged_into)
-        shrunk = superseded = remaining
+        # Every graph ends up small, and then its shuffles would cost more than its work.
+        is_small, superseded = n_edges <= few_edges, remaining
+        shrunk = remaining.coalesce(1) if is_small else remaining
+        merges.append(materialize(_merge_targets(shrunk, step=len(merges))))
+        targets = F.broadcast(merges[-1]) if is_small else merges[-1]
         for end in ("a", "b"):
-            renamed = skew_join(shrunk, merged_into.withColumnRenamed("node", end), end)
+            renamed = skew_join(shrunk, targets.withColumnRenamed("node", end), end)
             shrunk = renamed.withColumn(end, F.col("label")).drop("label")
         remaining, n_edges = counted(undirected(shrunk))
         release(superseded)
@@ -67,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = materialize(labels)
     release(remaining, *merges)
     summary = [F.min("node").alias("component"), F.count("*").alias("size")]
-    hot = find_hot_keys(labels, ["label"]) if may_have_hot_component else None
+    hot = None if started_small else find_hot_keys(labels, ["label"])
     return skew_join(labels, labels.groupBy("label").agg(*summary), "label", hot=hot).drop("label")
 
 

@@ -9,6 +9,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import session
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import left_join_all, salted_join, skew_join
 from tallyhouse.operators.quantiles import cumulative, median_of, percentile_of
@@ -210,8 +211,8 @@ def test_close_texts_finds_every_pair(spark):
 @pytest.fixture
 def writes(monkeypatch):
     """The tables that the graph operators write, one or two per step."""
-    written, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda it: written.append(it) or materialize(it))
+    written, name = [], session.scratch_folder
+    monkeypatch.setattr(session, "scratch_folder", lambda *it: written.append(it) or name(*it))
     return written
 
 

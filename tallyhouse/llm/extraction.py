@@ -93,7 +93,8 @@ class _Slot(NamedTuple):
     def is_template(self) -> bool:
         # The page was counted once for the wrapper and once more when it was aligned.
         is_fixed = self.node.checksum is not None and self.node.occurrences > _TEMPLATE_PAGES
-        return is_fixed and wrappers.GROUP not in self.tags
+        is_article_proper = self.tags[-2:] in (["article", "h1"], ["article", "p"])
+        return is_fixed and wrappers.GROUP not in self.tags and not is_article_proper
 
     def is_menu(self) -> bool:
         return self.node.link_chars > _MENU_LINK_SHARE * self.node.chars and "h1" not in self.tags

@@ -80,15 +80,18 @@ class _Page:
     def __init__(self) -> None:
         self.blocks: list[str] = []
         self.tags, self.symbols, self.children = ["#page"], ["#page"], [[]]
-        self.pending, self.link_chars, self.in_link = [], 0, False
+        self.pending, self.link_chars = [], 0
+        # A link that is left open ends with the element in which it began; 0 outside links.
+        self.link_depth = 0
 
     def add_text(self, text: str) -> None:
         self.pending.append(text := unescape(text))
-        if self.in_link:
+        if self.link_depth:
             self.link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        self.in_link |= tag == "a" and "href" in attributes.lower()
+        if tag == "a" and "href" in attributes.lower():
+            self.link_depth = len(self.tags)
         if tag in _BREAKS:
             self._end_block()
         elif symbol := _symbol(tag, attributes):
@@ -102,7 +105,8 @@ class _Page:
                 self.children.append([])
 
     def end(self, tag: str) -> None:
-        self.in_link &= tag != "a"
+        if tag == "a":
+            self.link_depth = 0
         if tag in self.tags:
             self._end_block()
             while self._close() != tag:
@@ -126,6 +130,8 @@ class _Page:
     def _close(self) -> str:
         """End the innermost element, which is left out if it has no text, and return its tag."""
         tag, symbol, children = self.tags.pop(), self.symbols.pop(), self.children.pop()
+        if len(self.tags) < self.link_depth:
+            self.link_depth = 0
         if children:
             # Containers without a name are told apart by how they begin.
             if symbol in ("div", "td"):

@@ -66,12 +66,18 @@ def test_rare_parts_are_forgotten_beyond_a_size():
         ("<form><div class=menu>m</div><div><h1>t</h1><p>the text</div></form>", "t\nthe text"),
         ("<main><p>a</p><table><tr><td>a much longer cell</table></main>", "a\na much longer cell"),
         ("<nav>n</nav><footer>f</footer>", ""),
+        ("<ul><li><a href=/>never closed</ul><p>a", "a"),
     ],
 )
 def test_a_page_by_itself(html, text):
     assert main_text(html) == text
 
 
+def test_articles_that_share_a_title_keep_it():
+    pages = [f"<article><h1>News</h1><p>item {n}</p><div>Tell a friend</div>" for n in range(9)]
+    assert main_text(pages[0], wrappers.to_json(wrapper_of(*pages))) == "News\nitem 0"
+
+
 def test_very_deep_markup_keeps_its_text():
     html = "<article>" + "<div>x" * 3000
     assert main_text(html, wrappers.to_json(wrapper_of(html))) == "\n".join("x" * 3000)

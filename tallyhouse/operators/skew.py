@@ -34,8 +34,9 @@ class HotKeys:
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add a salt that puts each row into one of its key's parts."""
         # A row's content and input partition are the same when a task is repeated, and together
-        # they spread even exact copies.
-        part = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._parts())
+        # they spread even exact copies. Spark cannot hash maps.
+        content = [name for name, kind in rows.dtypes if "map<" not in kind]
+        part = F.pmod(F.xxhash64(*content, F.spark_partition_id()), self._parts())
         return rows.withColumn(self.salt, F.when(self.is_hot(), part).otherwise(0).cast("int"))
 
     def replicated(self, rows: DataFrame) -> DataFrame:

@@ -11,14 +11,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.llm.frames import keyed, stored, text_or_empty, unkeyed
 from tallyhouse.llm.units import WORD_PATTERN
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.running import following, preceding, with_running
 
+_DOCUMENTS_PER_SLICE = 64
+
 
 @dataclass(frozen=True)
 class Level:
@@ -77,29 +80,21 @@ def mix_to_weights(
     weights = [level.weight(F.col("node")[depth]) for depth, level in enumerate(levels)]
     sizes = sizes.where(F.least("tokens", *weights) > 0).where(F.col("tokens").isNotNull())
 
-    leaves = stored(sizes.groupBy("node").agg(F.sum("tokens").alias("supply")))
-    total = F.sum("supply") * corpus_share if total_tokens is None else F.lit(total_tokens)
-    budgets = leaves.agg(F.array().cast("array<string>").alias("node"), total.alias("budget"))
-    for depth, level in enumerate(levels):
-        nodes = leaves.groupBy(F.slice("node", 1, depth + 1).alias("node"))
-        nodes = nodes.agg((F.sum("supply") * max_epochs).alias("capacity"))
-        nodes = nodes.withColumn("parent", F.slice("node", 1, depth))
-        budgets = _shared_out(budgets, nodes.withColumn("weight", level.weight(nodes.node[depth])))
-    budgets = budgets.withColumn("budget", F.round("budget").cast("long"))
-    plans = stored(
-        leaves.join(budgets, "node").selectExpr(
-            "node", "int(budget DIV supply) AS whole_epochs", "budget % supply AS rest"
-        )
+    totals = [F.sum("tokens").alias("supply"), F.count("*").alias("documents")]
+    leaves = stored(sizes.groupBy("node").agg(*totals))
+    total = F.sum("supply") * corpus_share if total_tokens is None else F.max(F.lit(total_tokens))
+    plans = leaves.join(_leaf_budgets(leaves, levels, total, max_epochs), "node").selectExpr(
+        "node", "documents", "int(budget DIV supply) AS whole_epochs", "budget % supply AS rest"
     )
 
     def position(epoch: str) -> Column:
         return F.xxhash64(F.lit(seed), epoch, "doc")
 
-    in_last_epoch = skew_join(sizes, plans, "node").withColumn("order", position("whole_epochs"))
-    read = with_running(in_last_epoch, ["node"], ["order", "doc"], spent=preceding(F.sum, "tokens"))
-    epochs = F.col("whole_epochs") + (F.coalesce("spent", F.lit(0)) < F.col("rest")).cast("int")
-    chosen = read.select("doc", "node", "tokens", epochs.alias("epochs")).where("epochs > 0")
-    mixed = documents.join(chosen.hint("shuffle_hash"), "doc")
+    planned = skew_join(sizes, stored(plans), "node")
+    in_last_epoch = _with_tokens_before(planned.withColumn("order", position("whole_epochs")))
+    epochs = F.col("whole_epochs") + (F.col("before") < F.col("rest")).cast("int")
+    chosen = in_last_epoch.select("doc", "node", "tokens", epochs.alias("epochs"))
+    mixed = documents.join(chosen.where("epochs > 0").hint("shuffle_hash"), "doc")
     return unkeyed(
         mixed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1))),
         leaf=F.col("node"),
@@ -109,6 +104,22 @@ def mix_to_weights(
     )
 
 
+def _leaf_budgets(
+    leaves: DataFrame, levels: Sequence[Level], total: Column, max_epochs: int
+) -> DataFrame:
+    """Hand the ``total``, an aggregate over the leaves, down the tree. A node is its path."""
+
+    def at_depth(depth: int) -> GroupedData:
+        return leaves.groupBy(F.slice("node", 1, depth).alias("node"))
+
+    budgets = at_depth(0).agg(total.alias("budget"))
+    for depth, level in enumerate(levels):
+        nodes = at_depth(depth + 1).agg((F.sum("supply") * max_epochs).alias("capacity"))
+        nodes = nodes.withColumn("parent", F.slice("node", 1, depth))
+        budgets = _shared_out(budgets, nodes.withColumn("weight", level.weight(nodes.node[depth])))
+    return budgets.withColumn("budget", F.round("budget").cast("long"))
+
+
 def _shared_out(budgets: DataFrame, nodes: DataFrame) -> DataFrame:
     """Divide each parent's budget among its nodes by ``weight``, none beyond its ``capacity``.
 
@@ -132,6 +143,21 @@ def _shared_out(budgets: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def _with_tokens_before(documents: DataFrame) -> DataFrame:
+    """Add the tokens that come ``before`` each document of a leaf in the ``order`` of a hash.
+
+    The hash's leading bits cut a leaf of any size into even slices, and only their totals are
+    summed across the leaf.
+    """
+    bits = f"int(greatest(ceil(log2(documents / {_DOCUMENTS_PER_SLICE})), 1))"
+    documents = documents.withColumn("slice", F.expr(f"shiftright(`order`, 64 - {bits})"))
+    slices = stored(documents.groupBy("node", "slice").agg(F.sum("tokens").alias("in_slice")))
+    slices = with_running(slices, ["node"], ["slice"], earlier=preceding(F.sum, "in_slice"))
+    so_far = F.sum("tokens").over(Window.partitionBy("node", "slice").orderBy("order", "doc"))
+    before = or_zero("earlier") + so_far - F.col("tokens")
+    return documents.join(slices, ["node", "slice"]).withColumn("before", before)
+
+
 def _look_up(table: Mapping[str, object], key: Column) -> Column:
     if not table:
         return F.lit(None)

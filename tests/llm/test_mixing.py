@@ -53,6 +53,13 @@ def test_odd_rows(spark):
     assert Counter(tuple(row)[:4] for row in found) == Counter(chosen)
 
 
+def test_tokens_may_be_counted_beforehand(spark):
+    rows = [(1, None, "a", 10), (2, None, "a", 10), (3, None, "b", 1), (4, "words", "b", None)]
+    docs = documents(spark, rows, "doc_id long, text string, source string, length int")
+    mixed = mix_to_weights(docs, [Level("source")], total_tokens=11, token_column="length")
+    assert sorted(mixed["source", "n_tokens"].collect()) == [("a", 10), ("b", 1)]
+
+
 def test_an_empty_table(spark):
     assert mix_to_weights(documents(spark, [], SCHEMA), [Level("source")]).collect() == []
 

@@ -259,7 +259,7 @@ def test_the_daily_run_retries_skips_and_resumes(spark, dirty_dir, warehouse, mo
     assert warehouse.table("check_results", "quality").count() == 45
 
 
-def test_the_next_days_run_adds_only_new_records(spark, tmp_path, warehouse):
+def test_a_daily_run_adds_only_new_records_or_nothing(spark, tmp_path, warehouse, monkeypatch):
     sync = {"written_at": datetime(2025, 4, 1), "synced_at": datetime(2025, 4, 1, 19)}
     purchase = {"user_id": "a", "revenue": 10.0, "discount_amount": 0.0}
     feed = "feed_subscription_details"
@@ -278,6 +278,13 @@ def test_the_next_days_run_adds_only_new_records(spark, tmp_path, warehouse):
     write_file(tmp_path / f"data/{feed}.parquet/later.parquet", feed, records)
     assert [revenue_on(1), revenue_on(2)] == [20, 30]
 
+    unwritable = spark.range(1).where("raise_error('stopped') IS NULL")
+    monkeypatch.setattr(star, "transaction_facts", lambda *inputs: unwritable)
+    with pytest.raises(RefreshError):
+        revenue_on(3)
+    assert spark.table(warehouse.full_name("int_transactions", "intermediate")).count() == 3
+    assert spark.table(warehouse.full_name("top_subscription_plan", FINANCE)).first()[1] == 30
+
 
 @pytest.mark.parametrize("other_cutoff", [[], [datetime(2000, 1, 1)]])
 def test_a_stopped_purge_finishes_for_the_same_users(

@@ -158,6 +158,16 @@ def test_a_small_batch_neither_reads_nor_rewrites_a_large_table(spark, tmp_path,
     assert_same_rows(found.collect(), [("1", 1), ("1", 2), ("2", 2), ("3", 0), ("3", 1), (None, 2)])
 
 
+def test_small_appends_are_folded_without_the_large_first_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "COMPACT_AT", 3)
+    table = BatchTable(spark, str(tmp_path), "id long")
+    for number, size in enumerate([50_000, 2, 3]):
+        table.append(spark.range(size, numPartitions=1), f"load#{number}")
+        table.fold()
+    assert [table.scan([part]).count() for part in table.parts] == [50_000, 5]
+    assert table.has("load#1")
+
+
 def test_appended_rows_replace_nothing_but_can_be_replaced(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, SCHEMA)

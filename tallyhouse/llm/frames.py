@@ -82,8 +82,13 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function from this package."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     _prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def over_texts(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -94,7 +99,9 @@ def over_texts(function: Callable[..., pa.Array], result_type: str) -> Callable[
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = text_slices(columns[0])
-        return pa.concat_arrays([function(*[each[part] for each in columns]) for part in parts])
+        results = [function(*[each[part] for each in columns]) for part in parts]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     _prepare_workers(SparkSession.active())
     # Spark would otherwise run the function once more for a filter on its result.
@@ -102,14 +109,16 @@ def over_texts(function: Callable[..., pa.Array], result_type: str) -> Callable[
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Bound the batches that Python workers get, and let them import this package.
+    """Bound the memory of Python workers, and let them import this package.
 
-    A default batch is held several times over outside the heap, on both sides of the transfer.
+    A default batch is held several times over outside the heap, on both sides of the transfer. With
+    one allocator for Arrow and numpy, a worker can hand back what either has freed before it idles.
     Workers that share this file system find the package even if it is not installed.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if (root := str(Path(__file__).resolve().parents[2])) not in folders:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, root])

@@ -23,7 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return table.repartition(cores) if size < cores * 4 * SLICE_BYTES else table
+    leaves_cores_idle = size < cores * 4 * SLICE_BYTES and len(table.inputFiles()) < cores
+    return table.repartition(cores) if leaves_cores_idle else table
 
 
 def stored(rows: DataFrame) -> DataFrame:

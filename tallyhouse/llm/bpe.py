@@ -8,27 +8,24 @@ inside one huge word, stay in one piece. The ids are always those of the text en
 """
 
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_of, list_of, offsets_of
 from tallyhouse.llm.byte_pairs import Vocabulary
 from tallyhouse.llm.frames import keyed, over_texts, text_or_empty, unkeyed
+from tallyhouse.llm.pre_tokens import pre_tokens
 from tallyhouse.llm.vocabularies import parse_ranks, shared_vocabulary
 
-# The split pattern of the 50,000-token byte-level vocabularies. A match looks at most two
-# characters past its end, and a scan that starts inside a pre-token is right after three
-# characters.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A match of the split pattern looks at most two characters past its end, and a scan that starts
+# inside a pre-token is right after three characters.
 _LOOKAHEAD = 2
 
-_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
-
 
 def encode_texts(
     docs: DataFrame, ranks_path: str, chunk: int = 32_768, overlap: int = 256
@@ -86,21 +83,22 @@ def pack_ids(ids: Column | str) -> Column:
 
 def encode_pieces(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of texts that begin and end at boundaries. Equal pre-tokens are merged only once."""
-    split = pa.array(map(_PRE_TOKEN.findall, texts.to_pylist()), pa.list_(pa.binary()))
-    distinct = split.flatten().dictionary_encode()
+    split = pre_tokens(texts)
+    distinct = split.flatten().view(pa.binary()).dictionary_encode()
     spelled = vocabulary.encode(distinct.dictionary).take(distinct.indices)
     return list_of(spelled.flatten(), _list_offsets(spelled)[_list_offsets(split)])
 
 
-def seam_candidates(text: str, chunk: int, overlap: int) -> dict[str, list[int]]:
+def seam_candidates(split: list[str], chunk: int, overlap: int) -> dict[str, list[int]]:
     """A chunk's pre-token boundaries in its two overlaps, counted from the start of each.
 
     Those after white space are left out, because a piece that ended there would split differently.
     """
-    ends = [match.end() for match in _PRE_TOKEN.finditer(text) if not match[0][-1].isspace()]
+    boundaries = list(accumulate(map(len, split)))
+    ends = [end for end, pre_token in zip(boundaries, split) if not pre_token[-1].isspace()]
     return {
         "head": [end for end in ends if end <= overlap],
-        "tail": [end - chunk for end in ends if chunk < end <= len(text) - _LOOKAHEAD],
+        "tail": [end - chunk for end in ends if chunk < end <= boundaries[-1] - _LOOKAHEAD],
     }
 
 
@@ -125,7 +123,8 @@ def _stitched(chunks: DataFrame, chunk: int, overlap: int) -> DataFrame:
     """Pieces without overlap, each named after the chunk in which it begins."""
 
     def candidates(texts: pa.Array) -> pa.Array:
-        found = [seam_candidates(text, chunk, overlap) for text in texts.to_pylist()]
+        splits = (row.values.to_numpy(zero_copy_only=False).tolist() for row in pre_tokens(texts))
+        found = [seam_candidates(split, chunk, overlap) for split in splits]
         return pa.array(found, pa.struct(dict.fromkeys(["head", "tail"], pa.list_(pa.int32()))))
 
     ends = over_texts(candidates, "head array<int>, tail array<int>")("text")

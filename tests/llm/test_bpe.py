@@ -10,13 +10,16 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from tallyhouse.llm.bpe import SPLIT_PATTERN, decode_ids, encode_pieces, encode_texts
+from tallyhouse.llm.bpe import decode_ids, encode_pieces, encode_texts
 from tallyhouse.llm.byte_pairs import Vocabulary
+from tallyhouse.llm.pre_tokens import SPLIT_PATTERN
 from tallyhouse.llm.settings import BPE_RANKS
 from tallyhouse.llm.vocabularies import parse_ranks, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose
 
 AWKWARD = ["'", "'s", "'re", "'ll", "r", "e", "the", " ", "  ", "\n", "\x1f", " ", "7", "!", "🙂"]
+# A letter and a digit that are newer than the vocabulary's character classes.
+AWKWARD += ["\U000323b0", "\U00011de0"]
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +77,12 @@ def vocabulary(ranks):
 def test_short_and_long_words_are_merged_alike(vocabulary, library, texts):
     found = encode_pieces(pa.array(texts, pa.string()), vocabulary)
     assert found.to_pylist() == library.encode_ordinary_batch(texts)
+
+
+def test_every_code_point_is_split_as_the_library_does(vocabulary, library):
+    # A letter or digit leaves the "'s" after it whole, while a symbol takes the apostrophe.
+    codes = [code for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    blocks = [codes[start : start + 4096] for start in range(0, len(codes), 4096)]
+    for text in ("".join(f"{chr(code)}'s " for code in block) for block in blocks):
+        found = encode_pieces(pa.array([text]), vocabulary)
+        assert found.flatten().to_numpy().tolist() == library.encode_ordinary(text)

@@ -105,8 +105,7 @@ def _cells(items: DataFrame, cell_bits: int, cell_rows: int) -> DataFrame:
 
 def _blocks(active: DataFrame, cell_bits: int, radius: int, n_blocks: int) -> DataFrame:
     """For each cell, the ``queries`` within whose radius it lies, with their distances so far."""
-    flips = F.sequence(F.lit(0), F.lit(2**cell_bits - 1))
-    flips = F.filter(flips, lambda flip: F.bit_count(flip) <= radius)
+    flips = F.expr(f"array({', '.join(map(str, _flips(cell_bits, 0, radius + 1)))})")
     visits = _by_segment(active, cell_bits).withColumn("flip", F.explode(flips))
     cell = F.col("cell").bitwiseXOR(F.col("flip")).alias("cell")
     grouped = visits.groupBy("segment", cell, F.pmod(F.xxhash64("code"), n_blocks).alias("block"))

@@ -11,13 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import binary_of, bytes_of, list_of, offsets_of, ranges, runs
-from tallyhouse.llm.frames import Batches, map_batches
+from tallyhouse.llm.frames import Batches, input_bytes, map_batches
 from tallyhouse.session import shuffle_partitions
 
 Entries = Mapping[str, np.ndarray]
 
 _ENTRIES_AT_ONCE = 1_000_000
 _SETTLED_PER_ROW = 2_000
+# So much compressed text gives about 50 MB of entries.
+_INPUT_BYTES_PER_BUCKET = 8 << 20
 _NUMPY_TYPES = {"long": np.int64, "int": np.int32}
 
 
@@ -29,8 +31,7 @@ def repeated_fingerprints(
     """The entries whose ``fingerprint`` occurs twice or more, with one array per payload field.
 
     ``entries_of`` turns batches of ``texts`` into arrays: ``fingerprint`` and the fields of
-    ``payload``, which maps their names to ``long`` or ``int``. A bucket is sorted in memory, and is
-    a quarter of a shuffle partition.
+    ``payload``, which maps their names to ``long`` or ``int``.
 
     A task sends only two entries of a frequent fingerprint to its bucket. The others are known to
     repeat and are dealt out evenly, so such a fingerprint loads no bucket and comes in several
@@ -38,7 +39,7 @@ def repeated_fingerprints(
     """
     fields = {"fingerprint": "long", **payload}
     types = {name: _NUMPY_TYPES[kind] for name, kind in fields.items()}
-    buckets = 4 * shuffle_partitions(texts.sparkSession)
+    buckets = bucket_count(texts)
 
     def deal(batches: Batches) -> Batches:
         frequent = np.empty(0, np.int64)
@@ -61,6 +62,12 @@ def repeated_fingerprints(
     return packed.groupBy("bucket").applyInArrow(keep_repeated, schema)
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """Enough buckets to even out the tasks, and for each to be sorted in memory at any size."""
+    by_size = input_bytes(texts) // _INPUT_BYTES_PER_BUCKET
+    return max(4 * shuffle_partitions(texts.sparkSession), by_size)
+
+
 def _gathered(parts: Iterable[Entries], types: Mapping[str, type]) -> Iterator[Entries]:
     """Small groups of entries joined into large ones."""
     parts = iter(parts)

@@ -10,23 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.llm.arrays import SLICE_BYTES, text_slices
+from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.session import materialize, releasing
 
 Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table, dealt out over all cores if it is too small to occupy them by itself."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores, size = spark.sparkContext.defaultParallelism, input_bytes(table)
     leaves_cores_idle = size < cores * 4 * SLICE_BYTES and len(table.inputFiles()) < cores
     return table.repartition(cores) if leaves_cores_idle else table
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables from which the rows are read, as far as Spark knows it."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """:func:`materialize`, after which the shuffle files that led to the rows are deleted.
 
@@ -58,8 +66,13 @@ def keyed(docs: DataFrame) -> DataFrame:
         unfit = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
         if unfit.count() == 0:
             return docs.select(row, F.col("doc_id").cast("long").alias("doc"))
-    in_order = docs.select(row).orderBy(F.asc_nulls_last("row.doc_id"), "row.text")
-    return stored(in_order.withColumn("doc", F.monotonically_increasing_id()))
+    # Range bounds come from a sample that Spark collects, so texts are left out of them. Only the
+    # rows of a hot id are divided further: by text, and its copies by the task that read them.
+    by_id, hot = F.asc_nulls_last("doc_id"), find_hot_keys(docs, ["doc_id"])
+    within_id = [F.when(hot.is_hot(), F.struct("row.text", "task"))] if hot else []
+    rows = docs.select(row, "doc_id", F.spark_partition_id().alias("task"))
+    in_order = rows.repartitionByRange(by_id, *within_id).sortWithinPartitions(by_id, "row.text")
+    return stored(in_order.select("row", F.monotonically_increasing_id().alias("doc")))
 
 
 def unkeyed(rows: DataFrame, **results: Column) -> DataFrame:

@@ -75,7 +75,7 @@ def load_landed(spark: SparkSession, landing: str, target: str) -> DataFrame:
         lines = materialize(classify_lines(unseen).sortWithinPartitions("outcome", "table_name"))
         in_parallel(spark, lambda name: tables[name].append(_rows_for(name, lines), batch), tables)
         ledger.add(lines, days, batch)
-        in_parallel(spark, BatchTable.fold, tables.values())
+        in_parallel(spark, lambda table: table.fold(), [ledger, *tables.values()])
 
     drain(stream, progress, apply)
     users = F.count_distinct("user_id").alias("users")

@@ -15,13 +15,15 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import FEED_SCHEMAS
 from tallyhouse.session import releasing, scratch_folder
-from tallyhouse.sources.batch_table import SERIES_MARK, BatchTable
+from tallyhouse.sources.batch_table import COMPACT_AT, SERIES_MARK, BatchTable
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import feed_path
 
 BATCH_BYTES_SETTING = "spark.tallyhouse.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+_BY_DAY = "by day"
+
 ApplyBatch = Callable[[DataFrame, str], None]
 
 # PySpark prepares its callbacks on first use, which is not safe from several threads at once.
@@ -113,9 +115,26 @@ class Ledger:
         """Store the ledger's columns of what :meth:`unseen` returned."""
         self._table.append(records, batch, days)
 
+    def fold(self) -> None:
+        """If there are many batches, file the records of all but the latest by day instead.
+
+        The ledger then has a part per day, however often batches come. Only the days of those
+        batches are rewritten, and their records can no longer be asked for by batch.
+        """
+        settled = self.batches()[:-1]
+        if len(settled) < COMPACT_AT:
+            return
+        days = {day for batch in settled for day in self.days_of(batch)}
+        *earlier, latest = self._table.parts
+        kept = [part for part in earlier if part.batch == _BY_DAY and days.isdisjoint(part.labels)]
+        rows = self._table.scan([part for part in earlier if part not in kept])
+        by_day = rows.withColumn("_day", self._day).hint("rebalance", "_day")
+        refiled = self._table.write_by_label(by_day, F.col("_day"), _BY_DAY)
+        self._table.commit([*kept, *refiled, latest])
+
     def batches(self) -> list[str]:
-        """The names of the batches so far."""
-        return [part.batch for part in self._table.parts]
+        """The names of the batches that have not been folded."""
+        return [part.batch for part in self._table.parts if part.batch != _BY_DAY]
 
     def days_of(self, batch: str) -> list[int]:
         """The days, counted from 1970, on which a batch's deliveries lie."""
@@ -138,4 +157,9 @@ class Ledger:
 def drain_records(stream: DataFrame, folder: str, apply: ApplyBatch, every: str | None) -> None:
     """Like :func:`drain`, but ``apply`` gets only the records that no earlier batch brought."""
     ledger = Ledger(stream.sparkSession, folder, stream.schema)
-    drain(stream, folder, lambda rows, batch: apply(ledger.admit(rows, batch), batch), every)
+
+    def apply_unseen(deliveries: DataFrame, batch: str) -> None:
+        apply(ledger.admit(deliveries, batch), batch)
+        ledger.fold()
+
+    drain(stream, folder, apply_unseen, every)

@@ -83,6 +83,7 @@ def stream_subscription_first_purchase(
         counted = events_within(anchors, events, "user_id", "written_at", "record_id", DAY)
         names = {"events": "purchases", "first_event_at": "first_purchase_at"}
         results.upsert(counted.withColumnsRenamed(names), batch)
+        ledger.fold()
 
     drain(stream, folder, apply, every)
     return results.read()

@@ -3,7 +3,7 @@
 A vocabulary learned from ordinary text spells such text in few, varied tokens. Symbol runs and
 encoded data take many tokens per word, foreign bytes fall back to byte tokens, and lists and
 keyword spam repeat the same tokens. What is ordinary differs between languages and scripts, so each
-document is held against the medians of its peers in the corpus.
+document is held against the medians of its peers in the corpus, or else against fixed limits.
 """
 
 import unicodedata
@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,14 @@ _LAST_LENGTH_CLASS = 11
 # Medians are taken on a logarithmic grid of this many steps per factor e.
 _GRID = 500
 
+_ENTROPY, _ENDLESS_ENTROPY = "token_entropy", "endless_entropy"
+# What a text without any repeated token counts as: an even use of 2^15 tokens.
+_MOST_BITS = 15
+
+# What a document's peers share with it, from the closest to the widest.
+_PEERS_OF_LENGTH = {"of_language": ["lang", "script", "length"], "of_script": ["script", "length"]}
+_PEERS_OF_ANY_LENGTH = {"all_of_language": ["lang", "script"], "all_of_script": ["script"]}
+
 
 @dataclass(frozen=True)
 class Band:
@@ -75,6 +84,23 @@ DEFAULT_BANDS = {
     "token_entropy": Band(below=0.05, above=0.25, noise=0.5),
 }
 
+# The lowest and highest measures of prose, for texts without peers. Entropy is that at endless
+# length. The vocabulary has pieces of words only for a few scripts. It spells the others in single
+# letters or bytes, and some of them put no spaces between words.
+_PIECED_SCRIPTS = ("latin", "cyrillic")
+_PIECED_LIMITS = {
+    "chars_per_token": (1.25, 8.0),
+    "tokens_per_word": (1.0, 6.0),
+    "byte_fallback_share": (0.0, 0.2),
+    "token_entropy": (5.0, inf),
+}
+_SPELLED_LIMITS = {
+    "chars_per_token": (0.3, 8.0),
+    "tokens_per_word": (1.0, inf),
+    "byte_fallback_share": (0.0, 0.9),
+    "token_entropy": (3.5, inf),
+}
+
 
 def judge_quality(
     docs: DataFrame, model_path: str, bands: Mapping[str, Band] = DEFAULT_BANDS
@@ -124,19 +150,24 @@ def apply_bands(
     The base rules fail a text of under 20 words, null and empty ones included, or with over 30% of
     them in repeats. A document's peers are the distinct texts that pass those rules and have its
     ``lang``, script and about its length. With a null language or fewer than ``min_peers``, they
-    are those of any language. If that is still too few, only the base rules apply.
+    are those of any language. If that is still too few, they are those of all lengths, first in its
+    language and then in any, with their entropy converted to its length. A text whose script has
+    too few texts altogether is held against fixed limits, so every text with a word is judged.
 
     Repeated rows get the same verdict, and a value on a band's edge is inside. Other columns pass
     through, unless they have a result's name. An empty table gives an empty result.
     """
-    n_words = F.col("row.n_words")
+    n_words, n_tokens = F.col("row.n_words"), F.greatest("row.n_tokens", F.lit(1))
     too_repetitive = 100 * F.col("row.n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     length_class = F.least(F.floor(F.log2("row.n_tokens")), F.lit(_LAST_LENGTH_CLASS))
     rows = stored(measured).select(F.struct("*").alias("row"), "lang", "script")
     rows = rows.withColumn("failed", (n_words < MIN_WORDS) | too_repetitive)
     rows = rows.withColumn("length", length_class)
 
-    steps = {name: F.round(F.log1p(F.col("row")[name]) * _GRID) for name in bands}
+    values = {name: F.col("row")[name] for name in bands}
+    if _ENTROPY in bands:
+        values[_ENDLESS_ENTROPY] = _endless_entropy(values[_ENTROPY], n_tokens)
+    steps = {name: F.round(F.log1p(value) * _GRID) for name, value in values.items()}
     signature = [F.col("row")[name].alias(name) for name in (*_COUNTS, *bands)]
     voters = rows.where(~F.col("failed")).select("lang", "script", "length", F.struct(*signature))
     voters = voters.toDF("lang", "script", "length", "row").distinct()
@@ -144,15 +175,20 @@ def apply_bands(
     votes = voters.select("lang", "script", "length", F.explode(by_measure).alias("name", "step"))
     histogram = stored(votes.groupBy(*votes.columns).count())
 
-    peers = {"of_language": ["lang", "script", "length"], "of_script": ["script", "length"]}
-    for name, keys in peers.items():
+    for name, keys in (_PEERS_OF_LENGTH | _PEERS_OF_ANY_LENGTH).items():
         medians = stored(_medians(histogram, keys, min_peers).withColumnRenamed("medians", name))
         rows = skew_join(rows, medians, keys, "left")
-    medians = F.coalesce(*peers)
-    outside = [
-        F.when(band.rejects(F.col("row")[name], medians[name], n_words), name)
-        for name, band in bands.items()
-    ]
+    of_length, of_any_length = F.coalesce(*_PEERS_OF_LENGTH), F.coalesce(*_PEERS_OF_ANY_LENGTH)
+
+    def is_outside(name: str) -> Column:
+        at_any_length = _ENDLESS_ENTROPY if name == _ENTROPY else name
+        wider = of_any_length[at_any_length]
+        wider = _entropy_at(wider, n_tokens) if name == _ENTROPY else wider
+        by_peers = bands[name].rejects(values[name], F.coalesce(of_length[name], wider), n_words)
+        by_limits = _beyond_limits(name, values[at_any_length], F.col("script"))
+        return F.coalesce(by_peers, (n_words > 0) & by_limits)
+
+    outside = [F.when(is_outside(name), name) for name in bands]
     return unkeyed(
         rows.withColumn("outside", F.array_compact(F.array(*outside))),
         base_failed=F.col("failed"),
@@ -161,6 +197,27 @@ def apply_bands(
     )
 
 
+def _endless_entropy(entropy: Column, n_tokens: Column) -> Column:
+    """The entropy that a text would near if it went on in the same way.
+
+    A typical token has ``n_tokens`` * 2^-entropy uses, one of which is its own. The share of the
+    other tokens that repeat it hardly depends on the length.
+    """
+    repeating = F.try_divide(n_tokens * F.pow(2.0, -entropy) - 1, n_tokens - 1)
+    return -F.log2(F.greatest(repeating, F.lit(2.0**-_MOST_BITS)))
+
+
+def _entropy_at(endless: Column, n_tokens: Column) -> Column:
+    """The inverse of :func:`_endless_entropy`."""
+    return F.log2(n_tokens / (1 + (n_tokens - 1) * F.pow(2.0, -endless)))
+
+
+def _beyond_limits(name: str, value: Column, script: Column) -> Column:
+    pieced, spelled = (each.get(name, (-inf, inf)) for each in (_PIECED_LIMITS, _SPELLED_LIMITS))
+    is_pieced = script.isin(*_PIECED_SCRIPTS)
+    return ~F.when(is_pieced, value.between(*pieced)).otherwise(value.between(*spelled))
+
+
 def _medians(histogram: DataFrame, keys: Sequence[str], min_peers: int) -> DataFrame:
     """Per group of enough peers, a map of ``medians``. The grid bounds the rows of each window."""
     counts = histogram.groupBy(*keys, "name", "step").agg(F.sum("count").alias("count"))

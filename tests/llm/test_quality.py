@@ -88,3 +88,48 @@ def test_each_language_has_its_own_bands(spark):
 def test_an_empty_table(spark):
     docs = documents(spark, [], SCHEMA)
     assert judge_quality(docs, vocabulary_path(FERTILITY_MODEL)).collect() == []
+
+
+def verdicts(spark, texts):
+    docs = documents(spark, [(number, text, "aa") for number, text in enumerate(texts)], SCHEMA)
+    rows = judge_quality(docs, vocabulary_path(FERTILITY_MODEL)).collect()
+    assert len(rows) == len(texts) and not any(row.base_failed for row in rows)
+    assert all(row.kept == (not row.outside_bands) for row in rows)
+    return {row.text: row.outside_bands for row in rows}
+
+
+def spam(rng, vocabulary, count):
+    """Made-up keyword spam: a few words in random order."""
+    return " ".join(rng.choices(words(rng, vocabulary), k=count))
+
+
+def test_a_rare_length_is_held_against_all_lengths(spark):
+    rng = random.Random(3)
+    clean = [prose(rng, count) for count in (20, 40, 80, 150, 300, 600, 3000) for _ in range(4)]
+    # Made-up junk that is too mild for the fixed limits.
+    compounds = " ".join("".join(words(rng, 2)) for _ in range(300))
+    keywords = spam(rng, 35, 600)
+    found = verdicts(spark, [*clean, compounds, keywords])
+    assert not any(found[text] for text in clean)
+    assert "tokens_per_word" in found[compounds] and "token_entropy" in found[keywords]
+
+
+def test_a_rare_script_is_held_against_fixed_limits(spark):
+    rng = random.Random(4)
+    # Made-up sentences and junk.
+    clean = [
+        prose(rng, 60),
+        "Last night we walked through the old town for hours and talked about how quickly life "
+        "changes once the children grow up and leave",
+        "Χθες το βράδυ περπατήσαμε πολλή ώρα στην παλιά πόλη και μιλήσαμε για το πόσο γρήγορα "
+        "αλλάζει η ζωή όταν τα παιδιά μεγαλώνουν και φεύγουν",
+    ]
+    junk = {
+        spam(rng, 8, 56): "token_entropy",
+        " ".join("".join(rng.choices("αβγ", k=5)) for _ in range(60)): "token_entropy",
+        " ".join(rng.randbytes(16).hex() for _ in range(40)): "tokens_per_word",
+        prose(rng, 60) + " 𓀀𓁐" * 7: "byte_fallback_share",
+    }
+    found = verdicts(spark, [*clean, *junk])
+    assert not any(found[text] for text in clean)
+    assert all(name in found[text] for text, name in junk.items())

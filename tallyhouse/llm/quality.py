@@ -154,6 +154,9 @@ def apply_bands(
     language and then in any, with their entropy converted to its length. A text whose script has
     too few texts altogether is held against fixed limits, so every text with a word is judged.
 
+    Texts without a letter token are nobody's peers, however many there are. They are held against
+    the fixed limits, and since runs of symbols can meet those, their ``script`` is outside too.
+
     Repeated rows get the same verdict, and a value on a band's edge is inside. Other columns pass
     through, unless they have a result's name. An empty table gives an empty result.
     """
@@ -169,7 +172,9 @@ def apply_bands(
         values[_ENDLESS_ENTROPY] = _endless_entropy(values[_ENTROPY], n_tokens)
     steps = {name: F.round(F.log1p(value) * _GRID) for name, value in values.items()}
     signature = [F.col("row")[name].alias(name) for name in (*_COUNTS, *bands)]
-    voters = rows.where(~F.col("failed")).select("lang", "script", "length", F.struct(*signature))
+    has_letters = F.col("script") != "none"
+    voters = rows.where(~F.col("failed") & has_letters)
+    voters = voters.select("lang", "script", "length", F.struct(*signature))
     voters = voters.toDF("lang", "script", "length", "row").distinct()
     by_measure = F.create_map(*chain(*[(F.lit(name), step) for name, step in steps.items()]))
     votes = voters.select("lang", "script", "length", F.explode(by_measure).alias("name", "step"))
@@ -189,6 +194,7 @@ def apply_bands(
         return F.coalesce(by_peers, (n_words > 0) & by_limits)
 
     outside = [F.when(is_outside(name), name) for name in bands]
+    outside.append(F.when((n_words > 0) & ~has_letters, "script"))
     return unkeyed(
         rows.withColumn("outside", F.array_compact(F.array(*outside))),
         base_failed=F.col("failed"),
@@ -214,7 +220,7 @@ def _entropy_at(endless: Column, n_tokens: Column) -> Column:
 
 def _beyond_limits(name: str, value: Column, script: Column) -> Column:
     pieced, spelled = (each.get(name, (-inf, inf)) for each in (_PIECED_LIMITS, _SPELLED_LIMITS))
-    is_pieced = script.isin(*_PIECED_SCRIPTS)
+    is_pieced = script.isin(*_PIECED_SCRIPTS, "none")
     return ~F.when(is_pieced, value.between(*pieced)).otherwise(value.between(*spelled))
 
 

@@ -133,3 +133,23 @@ def test_a_rare_script_is_held_against_fixed_limits(spark):
     found = verdicts(spark, [*clean, *junk])
     assert not any(found[text] for text in clean)
     assert all(name in found[text] for text, name in junk.items())
+
+
+@pytest.mark.parametrize("count", [1, 100])
+def test_texts_without_letters_never_become_a_norm(spark, count):
+    rng = random.Random(5)
+
+    def dumps(word):
+        return [" ".join(word() for _ in range(60)) for _ in range(count)]
+
+    # Made-up dumps of digits, symbols, bytes and rulers. The last have the measures of prose.
+    junk = {
+        "token_entropy": dumps(lambda: str(rng.randrange(10**6))),
+        "chars_per_token": dumps(lambda: "".join(rng.choices("#$%&|~^@", k=2))),
+        "byte_fallback_share": dumps(lambda: chr(0x13000 + rng.randrange(1000)) * 2),
+        "script": dumps(lambda: rng.choice("#*=-_.~+/") * rng.randint(2, 16)),
+    }
+    clean = [prose(rng, 150) for _ in range(count)]
+    found = verdicts(spark, [*clean, *chain(*junk.values())])
+    assert {text for text, outside in found.items() if not outside} == set(clean)
+    assert all(name in found[text] for name in junk for text in junk[name])

@@ -1,13 +1,18 @@
 """Which user ids are one person, learned without labels.
 
-Two accounts can be one person only if they agree in three of four things: first name, last name,
+Two accounts are a plausible pair if they agree in three of four things: first name, last name,
 birth date and any piece of evidence. Every such pair is described by what agrees. A mixture model
 in the manner of Fellegi and Sunter then learns how often each thing agrees for one person, for
 twins, for other relatives and for strangers. Telling these apart matters: a household shares an
 address and often a card, and is still several people.
+
+The fitted model alone decides who is merged. What it accepts is turned into blocks, so the matches
+are those that scoring all pairs would give.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +25,9 @@ from tallyhouse.models.users import identified
 from tallyhouse.operators.graph import connected_components, spanning_edges, undirected
 from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.sets import concatenate
-from tallyhouse.operators.similarity import MAX_EDITS, close_bearers
+from tallyhouse.operators.similarity import MAX_EDITS, close_bearers, close_texts
 from tallyhouse.operators.skew import find_hot_keys
-from tallyhouse.session import in_parallel, materialize
+from tallyhouse.session import in_parallel, materialize, shuffle_partitions
 from tallyhouse.sources.raw import loaded_at, read_raw_tables
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -54,6 +59,9 @@ PRIOR_AGREEMENT = {
 }
 _SHARED_KINDS = ("insurance", "contact", "zip", "street", "payment")
 _NAMES = ("first_name", "last_name")
+_THINGS = (*_NAMES, "birth_date", *_SHARED_KINDS)
+# What people without any tie have in common by chance.
+_COINCIDENTAL = (*_NAMES, "birth_date", "zip")
 
 # A name may be misspelt once for every so many letters, and twice at most.
 _LETTERS_PER_EDIT = 4
@@ -76,8 +84,12 @@ def resolve_user_identities(
         read_raw_tables(spark, data_dir, ["user", "bank", "credit_card"])
     )
     pairs = materialize(compare_pairs(candidate_pairs(users, evidence), users, evidence))
-    matches = pairs.withColumn("probability", same_person_probability(pairs))
-    matches = matches.where(F.col("plausible") & (F.col("probability") >= threshold))
+    values = compared_values(users, evidence)
+    probability = same_person_probability(pairs, values)
+    further = acceptable_pairs(values, probability >= threshold).join(pairs, ["a", "b"], "anti")
+    pairs = pairs.union(compare_pairs(materialize(further), users, evidence))
+    scored = pairs.select("a", "b", probability.alias("probability"))
+    matches = materialize(scored.where(F.col("probability") >= threshold))
     best = (
         matches.select(F.explode(F.array("a", "b")).alias("node"), "probability")
         .groupBy("node")
@@ -109,11 +121,117 @@ def describe_users(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame,
     return accounts, materialize(_summaries(accounts, evidence)), evidence
 
 
-def same_person_probability(pairs: DataFrame) -> Column:
+def compared_values(users: DataFrame, evidence: DataFrame) -> DataFrame:
+    """A stored table of each stand-in's hashed values, as an array per thing that is compared.
+
+    The columns ``near_first_name`` and ``near_last_name`` also hold all names that agree with it.
+    """
+    distinct = users.where("user_id = stand_in")
+    rows = distinct.select("user_id", "born", *[_leading(F.col(n)).alias(n) for n in _NAMES])
+    names = materialize(rows.unpivot([], list(_NAMES), "name", "text").dropna().distinct())
+    close = close_texts(names, ["name"]).where(_same_name(F.col("text_a"), F.col("text_b")))
+    both_ways = "inline(array(struct(text_a AS own, text_b AS to), struct(text_b own, text_a to)))"
+    variants = close.selectExpr("name", both_ways).groupBy("name", "own")
+    variants = materialize(variants.agg(F.collect_list(F.xxhash64("to")).alias("near")))
+    items = [F.collect_list(F.when(F.col("kind") == k, F.col("item"))) for k in _SHARED_KINDS]
+    held = evidence.groupBy("user_id").agg(*items).toDF("user_id", *_SHARED_KINDS)
+    rows = rows.join(held, "user_id", "left")
+
+    def hashed(name: str) -> Column:
+        return F.array_compact(F.array(F.when(F.isnotnull(name), F.xxhash64(name))))
+
+    arrays = {kind: F.coalesce(kind, F.array()) for kind in _SHARED_KINDS}
+    for name in _NAMES:
+        near = variants.where(F.col("name") == name)["own", "near"].toDF(name, f"near_{name}")
+        rows = skew_join(rows, near, name, "left")
+        arrays[name] = hashed(name)
+        arrays[f"near_{name}"] = F.concat(hashed(name), F.coalesce(f"near_{name}", F.array()))
+    return materialize(rows.withColumns(arrays | {"birth_date": hashed("born")}).drop("born"))
+
+
+def acceptable_pairs(values: DataFrame, accepts: Column) -> DataFrame:
+    """Every pair (``a``, ``b``) whose comparisons meet ``accepts``, and some that nearly do.
+
+    A pair must agree in all of one of the smallest sets of things that can suffice. These depend on
+    what both users have, so what suffices for nearly empty accounts does not pair up full ones.
+    """
+    spark = values.sparkSession
+    values = values.withColumn("has", _bits([F.size(thing) > 0 for thing in _THINGS]))
+    shapes = sorted(row.has for row in values.select("has").distinct().collect())
+    blocks = _blocks(_sufficient_agreements(spark, accepts), shapes)
+    blocks = spark.createDataFrame(blocks, "block long, needs int, side string, has int")
+    values = values.repartition(shuffle_partitions(spark), "user_id")
+
+    def in_blocks(side: str) -> DataFrame:
+        rows = values.join(F.broadcast(blocks.where(F.col("side") == side)), "has")
+        for bit, thing in enumerate(_THINGS):
+            own = F.col(f"near_{thing}" if side == "a" and thing in _NAMES else thing)
+            needed = F.when(F.getbit("needs", F.lit(bit)) == 1, own)
+            rows = rows.withColumn("value", F.explode_outer(needed))
+            rows = rows.withColumn("block", F.xxhash64("block", "value"))
+        return rows.select(F.col("user_id").alias(side), "block")
+
+    return undirected(skew_join(in_blocks("a"), in_blocks("b").hint("merge"), "block"))
+
+
+def _sufficient_agreements(spark: SparkSession, accepts: Column) -> dict[int, list[int]]:
+    """For each set of things compared, the smallest accepted sets of agreeing ones, as bits."""
+    name = [(True, True), (True, False), (False, None), (None, None)]
+    others = [(True, False, None)] * (len(_THINGS) - len(_NAMES))
+    rows = [(*first, *last, *rest) for first, last, *rest in product(name, name, *others)]
+    patterns = spark.createDataFrame(rows, ", ".join(f"{c} boolean" for c in PRIOR_AGREEMENT))
+    sets = [_bits([test(thing) for thing in _THINGS]) for test in (F.isnotnull, F.col)]
+    accepted = defaultdict(set)
+    for compared, agreeing in patterns.coalesce(1).where(accepts).select(*sets).collect():
+        accepted[compared].add(agreeing)
+    return {
+        compared: [one for one in found if not any(one != it == one & it for it in found)]
+        for compared, found in accepted.items()
+    }
+
+
+def _blocks(sufficient: Mapping[int, list[int]], shapes: Sequence[int]) -> list[tuple]:
+    """Each block's number and needed agreements, with what the users on its two sides have."""
+    partners, alike = defaultdict(list), defaultdict(list)
+    for one, other in combinations_with_replacement(shapes, 2):
+        for needs in sufficient.get(one & other, ()):
+            partners[needs, one].append(other)
+    for (needs, one), others in partners.items():
+        alike[needs, tuple(others)].append(one)
+    return [
+        (number, needs, side, shape)
+        for number, ((needs, others), ones) in enumerate(alike.items())
+        for side, own in (("a", ones), ("b", others))
+        for shape in own
+    ]
+
+
+def _bits(flags: Sequence[Column]) -> Column:
+    return sum(F.when(flag, 1 << bit).otherwise(0) for bit, flag in enumerate(flags))
+
+
+def _coincidences(values: DataFrame) -> Column:
+    """How many of all pairs of users are expected to agree as much as a pair by mere chance."""
+    held = values.withColumn("all", F.array(F.lit(0).cast("long")))
+    held = held.unpivot([], ["all", *_COINCIDENTAL], "thing", "values")
+    counts = held.select("thing", F.explode("values")).groupBy("thing", "col").count()
+    agreeing = dict(counts.groupBy("thing").agg(F.expr("sum(count / 2 * (count - 1))")).collect())
+    n_pairs = max(agreeing.get("all", 0.0), 1.0)
+    expected = F.lit(n_pairs)
+    for thing in _THINGS:
+        chance = max(agreeing.get(thing, 0.0), 1.0) / n_pairs if thing in _COINCIDENTAL else 0.0
+        expected *= F.when(F.col(thing), chance).otherwise(1.0)
+    return expected
+
+
+def same_person_probability(pairs: DataFrame, values: DataFrame) -> Column:
     """Fit the mixture to ``pairs`` by expectation maximisation, and return its verdict on a pair.
 
     Each comparison is true, false or, if a side lacks the value, null. Spark reduces the pairs to
     the counts of their at most 4**2 * 3**6 patterns, and only these are iterated over.
+
+    The pairs say nothing of the many users without any tie, among whom namesakes are common. Those
+    are counted from :func:`compared_values`, so that the verdict holds for any pair.
     """
     prior = np.array(list(PRIOR_AGREEMENT.values()))
     counted = pairs.groupBy(*PRIOR_AGREEMENT).count().collect()
@@ -135,7 +253,7 @@ def same_person_probability(pairs: DataFrame) -> Column:
         return result
 
     weights = [weight(kind) for kind in range(len(sizes))]
-    return weights[0] / sum(weights)
+    return weights[0] / (sum(weights) + _coincidences(values))
 
 
 def _accounts(profiles: DataFrame) -> DataFrame:
@@ -197,7 +315,7 @@ def _summaries(accounts: DataFrame, evidence: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(users: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Every plausible pair (``a``, ``b``) of stand-ins, and some others to learn from.
+    """The pairs (``a``, ``b``) of stand-ins to learn from: all plausible ones, and some others.
 
     Each way of agreeing in three things is a block and a text that must be close. All involve a
     name, so a card that millions share pairs only its namesakes. A stand-in for several users is

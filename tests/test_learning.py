@@ -14,8 +14,10 @@ from tallyhouse.learning.forecast import signup_forecast
 from tallyhouse.learning.identities import (
     candidate_pairs,
     compare_pairs,
+    compared_values,
     describe_users,
     resolve_user_identities,
+    same_person_probability,
 )
 from tallyhouse.learning.ratings import rating_predictions
 from tallyhouse.learning.segments import user_segments
@@ -228,3 +230,36 @@ def test_blocking_finds_every_plausible_pair_without_pairing_all(spark, tmp_path
     candidates = candidate_pairs(users, evidence).collect()
     assert len(plausible) > 100 and set(plausible) <= set(candidates)
     assert len(candidates) < everyone.count() / 10
+
+
+def test_matches_are_those_of_scoring_all_pairs(spark, tmp_path):
+    rng = random.Random(2)
+
+    def person(user):
+        first, last = ("".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(2))
+        born = date(1950, 1, 1) + timedelta(rng.randrange(15_000))
+        numbers = {n: str(rng.randrange(10**9)) for n in ("zip_code", "social_insurance_number")}
+        names = {"first_name": first, "last_name": last, "email": f"{first}@example.test"}
+        return names | numbers | {"user_id": user, "date_of_birth": str(born)}
+
+    rows = [person(str(number)) for number in range(60)]
+    first, last = rows[0]["first_name"], rows[0]["last_name"]
+    changes = [
+        {"first_name": first + "x", "last_name": last + "xx", "date_of_birth": None},
+        {"last_name": "Wexley", "date_of_birth": None},
+        {"last_name": "Quill", "date_of_birth": "1900-01-01"},
+        {"first_name": None, "last_name": None},
+    ]
+    rows += [rows[n] | changed | {"user_id": f"{n} again"} for n, changed in enumerate(changes)]
+    rows += [person(f"namesake {n}") | {"first_name": "Jo", "last_name": "Ott"} for n in range(9)]
+    folder = write_tables(tmp_path, raw_user=rows)
+    result = resolve_user_identities(spark, folder).collect()
+    merged = {(row.person_id, row.user_id) for row in result if row.user_id != row.person_id}
+    assert merged == {(str(number), f"{number} again") for number in range(len(changes))}
+
+    _, users, evidence = describe_users(read_raw_tables(spark, folder))
+    learned_from = compare_pairs(candidate_pairs(users, evidence), users, evidence)
+    probability = same_person_probability(learned_from, compared_values(users, evidence))
+    ids = users.select("user_id")
+    everyone = compare_pairs(ids.toDF("a").crossJoin(ids.toDF("b")).where("a < b"), users, evidence)
+    assert merged == set(map(tuple, everyone.where(probability >= 0.9)["a", "b"].collect()))

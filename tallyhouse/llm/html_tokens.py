@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import defaultdict
 from functools import lru_cache
 from html import unescape
 
@@ -38,8 +39,10 @@ _ENDS_OPEN = {
     "tr": {"td", "th", "tr"},
 }
 
-# Deeper elements add no level, but their text is kept.
+# Deeper elements are opened and closed like any other, but add a level to the tree only if no deep
+# one around them has their role: to be furniture, or one of the tags that show where an article is.
 _DEEPEST = 60
+_LANDMARKS = frozenset("article form h1 header main p".split())
 
 _MARKUP = re.compile(
     r"""<(?: !-- .*? (?:-->|\Z)
@@ -80,6 +83,9 @@ class _Page:
     def __init__(self) -> None:
         self.blocks: list[str] = []
         self.tags, self.symbols, self.children = ["#page"], ["#page"], [[]]
+        self.open_tags = defaultdict(int)
+        # Where each role began among the deep elements, and the open furniture that added no level.
+        self.roles, self.flat_furniture = {}, []
         self.pending, self.link_chars = [], 0
         # A link that is left open ends with the element in which it began; 0 outside links.
         self.link_depth = 0
@@ -99,15 +105,12 @@ class _Page:
             if tag in CONTAINERS or tag in _TEXT_HOLDERS or tag in _FURNITURE_TAGS:
                 while self.tags[-1] == "p" or self.tags[-1] in _ENDS_OPEN.get(tag, ()):
                     self._close()
-            if len(self.tags) < _DEEPEST:
-                self.tags.append(tag)
-                self.symbols.append(symbol)
-                self.children.append([])
+            self._open(tag, symbol)
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self.link_depth = 0
-        if tag in self.tags:
+        if self.open_tags.get(tag):
             self._end_block()
             while self._close() != tag:
                 continue
@@ -123,15 +126,40 @@ class _Page:
     def _end_block(self) -> None:
         if self.pending and (text := " ".join("".join(self.pending).split())):
             figures = len(text), min(self.link_chars, len(text)), zlib.crc32(text.encode())
-            self.children[-1].append(Node(TEXT, (), False, 1, *figures, (len(self.blocks),)))
+            node = Node(TEXT, (), False, 1, *figures, (len(self.blocks),))
+            if self.flat_furniture:
+                node = Node(self.flat_furniture[-1], [node], blocks=node.blocks)
+            self.children[-1].append(node)
             self.blocks.append(text)
         self.pending, self.link_chars = [], 0
 
+    def _open(self, tag: str, symbol: str) -> None:
+        """Begin an element. One that adds no level shares its parent's list of children."""
+        depth, children = len(self.tags), []
+        if depth >= _DEEPEST:
+            is_furniture = symbol.endswith(FURNITURE)
+            role = tag if tag in _LANDMARKS else None, is_furniture
+            if self.roles.setdefault(role, depth) < depth:
+                children = self.children[-1]
+                if is_furniture:
+                    self.flat_furniture.append(symbol)
+        self.tags.append(tag)
+        self.symbols.append(symbol)
+        self.children.append(children)
+        self.open_tags[tag] += 1
+
     def _close(self) -> str:
         """End the innermost element, which is left out if it has no text, and return its tag."""
         tag, symbol, children = self.tags.pop(), self.symbols.pop(), self.children.pop()
         if len(self.tags) < self.link_depth:
             self.link_depth = 0
+        self.open_tags[tag] -= 1
+        if children is self.children[-1]:
+            if symbol.endswith(FURNITURE):
+                self.flat_furniture.pop()
+            return tag
+        if self.roles:
+            self.roles.popitem()
         if children:
             # Containers without a name are told apart by how they begin.
             if symbol in ("div", "td"):

@@ -83,6 +83,21 @@ def test_very_deep_markup_keeps_its_text():
     assert main_text(html, wrappers.to_json(wrapper_of(html))) == "\n".join("x" * 3000)
 
 
+@pytest.mark.parametrize("depth", [70, 3000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><article><p>a</p>{down}{up}<p>b</p></article></div>",
+        "<article><p>a</p>{down}<nav>n</nav><aside>s</aside><div class=ad>x</div><p>b</p>{up}",
+        "{down}<header>h</header><article><p>a<p>b</article><p>something else{up}",
+        "{down}<div class=has-sidebar><h1>a</h1><nav><a href=/>n</a></nav><p>b</div>{up}",
+    ],
+)
+def test_deep_markup_is_read_like_shallow_markup(layout, depth):
+    html = layout.format(down="<div>" * depth, up="</div>" * depth)
+    assert main_text(html) == main_text(html, wrappers.to_json(wrapper_of(html))) == "a\nb"
+
+
 TAGS = "<p> </p> <h2> </h2> <ul> <li> </ul> <div> </div> <br> {}<br>".split()
 
 

@@ -32,7 +32,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` with the ``wrapper`` of all its pages, as JSON for :mod:`wrappers`.
 
     Every task generalises the pages that it reads, so only wrappers are shuffled. Those of one host
-    are merged in two stages.
+    are merged in two stages. Every part keeps its count, however rare it is within one task.
     """
     of_pages = partial(_generalised, lambda html: read_page(html)[0])
     of_wrappers = partial(_generalised, wrappers.from_json)
@@ -186,7 +186,7 @@ def _generalised(parse: Callable[[str], Node], batches: Batches) -> Batches:
         for host, nodes in _read(batch, parse).items():
             earlier = [wrappers.from_json(known.pop(host))] if host in known else []
             wrapper = wrappers.generalise_all(earlier + nodes)
-            known[host] = wrappers.to_json(wrappers.bounded(wrapper))
+            known[host] = wrappers.to_json(wrapper)
         if len(known) > _HOSTS_AT_ONCE:
             yield emit(list(known)[: -_HOSTS_AT_ONCE // 2])
     if known:

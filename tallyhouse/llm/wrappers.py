@@ -21,9 +21,6 @@ from typing import NamedTuple
 TEXT = "#text"
 GROUP = "#group"
 
-# The rarest optional parts are forgotten beyond this size. Pages that have them still align.
-_MOST_NODES = 5_000
-
 
 class Node(NamedTuple):
     """An element, a repeated group or a text slot, with what all its ``occurrences`` held.
@@ -70,8 +67,11 @@ def generalise_all(nodes: Sequence[Node]) -> Node:
     return generalise(generalise_all(nodes[:half]), generalise_all(nodes[half:]))
 
 
-def bounded(wrapper: Node, most_nodes: int = _MOST_NODES) -> Node:
-    """The wrapper without the optional parts that are too rare to be among its ``most_nodes``."""
+def bounded(wrapper: Node, most_nodes: int) -> Node:
+    """The wrapper without the optional parts that are too rare to be among its ``most_nodes``.
+
+    Their counts are lost, so this suits an overview of a finished wrapper, and not inference.
+    """
     counts = sorted((node.occurrences for node in _all_nodes(wrapper)), reverse=True)
     if len(counts) <= most_nodes:
         return wrapper

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -129,5 +130,17 @@ def test_the_hosts_wrapper_finds_what_one_page_cannot(spark):
     assert all(row.n_chars == len(row.text) for row in found)
 
 
+def test_rare_boilerplate_is_recognised_on_a_host_with_many_layouts(spark):
+    boxes = "".join(f"<div class={''.join(name)}>y</div>" for name in product("uvwxyz", repeat=5))
+    rows = []
+    for number in range(5):
+        article = f"<article><p>item {number}</p>"
+        htmls = [f"{article}<div>Tell a friend</div>", *[f"{article}</article><aside>{boxes}"] * 2]
+        rows += [(number, "x://site.example", html) for html in htmls]
+    pages = spark.createDataFrame(spark.sparkContext.parallelize(rows, 5), PAGES)
+    found = sorted(row.text for row in extract_main_text(pages).collect())
+    assert found == [f"item {number}" for number, _, _ in rows]
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(documents(spark, [], PAGES)).collect() == []

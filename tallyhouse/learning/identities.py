@@ -11,7 +11,7 @@ are those that scoring all pairs would give.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -27,7 +27,7 @@ from tallyhouse.operators.joins import salted_join, skew_join
 from tallyhouse.operators.sets import concatenate
 from tallyhouse.operators.similarity import MAX_EDITS, close_bearers, close_texts
 from tallyhouse.operators.skew import find_hot_keys
-from tallyhouse.session import in_parallel, materialize, shuffle_partitions
+from tallyhouse.session import in_parallel, materialize, release, shuffle_partitions
 from tallyhouse.sources.raw import loaded_at, read_raw_tables
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -58,8 +58,10 @@ PRIOR_AGREEMENT = {
     "payment": (0.30, 0.40, 0.40, 0.30),
 }
 _SHARED_KINDS = ("insurance", "contact", "zip", "street", "payment")
+_KINDS = (*_SHARED_KINDS, "origin")
 _NAMES = ("first_name", "last_name")
-_THINGS = (*_NAMES, "birth_date", *_SHARED_KINDS)
+_EXACT = ("birth_date", *_SHARED_KINDS)
+_THINGS = (*_NAMES, *_EXACT)
 # What people without any tie have in common by chance.
 _COINCIDENTAL = (*_NAMES, "birth_date", "zip")
 
@@ -104,49 +106,51 @@ def resolve_user_identities(
         "person_account",
         IDENTITY,
     )
-    merged = (
-        accounts.join(members, "user_id")
-        .groupBy("person_id")
-        .agg(F.count("*").alias("accounts"), *[F.max(c)["value"].alias(c) for c in RECORD_COLUMNS])
-    )
-    people = warehouse.save(merged.select("*", "address.*").drop("address"), "person", IDENTITY)
+    people = warehouse.save(_merged_records(accounts, members), "person", IDENTITY)
     return salted_join(members, people, "person_id")
 
 
 def describe_users(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Stored tables of each user's record, what is compared about them, and their evidence."""
-    inputs = {"accounts": _accounts(raw["user"]), "evidence": _evidence(raw)}
-    stored = in_parallel(raw["user"].sparkSession, lambda name: materialize(inputs[name]), inputs)
-    accounts, evidence = stored.values()
-    return accounts, materialize(_summaries(accounts, evidence)), evidence
+    """Stored tables of each user's record, what is compared about them, and their shared evidence.
+
+    An item that only one user holds agrees with nothing. It counts only as having its kind.
+    """
+
+    def stored(**tables: DataFrame) -> Iterable[DataFrame]:
+        spark = raw["user"].sparkSession
+        return in_parallel(spark, lambda name: materialize(tables[name]), tables).values()
+
+    accounts, holdings = stored(accounts=_accounts(raw["user"]), holdings=_holdings(_evidence(raw)))
+    users, evidence = stored(users=_summaries(accounts, holdings), evidence=_shared(holdings))
+    release(holdings)
+    return accounts, users, evidence
 
 
 def compared_values(users: DataFrame, evidence: DataFrame) -> DataFrame:
-    """A stored table of each stand-in's hashed values, as an array per thing that is compared.
+    """A stored table of the hashed values in which each stand-in can agree, as an array per thing.
 
-    The columns ``near_first_name`` and ``near_last_name`` also hold all names that agree with it.
+    It also holds the ``texts`` of the names, the things that the user ``has`` as bits, and a unique
+    ``number`` that is shorter than the id.
     """
-    distinct = users.where("user_id = stand_in")
-    rows = distinct.select("user_id", "born", *[_leading(F.col(n)).alias(n) for n in _NAMES])
-    names = materialize(rows.unpivot([], list(_NAMES), "name", "text").dropna().distinct())
-    close = close_texts(names, ["name"]).where(_same_name(F.col("text_a"), F.col("text_b")))
-    both_ways = "inline(array(struct(text_a AS own, text_b AS to), struct(text_b own, text_a to)))"
-    variants = close.selectExpr("name", both_ways).groupBy("name", "own")
-    variants = materialize(variants.agg(F.collect_list(F.xxhash64("to")).alias("near")))
-    items = [F.collect_list(F.when(F.col("kind") == k, F.col("item"))) for k in _SHARED_KINDS]
-    held = evidence.groupBy("user_id").agg(*items).toDF("user_id", *_SHARED_KINDS)
-    rows = rows.join(held, "user_id", "left")
-
-    def hashed(name: str) -> Column:
-        return F.array_compact(F.array(F.when(F.isnotnull(name), F.xxhash64(name))))
-
-    arrays = {kind: F.coalesce(kind, F.array()) for kind in _SHARED_KINDS}
-    for name in _NAMES:
-        near = variants.where(F.col("name") == name)["own", "near"].toDF(name, f"near_{name}")
-        rows = skew_join(rows, near, name, "left")
-        arrays[name] = hashed(name)
-        arrays[f"near_{name}"] = F.concat(hashed(name), F.coalesce(f"near_{name}", F.array()))
-    return materialize(rows.withColumns(arrays | {"birth_date": hashed("born")}).drop("born"))
+    items = [_items_of(kind) for kind in _SHARED_KINDS]
+    held = evidence.groupBy("user_id").agg(F.struct(*items).alias("held"))
+    names = {name: _leading(F.col(name)) for name in _NAMES}
+    single = names | {"birth_date": F.col("born")}
+
+    def hashed(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.array(F.xxhash64(value))).otherwise(F.array())
+
+    rows = users.where("user_id = stand_in").join(held, "user_id", "left")
+    return materialize(
+        rows.select(
+            "user_id",
+            F.monotonically_increasing_id().alias("number"),
+            _bits([*map(F.isnotnull, single.values()), *map(F.col, _SHARED_KINDS)]).alias("has"),
+            F.struct(*[text.alias(name) for name, text in names.items()]).alias("texts"),
+            *[hashed(value).alias(thing) for thing, value in single.items()],
+            *[F.coalesce(f"held.{kind}", F.array()).alias(kind) for kind in _SHARED_KINDS],
+        )
+    )
 
 
 def acceptable_pairs(values: DataFrame, accepts: Column) -> DataFrame:
@@ -154,24 +158,65 @@ def acceptable_pairs(values: DataFrame, accepts: Column) -> DataFrame:
 
     A pair must agree in all of one of the smallest sets of things that can suffice. These depend on
     what both users have, so what suffices for nearly empty accounts does not pair up full ones.
+
+    One user of a pair seeks the other by a key that grows in steps: the exact values, then each
+    name. Only keys that another user holds go on to the spellings of the next name, because a name
+    has ever more of these as users are added.
     """
     spark = values.sparkSession
-    values = values.withColumn("has", _bits([F.size(thing) > 0 for thing in _THINGS]))
-    shapes = sorted(row.has for row in values.select("has").distinct().collect())
-    blocks = _blocks(_sufficient_agreements(spark, accepts), shapes)
-    blocks = spark.createDataFrame(blocks, "block long, needs int, side string, has int")
-    values = values.repartition(shuffle_partitions(spark), "user_id")
+    shapes = [row.has for row in values.groupBy("has").count().orderBy("count", "has").collect()]
+    roles = _roles(_sufficient_agreements(spark, accepts), shapes)
+    roles = spark.createDataFrame(roles, "needs int, has int, seeks array<int>, sought boolean")
+    roles, variants = F.broadcast(roles), _name_variants(values)
+
+    def needed(thing: str) -> Column:
+        return F.getbit("needs", F.lit(_THINGS.index(thing))) == 1
+
+    rows = values.repartition(shuffle_partitions(spark), "number").join(roles, "has")
+    unshared = _bits([F.size(thing) == 0 for thing in _THINGS])
+    rows = rows.where(F.col("needs").bitwiseAND(unshared) == 0)
+    rows = rows.withColumn("key", F.xxhash64("needs"))
+    for thing in _EXACT:
+        choices = F.when(needed(thing), F.col(thing)).otherwise(F.array(F.lit(0)))
+        rows = rows.withColumn("value", F.explode(choices))
+        rows = rows.withColumn("key", F.xxhash64("key", "value"))
+    rows = rows.withColumns({name: F.when(needed(name), F.get(name, 0)) for name in _NAMES})
+
+    seekers, sought = rows.where(F.size("seeks") > 0), rows.where("sought")
+    seekers = seekers.withColumnRenamed("sought", "finds_itself")
+    for name in _NAMES:
+        # Keys outnumber the users, which the size of the input does not show: none is broadcast.
+        seekers = skew_join(seekers, sought.groupBy("key").count().hint("merge"), "key")
+        seekers = seekers.where(F.col("count") > F.col("finds_itself").cast("int")).drop("count")
+        near = variants.where(F.col("name") == name)["own", "near"].toDF(name, "near")
+        spellings = F.concat(F.array(name), F.coalesce("near", F.array()))
+        seekers = (
+            skew_join(seekers, near, name, "left")
+            .withColumn("value", F.explode(spellings))
+            .withColumn("key", F.xxhash64("key", "value"))
+            .withColumn("finds_itself", F.expr(f"finds_itself AND value <=> {name}"))
+            .drop("near")
+        )
+        sought = sought.withColumn("key", F.xxhash64("key", name))
+
+    sought = sought.selectExpr("key", "number AS other", "has AS other_has")
+    pairs = skew_join(seekers["key", "number", "needs", "has"], sought.hint("merge"), "key")
+    pairs = pairs.join(roles, ["needs", "has"]).where("array_contains(seeks, other_has)")
+    pairs = undirected(pairs.selectExpr("number AS a", "other AS b"))
+    for side in ("a", "b"):
+        named = skew_join(pairs, values["number", "user_id"].toDF(side, "user_id"), side)
+        pairs = named.withColumn(side, F.col("user_id")).drop("user_id")
+    return undirected(pairs)
 
-    def in_blocks(side: str) -> DataFrame:
-        rows = values.join(F.broadcast(blocks.where(F.col("side") == side)), "has")
-        for bit, thing in enumerate(_THINGS):
-            own = F.col(f"near_{thing}" if side == "a" and thing in _NAMES else thing)
-            needed = F.when(F.getbit("needs", F.lit(bit)) == 1, own)
-            rows = rows.withColumn("value", F.explode_outer(needed))
-            rows = rows.withColumn("block", F.xxhash64("block", "value"))
-        return rows.select(F.col("user_id").alias(side), "block")
 
-    return undirected(skew_join(in_blocks("a"), in_blocks("b").hint("merge"), "block"))
+def _name_variants(values: DataFrame) -> DataFrame:
+    """A stored table of the hashes of the other names that are ``near`` to one's ``own``."""
+    names = values.select("texts.*").unpivot([], list(_NAMES), "name", "text")
+    close = close_texts(materialize(names.dropna().distinct()), ["name"])
+    close = close.where(_same_name(F.col("text_a"), F.col("text_b")))
+    a, b = F.xxhash64("text_a"), F.xxhash64("text_b")
+    both_ways = close.select("name", F.stack(F.lit(2), a, b, b, a).alias("own", "to"))
+    return materialize(both_ways.groupBy("name", "own").agg(F.collect_list("to").alias("near")))
 
 
 def _sufficient_agreements(spark: SparkSession, accepts: Column) -> dict[int, list[int]]:
@@ -190,20 +235,17 @@ def _sufficient_agreements(spark: SparkSession, accepts: Column) -> dict[int, li
     }
 
 
-def _blocks(sufficient: Mapping[int, list[int]], shapes: Sequence[int]) -> list[tuple]:
-    """Each block's number and needed agreements, with what the users on its two sides have."""
-    partners, alike = defaultdict(list), defaultdict(list)
+def _roles(sufficient: Mapping[int, list[int]], shapes: Sequence[int]) -> list[tuple]:
+    """For needed agreements and what a user has: whom the user seeks, and whether it is sought.
+
+    Of two ``shapes`` the earlier one seeks. Seeking costs more, so the rarest should come first.
+    """
+    seeks, sought = defaultdict(list), set()
     for one, other in combinations_with_replacement(shapes, 2):
         for needs in sufficient.get(one & other, ()):
-            partners[needs, one].append(other)
-    for (needs, one), others in partners.items():
-        alike[needs, tuple(others)].append(one)
-    return [
-        (number, needs, side, shape)
-        for number, ((needs, others), ones) in enumerate(alike.items())
-        for side, own in (("a", ones), ("b", others))
-        for shape in own
-    ]
+            seeks[needs, one].append(other)
+            sought.add((needs, other))
+    return [(*role, seeks[role], role in sought) for role in sorted({*seeks, *sought})]
 
 
 def _bits(flags: Sequence[Column]) -> Column:
@@ -298,20 +340,54 @@ def _evidence(raw: Mapping[str, DataFrame]) -> DataFrame:
     return values.select("user_id", "kind", F.xxhash64("kind", "value").alias("item")).distinct()
 
 
-def _summaries(accounts: DataFrame, evidence: DataFrame) -> DataFrame:
+def _holdings(evidence: DataFrame) -> DataFrame:
+    """Each user's distinct items as an array per kind, and a ``number`` that storing fixes."""
+    holdings = evidence.groupBy("user_id").agg(*map(_items_of, _KINDS))
+    return holdings.withColumn("number", F.monotonically_increasing_id())
+
+
+def _items_of(kind: str) -> Column:
+    return F.collect_set(F.when(F.col("kind") == kind, F.col("item"))).alias(kind)
+
+
+def _shared(holdings: DataFrame) -> DataFrame:
+    """A row for each ``item`` that several users hold, and each of its holders."""
+    # Most items have one holder, so they travel with a number and only the rest get the long id.
+    held = holdings.unpivot("number", list(_KINDS), "kind", "items")
+    held = held.select("number", "kind", F.explode("items").alias("item"))
+    repeated = held.groupBy("item").count().where(F.col("count") > 1)
+    shared = salted_join(held, repeated, "item", "left_semi")
+    return skew_join(shared, holdings["number", "user_id"], "number").drop("number")
+
+
+def _summaries(accounts: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each user's names and birth date, and how much evidence of which kinds they have.
 
     Users who are equal in all that is compared have the smallest of their ids as ``stand_in``.
     """
-    held = [F.bool_or(F.col("kind") == kind).alias(kind) for kind in _SHARED_KINDS]
-    digest = F.bit_xor("item").alias("digest")
-    amounts = evidence.groupBy("user_id").agg(F.count("*").alias("items"), digest, *held)
+    items = F.concat(*_KINDS)
+    held = [(F.size(kind) > 0).alias(kind) for kind in _SHARED_KINDS]
+    digest = F.aggregate(items, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)).alias("digest")
+    amounts = holdings.select("user_id", F.size(items).alias("items"), digest, *held)
     names = [folded(F.col(name)["value"]).alias(name) for name in _NAMES]
     people = accounts.select("user_id", *names, F.col("date_of_birth.value").alias("born"))
     people = people.join(amounts, "user_id", "left")
     compared = [*_NAMES, "born", "digest"]
-    stand_ins = people.groupBy(*compared).agg(F.min("user_id").alias("stand_in"))
-    return skew_join(people, stand_ins, compared, nulls_match=True)
+    groups = people.groupBy(*compared).agg(F.min("user_id").alias("stand_in"), F.expr("count(*) n"))
+    stand_ins = materialize(groups.where(F.col("n") > 1).drop("n"))
+    people = skew_join(people, stand_ins, compared, "left", nulls_match=True)
+    return people.withColumn("stand_in", F.coalesce("stand_in", "user_id"))
+
+
+def _merged_records(accounts: DataFrame, members: DataFrame) -> DataFrame:
+    """One record per person, from the newest values of their accounts."""
+    accounts, matched = identified(accounts), members.where(F.isnotnull("match_probability"))
+    # Accounts without a match are grouped apart, because the join has already shuffled them by id.
+    alone = accounts.join(matched, "user_id", "anti").withColumnRenamed("user_id", "person_id")
+    record = [F.count("*").alias("accounts"), *[F.max(c)["value"].alias(c) for c in RECORD_COLUMNS]]
+    parts = (accounts.join(matched, "user_id"), alone)
+    merged = concatenate(rows.groupBy("person_id").agg(*record) for rows in parts)
+    return merged.select("*", "address.*").drop("address")
 
 
 def candidate_pairs(users: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -323,9 +399,7 @@ def candidate_pairs(users: DataFrame, evidence: DataFrame) -> DataFrame:
     """
     distinct = users.where("user_id = stand_in").select("user_id", F.struct("*").alias("user"))
     telling = evidence.where(F.col("kind") != "zip").drop("kind")
-    shared = telling.groupBy("item").count().where(F.col("count") > 1)
-    holders = salted_join(telling, shared, "item", "left_semi")
-    holders = materialize(skew_join(holders, distinct, "user_id"))
+    holders = materialize(skew_join(telling, distinct, "user_id"))
 
     def blocked(rows: DataFrame, text: Column, kind: str, *equal: str) -> DataFrame:
         block = F.when(F.isnotnull(equal[-1]), F.xxhash64(F.lit(kind), *equal))

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tallyhouse.learning.anomalies import account_anomaly_scores
 from tallyhouse.learning.churn import churn_scores, cross_fitted_scores
 from tallyhouse.learning.forecast import signup_forecast
 from tallyhouse.learning.identities import (
+    acceptable_pairs,
     candidate_pairs,
     compare_pairs,
     compared_values,
@@ -23,7 +25,14 @@ from tallyhouse.learning.ratings import rating_predictions
 from tallyhouse.learning.segments import user_segments
 from tallyhouse.sources.raw import read_raw_tables
 from tests.dirty_data import dirty_tables
-from tests.support import assert_same_rows, run_sql, sample_dir, write_tables
+from tests.support import (
+    assert_same_rows,
+    rows_shuffled,
+    run_sql,
+    sample_dir,
+    settings,
+    write_tables,
+)
 
 SCORES = {
     churn_scores: ("score", 0, 1),
@@ -263,3 +272,52 @@ def test_matches_are_those_of_scoring_all_pairs(spark, tmp_path):
     ids = users.select("user_id")
     everyone = compare_pairs(ids.toDF("a").crossJoin(ids.toDF("b")).where("a < b"), users, evidence)
     assert merged == set(map(tuple, everyone.where(probability >= 0.9)["a", "b"].collect()))
+
+
+def test_many_spellings_of_a_name_do_not_multiply_the_shuffled_rows(spark, tmp_path):
+    rows = [
+        {
+            "user_id": str(number),
+            "first_name": f"Margaret{first}",
+            "last_name": f"Holloway{last}",
+            "date_of_birth": str(date(1950, 1, 1) + timedelta(number)),
+            "social_insurance_number": str(number),
+        }
+        for number, (first, last) in enumerate(product("abcdefghijklmno", repeat=2))
+    ]
+    rows.append(rows[0] | {"user_id": "again", "first_name": "Margaret", "last_name": "Holloway"})
+    folder = write_tables(tmp_path, raw_user=rows)
+    _, users, evidence = describe_users(read_raw_tables(spark, folder))
+    accepts = F.expr("first_name AND last_name AND (birth_date OR insurance)")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        pairs = acceptable_pairs(compared_values(users, evidence), accepts)
+        assert 0 < rows_shuffled(pairs) < 20 * len(rows)
+        assert_same_rows(pairs.collect(), [("0", "again")])
+
+
+def test_users_with_different_gaps_are_paired_as_by_comparing_all(spark, tmp_path):
+    rng = random.Random(3)
+    choices = {
+        "first_name": ["Ann", "Anne", "Margaret", "Margret", "Anne-Marie", "", None],
+        "last_name": ["Berg", "Burg", "Holloway", "Holoways", "Lee Wexley", "Lee", None],
+        "date_of_birth": [f"1980-05-0{day}" for day in range(1, 8)] + [None] * 2,
+        "social_insurance_number": [str(number) for number in range(80)] + [None] * 40,
+        "zip_code": ["1", "2", "3", "4", None],
+    }
+    rows = [
+        {"user_id": str(n % 120)} | {name: rng.choice(values) for name, values in choices.items()}
+        for n in range(150)
+    ]
+    folder = write_tables(tmp_path, raw_user=rows)
+    _, users, evidence = describe_users(read_raw_tables(spark, folder))
+    accepts = F.expr(
+        "first_name AND last_name AND (birth_date OR birth_date IS NULL AND zip)"
+        " OR insurance AND (first_name IS NULL OR last_name)"
+        " OR insurance IS NULL AND first_name AND birth_date AND zip"
+    )
+    ids = users.select("stand_in").distinct()
+    everyone = compare_pairs(ids.toDF("a").crossJoin(ids.toDF("b")).where("a < b"), users, evidence)
+    expected = everyone.where(accepts)["a", "b"].collect()
+    assert len(expected) > 100
+    found = acceptable_pairs(compared_values(users, evidence), accepts)
+    assert_same_rows(found.collect(), expected)
